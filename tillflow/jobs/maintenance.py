@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.dates import month_of, sale_day
+from tillflow.operators.messages import decode_records
 from tillflow.operators.orders import ORDER_KEY, newer_than_known, newest_per_order
 from tillflow.operators.quality import broken_rules, without_copies
 from tillflow.operators.ranking import arrival_order
@@ -64,15 +65,15 @@ def build_current_orders(transactions: DataFrame, path: str) -> None:
     table.replace(newest_per_order(transactions).withColumn("action", F.lit("kept")), _next_version(table))
 
 
-def merge_current_orders(records: DataFrame, path: str) -> DataFrame:
-    """Upsert each order's newest decoded message into the table of current orders, and return the table.
+def merge_current_orders(messages: DataFrame, path: str) -> DataFrame:
+    """Upsert each order's newest message into the table of current orders, and return the table.
 
     A message replaces the whole row, nulls included, unless the row came from that or a newer message, so
     merging the same messages again changes nothing. Orders that the store had become ``updated``, and those
     known from the topic alone are ``inserted``.
     """
-    table = current_orders_table(records.sparkSession, path)
-    with cached(newest_per_order(records)) as newest:
+    table = current_orders_table(messages.sparkSession, path)
+    with cached(newest_per_order(decode_records(messages))) as newest:
         changes = newer_than_known(newest, table.read(), "action")
         action = F.expr("IF(known.action != 'inserted', 'updated', 'inserted')")
         table.upsert(changes.withColumn("action", action).drop("known"), _next_version(table))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from tillflow.models import ratings
+from tillflow.models import payment, ratings, revenue, selection
 from tillflow.models.recommendations import answer_requests
 from tillflow.models.recommender import Recommender
 from tillflow.models.suite import TRAINING_FIELDS, ModelSuite, TrainingData
@@ -12,6 +12,18 @@ from tillflow.runtime import checkpoint, run_together
 from tillflow.sources.json_records import write_json_records
 from tillflow.sources.location import Location
 
+# Each kind of predictor, as a function from transactions to the fitted model.
+PREDICTORS = {
+    "revenue-forest": lambda rows: revenue.fit_forest(revenue.examples(rows)),
+    "revenue-tuned-forest": lambda rows: selection.tune_forest(rows)[0],
+    "revenue-linear": lambda rows: revenue.fit_linear(revenue.examples(rows)),
+    "revenue-elastic-net": lambda rows: revenue.fit_elastic_net(
+        revenue.examples(rows, revenue.ELASTIC_NET_FEATURES)
+    ),
+    "shopper-forest": lambda rows: revenue.fit_shopper_forest(revenue.examples(rows, revenue.SHOPPER_FEATURES)),
+    "payment": payment.fit_classifier,
+}
+
 
 def train_all_models(transactions: DataFrame, folder: str, missing: str = "fill") -> DataFrame:
     """Fit and save the segments, revenue forest and recommender, and return their training quality.

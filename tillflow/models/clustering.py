@@ -67,13 +67,15 @@ def with_centre(clustered: DataFrame, centres: Centres) -> DataFrame:
 def kmeans(points: DataFrame, order_by: int, k: int = CLUSTERS, seed: int = SEED) -> Centres:
     """Centres found by Spark ML's k-means, in ascending order of the coordinate at ``order_by``.
 
-    There are fewer than ``k`` if there are fewer distinct points.
+    With no more than ``k`` distinct points, the points themselves are the centres.
     """
-    if points.isEmpty():
+    centres = [list(point) for point in points.drop("row_count").take(k + 1)]
+    if not centres:
         raise ValueError("There are no rows to cluster")
-    vectors = points.select(feature_vector(len(points.columns) - 1).alias("features"), "row_count")
-    model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="row_count").fit(vectors)
-    centres = [centre.tolist() for centre in model.clusterCenters()]
+    if len(centres) > k:
+        vectors = points.select(feature_vector(len(centres[0])).alias("features"), "row_count")
+        model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="row_count").fit(vectors)
+        centres = [centre.tolist() for centre in model.clusterCenters()]
     return sorted(centres, key=lambda centre: (centre[order_by], centre))
 
 

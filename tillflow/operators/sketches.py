@@ -32,8 +32,9 @@ def frequent_values(rows: DataFrame, value: Column, share: float) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(value, {counters}) AS sketch"), F.expr("count(*) AS row_count"))
     )
-    merged = partial.selectExpr(
-        f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(row_count) AS total_rows"
+    # Without a grouping key, Spark 4.1 fails on any partition that has no sketch to combine.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters}) AS sketch"), F.expr("sum(row_count) AS total_rows")
     )
     return (
         merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {math.ceil(2 / share)}))", "total_rows")

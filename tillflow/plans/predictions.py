@@ -89,14 +89,13 @@ def score_with_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the exports with reloaded revenue and payment models, beside what they gave before saving."""
     data = Dataset(spark, data_dir)
 
-    def fit_and_reload(fit: Callable[[DataFrame], Predictor]) -> tuple[Predictor, Predictor]:
-        fitted, path = fit(data.transactions()), data.new_folder("model")
+    def fit_and_reload(kind: str) -> tuple[Predictor, Predictor]:
+        fitted, path = training.PREDICTORS[kind](data.transactions()), data.new_folder(kind)
         fitted.save(path)
         return fitted, Predictor.load(spark, path)
 
-    fits = (lambda rows: revenue.fit_forest(revenue.examples(rows)), payment.fit_classifier)
     (forest, saved_forest), (classifier, saved_classifier) = run_together(
-        spark, (partial(fit_and_reload, fit) for fit in fits)
+        spark, (partial(fit_and_reload, kind) for kind in ("revenue-forest", "payment"))
     )
     outputs = {
         "predicted_amount": saved_forest,

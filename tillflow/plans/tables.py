@@ -93,7 +93,7 @@ def merge_current_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     path = data.new_folder("current-orders")
     maintenance.build_current_orders(data.transactions(), path)
-    orders = maintenance.merge_current_orders(data.message_records(), path)
+    orders = maintenance.merge_current_orders(read_topic(spark, data.topic), path)
     return orders.select("Transaction_ID", "Customer_ID", "Date", "Order_Status", "Total_Amount", "action")
 
 

@@ -35,13 +35,18 @@ def ingest_with_quarantine(
     return fan_out(writers, checkpoint, every)
 
 
-def ingest_without_replays(
-    messages: DataFrame, store: Location, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
-    """Store each distinct readable payload once, however often a restarted publisher sends it.
+def without_replays(messages: DataFrame) -> DataFrame:
+    """The first message with each payload, however much later and in whichever partition a copy comes.
 
     Payloads are told apart by their SHA-256 digest, so the state grows by 32 bytes of key per record.
     """
-    digested = messages.where("length(payload) > 0").withColumn("digest", F.unhex(F.sha2("payload", 256)))
-    records = decode_records(drop_copies(digested, "digest").drop("digest"))
-    return start(store.stream_writer(records.where(~is_blank_record())), checkpoint, every)
+    digested = messages.withColumn("digest", F.expr("unhex(sha2(coalesce(payload, X''), 256))"))
+    return drop_copies(digested, "digest").drop("digest")
+
+
+def ingest_without_replays(
+    messages: DataFrame, store: Location, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
+    """Store each distinct readable payload once, however often a restarted publisher sends it."""
+    records = decode_records(without_replays(messages)).where(~is_blank_record())
+    return start(store.stream_writer(records), checkpoint, every)
