@@ -60,8 +60,17 @@ def test_options_can_come_from_the_environment(monkeypatch):
     assert flags.store_option == [("uri", "db://shop:a=b@example.invalid")]
 
 
-@pytest.mark.parametrize("words", [["export", "--output=x"], ["publish", "--topic-option=x"], ["report", "nothing"]])
-def test_incomplete_commands_are_refused(words):
+@pytest.mark.parametrize(
+    "words",
+    [
+        ["export", "--output=x"],
+        ["publish", "--topic-option=x"],
+        ["report", "nothing"],
+        ["compact", "--store=shop/store", "--table=shop/store/"],
+        ["export", "--store=shop/store", "--output=shop"],
+    ],
+)
+def test_incomplete_or_self_destructive_commands_are_refused(words):
     with pytest.raises(SystemExit):
         main(words)
 
@@ -105,7 +114,8 @@ def test_ingesting_with_both_quarantine_and_replay_detection(spark, home, record
 
 
 def test_a_live_report_can_be_read_by_another_command(spark, home, records, tmp_path):
-    run("live", "order-status", topic=home / "topic", table=tmp_path / "live", checkpoint=tmp_path / "checkpoint")
+    places = {"topic": home / "topic", "table": tmp_path / "live", "checkpoint": tmp_path / "checkpoint"}
+    run("live", "order-status", "--until-caught-up", **places)
     run("show-live", "order-status", table=tmp_path / "live", output=tmp_path / "json")
     chart = spark.read.json(str(tmp_path / "json"))
     assert dict(tuples(chart, "Order_Status", "Count")) == records.Order_Status.value_counts().to_dict()

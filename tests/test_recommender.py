@@ -1,5 +1,6 @@
 """The recommender: its algebra, its two ways of fitting, and the lists made from it."""
 
+from collections import defaultdict
 from itertools import product
 
 import numpy as np
@@ -146,6 +147,27 @@ def test_lookups_of_nobody_known_give_empty_lists(spark, recommender):
     ]
 
 
+def test_hit_rates_count_held_out_purchases_that_were_listed(spark, awkward_dir):
+    tables, store = connect(awkward_dir), Dataset(spark, awkward_dir).transactions()
+    test = ask(tables, f"{RATINGS_SQL} AND ingest_seq % 5 = 0").to_pandas()
+    popular = ask(
+        tables,
+        """SELECT Product_Type FROM stored WHERE ingest_seq % 5 <> 0 AND Product_Type IS NOT NULL
+           GROUP BY 1 ORDER BY round(coalesce(sum(Total_Amount), 0), 4) DESC, 1 LIMIT 5""",
+    )[0].to_pylist()
+    lists = defaultdict(list)
+    for customer, _, name, _ in lists_by_brute_force(Recommender.fit(rated_pairs(store.where(~is_test_row())))):
+        lists[customer].append(name)
+    hits = {
+        "model": test[[row.product in lists.get(row.Customer_ID, popular) for row in test.itertuples()]],
+        "popular": test[test["product"].isin(popular)],
+    }
+    assert {strategy: figures for strategy, *figures in tuples(queries.recommender_hit_rate(spark, awkward_dir))} == {
+        strategy: pytest.approx([len(test), len(rows), len(rows) / len(test), rows.rating.mean()])
+        for strategy, rows in hits.items()
+    }
+
+
 def test_no_ratings_or_bad_settings_are_errors(spark, empty_dir):
     with pytest.raises(ValueError, match="no ratings"):
         queries.recommender_fit(spark, empty_dir)

@@ -6,7 +6,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
 from tests.support import ask, connect, transactions, tuples
-from tillflow.models import revenue
+from tillflow.models import revenue, selection
 from tillflow.models.metrics import is_test_row, regression_metrics
 from tillflow.models.predictor import Predictor
 from tillflow.plans import predictions
@@ -200,6 +200,16 @@ def test_cross_validation_chooses_the_depth_with_the_least_error(spark, shop_dir
     assert result.mean_rmse.min() < result.baseline_rmse.mean()
 
 
+def test_dropping_beats_filling_where_blanks_would_train_as_zeros(spark):
+    complete = {"Age": 30, "Total_Purchases": 1, "Ratings": 4, "Total_Amount": 100}
+    kinds = [complete, complete | {"Total_Amount": None}, complete | {"Ratings": None}]
+    rows = transactions(spark, [{"Customer_ID": number % 2, **kinds[number % 3]} for number in range(300)])
+    report = selection.compare_missing_policies(rows).toPandas().set_index(["model", "policy"])
+    assert report.test_rows.tolist() == [20, 20, 40, 40]
+    assert report.rmse["revenue"].tolist() == pytest.approx([50, 0], abs=10)
+    assert report.rmse["recommender"].tolist() == pytest.approx([4 / 3 + 0.1, 0.1], abs=0.05)
+
+
 def test_reloaded_models_score_the_exports_as_before(spark, shop_dir, shop):
     stored = filled_rows(shop_dir)
     exported = ask(shop, "SELECT line_id, Total_Amount, Payment_Method FROM export_records").to_pandas()

@@ -65,6 +65,7 @@ def test_a_predictor_works_with_dictionaries_that_stay_tables(spark, store, tmp_
     loaded = Predictor.load(spark, str(tmp_path))
     assert loaded.dictionaries.inline is None
     assert_same_rows(loaded.score(store), classifier.score(store))
+    assert_same_rows(loaded.score_table(store), classifier.score(store))
 
 
 def test_dictionaries_agree_with_spark_mls_string_indexer(store):

@@ -3,6 +3,7 @@
 import json
 from types import SimpleNamespace
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -113,13 +114,15 @@ def test_a_store_without_files_is_empty_but_a_missing_one_is_an_error(spark, tmp
         read_store(spark, Location(str(tmp_path / "missing")))
 
 
-def test_only_tables_too_small_to_occupy_the_cluster_are_spread(spark, awkward_dir, monkeypatch):
-    data = Dataset(spark, awkward_dir)
-    rows = data.transactions()
+@pytest.mark.parametrize(("row_group_size", "shuffled"), [(10_000, True), (10, False)])
+def test_only_tables_with_too_few_row_groups_are_spread(spark, tmp_path, monkeypatch, row_group_size, shuffled):
     monkeypatch.setattr(location, "SPREAD_FROM_BYTES", 1)
-    assert data.store.spread(rows, "ingest_seq").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(location, "ROW_GROUP_BYTES", 1)
-    assert data.store.spread(rows, "ingest_seq") is rows
+    monkeypatch.setattr(location, "SPREAD_GAIN", 1)
+    pq.write_table(pa.table({"id": range(10_000)}), tmp_path / "only.parquet", row_group_size=row_group_size)
+    (tmp_path / "_SUCCESS").touch()
+    table = Location(str(tmp_path))
+    rows = table.read(spark)
+    assert (table.spread(rows, "id") is not rows) == shuffled
 
 
 @pytest.fixture

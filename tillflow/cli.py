@@ -3,7 +3,10 @@
 import argparse
 import inspect
 import os
+import posixpath
 from collections.abc import Callable, Sequence
+from itertools import permutations
+from pathlib import PurePosixPath
 from types import NoneType, UnionType
 from typing import Literal, get_args, get_origin
 
@@ -13,6 +16,7 @@ from tillflow.sources.location import Location
 
 ROWS_SHOWN = 20
 DEFAULT_FORMATS = {"exports": "csv"}
+FOLDER_FLAGS = ("output", "table", "checkpoint", "model", "models", "versions", "data")
 ENVIRONMENT_PREFIX = "env:"
 
 
@@ -81,6 +85,14 @@ def _location(flags: dict, name: str) -> Location | None:
     return Location(path, source or DEFAULT_FORMATS.get(name, "parquet"), dict(flags[f"{name}_option"]))
 
 
+def _overlapping(arguments: dict) -> tuple[str, str] | None:
+    """Two arguments whose paths are the same, or one inside the other. Replacing one would erase both."""
+    paths = {name: value.path for name, value in arguments.items() if isinstance(value, Location)}
+    paths |= {name: arguments[name] for name in FOLDER_FLAGS if isinstance(arguments.get(name), str)}
+    folders = {name: PurePosixPath(posixpath.normpath(path)) for name, path in paths.items() if path}
+    return next(((a, b) for a, b in permutations(folders, 2) if folders[a].is_relative_to(folders[b])), None)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print the start of its result if it has one."""
     parser = build_parser()
@@ -91,6 +103,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments[name] = _location(flags, name) if kind is Location else flags[name]
         if arguments[name] is None and parameter.default is parameter.empty:
             parser.error(f"--{name.replace('_', '-')} needs a path or a format")
+    if clash := _overlapping(arguments):
+        parser.error(f"{clash[0]} and {clash[1]} need separate folders")
 
     result = command(build_session(f"tillflow {command.__name__}", dict(flags["conf"] or [])), **arguments)
     if result is not None:

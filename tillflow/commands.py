@@ -1,6 +1,6 @@
 """The jobs as commands: each opens the locations that it is given, runs one job and may return a result.
 
-Streaming commands run until caught up, or with ``--every "5 seconds"`` until they are stopped.
+Streaming commands other than ``live`` run until caught up, or with ``--every "5 seconds"`` until they are stopped.
 """
 
 from typing import Literal
@@ -14,7 +14,7 @@ from tillflow.models.recommendations import answer_requests
 from tillflow.models.recommender import LIST_LENGTH, Recommender
 from tillflow.models.segments import Segmenter
 from tillflow.models.suite import ModelVersions
-from tillflow.operators import customers, filters, quality, sales, sketches
+from tillflow.operators import customers, filters, orders, quality, sales, sketches
 from tillflow.plans import named_queries
 from tillflow.runtime import small_frame
 from tillflow.schema import RECOMMEND_REQUEST_SCHEMA
@@ -37,6 +37,7 @@ REPORTS = {
     "product-popularity": sales.product_popularity,
     "monthly-top-products": sales.monthly_top_products,
     "order-status": sales.order_status_distribution,
+    "order-status-flow": orders.status_flow,
     "rollup": sales.sales_rollup,
     "top-customers": customers.top_customers,
     "top-customers-by-category": customers.top_customers_by_category,
@@ -153,11 +154,12 @@ def live(
     topic: Location,
     table: str,
     checkpoint: str,
-    every: str | None = None,
+    every: str = live_reports.LIVE_INTERVAL,
+    until_caught_up: bool = False,
 ) -> DataFrame:
-    """Keep a report table current from a topic."""
+    """Keep a report table current from a topic, every five seconds until stopped."""
     live_report = LIVE_REPORTS[name](spark, table)
-    wait_for(live_report.start(read_topic_stream(spark, topic), checkpoint, every))
+    wait_for(live_report.start(read_topic_stream(spark, topic), checkpoint, None if until_caught_up else every))
     return live_report.read()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Records write month/day/year and requests write year-month-day; leading zeros are optional in both.
-SALE_DATE_PATTERN = r"^(\d\d?)/(\d\d?)/(?!0000)(\d{4})\z"
+SALE_DATE_PATTERN = r"^\d\d?/\d\d?/(?!0000)\d{4}\z"
 DATE_BOUND_PATTERN = r"^(?!0000)\d{4}-\d\d?-\d\d?\z"
 
 SECONDS_PER_HOUR = 3600
@@ -13,7 +13,8 @@ SECONDS_PER_DAY = 86400
 
 def parse_sale_date(text: Column) -> Column:
     """Month/day/year text as a date; null for padded, impossible or other text."""
-    iso = F.regexp_replace(text, SALE_DATE_PATTERN, "$3-$1-$2")
+    month_and_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    iso = F.concat_ws("-", F.substring_index(text, "/", -1), month_and_day)
     return F.when(text.rlike(SALE_DATE_PATTERN), iso.try_cast("date"))
 
 

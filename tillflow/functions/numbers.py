@@ -21,9 +21,8 @@ def finite(column: str) -> Column:
 
 def parse_number(column: str) -> Column:
     """Decimal or exponent text as a finite double, spaces around it allowed. Anything else is null."""
-    number = f"try_cast(`{column}` AS DOUBLE)"
-    readable = f"`{column}` RLIKE r'{NUMBER_PATTERN}' AND abs({number}) < double('inf')"
-    return F.expr(f"IF({readable}, {number}, NULL)")
+    number = f"IF(`{column}` RLIKE r'{NUMBER_PATTERN}', double(`{column}`), NULL)"
+    return F.expr(f"nullif(nullif({number}, double('inf')), double('-inf'))")
 
 
 def largest_first(column: str) -> Column:

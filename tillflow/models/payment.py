@@ -1,16 +1,13 @@
 """The random forest that predicts how a transaction is paid."""
 
-import math
-from itertools import pairwise
+from dataclasses import replace
 
 from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.constants import constant
 from tillflow.models.dictionaries import Dictionaries
-from tillflow.models.features import LABEL_CATEGORY, categories_of
+from tillflow.models.features import LABEL_CATEGORY, categories_of, quantile_bins, snap_to_bins
 from tillflow.models.metrics import is_test_row, outcome_counts, with_figures
 from tillflow.models.predictor import Predictor, fit_weighted_forest
 from tillflow.operators.cleaning import fill_defaults
@@ -23,56 +20,39 @@ LABEL = LABEL_CATEGORY
 FEATURES = ("Customer_Segment", "Shipping_Method", "Income", "Total_Amount")
 TREES, MAX_DEPTH, BINS, SEED = 50, 5, 64, 42
 
-QUANTILE_ERROR = 0.001
-
-
-def _snap_to_bins(rows: DataFrame, column: str, bins: int) -> DataFrame:
-    """Move each value to the nearest of ``bins`` evenly spaced quantiles.
-
-    A forest sees no more of a number than its bin. Binning ahead lets rows merge before training, and as the
-    forest cuts half-way between the values it saw, it puts unbinned numbers on the same sides when scoring.
-    """
-    levels = [(place + 0.5) / bins for place in range(bins)]
-    values = sorted(set(rows.approxQuantile(column, levels, QUANTILE_ERROR)))
-    edges = sorted({(low + high) / 2 for low, high in pairwise(values)})
-    if not edges:
-        return rows
-    bucketizer = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=column, outputCol="_bin")
-    snapped = F.get(constant(values, "array<double>"), F.expr("int(_bin)"))
-    return bucketizer.transform(rows).withColumn(column, snapped).drop("_bin")
-
 
 def fit_classifier(
     transactions: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, bins: int = BINS, seed: int = SEED
 ) -> Predictor:
-    """Fit the classifier to the rows whose payment method is known."""
+    """Fit the classifier to the rows whose payment method is known.
+
+    A forest sees no more of an amount than its bin, so amounts are binned first, which lets rows merge.
+    """
     labelled = fill_defaults(transactions.where(F.isnotnull(LABEL)).select(*FEATURES, LABEL))
-    groups = checkpoint(
-        _snap_to_bins(labelled, "Total_Amount", bins)
-        .groupBy(*FEATURES, LABEL)
-        .agg(F.expr("count(*) AS row_count"))
-    )
+    amounts = quantile_bins(labelled, "Total_Amount", bins)
+    binned = snap_to_bins(labelled, "Total_Amount", amounts)
+    groups = checkpoint(binned.groupBy(*FEATURES, LABEL).agg(F.expr("count(*) AS row_count")))
     dictionaries = Dictionaries.fit(groups, [*categories_of(FEATURES), LABEL], weight="row_count")
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(dictionaries.size(LABEL), 2)}}
     targets = dictionaries.encode(groups, LABEL, "_target").withMetadata("_target", classes)
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, maxBins=bins, seed=seed, rawPredictionCol="", probabilityCol=""
     )
-    return fit_weighted_forest(forest, targets, FEATURES, LABEL, dictionaries)
+    classifier = fit_weighted_forest(forest, targets, FEATURES, LABEL, dictionaries)
+    return replace(classifier, bins={"Total_Amount": amounts})
 
 
 def predict_methods(classifier: Predictor, transactions: DataFrame) -> DataFrame:
     """Every row's method and ``predicted_method``, with the ``accuracy`` over those whose method is known."""
-    scored = classifier.score(transactions, "predicted_method")
-    scored = checkpoint(scored.select(*arrival_order(transactions), LABEL, "predicted_method"))
+    scored = classifier.score_table(transactions, "predicted_method")
     accuracy = scored.selectExpr(f"avg(double({LABEL} = predicted_method))").first()[0]
-    return with_figures(scored, accuracy=accuracy)
+    return with_figures(scored.select(*arrival_order(scored), LABEL, "predicted_method"), accuracy=accuracy)
 
 
 def confusion_matrix(classifier: Predictor, transactions: DataFrame) -> DataFrame:
     """How often each method among ``transactions`` is taken for each that the classifier knows, zeros too."""
     labelled = transactions.where(F.isnotnull(LABEL))
-    outcomes = checkpoint(outcome_counts(classifier.score(labelled), LABEL, "prediction"))
+    outcomes = checkpoint(outcome_counts(classifier.score_table(labelled), LABEL, "prediction"))
     known = classifier.dictionaries.size(LABEL)
     cells = (
         outcomes.groupBy("actual")

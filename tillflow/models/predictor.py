@@ -2,7 +2,8 @@
 
 import json
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -11,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.models.dictionaries import Dictionaries
-from tillflow.models.features import coordinates, feature_vector, with_coordinates
-from tillflow.runtime import full_width, run_together
+from tillflow.models.features import coordinates, feature_vector, snap_to_bins, with_coordinates
+from tillflow.operators.joins import lookup_join
+from tillflow.runtime import checkpoint, full_width, run_together
 from tillflow.schema import TEXT_FIELDS
 from tillflow.sources import files
 
@@ -34,21 +36,41 @@ UNITS_PER_TASK = 5_000
 
 @dataclass(frozen=True)
 class Predictor:
-    """Predicts ``label`` from ``features``. A text label is predicted by name, never by index."""
+    """Predicts ``label`` from ``features``. A text label is predicted by name, never by index.
+
+    ``bins`` holds the values that a feature was reduced to in training, if it was.
+    """
 
     features: tuple[str, ...]
     label: str
     dictionaries: Dictionaries
     model: Model
+    bins: Mapping[str, list[float]] = field(default_factory=dict)
 
     def score(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add a prediction to every row of a batch or stream, including incomplete and unfamiliar ones."""
-        count = len(self.features)
-        encoded = with_coordinates(rows, self.features, self.dictionaries)
-        scored = self.model.transform(encoded.withColumn("_features", feature_vector(count)))
+        return self._predict(self._encode(rows), output).drop(*coordinates(len(self.features)))
+
+    def score_table(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
+        """Like :meth:`score`, running the model once per distinct input and joining the predictions back.
+
+        That is much faster for a forest, provided that ``rows`` is cheap to scan twice.
+        """
+        names, encoded = coordinates(len(self.features)), self._encode(rows)
+        predictions = checkpoint(self._predict(encoded.select(*names).distinct(), output))
+        return lookup_join(encoded, predictions, names).drop(*names)
+
+    def _encode(self, rows: DataFrame) -> DataFrame:
+        rows = with_coordinates(rows, self.features, self.dictionaries)
+        for feature, name in zip(self.features, coordinates(len(self.features))):
+            rows = snap_to_bins(rows, name, self.bins.get(feature, []))
+        return rows
+
+    def _predict(self, encoded: DataFrame, output: str) -> DataFrame:
+        scored = self.model.transform(encoded.withColumn("_features", feature_vector(len(self.features))))
         if self.label in TEXT_FIELDS:
             scored = self.dictionaries.decode(scored, self.label, "_prediction", "_prediction")
-        return scored.drop("_features", *coordinates(count)).withColumnRenamed("_prediction", output)
+        return scored.drop("_features").withColumnRenamed("_prediction", output)
 
     def save(self, path: str) -> None:
         """Write the predictor to a folder, replacing an earlier one."""
@@ -60,7 +82,8 @@ class Predictor:
                 lambda: self.dictionaries.save(f"{path}/dictionaries"),
             ],
         )
-        description = {"kind": type(self.model).__name__, "features": self.features, "label": self.label}
+        kind = type(self.model).__name__
+        description = {"kind": kind, "features": self.features, "label": self.label, "bins": self.bins}
         files.write_text(spark, f"{path}/predictor.json", json.dumps(description))
 
     @classmethod
@@ -69,7 +92,7 @@ class Predictor:
         description = json.loads(files.read_text(spark, f"{path}/predictor.json"))
         model = MODEL_KINDS[description["kind"]].load(f"{path}/model")
         dictionaries = Dictionaries.load(spark, f"{path}/dictionaries")
-        return cls(tuple(description["features"]), description["label"], dictionaries, model)
+        return cls(tuple(description["features"]), description["label"], dictionaries, model, description["bins"])
 
 
 def _feature_kinds(features: tuple[str, ...], dictionaries: Dictionaries, bins: int) -> dict:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.constants import constant
 from tillflow.functions.numbers import parse_number
-from tillflow.models.ratings import PAIR
+from tillflow.models.metrics import is_test_row
+from tillflow.models.ratings import PAIR, rated_pairs
 from tillflow.models.recommender import LIST_LENGTH, Recommender
 from tillflow.operators.cleaning import UNKNOWN
 from tillflow.operators.customers import identified
@@ -73,3 +74,25 @@ def with_fallback(
     return personal.selectExpr("Customer_ID", "rank", "'model' AS source", "product", "score").union(
         strangers.selectExpr("Customer_ID", "place + 1", "'popular'", "product", "double(NULL)")
     )
+
+
+def holdout_hit_rates(transactions: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
+    """How many held-out purchases were on their customer's list, and how they were rated.
+
+    One row each for the ``model``, with its fallback for new customers, and for the ``popular`` list alone.
+    A low rating error does not show whether the lists are any use; this does.
+    """
+    training, test = transactions.where(~is_test_row()), rated_pairs(transactions.where(is_test_row()))
+    lists = with_fallback(Recommender.fit(rated_pairs(training)), test, training, count)
+    popular = [row.product for row in best_sellers(training, count).collect()]
+    outcomes = (
+        test.join(lists, list(PAIR), "left")
+        .withColumns({"model": F.isnotnull("rank"), "popular": F.col("product").isin(popular)})
+        .unpivot(["row_count", "label_mean"], ["model", "popular"], "strategy", "hit")
+    )
+    return outcomes.groupBy("strategy").agg(
+        F.expr("sum(row_count) AS test_rows"),
+        F.expr("sum(IF(hit, row_count, 0)) AS hits"),
+        F.expr("sum(IF(hit, row_count, 0)) / sum(row_count) AS hit_rate"),
+        F.expr("sum(IF(hit, row_count * label_mean, NULL)) / sum(IF(hit, row_count, NULL)) AS hit_rating"),
+    )

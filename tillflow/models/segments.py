@@ -16,7 +16,7 @@ from tillflow.models.features import categories_of, coordinates, with_coordinate
 from tillflow.operators.cleaning import fill_defaults, filled
 from tillflow.operators.customers import identified
 from tillflow.operators.ranking import rank_rows
-from tillflow.runtime import checkpoint, run_together, small_frame
+from tillflow.runtime import cached, checkpoint, run_together, small_frame
 from tillflow.sources import files
 
 # What transactions are clustered by, unscaled, and the names of those coordinates in reports.
@@ -97,8 +97,8 @@ class Segmenter:
 
 def repeatable_segments(training: Examples, k: int = CLUSTERS) -> DataFrame:
     """Sizes and centres of segments grown from fixed starts, the same on any cluster and in any row order."""
-    start = clustering.centres_along(training.points, AMOUNT_AXIS, k)
-    centres, sizes = clustering.refine(training.points, start)
+    with cached(training.points) as points:
+        centres, sizes = clustering.refine(points, clustering.centres_along(points, AMOUNT_AXIS, k))
     return small_frame(
         training.points.sparkSession,
         [

@@ -1,4 +1,4 @@
-"""Choosing among revenue models by their error on rows that they were not trained on."""
+"""Choosing among models and their settings by their error on rows that they were not trained on."""
 
 from functools import partial
 from itertools import product
@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from tillflow.models import revenue
 from tillflow.models.metrics import RegressionMetrics, grouped_regression_metrics, is_test_row
 from tillflow.models.predictor import Predictor
+from tillflow.models.ratings import rated_pairs
+from tillflow.models.recommender import Recommender
+from tillflow.operators.cleaning import REQUIRED_NUMBERS, drop_incomplete
 from tillflow.runtime import run_together, small_frame
 
 DEPTHS = (2, 5, 8)
@@ -92,3 +95,40 @@ def tune_forest(
         "chosen boolean",
     )
     return revenue.fit_forest(groups, max_depth=chosen), report
+
+
+def _filled_and_dropped(rows: DataFrame, numbers: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """The training rows under both policies. Filling needs no step here, as every model fills its inputs."""
+    return rows, drop_incomplete(rows, numbers)
+
+
+def compare_missing_policies(transactions: DataFrame) -> DataFrame:
+    """The held-out error of revenue forest and recommender, when incomplete rows are filled or dropped.
+
+    Both policies are tested on the same rows: complete ones, that the models of both can predict.
+    """
+    training, test = transactions.where(~is_test_row()), transactions.where(is_test_row())
+
+    def revenue_errors() -> list[RegressionMetrics]:
+        numbers = (*REQUIRED_NUMBERS["revenue"], revenue.LABEL)
+        amounts = revenue.examples(drop_incomplete(test, numbers))
+        forests = (revenue.fit_forest(revenue.examples(rows)) for rows in _filled_and_dropped(training, numbers))
+        return [revenue.evaluate(forest, amounts) for forest in forests]
+
+    def rating_errors() -> list[RegressionMetrics]:
+        numbers = REQUIRED_NUMBERS["recommender"]
+        filled, dropped = (Recommender.fit(rated_pairs(rows)) for rows in _filled_and_dropped(training, numbers))
+        pairs = rated_pairs(drop_incomplete(test, numbers))
+        known_to_both = dropped.predict(pairs).select(*pairs.columns)
+        return [filled.evaluate(known_to_both), dropped.evaluate(pairs)]
+
+    results = run_together(transactions.sparkSession, [revenue_errors, rating_errors])
+    return small_frame(
+        transactions.sparkSession,
+        [
+            {"model": model, "policy": policy, "test_rows": metrics.row_count, "rmse": metrics.rmse}
+            for model, errors in zip(("revenue", "recommender"), results)
+            for policy, metrics in zip(("fill", "drop"), errors)
+        ],
+        "model string, policy string, test_rows bigint, rmse double",
+    )

@@ -124,8 +124,10 @@ class ModelVersions:
 
     def latest(self) -> int | None:
         """The newest version, ``None`` before the first."""
-        published = files.folders_with(self.spark, self.path, "_PUBLISHED")
-        return max((int(name.removeprefix("version_")) for name in published), default=None)
+        for version in reversed(files.numbered_folders(self.spark, self.path, "version")):
+            if files.exists(self.spark, f"{self._folder(version)}/_PUBLISHED"):
+                return version
+        return None
 
     def training_rows(self, version: int) -> int:
         """How many transactions a version was trained on."""

@@ -99,3 +99,34 @@ def product_popularity_by_request(transactions: DataFrame, requests: DataFrame)
     )
     chart_order = Window.partitionBy("request_id").orderBy(*best_selling_first())
     return charts.withColumn("rank", F.row_number().over(chart_order))
+
+
+def audit_requests(transactions: DataFrame, requests: DataFrame) -> DataFrame:
+    """What became of each request's date range and ``category``: why its chart was empty or unfiltered.
+
+    A ``range_outcome`` is none, lone_bound, unreadable, reversed or applied. A ``filter_outcome`` is none,
+    ignored (by the popularity chart), applied, product_category (named in place of a product type) or unknown.
+    """
+    labels = (
+        transactions.selectExpr("stack(2, Product_Type, true, Product_Category, false) AS (category, is_type)")
+        .groupBy("category")
+        .agg(F.bool_or("is_type").alias("is_type"))
+    )
+    first, last = parse_date_bound(F.col("start_text")), parse_date_bound(F.col("end_text"))
+    range_outcome = (
+        F.when(F.expr("start_text = '' AND end_text = ''"), "none")
+        .when(F.expr("start_text = '' OR end_text = ''"), "lone_bound")
+        .when(first <= last, "applied")
+        .when(first > last, "reversed")
+        .otherwise("unreadable")
+    )
+    filter_outcome = F.expr(
+        f"""CASE WHEN category = '' THEN 'none'
+                 WHEN route != '{SALES_ROUTE}' THEN 'ignored'
+                 WHEN is_type THEN 'applied'
+                 WHEN NOT is_type THEN 'product_category'
+                 ELSE 'unknown' END"""
+    )
+    return lookup_join(distinct_requests(requests).fillna(""), checkpoint(labels), ["category"]).select(
+        "request_id", "route", range_outcome.alias("range_outcome"), filter_outcome.alias("filter_outcome")
+    )

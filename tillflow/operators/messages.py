@@ -28,8 +28,7 @@ def encode_messages(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def _number(field: str) -> str:
     """A field's finite number, unless the last value under its key turned out to be something else."""
-    kind = f"schema_of_variant(_last.{field})"
-    usable = f"_mistyped IS NULL OR {kind} IN ('BIGINT', 'DOUBLE') OR startswith({kind}, 'DECIMAL')"
+    usable = f"_mistyped IS NULL OR schema_of_variant(_last.{field}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
     return f"IF(abs(_record.{field}) < double('inf') AND ({usable}), _record.{field}, NULL)"
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.cleaning import null_non_finite
+from tillflow.operators.cleaning import drop_incomplete, null_non_finite
 from tillflow.operators.joins import fits_in_broadcast
 from tillflow.operators.ranking import arrival_order, newest_per_key
 from tillflow.schema import MESSAGE_ORDER
@@ -32,3 +32,23 @@ def newer_than_known(candidates: DataFrame, known: DataFrame, *carry: str) -> Da
     known_sent = F.struct(*(f"known.{name}" for name in MESSAGE_ORDER))
     # Nulls sort first, so any message beats a new order and a row that did not come from the topic.
     return candidates.join(earlier, ORDER_KEY, "left").where(sent > known_sent)
+
+
+def status_flow(transactions: DataFrame) -> DataFrame:
+    """How many ``orders`` went from each first stored status to each last one, and over how many rows.
+
+    The status chart counts rows, so an order that moved on still shows under its old status there.
+    """
+    sighting = F.struct(*arrival_order(transactions), "Order_Status")
+    orders = (
+        drop_incomplete(transactions, [ORDER_KEY, "Order_Status"])
+        .groupBy(ORDER_KEY)
+        .agg(
+            F.min(sighting)["Order_Status"].alias("first_status"),
+            F.max(sighting)["Order_Status"].alias("last_status"),
+            F.count("*").alias("row_count"),
+        )
+    )
+    return orders.groupBy("first_status", "last_status").agg(
+        F.count("*").alias("orders"), F.sum("row_count").alias("row_count")
+    )

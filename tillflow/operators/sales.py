@@ -18,12 +18,21 @@ LATEST_COUNT = 20
 ROLLUP_LEVELS = ("product", "category", "month", "total")
 
 
+def newest_rows(rows: DataFrame, count: int = LATEST_COUNT, recency: Sequence[str] | None = None) -> DataFrame:
+    """The rows that arrived last, by ``position`` from the newest, in a single pass."""
+    return top_rows(rows, [F.desc(name) for name in recency or arrival_order(rows)], count, "position")
+
+
 def latest_transactions(
     transactions: DataFrame, count: int = LATEST_COUNT, recency: Sequence[str] | None = None
 ) -> DataFrame:
-    """The rows that arrived last, newest first. The day of sale plays no role."""
-    newest_first = [F.desc(name) for name in recency or arrival_order(transactions)]
-    return top_rows(transactions, newest_first, count, "position")
+    """The stored rows that arrived last, newest first. The day of sale plays no role.
+
+    A look at one column finds where they begin, so that whole records are read only from the newest files.
+    """
+    arrival = (recency or arrival_order(transactions))[0]
+    earliest = transactions.select(arrival).orderBy(F.desc(arrival)).limit(count).agg(F.min(arrival))
+    return newest_rows(transactions.where(F.col(arrival) >= earliest.scalar()), count, recency)
 
 
 def daily_sales(

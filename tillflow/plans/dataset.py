@@ -41,10 +41,9 @@ class Dataset:
         """Where the lines of the CSV exports are."""
         return self.table("retail_csv_lines")
 
-    def transactions(self, spread: bool = False) -> DataFrame:
-        """The store; with ``spread``, ready for costly work on every row."""
-        rows = read_store(self.spark, self.store, STORE_SCHEMA)
-        return self.store.spread(rows, "ingest_seq") if spread else rows
+    def transactions(self) -> DataFrame:
+        """The store."""
+        return read_store(self.spark, self.store, STORE_SCHEMA)
 
     def message_records(self, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
         """The decoded topic, as a batch."""

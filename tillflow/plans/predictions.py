@@ -32,9 +32,16 @@ def revenue_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     examples = revenue.examples(data.transactions())
     forest = revenue.fit_forest(examples)
-    metrics = _while_saving(forest, data, lambda: revenue.evaluate(forest, examples))
-    scored = forest.score(data.transactions(spread=True)).withColumn("label", filled(revenue.LABEL))
-    return with_figures(scored.select("ingest_seq", "label", "prediction"), rmse=metrics.rmse, r2=metrics.r2)
+    scored, metrics, _ = run_together(
+        spark,
+        [
+            lambda: forest.score_table(data.transactions()),
+            lambda: revenue.evaluate(forest, examples),
+            lambda: forest.save(data.new_folder("model")),
+        ],
+    )
+    shown = scored.select("ingest_seq", filled(revenue.LABEL).alias("label"), "prediction")
+    return with_figures(shown, rmse=metrics.rmse, r2=metrics.r2)
 
 
 def revenue_linear(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +79,16 @@ def revenue_forest_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     return trials
 
 
+def missing_policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test whether filling or dropping incomplete rows trains the better revenue forest and recommender."""
+    return selection.compare_missing_policies(Dataset(spark, data_dir).transactions())
+
+
 def payment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the payment classifier, and show its prediction for every stored row."""
     data = Dataset(spark, data_dir)
     classifier = payment.fit_classifier(data.transactions())
-    rows = data.transactions(spread=True)
-    return _while_saving(classifier, data, lambda: payment.predict_methods(classifier, rows))
+    return _while_saving(classifier, data, lambda: payment.predict_methods(classifier, data.transactions()))
 
 
 def payment_holdout_confusion(spark: SparkSession, data_dir: str) -> DataFrame:

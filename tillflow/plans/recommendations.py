@@ -32,6 +32,11 @@ def recommender_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_predictions(Dataset(spark, data_dir).transactions())
 
 
+def recommender_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test how often held-out purchases are on the recommended lists, and on the plain best-seller list."""
+    return recommendations.holdout_hit_rates(Dataset(spark, data_dir).transactions())
+
+
 def predict_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict a rating for each pair of a known customer and a known product on the topic."""
     data = Dataset(spark, data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.jobs import dashboard
-from tillflow.operators import chart_requests, customers, filters, sales, sketches
+from tillflow.operators import chart_requests, customers, filters, orders, sales, sketches
 from tillflow.plans.dataset import Dataset
 from tillflow.sources.json_records import export_report
 
@@ -85,6 +85,17 @@ def product_popularity_by_request(spark: SparkSession, data_dir: str) -> DataFra
     return chart_requests.product_popularity_by_request(data.transactions(), data.report_requests())
 
 
+def chart_request_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every logged chart request whether its date range and product filter could be applied."""
+    data = Dataset(spark, data_dir)
+    return chart_requests.audit_requests(data.transactions(), data.report_requests())
+
+
+def order_status_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count orders by their first and their last stored status."""
+    return orders.status_flow(Dataset(spark, data_dir).transactions())
+
+
 def daily_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each product category its own daily series."""
     return sales.daily_sales_by_category(Dataset(spark, data_dir).transactions())

@@ -63,7 +63,8 @@ def backfill_from_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the store as JSON records and read them back."""
     data = Dataset(spark, data_dir)
-    exported = maintenance.export_store(data.transactions(spread=True), data.new_folder("export"))
+    transactions = data.store.spread(data.transactions(), "ingest_seq")
+    exported = maintenance.export_store(transactions, data.new_folder("export"))
     return exported.selectExpr("ingest_seq", "sale_date", "key_count", *RECORD_FIELDS)
 
 

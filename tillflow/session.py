@@ -9,11 +9,15 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Long-running streams would otherwise keep every intermediate result they ever made.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Recording the Python call site of every column operation makes plans several times slower to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Settings that apply unless the cluster or the caller has chosen another value.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # The JVM does not compile longer methods, and a stage over all record fields can come to that.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Replay detection and customer totals hold more state than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,5 +1,7 @@
 """Small questions to the file system, through the same Hadoop client that Spark reads and writes with."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -8,11 +10,6 @@ def _resolve(spark: SparkSession, path: str):
     return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
 
 
-def _matches(spark: SparkSession, pattern: str) -> list:
-    file_system, resolved = _resolve(spark, pattern)
-    return list(file_system.globStatus(resolved) or [])
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at ``path``."""
     file_system, resolved = _resolve(spark, path)
@@ -25,15 +22,37 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(resolved)
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int | None:
-    """The size of a file or of everything in a folder; ``None`` if ``path`` is neither."""
+def data_files(spark: SparkSession, path: str, at_most: int) -> dict[str, int]:
+    """The sizes in bytes of the first ``at_most`` data files at or under ``path``."""
     file_system, resolved = _resolve(spark, path)
-    return file_system.getContentSummary(resolved).getLength() if file_system.exists(resolved) else None
+    found = {}
+    listing = file_system.listFiles(resolved, True) if file_system.exists(resolved) else None
+    root = file_system.makeQualified(resolved).toString()
+    while listing and len(found) < at_most and listing.hasNext():
+        status = listing.next()
+        name = status.getPath().toString()
+        if not re.search("/[_.]", name.removeprefix(root)):
+            found[name] = status.getLen()
+    return found
+
+
+def row_groups(spark: SparkSession, parquet_file: str) -> int:
+    """The number of row groups in a Parquet file, from its footer."""
+    reader_class = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    reader = reader_class.open(spark._jsc.hadoopConfiguration(), _resolve(spark, parquet_file)[1])
+    try:
+        return reader.getRowGroups().size()
+    finally:
+        reader.close()
 
 
-def folders_with(spark: SparkSession, parent: str, file_name: str) -> list[str]:
-    """The names of the folders in ``parent`` that hold a file called ``file_name``."""
-    return [match.getPath().getParent().getName() for match in _matches(spark, f"{parent}/*/{file_name}")]
+def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> list[int]:
+    """The ascending numbers of the folders in ``parent`` that are called ``<prefix>_<number>``."""
+    file_system, pattern = _resolve(spark, f"{parent}/{prefix}_*")
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(pattern))
+    # The JVM writes the listing out as "{path,path}", so that a long one is still a single call.
+    listing = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(map(int, re.findall(rf"/{prefix}_(-?\d+)[,}}]", listing)))
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -5,7 +5,7 @@ Spark has committed it. A job that stops half-way leaves the table as it was, an
 computes the same version again from the same earlier ones. That is what makes restarts count nothing twice.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -44,23 +44,24 @@ class KeyedTable:
 
     def version(self) -> int | None:
         """The number of the last committed write, ``None`` before the first."""
-        return max((write.version for write in self._committed()), default=None)
+        return next((write.version for write in self._newest_first()), None)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was just before version ``before``."""
-        writes = self._in_force(self._committed(), before)
+        writes = self._in_force(before)
         if not writes:
             return small_frame(self.spark, [], self.schema)
         return self._apply(*map(self._load, writes))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Make ``rows`` the whole table as of ``version``."""
-        self._writes_before(version)
+        self._refuse_going_back(version)
         self._save(rows, _Write(version, FULL))
 
     def upsert(self, changes: DataFrame, version: int) -> None:
         """Insert ``changes``, one row per key, in place of any rows with the same keys."""
-        earlier = self._writes_before(version)
+        self._refuse_going_back(version)
+        earlier = self._in_force(version)
         if not earlier:
             self._save(changes, _Write(version, FULL))
         elif len(earlier) <= self.max_change_sets:
@@ -71,29 +72,40 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a read nor a repeat of the last write needs, for housekeeping to expire."""
-        committed = self._committed()
-        needed = self._in_force(committed[:-1], None)
-        return [self._folder(write) for write in committed[:-1] if write not in needed]
-
-    def _committed(self) -> list[_Write]:
-        names = (name.split("_") for name in files.folders_with(self.spark, self.path, "_SUCCESS"))
-        return sorted(_Write(int(version), kind) for kind, version in names)
-
-    @staticmethod
-    def _in_force(committed: list[_Write], before: int | None) -> list[_Write]:
-        """The last full write ahead of ``before``, and the change sets that follow it."""
-        earlier = [write for write in committed if before is None or write.version < before]
-        start = max((place for place, write in enumerate(earlier) if write.kind == FULL), default=0)
-        return earlier[start:]
-
-    def _writes_before(self, version: int) -> list[_Write]:
-        committed = self._committed()
-        if committed and committed[-1].version > version:
+        latest = self.version()
+        needed = self._in_force(latest)
+        return [self._folder(write) for write in self._attempted() if needed and write < needed[0]]
+
+    def _attempted(self) -> list[_Write]:
+        return sorted(
+            _Write(version, kind)
+            for kind in (FULL, CHANGES)
+            for version in files.numbered_folders(self.spark, self.path, kind)
+        )
+
+    def _newest_first(self, before: int | None = None) -> Iterator[_Write]:
+        """The committed writes ahead of version ``before``. Only those that are asked for are looked into."""
+        for write in reversed(self._attempted()):
+            wanted = before is None or write.version < before
+            if wanted and files.exists(self.spark, f"{self._folder(write)}/_SUCCESS"):
+                yield write
+
+    def _in_force(self, before: int | None) -> list[_Write]:
+        """The last full write ahead of version ``before``, and the change sets that follow it."""
+        writes = []
+        for write in self._newest_first(before):
+            writes.insert(0, write)
+            if write.kind == FULL:
+                break
+        return writes
+
+    def _refuse_going_back(self, version: int) -> None:
+        latest = self.version()
+        if latest is not None and latest > version:
             raise ValueError(
-                f"{self.path} is at version {committed[-1].version} and cannot go back to {version}: "
+                f"{self.path} is at version {latest} and cannot go back to {version}: "
                 "a new checkpoint needs a new table"
             )
-        return self._in_force(committed, version)
 
     def _apply(self, full: DataFrame, *change_sets: DataFrame) -> DataFrame:
         if not change_sets:

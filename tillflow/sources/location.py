@@ -11,9 +11,8 @@ from tillflow.sources import files
 
 Schema = StructType | str
 
-# A Parquet row group, the smallest piece that a task can read, is commonly up to this large.
-ROW_GROUP_BYTES = 128 * 2**20
-# Input below this size is parsed by one task sooner than it could be dealt out.
+# A shuffle pays off if it puts this many times more cores to work, on input of at least this size.
+SPREAD_GAIN = 4
 SPREAD_FROM_BYTES = 2**20
 
 
@@ -65,12 +64,17 @@ class Location:
         return writer.option("path", self.path) if self.path else writer
 
     def spread(self, rows: DataFrame, *row_key: str) -> DataFrame:
-        """Deal rows of this table out to all cores before costly per-row work, if its files are too few to.
+        """Deal rows of this table out to all cores before costly per-row work, if its layout would idle most.
 
-        A table with at least a row group per core is left alone, so large inputs are never shuffled for this.
+        A Parquet row group is read by a single task. Tables with enough of them are left alone, so large
+        inputs are never shuffled for this.
         """
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        size = files.size_in_bytes(rows.sparkSession, self.path) if self.path else None
-        if size is not None and SPREAD_FROM_BYTES <= size < cores * ROW_GROUP_BYTES:
-            return rows.repartition(cores, *row_key)
-        return rows
+        if self.format != "parquet" or not self.path:
+            return rows
+        spark, cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
+        too_few = cores // SPREAD_GAIN
+        sizes = files.data_files(spark, self.path, at_most=too_few + 1)
+        if len(sizes) > too_few or sum(sizes.values()) < SPREAD_FROM_BYTES:
+            return rows
+        pieces = sum(files.row_groups(spark, name) for name in sizes)
+        return rows.repartition(cores, *row_key) if pieces <= too_few else rows

@@ -16,7 +16,7 @@ from tillflow.operators.display import FEED_FIELDS
 from tillflow.operators.messages import decode_records, is_blank_record
 from tillflow.operators.orders import ORDER_KEY, newer_than_known, newest_per_order
 from tillflow.operators.ranking import rank_rows, top_rows
-from tillflow.operators.sales import best_selling_first, latest_transactions, product_totals
+from tillflow.operators.sales import best_selling_first, newest_rows, product_totals
 from tillflow.operators.totals import TOTALS_SCHEMA, totals_of_rows, with_average
 from tillflow.runtime import cached
 from tillflow.schema import ENVELOPE_SCHEMA, MESSAGE_KEY, fields_ddl
@@ -121,9 +121,9 @@ class LiveFeed(LiveReport):
         return messages.writeStream.foreachBatch(self._rewrite)
 
     def _rewrite(self, batch: DataFrame, batch_id: int) -> None:
-        contenders = decode_records(latest_transactions(batch), FEED_FIELDS)
+        contenders = decode_records(newest_rows(batch), FEED_FIELDS)
         candidates = self.table.read(before=batch_id).unionByName(contenders).drop("position")
-        self.table.replace(latest_transactions(candidates), batch_id)
+        self.table.replace(newest_rows(candidates), batch_id)
 
 
 class LiveOrderStatus(LiveReport):
