@@ -1,12 +1,15 @@
 """One Spark session for all tests, and the datasets that queries are checked on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests import awkward
 from tests.support import connect
+from tillflow.plans import named_queries
+from tillflow.runtime import checkpoint
 from tillflow.session import build_session
 
 
@@ -61,6 +64,34 @@ def data_dir(request) -> str:
     return request.getfixturevalue(request.param)
 
 
+def _wanted_run(test) -> tuple[str, str]:
+    """The query that a test names in its ``query`` mark or ``name`` parameter, and its dataset's fixture."""
+    parameters, mark = test.callspec.params if hasattr(test, "callspec") else {}, test.get_closest_marker("query")
+    dataset = "empty_dir" if "empty_dir" in test.fixturenames else parameters.get("data_dir", "shop_dir")
+    return mark.args[0] if mark else parameters["name"], dataset
+
+
+@pytest.fixture(scope="module")
+def finished_runs(request, spark) -> dict:
+    """The queries of a module's selected tests, run side by side: on so few rows they mostly wait."""
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+
+    def run(name: str, folder: str):
+        return checkpoint(named_queries()[name](spark, folder))
+
+    with ThreadPoolExecutor(6) as pool:
+        return {
+            (name, dataset): pool.submit(run, name, request.getfixturevalue(dataset))
+            for name, dataset in dict.fromkeys(map(_wanted_run, tests))
+        }
+
+
+@pytest.fixture
+def result(request, finished_runs):
+    """The result of the test's query on the test's dataset."""
+    return finished_runs[_wanted_run(request.node)].result()
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""

@@ -151,7 +151,7 @@ def test_the_first_reason_and_first_bad_field_are_reported(spark):
         "," * 29: (None, None),
     }
     checked = check_lines(lines_of(spark, [*cases, "", ",".join(RECORD_FIELDS), '"Transaction_ID",x']))
-    assert {line: (reason, field) for line, reason, field in tuples(checked, "csv_line", "reason", "bad_field")} == cases
+    assert {row.csv_line: (row.reason, row.bad_field) for row in checked.collect()} == cases
 
 
 def test_a_single_stray_cell_decides_the_inferred_type(spark):

@@ -6,32 +6,33 @@ import pytest
 
 from tests.support import ask, connect, transactions, tuples
 from tillflow.models import payment
-from tillflow.plans import predictions
 
 
-def test_every_row_gets_a_known_method(spark, data_dir):
+@pytest.mark.query("payment_classifier")
+def test_every_row_gets_a_known_method(result, data_dir):
     rows = ask(connect(data_dir), "SELECT * FROM filled").to_pandas().set_index("ingest_seq").sort_index()
     labelled = rows.dropna(subset="Payment_Method")
-    result = predictions.payment_classifier(spark, data_dir).toPandas().set_index("ingest_seq").sort_index()
-    accuracy = (result.predicted_method == result.Payment_Method).sum() / len(labelled)
+    frame = result.toPandas().set_index("ingest_seq").sort_index()
+    accuracy = (frame.predicted_method == frame.Payment_Method).sum() / len(labelled)
     by_income = labelled.groupby(["Income", "Payment_Method"]).size().groupby("Income").max().sum() / len(labelled)
 
-    assert result.Payment_Method.equals(rows.Payment_Method)
-    assert set(result.predicted_method) <= set(labelled.Payment_Method)
-    assert result.predicted_method.groupby([rows[name] for name in payment.FEATURES]).nunique().max() == 1
-    assert result.accuracy.unique() == pytest.approx([accuracy])
+    assert frame.Payment_Method.equals(rows.Payment_Method)
+    assert set(frame.predicted_method) <= set(labelled.Payment_Method)
+    assert frame.predicted_method.groupby([rows[name] for name in payment.FEATURES]).nunique().max() == 1
+    assert frame.accuracy.unique() == pytest.approx([accuracy])
     assert accuracy >= 0.95 * by_income
 
 
-def test_confusion_matrix_is_complete_and_beats_the_commonest_method(spark, shop_dir, shop):
+@pytest.mark.query("payment_holdout_confusion")
+def test_confusion_matrix_is_complete_and_beats_the_commonest_method(result, shop):
     rows = ask(shop, "SELECT ingest_seq, Payment_Method FROM stored").to_pandas().dropna()
     training, test = (rows.Payment_Method[(rows.ingest_seq % 5 == 0) == side] for side in (False, True))
-    result = predictions.payment_holdout_confusion(spark, shop_dir).toPandas()
+    frame = result.toPandas()
 
-    assert sorted(zip(result.actual_method, result.predicted_method)) == sorted(product(set(test), set(training)))
-    assert result.groupby("actual_method").row_count.sum().to_dict() == test.value_counts().to_dict()
-    assert set(zip(result.actual_method, result.actual_rows)) == set(test.value_counts().items())
-    right = result.row_count[result.actual_method == result.predicted_method].sum()
+    assert sorted(zip(frame.actual_method, frame.predicted_method)) == sorted(product(set(test), set(training)))
+    assert frame.groupby("actual_method").row_count.sum().to_dict() == test.value_counts().to_dict()
+    assert set(zip(frame.actual_method, frame.actual_rows)) == set(test.value_counts().items())
+    right = frame.row_count[frame.actual_method == frame.predicted_method].sum()
     assert right > (test == training.mode()[0]).sum()
 
 

@@ -3,19 +3,18 @@
 import pytest
 
 from tests.support import assert_same_rows, expected
-from tillflow.plans import named_queries, sql
+from tillflow.plans import sql
 
 # These describe the record's fields or the two baselines, so they have rows even when the tables have none.
 ROWS_WITHOUT_DATA = {"csv_infer_schema": 30, "missing_value_profile": 30, "regression_metrics": 2}
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_query_matches_its_sql(spark, data_dir, name):
-    assert_same_rows(named_queries()[name](spark, data_dir), expected(name, data_dir))
+def test_query_matches_its_sql(result, data_dir, name):
+    assert_same_rows(result, expected(name, data_dir))
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_empty_tables_give_an_empty_result_with_the_usual_columns(spark, empty_dir, name):
-    result = named_queries()[name](spark, empty_dir)
+def test_empty_tables_give_an_empty_result_with_the_usual_columns(result, empty_dir, name):
     assert result.columns == expected(name, empty_dir).column_names
     assert result.count() == ROWS_WITHOUT_DATA.get(name, 0)

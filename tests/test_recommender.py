@@ -175,81 +175,87 @@ def test_no_ratings_or_bad_settings_are_errors(spark, empty_dir):
         Settings(regularisation=0)
 
 
-def test_fit_reports_its_true_error_and_beats_each_customers_mean(spark, shop_dir, ratings):
-    result = queries.recommender_fit(spark, shop_dir).toPandas()
-    customers = result[result.side == "customer"].set_index("Customer_ID")
-    products = result[result.side == "product"].set_index("product")
+@pytest.mark.query("recommender_fit")
+def test_fit_reports_its_true_error_and_beats_each_customers_mean(result, ratings):
+    frame = result.toPandas()
+    customers = frame[frame.side == "customer"].set_index("Customer_ID")
+    products = frame[frame.side == "product"].set_index("product")
     left, right = np.stack(customers.factors[ratings.Customer_ID]), np.stack(products.factors[ratings["product"]])
     error = rmse((left * right).sum(axis=1) - ratings.rating)
 
     assert customers.rating_count.to_dict() == ratings.Customer_ID.value_counts().to_dict()
     assert products.rating_count.to_dict() == ratings["product"].value_counts().to_dict()
     assert left.shape[1] == 10 and min(left.min(), right.min()) >= 0
-    assert result.rmse.unique() == pytest.approx([error])
+    assert frame.rmse.unique() == pytest.approx([error])
     assert error < rmse(ratings.groupby("Customer_ID").rating.transform("mean") - ratings.rating)
 
 
-def test_held_out_error_beats_the_mean_and_matches_spark_ml(spark, shop_dir, ratings):
+@pytest.mark.query("recommender_holdout")
+def test_held_out_error_beats_the_mean_and_matches_spark_ml(result, spark, shop_dir, ratings):
     known, test = ratings[ratings.ingest_seq % 5 != 0], ratings[ratings.ingest_seq % 5 == 0]
     test = test.assign(cold=~(test.Customer_ID.isin(known.Customer_ID) & test["product"].isin(known["product"])))
-    result = queries.recommender_holdout(spark, shop_dir).toPandas()
-    warm = result[~result.cold]
+    frame = result.toPandas()
+    warm = frame[~frame.cold]
 
-    assert len(result) == len(test) == len(result.merge(test, on=["ingest_seq", "rating", "cold"]))
-    assert result.prediction.isna().equals(result.cold) and warm.prediction.min() >= 0
-    assert result.rmse.unique() == pytest.approx([rmse(warm.prediction - warm.rating)])
-    assert result.baseline_rmse.unique() == pytest.approx([rmse(known.rating.mean() - warm.rating)])
-    assert result.rmse[0] < result.baseline_rmse[0]
+    assert len(frame) == len(test) == len(frame.merge(test, on=["ingest_seq", "rating", "cold"]))
+    assert frame.prediction.isna().equals(frame.cold) and warm.prediction.min() >= 0
+    assert frame.rmse.unique() == pytest.approx([rmse(warm.prediction - warm.rating)])
+    assert frame.baseline_rmse.unique() == pytest.approx([rmse(known.rating.mean() - warm.rating)])
+    assert frame.rmse[0] < frame.baseline_rmse[0]
 
     matrix = ratings_matrix(spark, shop_dir)
     als = ALS(userCol="user_index", itemCol="item_index", nonnegative=True, coldStartStrategy="drop", seed=1)
     theirs = als.fit(matrix.where(~is_test_row())).transform(matrix.where(is_test_row()))
-    assert result.rmse[0] <= 1.02 * regression_metrics(theirs, "rating").rmse
+    assert frame.rmse[0] <= 1.02 * regression_metrics(theirs, "rating").rmse
 
 
-def test_only_pairs_of_known_customers_and_products_are_predicted(spark, shop_dir, shop, ratings):
+@pytest.mark.query("predict_ratings")
+def test_only_pairs_of_known_customers_and_products_are_predicted(result, shop, ratings):
     sent = ask(shop, "SELECT Customer_ID, coalesce(Product_Type, 'Unknown') AS product FROM decoded_messages")
     sent = sent.to_pandas().drop_duplicates()
     sent = sent[sent.Customer_ID.isin(ratings.Customer_ID) & sent["product"].isin(ratings["product"])]
-    result = queries.predict_ratings(spark, shop_dir).toPandas()
+    frame = result.toPandas()
 
-    assert len(result) == len(sent) == len(result.merge(sent))
-    dots = (np.stack(result.customer_factors) * np.stack(result.product_factors)).sum(axis=1)
-    assert result.prediction.to_numpy() == pytest.approx(dots)
-    rated = result.merge(ratings)
+    assert len(frame) == len(sent) == len(frame.merge(sent))
+    dots = (np.stack(frame.customer_factors) * np.stack(frame.product_factors)).sum(axis=1)
+    assert frame.prediction.to_numpy() == pytest.approx(dots)
+    rated = frame.merge(ratings)
     assert rmse(rated.prediction - rated.rating) < rated.rating.std(ddof=0)
 
 
-def test_every_customer_gets_five_products(spark, shop_dir, ratings):
-    result = queries.recommend_all_customers(spark, shop_dir).toPandas().sort_values(["Customer_ID", "rank"])
-    assert result["rank"].tolist() == [1, 2, 3, 4, 5] * ratings.Customer_ID.nunique()
-    dots = (np.stack(result.customer_factors) * np.stack(result.product_factors)).sum(axis=1)
-    assert result.score.to_numpy() == pytest.approx(dots)
-    assert_lists_follow_their_customers(result, ratings)
+@pytest.mark.query("recommend_all_customers")
+def test_every_customer_gets_five_products(result, ratings):
+    frame = result.toPandas().sort_values(["Customer_ID", "rank"])
+    assert frame["rank"].tolist() == [1, 2, 3, 4, 5] * ratings.Customer_ID.nunique()
+    dots = (np.stack(frame.customer_factors) * np.stack(frame.product_factors)).sum(axis=1)
+    assert frame.score.to_numpy() == pytest.approx(dots)
+    assert_lists_follow_their_customers(frame, ratings)
 
 
-def test_unbought_products_are_new_to_the_customer(spark, shop_dir, ratings):
+@pytest.mark.query("recommend_unbought_products")
+def test_unbought_products_are_new_to_the_customer(result, ratings):
     catalogue = set(ratings["product"]) - {"Unknown"}
     candidates = ratings.groupby("Customer_ID")["product"].agg(lambda bought: len(catalogue - set(bought)))
-    result = queries.recommend_unbought_products(spark, shop_dir).toPandas()
+    frame = result.toPandas()
 
-    assert result.merge(ratings).empty and set(result["product"]) <= catalogue
-    assert result.candidate_count.tolist() == candidates[result.Customer_ID].tolist()
-    assert result.Customer_ID.value_counts().to_dict() == candidates[candidates > 0].clip(upper=5).to_dict()
-    assert_lists_follow_their_customers(result, ratings)
+    assert frame.merge(ratings).empty and set(frame["product"]) <= catalogue
+    assert frame.candidate_count.tolist() == candidates[frame.Customer_ID].tolist()
+    assert frame.Customer_ID.value_counts().to_dict() == candidates[candidates > 0].clip(upper=5).to_dict()
+    assert_lists_follow_their_customers(frame, ratings)
 
 
-def test_unknown_customers_fall_back_on_the_best_sellers(spark, shop_dir, shop, ratings):
+@pytest.mark.query("recommend_with_fallback")
+def test_unknown_customers_fall_back_on_the_best_sellers(result, shop, ratings):
     shoppers = ask(shop, "SELECT DISTINCT Customer_ID FROM decoded_messages").to_pandas().Customer_ID.dropna()
     sales = ask(shop, "SELECT Product_Type, Total_Amount FROM stored").to_pandas().groupby("Product_Type").sum()
-    result = queries.recommend_with_fallback(spark, shop_dir).toPandas().sort_values(["Customer_ID", "rank"])
-    popular = result[result.source == "popular"]
+    frame = result.toPandas().sort_values(["Customer_ID", "rank"])
+    popular = frame[frame.source == "popular"]
 
-    assert result.Customer_ID.tolist() == sorted(shoppers.repeat(5))
-    assert (result.source == "model").equals(result.Customer_ID.isin(ratings.Customer_ID))
+    assert frame.Customer_ID.tolist() == sorted(shoppers.repeat(5))
+    assert (frame.source == "model").equals(frame.Customer_ID.isin(ratings.Customer_ID))
     assert set(zip(popular["rank"], popular["product"])) == set(enumerate(sales.Total_Amount.nlargest(5).index, 1))
     assert popular.score.isna().all()
-    assert_lists_follow_their_customers(result.dropna(), ratings)
+    assert_lists_follow_their_customers(frame.dropna(), ratings)
 
 
 def test_batch_and_stream_give_each_lookup_the_same_single_answer(spark, shop_dir, shop, ratings):

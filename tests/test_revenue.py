@@ -11,7 +11,6 @@ from tillflow.models.metrics import is_test_row, regression_metrics
 from tillflow.models.predictor import Predictor
 from tillflow.plans import predictions
 from tillflow.plans.dataset import Dataset
-from tillflow.plans.streams import stream_score_fan_out
 
 
 def filled_rows(data_dir):
@@ -39,13 +38,13 @@ def rmse(predicted, labels):
     return np.sqrt(np.mean((predicted - labels) ** 2))
 
 
-def test_least_squares_on_merged_rows_equals_that_on_the_rows(spark, data_dir):
+@pytest.mark.query("revenue_linear")
+def test_least_squares_on_merged_rows_equals_that_on_the_rows(result, data_dir):
     rows = filled_rows(data_dir)
     inputs, labels = design(rows, revenue.FEATURES), rows.Total_Amount.to_numpy()
     weights = least_squares(inputs, labels)
     error = rmse(inputs @ weights, labels)
 
-    result = predictions.revenue_linear(spark, data_dir)
     assert [row.term for row in result.collect()] == ["intercept", *revenue.FEATURES]
     assert tuples(result.drop("term")) == [
         pytest.approx((weight, len(rows), error, 1 - error**2 / labels.var()), rel=1e-8) for weight in weights
@@ -69,7 +68,8 @@ def test_a_constant_label_has_no_r2(spark):
     assert metrics.r2 is None and metrics.rmse == pytest.approx(0, abs=1e-9)
 
 
-def test_elastic_net_reaches_the_minimum_of_its_objective(spark, data_dir):
+@pytest.mark.query("revenue_elastic_net")
+def test_elastic_net_reaches_the_minimum_of_its_objective(result, data_dir):
     rows = filled_rows(data_dir)
     inputs, labels = design(rows, revenue.ELASTIC_NET_FEATURES), rows.Total_Amount.to_numpy()
     scales = inputs[:, 1:].std(axis=0)
@@ -83,25 +83,26 @@ def test_elastic_net_reaches_the_minimum_of_its_objective(spark, data_dir):
         pull = np.mean(standard[:, place] * (centred - standard @ best)) + best[place]
         best[place] = np.sign(pull) * max(abs(pull) - 0.03, 0) / (1 + 0.07 / labels.std())
 
-    result = predictions.revenue_elastic_net(spark, data_dir).toPandas()
-    found = result.coefficient.to_numpy()
-    assert result.term.tolist() == ["intercept", *revenue.ELASTIC_NET_FEATURES]
-    assert result.objective[0] == pytest.approx(objective(labels - inputs @ found, found[1:] * scales), rel=1e-10)
-    assert result.objective[0] == pytest.approx(objective(centred - standard @ best, best), rel=1e-9)
-    assert result.rmse[0] == pytest.approx(rmse(inputs @ found, labels))
+    frame = result.toPandas()
+    found = frame.coefficient.to_numpy()
+    assert frame.term.tolist() == ["intercept", *revenue.ELASTIC_NET_FEATURES]
+    assert frame.objective[0] == pytest.approx(objective(labels - inputs @ found, found[1:] * scales), rel=1e-10)
+    assert frame.objective[0] == pytest.approx(objective(centred - standard @ best, best), rel=1e-9)
+    assert frame.rmse[0] == pytest.approx(rmse(inputs @ found, labels))
 
 
-def test_forest_scores_every_row_and_fits_no_worse_than_a_line(spark, data_dir):
+@pytest.mark.query("revenue_forest")
+def test_forest_scores_every_row_and_fits_no_worse_than_a_line(result, data_dir):
     rows = filled_rows(data_dir)
     inputs, labels = design(rows, revenue.FEATURES), rows.Total_Amount.to_numpy()
-    result = predictions.revenue_forest(spark, data_dir).toPandas().sort_values("ingest_seq")
-    predicted = result.prediction.to_numpy()
+    frame = result.toPandas().sort_values("ingest_seq")
+    predicted = frame.prediction.to_numpy()
 
-    assert np.array_equal(result.ingest_seq, rows.ingest_seq) and np.array_equal(result.label, labels)
+    assert np.array_equal(frame.ingest_seq, rows.ingest_seq) and np.array_equal(frame.label, labels)
     assert labels.min() <= predicted.min() and predicted.max() <= labels.max()
     assert rows.assign(predicted=predicted).groupby(list(revenue.FEATURES)).predicted.nunique().max() == 1
-    assert result.rmse.unique() == pytest.approx([rmse(predicted, labels)])
-    assert result.r2.unique() == pytest.approx([1 - rmse(predicted, labels) ** 2 / labels.var()])
+    assert frame.rmse.unique() == pytest.approx([rmse(predicted, labels)])
+    assert frame.r2.unique() == pytest.approx([1 - rmse(predicted, labels) ** 2 / labels.var()])
     assert rmse(predicted, labels) <= rmse(inputs @ least_squares(inputs, labels), labels)
 
 
@@ -149,15 +150,16 @@ def test_no_rows_or_no_model_is_an_error(spark, empty_dir, tmp_path):
         Predictor.load(spark, str(tmp_path))
 
 
-def test_feature_importance(spark, shop_dir):
+@pytest.mark.query("revenue_feature_importance")
+def test_feature_importance(result, shop_dir):
     rows = filled_rows(shop_dir)
     labels = rows.Total_Amount
     alone = {name: labels.groupby(rows[name]).transform("mean").var() / labels.var() for name in revenue.FEATURES}
-    result = predictions.revenue_feature_importance(spark, shop_dir).toPandas()
+    frame = result.toPandas()
 
-    assert dict(zip(result.feature, result.alone_r2)) == pytest.approx(alone)
-    assert result.importance.sum() == pytest.approx(1) and result.importance.is_monotonic_decreasing
-    assert result["rank"].tolist() == [1, 2, 3, 4] and result.feature[0] == max(alone, key=alone.get)
+    assert dict(zip(frame.feature, frame.alone_r2)) == pytest.approx(alone)
+    assert frame.importance.sum() == pytest.approx(1) and frame.importance.is_monotonic_decreasing
+    assert frame["rank"].tolist() == [1, 2, 3, 4] and frame.feature[0] == max(alone, key=alone.get)
 
 
 def test_a_constant_feature_has_no_importance(spark):
@@ -171,33 +173,35 @@ def test_a_constant_feature_has_no_importance(spark):
     ]
 
 
-def test_models_are_compared_on_rows_that_none_has_seen(spark, shop_dir):
+@pytest.mark.query("revenue_model_comparison")
+def test_models_are_compared_on_rows_that_none_has_seen(result, shop_dir):
     rows = filled_rows(shop_dir)
     training, test = rows[rows.ingest_seq % 5 != 0], rows[rows.ingest_seq % 5 == 0]
     weights = least_squares(design(training, revenue.FEATURES), training.Total_Amount)
     linear = rmse(design(test, revenue.FEATURES, training) @ weights, test.Total_Amount)
-    result = predictions.revenue_model_comparison(spark, shop_dir).toPandas().set_index("model")
+    frame = result.toPandas().set_index("model")
 
-    assert set(zip(result.train_rows, result.test_rows)) == {(len(training), len(test))}
-    assert result.rmse["mean"] == pytest.approx(rmse(training.Total_Amount.mean(), test.Total_Amount))
-    assert result.rmse["linear"] == pytest.approx(linear)
-    assert max(result.rmse["forest"], result.rmse["elastic_net"]) <= 1.2 * linear
-    assert result.r2.tolist() == pytest.approx((1 - result.rmse**2 / test.Total_Amount.var(ddof=0)).tolist())
-    assert result.index[result.best].tolist() == [result.rmse.idxmin()]
+    assert set(zip(frame.train_rows, frame.test_rows)) == {(len(training), len(test))}
+    assert frame.rmse["mean"] == pytest.approx(rmse(training.Total_Amount.mean(), test.Total_Amount))
+    assert frame.rmse["linear"] == pytest.approx(linear)
+    assert max(frame.rmse["forest"], frame.rmse["elastic_net"]) <= 1.2 * linear
+    assert frame.r2.tolist() == pytest.approx((1 - frame.rmse**2 / test.Total_Amount.var(ddof=0)).tolist())
+    assert frame.index[frame.best].tolist() == [frame.rmse.idxmin()]
 
 
-def test_cross_validation_chooses_the_depth_with_the_least_error(spark, shop_dir):
+@pytest.mark.query("revenue_forest_tuning")
+def test_cross_validation_chooses_the_depth_with_the_least_error(result, shop_dir):
     rows = filled_rows(shop_dir)
-    result = predictions.revenue_forest_tuning(spark, shop_dir).toPandas()
+    frame = result.toPandas()
 
-    assert list(zip(result.max_depth, result.fold)) == [(depth, fold) for depth in (2, 5, 8) for fold in range(3)]
-    for trial in result.itertuples():
+    assert list(zip(frame.max_depth, frame.fold)) == [(depth, fold) for depth in (2, 5, 8) for fold in range(3)]
+    for trial in frame.itertuples():
         held_out = rows.ingest_seq % 3 == trial.fold
         baseline = rmse(rows.Total_Amount[~held_out].mean(), rows.Total_Amount[held_out])
         assert (trial.test_rows, trial.baseline_rmse) == pytest.approx((held_out.sum(), baseline))
-    assert result.mean_rmse.tolist() == pytest.approx(result.groupby("max_depth").rmse.transform("mean").tolist())
-    assert result.chosen.tolist() == (result.mean_rmse == result.mean_rmse.min()).tolist()
-    assert result.mean_rmse.min() < result.baseline_rmse.mean()
+    assert frame.mean_rmse.tolist() == pytest.approx(frame.groupby("max_depth").rmse.transform("mean").tolist())
+    assert frame.chosen.tolist() == (frame.mean_rmse == frame.mean_rmse.min()).tolist()
+    assert frame.mean_rmse.min() < frame.baseline_rmse.mean()
 
 
 def test_dropping_beats_filling_where_blanks_would_train_as_zeros(spark):
@@ -210,27 +214,29 @@ def test_dropping_beats_filling_where_blanks_would_train_as_zeros(spark):
     assert report.rmse["recommender"].tolist() == pytest.approx([4 / 3 + 0.1, 0.1], abs=0.05)
 
 
-def test_reloaded_models_score_the_exports_as_before(spark, shop_dir, shop):
+@pytest.mark.query("score_with_saved_models")
+def test_reloaded_models_score_the_exports_as_before(result, shop_dir, shop):
     stored = filled_rows(shop_dir)
     exported = ask(shop, "SELECT line_id, Total_Amount, Payment_Method FROM export_records").to_pandas()
-    result = predictions.score_with_saved_models(spark, shop_dir).toPandas()
-    assert sorted(result.line_id) == sorted(exported.line_id) and result.notna().all(axis=None)
-    assert result.predicted_amount.equals(result.amount_before_save)
-    assert result.predicted_method.equals(result.method_before_save)
+    frame = result.toPandas()
+    assert sorted(frame.line_id) == sorted(exported.line_id) and frame.notna().all(axis=None)
+    assert frame.predicted_amount.equals(frame.amount_before_save)
+    assert frame.predicted_method.equals(frame.method_before_save)
 
-    known = result.merge(exported).dropna()
+    known = frame.merge(exported).dropna()
     assert rmse(known.predicted_amount, known.Total_Amount) < rmse(stored.Total_Amount.mean(), known.Total_Amount)
     commonest = stored.Payment_Method.mode()[0]
     assert (known.predicted_method == known.Payment_Method).mean() > (known.Payment_Method == commonest).mean()
 
 
-def test_both_sinks_get_every_message_with_the_same_prediction(spark, shop_dir, shop):
+@pytest.mark.query("stream_score_fan_out")
+def test_both_sinks_get_every_message_with_the_same_prediction(result, shop_dir, shop):
     key, shown = ["topic_partition", "topic_offset"], [*revenue.SHOPPER_FEATURES, "Total_Amount"]
     sent = ask(shop, f"SELECT {', '.join(key + shown)} FROM decoded_messages").to_pandas()
-    result = stream_score_fan_out(spark, shop_dir).toPandas().set_index(["sink", *key]).sort_index()
-    stored = result.loc["store"]
+    frame = result.toPandas().set_index(["sink", *key]).sort_index()
+    stored = frame.loc["store"]
 
-    assert stored.equals(result.loc["topic"]) and stored[shown].equals(sent.set_index(key).sort_index())
+    assert stored.equals(frame.loc["topic"]) and stored[shown].equals(sent.set_index(key).sort_index())
     assert np.isfinite(stored.prediction).all()
     assert stored.groupby(list(revenue.SHOPPER_FEATURES), dropna=False).prediction.nunique().max() == 1
     known, mean = stored.dropna(subset="Total_Amount"), filled_rows(shop_dir).Total_Amount.mean()

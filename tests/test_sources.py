@@ -85,8 +85,8 @@ def test_records_survive_the_kafka_connectors_row_layout(spark):
     outgoing = topic.to_kafka(records)
     assert outgoing.dtypes == [("value", "binary")]
     delivered = {"value": outgoing.first().value, "partition": 2, "offset": 9, "timestamp": NOON}
-    incoming = small_frame(spark, [delivered], "key binary, value binary, partition int, offset long, timestamp timestamp")
-    received = decode_records(topic.from_kafka(incoming))
+    layout = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
+    received = decode_records(topic.from_kafka(small_frame(spark, [delivered], layout)))
     assert tuples(received, *MESSAGE_KEY, *RECORD_FIELDS) == [(2, 9, *tuples(records)[0])]
 
 
