@@ -154,6 +154,18 @@ def test_the_first_reason_and_first_bad_field_are_reported(spark):
     assert {row.csv_line: (row.reason, row.bad_field) for row in checked.collect()} == cases
 
 
+def test_a_line_of_very_many_or_very_long_cells_is_read_whole(spark):
+    long_name = "n" * 2_000_000
+    checked = check_lines(lines_of(spark, ["1,2,x" + ",y" * 50_000, f"1,2,{long_name}" + "," * 27]))
+    assert tuples(checked, "Customer_ID", "Name", "reason") == [(2, "x", "too_many_cells"), (2, long_name, None)]
+
+
+def test_extra_cells_are_ignored_at_any_length_of_line(spark):
+    start = ',,"a,""b"' + "," * 27 + '"z,z"'
+    lines = lines_of(spark, [head + "," * count for head in (start, "") for count in range(1940, 2020)])
+    assert tuples(split_cells(lines), "Name", "products") == [('a,"b', "z,z")] * 80 + [(None, None)] * 80
+
+
 def test_a_single_stray_cell_decides_the_inferred_type(spark):
     lines = lines_of(spark, ["1, 2 ,3"] * 50 + ["4,5.0,x"])
     inferred = dict(tuples(infer_column_types(lines), "position", "inferred_type"))

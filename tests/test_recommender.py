@@ -11,9 +11,10 @@ from tests.support import ask, assert_same_rows, connect, transactions, tuples
 from tillflow.jobs import training
 from tillflow.models import factor_math, factorisation, recommendations
 from tillflow.models.factorisation import Settings
-from tillflow.models.metrics import is_test_row, regression_metrics
+from tillflow.models.metrics import regression_metrics
 from tillflow.models.ratings import rated_pairs
 from tillflow.models.recommender import Recommender
+from tillflow.models.splits import holdout_split
 from tillflow.plans import recommendations as queries
 from tillflow.plans.dataset import Dataset
 from tillflow.plans.features import ratings_matrix
@@ -156,7 +157,7 @@ def test_hit_rates_count_held_out_purchases_that_were_listed(spark, awkward_dir)
            GROUP BY 1 ORDER BY round(coalesce(sum(Total_Amount), 0), 4) DESC, 1 LIMIT 5""",
     )[0].to_pylist()
     lists = defaultdict(list)
-    for customer, _, name, _ in lists_by_brute_force(Recommender.fit(rated_pairs(store.where(~is_test_row())))):
+    for customer, _, name, _ in lists_by_brute_force(Recommender.fit(rated_pairs(holdout_split(store)[0]))):
         lists[customer].append(name)
     hits = {
         "model": test[[row.product in lists.get(row.Customer_ID, popular) for row in test.itertuples()]],
@@ -203,9 +204,9 @@ def test_held_out_error_beats_the_mean_and_matches_spark_ml(result, spark, shop_
     assert frame.baseline_rmse.unique() == pytest.approx([rmse(known.rating.mean() - warm.rating)])
     assert frame.rmse[0] < frame.baseline_rmse[0]
 
-    matrix = ratings_matrix(spark, shop_dir)
+    seen, unseen = holdout_split(ratings_matrix(spark, shop_dir))
     als = ALS(userCol="user_index", itemCol="item_index", nonnegative=True, coldStartStrategy="drop", seed=1)
-    theirs = als.fit(matrix.where(~is_test_row())).transform(matrix.where(is_test_row()))
+    theirs = als.fit(seen).transform(unseen)
     assert frame.rmse[0] <= 1.02 * regression_metrics(theirs, "rating").rmse
 
 

@@ -130,7 +130,9 @@ def test_a_dashboard_refresh_replaces_every_panel(spark, store, tmp_path):
     assert [exported(panels / name) for name in PANELS] == [[]] * 6
 
 
-def test_a_state_of_the_store_ignores_later_arrivals(spark, store, tmp_path):
+@pytest.mark.parametrize("fixed_listing", [True, False])
+def test_a_state_of_the_store_ignores_later_arrivals(spark, store, tmp_path, monkeypatch, fixed_listing):
+    monkeypatch.setattr(Location, "is_files", fixed_listing)
     table = Location(str(tmp_path))
     table.append(store)
     state = read_store_state(spark, table, ["Name"])

@@ -7,8 +7,9 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from tests.support import ask, connect, transactions, tuples
 from tillflow.models import revenue, selection
-from tillflow.models.metrics import is_test_row, regression_metrics
+from tillflow.models.metrics import regression_metrics
 from tillflow.models.predictor import Predictor
+from tillflow.models.splits import holdout_split, is_held_out
 from tillflow.plans import predictions
 from tillflow.plans.dataset import Dataset
 
@@ -113,13 +114,22 @@ def test_forest_on_merged_rows_is_as_good_as_one_on_the_rows(spark, shop_dir):
         spark.createDataFrame(rows[["ingest_seq", *revenue.FEATURES, "Total_Amount"]])
     )
     forest = RandomForestRegressor(labelCol="Total_Amount", numTrees=50, maxDepth=8, seed=1)
-    scored = forest.fit(plain.where(~is_test_row())).transform(plain.where(is_test_row()))
+    training, test = holdout_split(plain)
+    scored = forest.fit(training).transform(test)
 
-    groups = revenue.examples(Dataset(spark, shop_dir).transactions(), held_out=is_test_row())
+    store = Dataset(spark, shop_dir).transactions()
+    groups = revenue.examples(store, held_out=is_held_out(store))
     merged = revenue.evaluate(revenue.fit_forest(groups.where("NOT held_out")), groups.where("held_out"))
     assert merged.rmse <= 1.02 * regression_metrics(scored, "Total_Amount").rmse
 
 
+def test_rows_without_a_sequence_number_are_split_by_their_content(spark, shop_dir):
+    streamed = Dataset(spark, shop_dir).message_records(["Age"])
+    training, test = holdout_split(streamed)
+    assert training.count() + test.count() == streamed.count() == pytest.approx(5 * test.count(), rel=0.15)
+    assert set(tuples(holdout_split(streamed.repartition(3))[1])) == set(tuples(test))
+
+
 def test_a_hot_combination_is_in_every_tree(spark):
     records = [{"Age": 20.0, "Total_Amount": 10.0}] * 300 + [{"Age": 60.0, "Total_Amount": 90.0}] * 100
     rows = transactions(spark, records)

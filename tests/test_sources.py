@@ -62,10 +62,13 @@ def test_publishing_again_appends_under_new_offsets(spark, tmp_path):
     assert len(set(tuples(topic.read_topic(spark, folder), *MESSAGE_KEY))) == 40
 
 
-def test_a_backfill_replaces_the_store(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("fixed_listing", [True, False])
+def test_a_backfill_replaces_the_store(spark, awkward_dir, tmp_path, monkeypatch, fixed_listing):
+    monkeypatch.setattr(Location, "is_files", fixed_listing)
     store = Location(str(tmp_path))
     for _ in range(2):
         account = loading.backfill_store(spark, Dataset(spark, awkward_dir).topic, store)
+    assert_same_rows(account, expected("backfill_from_topic", awkward_dir))
     assert store.read(spark).count() == sum(row.stored_rows for row in account.collect())
 
 

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from itertools import permutations
 from pathlib import PurePosixPath
 from types import NoneType, UnionType
-from typing import Literal, get_args, get_origin
+from typing import Annotated, get_args, get_origin
 
 from tillflow.commands import COMMANDS
 from tillflow.session import build_session
@@ -53,8 +53,8 @@ def _add_flags(parser: argparse.ArgumentParser, parameter: inspect.Parameter, ki
         parser.add_argument(f"{flag}-option", metavar="KEY=VALUE", type=_setting, action="append", default=[])
     elif kind is bool:
         parser.add_argument(flag, action="store_true")
-    elif get_origin(kind) is Literal:
-        choices = get_args(kind)
+    elif get_origin(kind) is Annotated:
+        choices = list(get_args(kind)[1])
         parser.add_argument(parameter.name, choices=choices, metavar=parameter.name, help=", ".join(choices))
     elif parameter.default is parameter.empty:
         parser.add_argument(flag, type=kind, required=True)

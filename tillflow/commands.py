@@ -1,9 +1,10 @@
 """The jobs as commands: each opens the locations that it is given, runs one job and may return a result.
 
+A parameter annotated with a dictionary is a positional choice among its keys.
 Streaming commands other than ``live`` run until caught up, or with ``--every "5 seconds"`` until they are stopped.
 """
 
-from typing import Literal
+from typing import Annotated
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -121,7 +122,7 @@ def chain(
 
 def report(
     spark: SparkSession,
-    name: Literal[tuple(REPORTS)],
+    name: Annotated[str, REPORTS],
     store: Location,
     output: str | None = None,
     start: str | None = None,
@@ -150,7 +151,7 @@ def update_daily(spark: SparkSession, store: Location, table: str) -> DataFrame:
 
 def live(
     spark: SparkSession,
-    name: Literal[tuple(LIVE_REPORTS)],
+    name: Annotated[str, LIVE_REPORTS],
     topic: Location,
     table: str,
     checkpoint: str,
@@ -164,7 +165,7 @@ def live(
 
 
 def show_live(
-    spark: SparkSession, name: Literal[tuple(LIVE_REPORTS)], table: str, output: str | None = None
+    spark: SparkSession, name: Annotated[str, LIVE_REPORTS], table: str, output: str | None = None
 ) -> DataFrame:
     """Read a live report as of its last batch, and with ``--output`` export it as JSON records."""
     current = LIVE_REPORTS[name](spark, table).read()
@@ -210,7 +211,7 @@ def train(spark: SparkSession, source: Location, models: str, drop_incomplete: b
 
 
 def train_predictor(
-    spark: SparkSession, kind: Literal[tuple(training.PREDICTORS)], source: Location, model: str
+    spark: SparkSession, kind: Annotated[str, training.PREDICTORS], source: Location, model: str
 ) -> None:
     """Train and save one revenue or payment model."""
     training.PREDICTORS[kind](_read_records(spark, source)).save(model)
@@ -304,7 +305,7 @@ def score_latest(
 
 
 def query(
-    spark: SparkSession, name: Literal[tuple(named_queries())], data: str, output: Location | None = None
+    spark: SparkSession, name: Annotated[str, named_queries()], data: str, output: Location | None = None
 ) -> DataFrame:
     """Run a named query over a folder of tables, and with ``--output`` save its result."""
     result = named_queries()[name](spark, data)

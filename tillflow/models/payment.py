@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillflow.models.dictionaries import Dictionaries
 from tillflow.models.features import LABEL_CATEGORY, categories_of, quantile_bins, snap_to_bins
-from tillflow.models.metrics import is_test_row, outcome_counts, with_figures
+from tillflow.models.metrics import outcome_counts, with_figures
 from tillflow.models.predictor import Predictor, fit_weighted_forest
+from tillflow.models.splits import holdout_split
 from tillflow.operators.cleaning import fill_defaults
 from tillflow.operators.ranking import arrival_order
 from tillflow.runtime import checkpoint
@@ -73,5 +74,5 @@ def confusion_matrix(classifier: Predictor, transactions: DataFrame) -> DataFram
 
 def holdout_confusion(transactions: DataFrame) -> DataFrame:
     """The confusion matrix of the held-out rows, from a classifier that was fitted to all others."""
-    classifier = fit_classifier(transactions.where(~is_test_row()))
-    return confusion_matrix(classifier, transactions.where(is_test_row()))
+    training, test = holdout_split(transactions)
+    return confusion_matrix(fit_classifier(training), test)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.constants import constant
 from tillflow.functions.numbers import parse_number
-from tillflow.models.metrics import is_test_row
 from tillflow.models.ratings import PAIR, rated_pairs
 from tillflow.models.recommender import LIST_LENGTH, Recommender
+from tillflow.models.splits import holdout_split
 from tillflow.operators.cleaning import UNKNOWN
 from tillflow.operators.customers import identified
 from tillflow.operators.joins import lookup_join
@@ -82,7 +82,8 @@ def holdout_hit_rates(transactions: DataFrame, count: int = LIST_LENGTH) -> Data
     One row each for the ``model``, with its fallback for new customers, and for the ``popular`` list alone.
     A low rating error does not show whether the lists are any use; this does.
     """
-    training, test = transactions.where(~is_test_row()), rated_pairs(transactions.where(is_test_row()))
+    training, held_out = holdout_split(transactions)
+    test = rated_pairs(held_out)
     lists = with_fallback(Recommender.fit(rated_pairs(training)), test, training, count)
     popular = [row.product for row in best_sellers(training, count).collect()]
     outcomes = (

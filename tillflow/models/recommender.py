@@ -10,16 +10,11 @@ from pyspark.sql import functions as F
 from tillflow.models import factorisation
 from tillflow.models.factor_math import best_matches, to_matrix
 from tillflow.models.factorisation import CUSTOMERS_SCHEMA, PRODUCTS_SCHEMA, Settings
-from tillflow.models.metrics import (
-    RegressionMetrics,
-    grouped_regression_metrics,
-    is_test_row,
-    regression_metrics,
-    with_figures,
-)
+from tillflow.models.metrics import RegressionMetrics, grouped_regression_metrics, regression_metrics, with_figures
 from tillflow.models.ratings import PAIR, rated_pairs, rating_rows
+from tillflow.models.splits import holdout_split
 from tillflow.operators.joins import lookup_join
-from tillflow.operators.ranking import top_rows_per_group
+from tillflow.operators.ranking import arrival_order, top_rows_per_group
 from tillflow.runtime import checkpoint, run_together, small_frame
 from tillflow.sources.location import Location
 
@@ -157,10 +152,11 @@ def holdout_predictions(transactions: DataFrame, settings: Settings | None = Non
 
     ``rmse`` covers the other rows, as does ``baseline_rmse``, the error of the mean training rating.
     """
-    training = rated_pairs(transactions.where(~is_test_row()))
-    test = rating_rows(transactions.where(is_test_row())).select("ingest_seq", *PAIR, "rating")
-    predicted = Recommender.fit(training, settings).predict(test, keep_unknown=True)
-    scored = checkpoint(predicted.selectExpr("ingest_seq", "rating", "isnull(prediction) AS cold", "prediction"))
+    training, test = holdout_split(transactions)
+    pairs, asked = rated_pairs(training), rating_rows(test).select(*arrival_order(test), *PAIR, "rating")
+    predicted = Recommender.fit(pairs, settings).predict(asked, keep_unknown=True)
+    cold = F.isnull("prediction").alias("cold")
+    scored = checkpoint(predicted.select(*arrival_order(test), "rating", cold, "prediction"))
     metrics = regression_metrics(scored, "rating")
-    mean_rating = grouped_regression_metrics(training, "label_mean").label_mean
+    mean_rating = grouped_regression_metrics(pairs, "label_mean").label_mean
     return with_figures(scored, rmse=metrics.rmse, baseline_rmse=metrics.rmse_of_constant(mean_rating))

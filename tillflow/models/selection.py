@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.models import revenue
-from tillflow.models.metrics import RegressionMetrics, grouped_regression_metrics, is_test_row
+from tillflow.models.metrics import RegressionMetrics, grouped_regression_metrics
 from tillflow.models.predictor import Predictor
 from tillflow.models.ratings import rated_pairs
 from tillflow.models.recommender import Recommender
+from tillflow.models.splits import fold_of, holdout_split, is_held_out
 from tillflow.operators.cleaning import REQUIRED_NUMBERS, drop_incomplete
 from tillflow.runtime import run_together, small_frame
 
@@ -29,7 +30,7 @@ def _mean_baseline(training: DataFrame, test: DataFrame) -> RegressionMetrics:
 def compare_models(transactions: DataFrame) -> DataFrame:
     """The held-out error of the three revenue models and of the training mean, with the ``best`` marked."""
     spark = transactions.sparkSession
-    groups = revenue.examples(transactions, revenue.ELASTIC_NET_FEATURES, held_out=is_test_row())
+    groups = revenue.examples(transactions, revenue.ELASTIC_NET_FEATURES, held_out=is_held_out(transactions))
     training, test = groups.where("NOT held_out"), groups.where("held_out")
     trials = {
         "mean": lambda: _mean_baseline(training, test),
@@ -65,7 +66,7 @@ def tune_forest(
     The store is scanned once for all trials, which then run side by side.
     """
     spark = transactions.sparkSession
-    groups = revenue.examples(transactions, fold=F.pmod("ingest_seq", F.lit(folds)))
+    groups = revenue.examples(transactions, fold=fold_of(transactions, folds))
     splits = [(groups.where(f"fold != {fold}"), groups.where(f"fold = {fold}")) for fold in range(folds)]
     baselines = run_together(spark, (partial(_mean_baseline, *split) for split in splits))
 
@@ -107,7 +108,7 @@ def compare_missing_policies(transactions: DataFrame) -> DataFrame:
 
     Both policies are tested on the same rows: complete ones, that the models of both can predict.
     """
-    training, test = transactions.where(~is_test_row()), transactions.where(is_test_row())
+    training, test = holdout_split(transactions)
 
     def revenue_errors() -> list[RegressionMetrics]:
         numbers = (*REQUIRED_NUMBERS["revenue"], revenue.LABEL)

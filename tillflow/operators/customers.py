@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.dates import sale_day
 from tillflow.functions.numbers import finite, largest_first
-from tillflow.operators.ranking import arrival_order, top_rows, top_rows_per_group
+from tillflow.operators.ranking import Order, arrival_order, top_rows, top_rows_per_group
 from tillflow.operators.totals import totals_of_rows, totals_of_totals
 
 TOP_CUSTOMER_COUNT = 10
@@ -23,7 +23,7 @@ def customer_totals(transactions: DataFrame, *by: str) -> DataFrame:
     return totals.select(*keys, "Total_Amount")
 
 
-def highest_spending_first() -> list:
+def highest_spending_first() -> Order:
     """The order of every customer ranking: falling spending, then id, then name."""
     return [largest_first("Total_Amount"), "Customer_ID", "Name"]
 

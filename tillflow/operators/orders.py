@@ -23,8 +23,10 @@ def newer_than_known(candidates: DataFrame, known: DataFrame, *carry: str) -> Da
     Both sides hold one row per order, and ``candidates`` is read more than once. The struct ``known`` holds
     the ``carry`` columns of the row that a candidate supersedes, and is null for a new order.
     """
-    earlier = known.select(ORDER_KEY, F.struct(*MESSAGE_ORDER, *carry).alias("known"))
     touched = candidates.select(ORDER_KEY)
+    # Recent messages mostly concern recent orders, so their range lets the scan skip the older ones.
+    in_range = F.col(ORDER_KEY).between(*touched.agg(F.min(ORDER_KEY), F.max(ORDER_KEY)).first())
+    earlier = known.where(in_range).select(ORDER_KEY, F.struct(*MESSAGE_ORDER, *carry).alias("known"))
     if fits_in_broadcast(touched):
         # A small batch is not worth shuffling every known order for.
         earlier = earlier.join(F.broadcast(touched), ORDER_KEY, "left_semi")

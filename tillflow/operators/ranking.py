@@ -18,7 +18,10 @@ ROW_IN_TASK = f"monotonically_increasing_id() % {2**33}"
 
 def arrival_order(transactions: DataFrame) -> tuple[str, ...]:
     """The columns that tell which row came later: ``ingest_seq``, or a streamed row's place in the topic."""
-    return ("ingest_seq",) if "ingest_seq" in transactions.columns else MESSAGE_ORDER
+    for order in (("ingest_seq",), MESSAGE_ORDER):
+        if set(order) <= set(transactions.columns):
+            return order
+    raise ValueError(f"The order of arrival takes either ingest_seq or {', '.join(MESSAGE_ORDER)}")
 
 
 def rank_rows(rows: DataFrame, order: Order, name: str = "rank", first: int = 1) -> DataFrame:

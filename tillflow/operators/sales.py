@@ -10,7 +10,7 @@ from tillflow.functions.numbers import RANKING_DECIMALS, largest_first
 from tillflow.operators.cleaning import UNKNOWN
 from tillflow.operators.filters import filter_date_range, filter_product
 from tillflow.operators.joins import lookup_join
-from tillflow.operators.ranking import arrival_order, rank_rows, top_rows, top_rows_per_group
+from tillflow.operators.ranking import Order, arrival_order, rank_rows, top_rows, top_rows_per_group
 from tillflow.operators.totals import TOTALS, daily_totals, totals_of_rows, totals_of_totals, with_average
 from tillflow.runtime import checkpoint
 
@@ -63,7 +63,7 @@ def product_totals(transactions: DataFrame) -> DataFrame:
     return totals.selectExpr("Product_Type AS product", "row_count", "Total_Amount AS total_sales")
 
 
-def best_selling_first() -> list:
+def best_selling_first() -> Order:
     """The order of every product ranking: falling revenue, then name."""
     return [largest_first("total_sales"), "product"]
 

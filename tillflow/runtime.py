@@ -20,6 +20,11 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_STEPS = 6
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @cache
 def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="tillflow-", ignore_cleanup_errors=True)
@@ -34,7 +39,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and not is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(folder or _single_machine_folder().name)
     return context.getCheckpointDir()

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tillflow.runtime import is_single_machine
+
 # Settings that must be in place before the session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -18,6 +20,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM does not compile longer methods, and a stage over all record fields can come to that.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Sketches are kept per day or month; with more groups than this, a task sorts its whole input instead.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
     # Replay detection and customer totals hold more state than fits on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -30,7 +34,10 @@ def build_session(name: str = "tillflow", settings: Mapping[str, str] | None = N
     """Start a session, or join the running one. The library also works with any session of the caller's."""
     builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = builder.getOrCreate()
-    for key, value in SQL_DEFAULTS.items():
+    defaults = dict(SQL_DEFAULTS)
+    if is_single_machine(spark):
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -11,6 +11,8 @@ from tillflow.sources import files
 
 Schema = StructType | str
 
+FILE_FORMATS = {"parquet", "orc", "avro", "json", "csv"}
+
 # A shuffle pays off if it puts this many times more cores to work, on input of at least this size.
 SPREAD_GAIN = 4
 SPREAD_FROM_BYTES = 2**20
@@ -28,6 +30,11 @@ class Location:
     format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
+    @property
+    def is_files(self) -> bool:
+        """Whether the table is a plain folder of files, rather than something behind a connector."""
+        return self.path is not None and self.format in FILE_FORMATS
+
     def read(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
         """The table as a batch."""
         return spark.read.options(**self.options).load(self.path, self.format, schema)
@@ -35,7 +42,7 @@ class Location:
     def read_stream(self, spark: SparkSession, schema: Schema | None = None) -> DataFrame:
         """The table as a stream of the rows it holds and those that are added later."""
         path = self.path
-        if path and files.is_file(spark, path):
+        if self.is_files and files.is_file(spark, path):
             # Spark streams folders and patterns only, so one file is named by a pattern that only it matches.
             path = f"{path[:-1]}[{path[-1]}]"
         return spark.readStream.options(**self.options).load(path, self.format, schema)
@@ -46,7 +53,7 @@ class Location:
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add one batch of a stream. In files it has its own partition, so repeating it adds nothing twice."""
-        if self.path:
+        if self.is_files:
             partition = f"{self.path}/batch_id={batch_id}"
             rows.write.options(**self.options).save(partition, self.format, "overwrite")
         else:

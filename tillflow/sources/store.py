@@ -45,4 +45,4 @@ def read_store_state(spark: SparkSession, store: Location, fields: Sequence[str]
     A frame over files keeps the listing it was made with. Any other source is copied to the shared folder.
     """
     rows = read_store(spark, store).drop(*(name for name in RECORD_FIELDS if name not in fields))
-    return rows if store.path else Location(new_folder(spark, "store-state")).replace(rows)
+    return rows if store.is_files else Location(new_folder(spark, "store-state")).replace(rows)
