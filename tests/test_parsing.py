@@ -103,7 +103,7 @@ def test_the_last_of_repeated_keys_counts(spark):
 
 
 def test_a_broken_payload_gives_nulls_throughout(spark):
-    whole = b'{"Age": 1, "Phone": "x", "extra": {"tags": ["a"]}, "Name": "\\u00e9"}'
+    whole = b'{"Age": 1, "Phone": "x", "extra": {"tags": ["a"]}, "more": [1], "Name": "\\u00e9"}'
     cut_off = [whole[:length] for length in range(len(whole))]
     wrapped = [b"[" + whole + b"]", whole + b" x", whole + whole, whole + b"," + whole]
     other = [None, b"ping", b"null", b"7", b"{'Age': 1}", b'{"Age": 1,}', b'{"Age": 1, "Name": "\xff"}']

@@ -96,8 +96,9 @@ def test_fitting_by_join_gives_the_factors_of_fitting_by_broadcast(pairs, monkey
     assert_same_rows(by_join.products, by_broadcast.products)
 
 
-def test_factors_do_not_depend_on_partitioning(spark, awkward_dir, recommender, setting):
+def test_factors_do_not_depend_on_partitioning(spark, awkward_dir, recommender, setting, monkeypatch):
     setting("spark.sql.adaptive.enabled", False)
+    monkeypatch.setattr(factorisation, "GATHERED_TERMS", 0)
     again = Recommender.fit(rated_pairs(Dataset(spark, awkward_dir).transactions()))
     assert_same_rows(again.factors(), recommender.factors())
 

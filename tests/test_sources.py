@@ -119,7 +119,7 @@ def test_a_store_without_files_is_empty_but_a_missing_one_is_an_error(spark, tmp
 
 @pytest.mark.parametrize(("row_group_size", "shuffled"), [(10_000, True), (10, False)])
 def test_only_tables_with_too_few_row_groups_are_spread(spark, tmp_path, monkeypatch, row_group_size, shuffled):
-    monkeypatch.setattr(location, "SPREAD_FROM_BYTES", 1)
+    monkeypatch.setattr(location, "SPREAD_BYTES_PER_TASK", 1)
     monkeypatch.setattr(location, "SPREAD_GAIN", 1)
     pq.write_table(pa.table({"id": range(10_000)}), tmp_path / "only.parquet", row_group_size=row_group_size)
     (tmp_path / "_SUCCESS").touch()

@@ -5,10 +5,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators.display import PANEL_FIELDS, PANELS, chart_points
+from tillflow.operators.display import PANEL_FIELDS, chart_points, compute_panels
 from tillflow.operators.totals import TOTALS_SCHEMA, daily_totals, totals_of_totals, with_average
 from tillflow.runtime import run_together
-from tillflow.sources.json_records import export_report
+from tillflow.sources.json_records import write_json_records
 from tillflow.sources.keyed_table import KeyedTable
 from tillflow.sources.location import Location
 from tillflow.sources.store import read_store_state
@@ -21,12 +21,9 @@ def refresh_dashboard(spark: SparkSession, store: Location, folder: str) -> Data
 
     Returns the chart points of all panels.
     """
-    state = read_store_state(spark, store, PANEL_FIELDS)
-
-    def refresh(name: str) -> DataFrame:
-        return chart_points(name, export_report(PANELS[name].build(state), f"{folder}/{name}"))
-
-    return reduce(DataFrame.unionByName, run_together(spark, (partial(refresh, name) for name in PANELS)))
+    panels = compute_panels(read_store_state(spark, store, PANEL_FIELDS))
+    run_together(spark, (partial(write_json_records, panel, f"{folder}/{name}") for name, panel in panels.items()))
+    return reduce(DataFrame.unionByName, (chart_points(name, panel) for name, panel in panels.items()))
 
 
 def update_daily_report(transactions: DataFrame, path: str, up_to: int | None = None) -> DataFrame:

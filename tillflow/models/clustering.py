@@ -27,8 +27,12 @@ CLUSTERS_PER_PASS = 32
 def weighted_points(rows: DataFrame, dimensions: int) -> DataFrame:
     """Merge the rows that have equal coordinates. The order is fixed, so a seed gives the same fit again."""
     names = coordinates(dimensions)
-    points = rows.groupBy(*names).agg(F.expr("count(*) AS row_count"))
-    return checkpoint(points.sortWithinPartitions(*names))
+    points = checkpoint(rows.groupBy(*names).agg(F.expr("count(*) AS row_count")).sortWithinPartitions(*names))
+    # Spark sizes partitions for a single pass, which leaves a small set of points too few for many passes.
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if 2 * points.rdd.getNumPartitions() < cores:
+        points = checkpoint(points.repartition(cores, *names).sortWithinPartitions(*names))
+    return points
 
 
 def _squared_distance(centre: Sequence[str]) -> str:

@@ -35,7 +35,7 @@ def normal_equations(
     owners: np.ndarray, owner_count: int, partners: np.ndarray, counts: np.ndarray, sums: np.ndarray
 ) -> np.ndarray:
     """One equation per owner, from rated pairs with their partner's factors. Equations add up across batches."""
-    factors = np.ascontiguousarray(partners.T)
+    owners, factors = owners.astype(np.intp), np.ascontiguousarray(partners.T)
     weighted = factors * counts
 
     def per_owner(values: np.ndarray) -> np.ndarray:

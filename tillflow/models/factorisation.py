@@ -24,6 +24,8 @@ PRODUCTS_SCHEMA = "product string, rating_count bigint, item_index int, factors
 
 # The factors of up to this many products are handed to every task.
 BROADCAST_PRODUCTS = 20_000
+# If the tasks have more terms than this between them, a shuffle adds them up before they are gathered.
+GATHERED_TERMS = 100_000
 
 Factors = tuple[DataFrame, DataFrame]
 
@@ -83,7 +85,7 @@ def _iterate_by_broadcast(pairs: DataFrame, catalogue: pa.Table, settings: Setti
         owners = batch["basket"].value_parent_indices().to_numpy()
         items, counts, sums = (field.to_numpy() for field in batch["basket"].flatten().flatten())
         equations = normal_equations(owners, len(batch), factors[items], counts, sums)
-        return solve_non_negative(equations, rank, regularisation), owners, items.astype(np.intp), counts, sums
+        return solve_non_negative(equations, rank, regularisation), owners, items, counts, sums
 
     def product_equations(batches):
         total = np.zeros((len(factors), term_count(rank)))
@@ -96,12 +98,14 @@ def _iterate_by_broadcast(pairs: DataFrame, catalogue: pa.Table, settings: Setti
         for batch in batches:
             yield batch.drop_columns("basket").append_column("factors", to_lists(solve_customers(batch)[0]))
 
+    cell_count = len(factors) * term_count(rank)
+    too_many_to_gather = baskets.rdd.getNumPartitions() * cell_count > GATHERED_TERMS
     for _ in range(settings.iterations):
         shares = baskets.mapInArrow(product_equations, "cell bigint, term double")
-        totals = shares.groupBy("cell").agg(F.expr("sum(term) AS term")).toArrow()
-        summed = np.zeros((len(factors), term_count(rank)))
-        summed.flat[totals["cell"].to_numpy()] = totals["term"].to_numpy()
-        factors = solve_non_negative(summed, rank, regularisation)
+        if too_many_to_gather:
+            shares = shares.groupBy("cell").agg(F.expr("sum(term) AS term"))
+        summed = np.bincount(*(column.to_numpy() for column in shares.toArrow().columns), cell_count)
+        factors = solve_non_negative(summed.reshape(len(factors), -1), rank, regularisation)
 
     products = catalogue.drop_columns("factors").append_column("factors", to_lists(factors))
     return (

@@ -31,7 +31,7 @@ MODEL_COLUMNS = {
 
 # No unit of a forest's bootstrap stands for more than one in this many training rows.
 BOOTSTRAP_UNITS = 10_000
-UNITS_PER_TASK = 5_000
+UNITS_PER_TASK = 1_500
 
 
 @dataclass(frozen=True)
@@ -99,8 +99,8 @@ def _feature_kinds(features: tuple[str, ...], dictionaries: Dictionaries, bins:
     """Vector metadata that has trees split a category by subsets, or by frequency rank if it has too many."""
     kinds = {"numeric": [], "nominal": []}
     for place, name in enumerate(features):
-        values = dictionaries.size(name) + 1
-        if name in TEXT_FIELDS and values <= bins:
+        values = dictionaries.size(name)
+        if 1 < values <= bins:
             kinds["nominal"].append({"idx": place, "name": name, "num_vals": values})
         else:
             kinds["numeric"].append({"idx": place, "name": name})

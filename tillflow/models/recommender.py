@@ -114,6 +114,7 @@ class Recommender:
         customers = self.customers.select("Customer_ID", "factors")
         if barred is None:
             return customers.withColumn("barred", F.lit(None).cast("array<int>"))
+        # The size of a slice bounds both the broadcast and the lists.
         in_slice = barred.join(F.broadcast(products.select("product", "item_index")), "product")
         lists = in_slice.groupBy("Customer_ID").agg(F.collect_set("item_index").alias("barred"))
         return customers.join(lists, "Customer_ID", "left")

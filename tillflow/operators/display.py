@@ -1,60 +1,59 @@
 """The dashboard's six panels, numbered and formatted for display."""
 
-from collections.abc import Callable
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
 from tillflow.functions.numbers import format_money
 from tillflow.operators import customers, sales
 from tillflow.operators.cleaning import null_non_finite
 from tillflow.operators.ranking import rank_rows
+from tillflow.operators.totals import daily_totals, with_average
+from tillflow.runtime import checkpoint, run_together
 
 # The columns of the live table, and all record fields that any panel reads.
 FEED_FIELDS = ("Transaction_ID", "Customer_ID", "Name", "Product_Category", "Amount", "Ratings", "Order_Status")
 PANEL_FIELDS = (*FEED_FIELDS, "Date", "Product_Type", "Total_Amount")
 
-
-class Panel(NamedTuple):
-    """How to compute a panel from transactions, and which of its columns a chart draws."""
-
-    build: Callable[[DataFrame], DataFrame]
-    label: str
-    value: str
-
-
-def _by_day(report: DataFrame) -> DataFrame:
-    return rank_rows(report, ["Date"], "position")
-
-
-def _by_rank(report: DataFrame) -> DataFrame:
-    return report.withColumnRenamed("rank", "position")
-
-
-def _top_customers(transactions: DataFrame) -> DataFrame:
-    return _by_rank(customers.top_customers(transactions)).withColumn("shown", format_money("Total_Amount"))
-
-
+# Each panel, with the columns that its chart draws as label and value.
 PANELS = {
-    "latest": Panel(lambda rows: null_non_finite(sales.latest_transactions(rows)), "Name", "Amount"),
-    "daily_sales": Panel(lambda rows: _by_day(sales.daily_sales(rows)), "Date", "Total_Amount"),
-    "avg_order_value": Panel(lambda rows: _by_day(sales.avg_order_value(rows)), "Date", "Avg_Order_Value"),
-    "product_popularity": Panel(
-        lambda rows: _by_rank(sales.product_popularity(rows)), "product", "total_sales"
-    ),
-    "top_customers": Panel(_top_customers, "Name", "Total_Amount"),
-    "order_status": Panel(
-        lambda rows: _by_rank(sales.order_status_distribution(rows)), "Order_Status", "Count"
-    ),
+    "latest": ("Name", "Amount"),
+    "daily_sales": ("Date", "Total_Amount"),
+    "avg_order_value": ("Date", "Avg_Order_Value"),
+    "product_popularity": ("product", "total_sales"),
+    "top_customers": ("Name", "Total_Amount"),
+    "order_status": ("Order_Status", "Count"),
 }
 
 
+def compute_panels(transactions: DataFrame) -> dict[str, DataFrame]:
+    """Compute all panels side by side. Their rows are in display order, numbered by ``position``."""
+    latest, days, products, spenders, statuses = run_together(
+        transactions.sparkSession,
+        [
+            lambda: checkpoint(sales.latest_transactions(transactions)),
+            lambda: rank_rows(with_average(daily_totals(transactions)), ["Date"]),
+            lambda: sales.product_popularity(transactions),
+            lambda: checkpoint(customers.top_customers(transactions)),
+            lambda: sales.order_status_distribution(transactions),
+        ],
+    )
+    panels = {
+        "latest": null_non_finite(latest),
+        "daily_sales": days.select("rank", "Date", "Total_Amount"),
+        "avg_order_value": days.select("rank", "Date", "Avg_Order_Value"),
+        "product_popularity": products,
+        "top_customers": spenders.withColumn("shown", format_money("Total_Amount")),
+        "order_status": statuses,
+    }
+    return {name: panel.withColumnRenamed("rank", "position") for name, panel in panels.items()}
+
+
 def chart_points(name: str, panel: DataFrame) -> DataFrame:
     """A panel in the shape that all share: ``report, position, label, value, shown``. Days are ISO text."""
+    label, value = PANELS[name]
     return panel.selectExpr(
         f"'{name}' AS report",
         "position",
-        f"string({PANELS[name].label}) AS label",
-        f"double({PANELS[name].value}) AS value",
+        f"string({label}) AS label",
+        f"double({value}) AS value",
         "shown" if "shown" in panel.columns else "string(NULL) AS shown",
     )

@@ -42,8 +42,8 @@ def rank_rows(rows: DataFrame, order: Order, name: str = "rank", first: int = 1)
 
 def top_rows(rows: DataFrame, order: Order, count: int, name: str = "rank") -> DataFrame:
     """The first ``count`` rows by ``order``, numbered from 1. Each task passes on only its own best."""
-    best = rows.orderBy(*order).limit(count)
-    return best.select(F.row_number().over(Window.orderBy(*order)).alias(name), "*")
+    best = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return best.selectExpr(f"int({ROW_IN_TASK} + 1) AS `{name}`", "*")
 
 
 def top_rows_per_group(

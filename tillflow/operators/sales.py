@@ -28,6 +28,7 @@ def latest_transactions(
 ) -> DataFrame:
     """The stored rows that arrived last, newest first. The day of sale plays no role.
 
+    ``recency`` may name other non-null columns to order by, such as the ``_id`` of a document store.
     A look at one column finds where they begin, so that whole records are read only from the newest files.
     """
     arrival = (recency or arrival_order(transactions))[0]

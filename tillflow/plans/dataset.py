@@ -49,9 +49,9 @@ class Dataset:
         """The decoded topic, as a batch."""
         return decode_records(read_topic(self.spark, self.topic), fields)
 
-    def message_stream(self) -> DataFrame:
+    def message_stream(self, spread: bool = True) -> DataFrame:
         """The undecoded topic, as a stream."""
-        return read_topic_stream(self.spark, self.topic)
+        return read_topic_stream(self.spark, self.topic, spread)
 
     def report_requests(self) -> DataFrame:
         """The log of chart requests."""

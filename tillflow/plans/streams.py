@@ -44,15 +44,15 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return contents(store, "store").union(contents(quarantine, "quarantine"))
 
 
-def _caught_up(kind: type[live_reports.LiveReport], data: Dataset) -> DataFrame:
+def _caught_up(kind: type[live_reports.LiveReport], data: Dataset, spread: bool = True) -> DataFrame:
     report = kind(data.spark, data.new_folder("live-report"))
-    wait_for(report.start(data.message_stream(), data.new_folder("checkpoint"), every=None))
+    wait_for(report.start(data.message_stream(spread), data.new_folder("checkpoint"), every=None))
     return report.read()
 
 
 def stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain the feed of the 20 newest messages."""
-    return _caught_up(live_reports.LiveFeed, Dataset(spark, data_dir))
+    return _caught_up(live_reports.LiveFeed, Dataset(spark, data_dir), spread=False)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,11 @@ Schema = StructType | str
 
 FILE_FORMATS = {"parquet", "orc", "avro", "json", "csv"}
 
-# A shuffle pays off if it puts this many times more cores to work, on input of at least this size.
+# A shuffle pays off if it puts this many times more cores to work, each on at least this much of the files.
 SPREAD_GAIN = 4
-SPREAD_FROM_BYTES = 2**20
+SPREAD_BYTES_PER_TASK = 128 * 2**10
+# A table of more files than this is taken to be laid out well enough.
+SPREAD_MAX_FILES = 8
 
 
 @dataclass(frozen=True)
@@ -78,10 +80,10 @@ class Location:
         """
         if self.format != "parquet" or not self.path:
             return rows
-        spark, cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
-        too_few = cores // SPREAD_GAIN
-        sizes = files.data_files(spark, self.path, at_most=too_few + 1)
-        if len(sizes) > too_few or sum(sizes.values()) < SPREAD_FROM_BYTES:
+        spark = rows.sparkSession
+        sizes = files.data_files(spark, self.path, at_most=SPREAD_MAX_FILES + 1)
+        tasks = min(spark.sparkContext.defaultParallelism, sum(sizes.values()) // SPREAD_BYTES_PER_TASK)
+        if not 0 < len(sizes) <= min(SPREAD_MAX_FILES, tasks // SPREAD_GAIN):
             return rows
         pieces = sum(files.row_groups(spark, name) for name in sizes)
-        return rows.repartition(cores, *row_key) if pieces <= too_few else rows
+        return rows.repartition(tasks, *row_key) if pieces * SPREAD_GAIN <= tasks else rows

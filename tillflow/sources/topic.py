@@ -48,11 +48,15 @@ def read_topic(spark: SparkSession, topic: Location) -> DataFrame:
     return topic.spread(topic.read(spark, MESSAGE_SCHEMA), *MESSAGE_KEY)
 
 
-def read_topic_stream(spark: SparkSession, topic: Location) -> DataFrame:
-    """The topic as a stream, from its first message or from where a checkpoint left off."""
+def read_topic_stream(spark: SparkSession, topic: Location, spread: bool = True) -> DataFrame:
+    """The topic as a stream, from its first message or from where a checkpoint left off.
+
+    A consumer that decodes only a few messages has no use for a small folder being ``spread`` over the cores.
+    """
     if topic.format == KAFKA:
         return from_kafka(kafka_consumer(topic).read_stream(spark))
-    return topic.spread(topic.read_stream(spark, MESSAGE_SCHEMA), *MESSAGE_KEY)
+    messages = topic.read_stream(spark, MESSAGE_SCHEMA)
+    return topic.spread(messages, *MESSAGE_KEY) if spread else messages
 
 
 def _next_offset(spark: SparkSession, topic: Location) -> int:
