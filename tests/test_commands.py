@@ -107,6 +107,20 @@ def test_loading_and_maintenance(spark, home, records, tmp_path):
     assert count(spark, tmp_path / "orders" / "*") == records.Transaction_ID.nunique()
 
 
+def test_a_store_fed_by_the_chain_reconciles_and_shows_no_drift(spark, home, tmp_path):
+    run("reconcile", exports=home / "exports", topic=home / "topic", store=home / "store", table=tmp_path / "traced")
+    run("drift", store=home / "store", topic=home / "topic", output=tmp_path / "drift")
+    assert set(tuples(spark.read.parquet(str(tmp_path / "traced")), "status")) == {("ok",)}
+    assert set(tuples(spark.read.json(str(tmp_path / "drift")), "drift", "unseen")) == {(0, False)}
+
+
+def test_logged_charts_are_exported(spark, awkward_dir, tmp_path):
+    store, requests = (f"{awkward_dir}/{name}.parquet" for name in ("retail_transactions", "report_requests"))
+    run("answer-charts", store=store, requests=requests, output=tmp_path)
+    series = spark.read.json(str(tmp_path / "historical_sales"), "request_id bigint, Date date, Total_Amount double")
+    assert_same_rows(series, expected("daily_sales_by_request", awkward_dir))
+
+
 def test_ingesting_with_both_quarantine_and_replay_detection(spark, home, records, tmp_path):
     tables = {name: tmp_path / name for name in ("store", "quarantine")}
     run("ingest", "--drop-replays", topic=home / "topic", checkpoint=tmp_path / "checkpoint", **tables)
@@ -158,6 +172,13 @@ def test_saved_models_score_batches_and_streams(spark, home, models, records, tm
     assert {count(spark, tmp_path / name) for name in ("batch", "stream", "scored", "assigned")} == {len(records)}
 
 
+def test_a_streamed_store_trains_the_first_version_for_live_scoring(spark, home, records, tmp_path):
+    versions, predictions = tmp_path / "versions", tmp_path / "predictions"
+    run("retrain", store=home / "store", versions=versions, checkpoint=tmp_path / "trainer")
+    run("score-latest", topic=home / "topic", versions=versions, predictions=predictions, checkpoint=tmp_path / "live")
+    assert tuples(spark.read.parquet(str(predictions)).groupBy("model_version").count()) == [(1, len(records))]
+
+
 def test_the_saved_recommender_answers_lookups(spark, shop_dir, models, records, tmp_path, capsys):
     model, requests = models / "recommender", f"{shop_dir}/recommend_requests.parquet"
     run("recommend", model=model, customer=f" {records.Customer_ID.mode()[0]} ", count=3)

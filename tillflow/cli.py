@@ -10,7 +10,7 @@ from pathlib import PurePosixPath
 from types import NoneType, UnionType
 from typing import Annotated, get_args, get_origin
 
-from tillflow.commands import COMMANDS
+from tillflow.commands import COMMANDS, FLAG_HELP
 from tillflow.session import build_session
 from tillflow.sources.location import Location
 
@@ -44,22 +44,28 @@ def _parameters(command: Callable) -> list[tuple[inspect.Parameter, type]]:
     return typed
 
 
+def _summary(documented: object) -> str:
+    return (inspect.getdoc(documented) or "").replace("``", "").partition("\n")[0]
+
+
 def _add_flags(parser: argparse.ArgumentParser, parameter: inspect.Parameter, kind: type) -> None:
-    flag = f"--{parameter.name.replace('_', '-')}"
+    flag, meaning = f"--{parameter.name.replace('_', '-')}", FLAG_HELP.get(parameter.name)
     if kind is Location:
         usual = DEFAULT_FORMATS.get(parameter.name, "parquet")
-        parser.add_argument(flag, metavar="PATH")
-        parser.add_argument(f"{flag}-format", metavar="FORMAT", help=f"a Spark data source (default: {usual})")
-        parser.add_argument(f"{flag}-option", metavar="KEY=VALUE", type=_setting, action="append", default=[])
+        group = parser.add_argument_group(meaning)
+        group.add_argument(flag, metavar="PATH")
+        group.add_argument(f"{flag}-format", metavar="FORMAT", help=f"a Spark data source (default: {usual})")
+        group.add_argument(f"{flag}-option", metavar="KEY=VALUE", type=_setting, action="append", default=[])
     elif kind is bool:
-        parser.add_argument(flag, action="store_true")
+        parser.add_argument(flag, action="store_true", help=meaning)
     elif get_origin(kind) is Annotated:
-        choices = list(get_args(kind)[1])
-        parser.add_argument(parameter.name, choices=choices, metavar=parameter.name, help=", ".join(choices))
+        choices = get_args(kind)[1]
+        listing = "\n".join(f"{name}: {_summary(choice)}".removesuffix(": ") for name, choice in choices.items())
+        parser.add_argument(parameter.name, choices=list(choices), metavar=parameter.name, help=listing)
     elif parameter.default is parameter.empty:
-        parser.add_argument(flag, type=kind, required=True)
+        parser.add_argument(flag, type=kind, required=True, help=meaning)
     else:
-        parser.add_argument(flag, type=kind, default=parameter.default)
+        parser.add_argument(flag, type=kind, default=parameter.default, help=meaning)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -68,9 +74,11 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", metavar="KEY=VALUE", type=_setting, action="append", help="a Spark setting")
     subcommands = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        description = inspect.getdoc(command).replace("``", "")
         subparser = subcommands.add_parser(
-            command.__name__.replace("_", "-"), help=description.splitlines()[0], description=description
+            command.__name__.replace("_", "-"),
+            help=_summary(command),
+            description=inspect.getdoc(command).replace("``", ""),
+            formatter_class=argparse.RawTextHelpFormatter,
         )
         subparser.set_defaults(command=command)
         for parameter, kind in _parameters(command):

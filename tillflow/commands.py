@@ -10,15 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.jobs import dashboard as dashboard_jobs
 from tillflow.jobs import loading, maintenance, training
+from tillflow.models.drift import feature_drift
+from tillflow.models.features import INPUT_CATEGORIES
 from tillflow.models.predictor import Predictor
 from tillflow.models.recommendations import answer_requests
 from tillflow.models.recommender import LIST_LENGTH, Recommender
 from tillflow.models.segments import Segmenter
 from tillflow.models.suite import ModelVersions
 from tillflow.operators import customers, filters, orders, quality, sales, sketches
+from tillflow.operators.messages import decode_records
 from tillflow.plans import named_queries
 from tillflow.runtime import small_frame
-from tillflow.schema import RECOMMEND_REQUEST_SCHEMA
+from tillflow.schema import RECOMMEND_REQUEST_SCHEMA, REPORT_REQUEST_SCHEMA
 from tillflow.sources.exports import read_exports
 from tillflow.sources.json_records import export_report
 from tillflow.sources.location import Location
@@ -56,6 +59,38 @@ LIVE_REPORTS = {
     "order-status": live_reports.LiveOrderStatus,
     "hourly-intake": live_reports.LiveHourlyIntake,
 }
+FLAG_HELP = {
+    "answers": "the table that answers are appended to",
+    "checkpoint": "the folder in which the stream records its progress",
+    "count": "the length of a list",
+    "customer": "a customer id",
+    "data": "the folder that holds the tables",
+    "drop_incomplete": "leave out rows that lack a number, rather than filling it with 0",
+    "drop_replays": "store each distinct payload once",
+    "end": "the last day, as year-month-day",
+    "every": "run until stopped, a batch at this interval, such as '5 seconds'",
+    "exports": "the CSV exports",
+    "findings": "the table of broken rules",
+    "growth": "the share of new rows that makes retraining due",
+    "history": "older transactions to train on as well",
+    "infer_types": "take the column types from the cells, not from the declared schema",
+    "model": "the folder of one saved model",
+    "models": "the folder that the models and their reports are saved in",
+    "output": "where the result is written",
+    "predictions": "the table of scored records",
+    "product_category": "only this product category",
+    "product_type": "only this product type",
+    "quarantine": "the table that rejected input is set aside in",
+    "requests": "the log of requests",
+    "scored_topic": "the topic that scored records are published to",
+    "source": "the transactions: a store, or CSV exports",
+    "start": "the first day, as year-month-day",
+    "store": "the transaction store",
+    "table": "the table that the job maintains",
+    "topic": "the message topic",
+    "until_caught_up": "stop once every waiting message has been processed",
+    "versions": "the folder of numbered model versions",
+}
 
 
 def _read_records(spark: SparkSession, source: Location) -> DataFrame:
@@ -144,6 +179,12 @@ def dashboard(spark: SparkSession, store: Location, output: str) -> None:
     dashboard_jobs.refresh_dashboard(spark, store, output)
 
 
+def answer_charts(spark: SparkSession, store: Location, requests: Location, output: str) -> None:
+    """Answer a log of chart requests as JSON records, each with its own date range and filter."""
+    logged = requests.read(spark, REPORT_REQUEST_SCHEMA)
+    dashboard_jobs.answer_chart_requests(read_store(spark, store), logged, output)
+
+
 def update_daily(spark: SparkSession, store: Location, table: str) -> DataFrame:
     """Add newly stored rows to a daily report table."""
     return dashboard_jobs.update_daily_report(read_store(spark, store), table).where("action != 'kept'")
@@ -187,6 +228,14 @@ def validate(spark: SparkSession, store: Location, findings: Location) -> DataFr
     return maintenance.validate_store(read_store(spark, store), findings).groupBy("rule").count()
 
 
+def reconcile(spark: SparkSession, exports: Location, topic: Location, store: Location, table: Location) -> DataFrame:
+    """Follow every order through exports, topic and store, to find records that were lost or repeated."""
+    order = [orders.ORDER_KEY]
+    published = decode_records(read_topic(spark, topic), order)
+    traced = quality.reconcile(read_exports(spark, exports, order), published, read_store(spark, store))
+    return table.replace(traced).groupBy("status").count()
+
+
 def export(spark: SparkSession, store: Location, output: str) -> None:
     """Export the whole store as JSON records."""
     maintenance.export_store(read_store(spark, store), output)
@@ -217,6 +266,13 @@ def train_predictor(
     training.PREDICTORS[kind](_read_records(spark, source)).save(model)
 
 
+def drift(spark: SparkSession, store: Location, topic: Location, output: str) -> DataFrame:
+    """Compare the categories on a topic with those in the store, to see whether retraining is due."""
+    arriving = decode_records(read_topic(spark, topic), INPUT_CATEGORIES)
+    labels = export_report(feature_drift(read_store(spark, store), arriving), output)
+    return labels.select("feature", "drift").distinct()
+
+
 def score(spark: SparkSession, source: Location, model: str, predictions: Location) -> None:
     """Add a saved revenue or payment model's prediction to every record."""
     predictions.replace(Predictor.load(spark, model).score(_read_records(spark, source)))
@@ -314,9 +370,9 @@ def query(
 
 COMMANDS = (
     *(load, publish, ingest, backfill, chain),
-    *(report, dashboard, update_daily, live, show_live),
-    *(partition, compact, validate, export, merge_orders),
-    *(train, train_predictor, score, score_stream, assign_segments, retrain, score_latest),
+    *(report, dashboard, answer_charts, update_daily, live, show_live),
+    *(partition, compact, validate, reconcile, export, merge_orders),
+    *(train, train_predictor, drift, score, score_stream, assign_segments, retrain, score_latest),
     *(recommend, recommend_all, answer_lookups, serve_lookups),
     query,
 )

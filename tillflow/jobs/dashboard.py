@@ -1,10 +1,11 @@
-"""Refreshing the dashboard, in full or from newly stored rows only."""
+"""Refreshing the dashboard, in full or from newly stored rows only, and answering its logged requests."""
 
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.operators import chart_requests
 from tillflow.operators.display import PANEL_FIELDS, chart_points, compute_panels
 from tillflow.operators.totals import TOTALS_SCHEMA, daily_totals, totals_of_totals, with_average
 from tillflow.runtime import run_together
@@ -26,6 +27,17 @@ def refresh_dashboard(spark: SparkSession, store: Location, folder: str) -> Data
     return reduce(DataFrame.unionByName, (chart_points(name, panel) for name, panel in panels.items()))
 
 
+def answer_chart_requests(transactions: DataFrame, requests: DataFrame, folder: str) -> None:
+    """Export the charts of a log of requests to one folder per route, and an ``audit`` of their parameters."""
+    results = {
+        chart_requests.SALES_ROUTE: chart_requests.daily_sales_by_request,
+        chart_requests.POPULARITY_ROUTE: chart_requests.product_popularity_by_request,
+        "audit": chart_requests.audit_requests,
+    }
+    for name, answer in results.items():
+        write_json_records(answer(transactions, requests), f"{folder}/{name}")
+
+
 def update_daily_report(transactions: DataFrame, path: str, up_to: int | None = None) -> DataFrame:
     """Add the rows stored since the last load, up to ``ingest_seq`` ``up_to``, to the daily report at ``path``.
 

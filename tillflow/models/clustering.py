@@ -7,7 +7,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.constants import constant
@@ -21,7 +21,7 @@ Centres = list[list[float]]
 CLUSTERS, SEED, MAX_ITERATIONS = 3, 1, 20
 
 # A silhouette measures points against this many clusters per pass.
-CLUSTERS_PER_PASS = 32
+CLUSTERS_PER_PASS = 2000
 
 
 def weighted_points(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -112,24 +112,30 @@ def refine(points: DataFrame, centres: Centres) -> tuple[Centres, list[int]]:
     return centres, sizes
 
 
-def _measure_against(points: DataFrame, clusters: list[Row]) -> DataFrame:
-    """Update each point's mean squared distance to its ``own`` cluster and to the nearest ``other``."""
-    if not clusters:
-        return points
-    distances, own, other = [], [], []
-    for number, size, mean, mean_square in clusters:
-        spread = max(mean_square - sum(value * value for value in mean), 0.0)
-        distances.append(f"{_squared_distance([f'{value!r}D' for value in mean])} + {spread!r}D AS _d{number}")
-        # Within its own cluster, a point's zero distance to itself does not count.
-        own.append(f"WHEN {number} THEN _d{number} * try_divide({size}D, {size - 1}D)")
-        other.append(f"IF(cluster = {number}, NULL, _d{number})")
-    return points.selectExpr("*", *distances).selectExpr(
-        *(name for name in points.columns if name not in ("own", "other")),
-        f"CASE cluster {' '.join(own)} ELSE own END AS own",
-        f"least(other, {', '.join(other)}) AS other",
+def _cluster_summaries(points: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each cluster's ``size``, its mean coordinates, and its rows' mean squared distance to them as ``spread``."""
+    variances = (f"{_weighted_mean(f'{x} * {x}')} - pow({_weighted_mean(x)}, 2)" for x in names)
+    return points.groupBy("cluster").agg(
+        F.expr("sum(row_count) AS size"),
+        F.expr(f"greatest({' + '.join(variances)}, 0) AS spread"),
+        *(F.expr(f"{_weighted_mean(x)} AS mean{x}") for x in names),
     )
 
 
+def _measure_against(points: DataFrame, names: Sequence[str], summaries: DataFrame) -> DataFrame:
+    """Update each point's mean squared distance to its ``own`` cluster and the nearest ``other``, by a few more."""
+    clusters = constant([row.asDict() for row in summaries.collect()], f"array<{summaries.schema.simpleString()}>")
+    distance = f"({_squared_distance([f'c.mean{x}' for x in names])} + c.spread)"
+    # Within its own cluster, a point's zero distance to itself does not count.
+    own = f"IF(c.cluster = cluster, {distance} * try_divide(c.size, c.size - 1), NULL)"
+    other = f"IF(c.cluster = cluster, NULL, {distance})"
+    nearest = {
+        name: F.expr(f"least({name}, array_min(transform(_clusters, c -> {candidate})))")
+        for name, candidate in (("own", own), ("other", other))
+    }
+    return points.withColumn("_clusters", clusters).withColumns(nearest).drop("_clusters")
+
+
 def silhouettes(points: DataFrame, dimensions: int, cluster_count: int) -> DataFrame:
     """Squared-Euclidean silhouettes of points whose ``cluster`` is a number below ``cluster_count``.
 
@@ -140,18 +146,11 @@ def silhouettes(points: DataFrame, dimensions: int, cluster_count: int) -> DataF
     so points are compared with one summary per cluster and never with each other.
     """
     names = coordinates(dimensions)
-    summaries = points.groupBy("cluster").agg(
-        F.sum("row_count"),
-        F.expr(f"array({', '.join(map(_weighted_mean, names))})"),
-        F.expr(_weighted_mean(f"({' + '.join(f'{x} * {x}' for x in names)})")),
-    )
-    if cluster_count > CLUSTERS_PER_PASS:
-        summaries = checkpoint(summaries)
-
+    summaries = checkpoint(_cluster_summaries(points, names))
     measured = points.selectExpr(*names, "row_count", "cluster", "double(NULL) AS own", "double(NULL) AS other")
     for first in range(0, cluster_count, CLUSTERS_PER_PASS):
-        in_pass = summaries.where(f"cluster BETWEEN {first} AND {first + CLUSTERS_PER_PASS - 1}").collect()
-        measured = _measure_against(checkpoint(measured) if first else measured, in_pass)
+        in_pass = summaries.where(f"cluster BETWEEN {first} AND {first + CLUSTERS_PER_PASS - 1}")
+        measured = _measure_against(checkpoint(measured) if first else measured, names, in_pass)
 
     score = "IF(other IS NULL, NULL, coalesce(try_divide(other - own, greatest(own, other)), 0))"
     scores = checkpoint(

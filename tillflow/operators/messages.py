@@ -18,6 +18,7 @@ JSON_OPTIONS = {
 
 # Everything up to the next NaN that stands outside a string. Publishers write blanks that way, text ones too.
 UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
+NUMBER_TYPES = "^(BIGINT|DECIMAL|DOUBLE)"
 
 
 def encode_messages(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -26,42 +27,49 @@ def encode_messages(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return null_non_finite(records).select(*keep, payload.alias("payload"))
 
 
-def _number(field: str) -> str:
-    """A field's finite number, unless the last value under its key turned out to be something else."""
-    usable = f"_mistyped IS NULL OR schema_of_variant(_last.{field}) RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    return f"IF(abs(_record.{field}) < double('inf') AND ({usable}), _record.{field}, NULL)"
-
-
-def decode_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
-    """Add the record ``fields`` that each ``payload`` holds, parsing it once. No payload can make this fail.
-
-    A number field is null unless it holds a finite, unquoted number; a text field is null if absent, null or
-    a bare NaN. One bad field does not spoil the others. A payload that is not exactly one UTF-8 JSON object
-    gives nulls throughout.
-    """
-    numbers = [name for name in fields if name in NUMBER_FIELDS]
-    text = F.expr(f"IF(contains(_raw, 'NaN'), regexp_replace(_raw, r'{UP_TO_BARE_NAN}', '$1null'), _raw)")
+def _parse_payloads(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Add the payload's ``_text``, the ``_objects`` in it, and ``_mistyped``: null if all values fit their field."""
+    texts = messages.selectExpr("*", "try_validate_utf8(string(payload)) AS _text")
+    strict = F.expr(f"IF(contains(_text, 'NaN'), regexp_replace(_text, r'{UP_TO_BARE_NAN}', '$1null'), _text)")
     # from_json stops at the end of the first value. Inside brackets, anything that follows it is noticed.
     parsed = F.from_json(
-        F.concat(F.lit('{"_objects": ['), text, F.lit("]}")),
+        F.concat(F.lit('{"_objects": ['), strict, F.lit("]}")),
         f"_objects array<struct<{fields_ddl(fields)}>>, _mistyped string",
         {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_mistyped"},
     )
     # Unpacking through a generator keeps later filters from being pushed below it, which would parse again.
-    objects = messages.selectExpr("*", "try_validate_utf8(string(payload)) AS _raw").select(
-        "*", F.inline(F.array(parsed))
-    )
-    # from_json skips a mistyped value, leaving what a repeated key held before. Those few get a second look.
-    untyped = ", ".join(f"{name} variant" for name in numbers or NUMBER_FIELDS)
-    records = objects.selectExpr(
-        "*",
-        "IF(size(_objects) = 1, _objects[0], NULL) AS _record",
-        f"from_json(IF(_mistyped IS NULL, NULL, _raw), '{untyped}') AS _last",
-    )
-    return records.selectExpr(
-        *(f"`{name}`" for name in messages.columns),
-        *(f"{_number(name) if name in numbers else f'_record.{name}'} AS {name}" for name in fields),
+    return texts.select("*", F.inline(F.array(parsed)))
+
+
+def _last_value_is_number() -> str:
+    """SQL for a struct that tells, per number field of a mistyped payload, whether its last value is a number.
+
+    from_json skips a mistyped value, leaving what a repeated key held before, so those few get a second look.
+    """
+    untyped = ", ".join(f"{name} variant" for name in NUMBER_FIELDS)
+    checks = (f"(schema_of_variant(sent.{name}) RLIKE '{NUMBER_TYPES}') IS TRUE AS {name}" for name in NUMBER_FIELDS)
+    second_look = f"transform(array(from_json(_text, '{untyped}')), sent -> struct({', '.join(checks)}))[0]"
+    return f"IF(_mistyped IS NULL, NULL, {second_look})"
+
+
+def _field(name: str) -> str:
+    if name not in NUMBER_FIELDS:
+        return f"_record.{name}"
+    return f"IF(abs(_record.{name}) < double('inf') AND _is_number.{name} IS NOT FALSE, _record.{name}, NULL)"
+
+
+def decode_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
+    """Add the record ``fields`` that each ``payload`` holds. No payload can make this fail.
+
+    A number field is null unless it holds a finite, unquoted number; a text field is null if absent, null or
+    a bare NaN. One bad field does not spoil the others, and of repeated keys the last counts. A payload that is
+    not one UTF-8 JSON object gives nulls throughout.
+    """
+    records = _parse_payloads(messages, fields).selectExpr(
+        "*", "IF(size(_objects) = 1, _objects[0], NULL) AS _record", f"{_last_value_is_number()} AS _is_number"
     )
+    kept = (f"`{name}`" for name in messages.columns)
+    return records.selectExpr(*kept, *(f"{_field(name)} AS {name}" for name in fields))
 
 
 def decode_records(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:

@@ -13,6 +13,8 @@ STARTUP_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One batch of a stream or one training job can need more than the default 100 generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Settings that apply unless the cluster or the caller has chosen another value.
