@@ -10,7 +10,7 @@ from tests.support import assert_same_rows, expected, final_plan, tuples
 from tillflow.models import dictionaries, payment
 from tillflow.models.dictionaries import Dictionaries
 from tillflow.models.predictor import Predictor
-from tillflow.operators import customers, sales
+from tillflow.operators import chart_requests, customers, sales
 from tillflow.operators.joins import BROADCAST_LIMIT_SETTING, lookup_join, salted_join
 from tillflow.operators.orders import newest_per_order
 from tillflow.operators.ranking import rank_rows
@@ -34,11 +34,12 @@ QUERIES_WITH_LOOKUPS = [
 
 @pytest.fixture
 def nothing_fits(setting, monkeypatch):
-    """Treat every table as too large to broadcast or inline, and keep every shuffle partition."""
+    """Treat every table as too large to broadcast, inline or rank in one task, and keep every shuffle partition."""
     setting(BROADCAST_LIMIT_SETTING, -1)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
     monkeypatch.setattr(dictionaries, "INLINE_LABELS", 2)
+    monkeypatch.setattr(chart_requests, "PRODUCTS_PER_TASK", 2)
 
 
 @pytest.fixture

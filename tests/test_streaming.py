@@ -77,6 +77,17 @@ def test_a_live_report_is_rewritten_in_full_from_time_to_time(spark, awkward_dir
     assert_same_rows(report.read(), expected("stream_daily_sales", awkward_dir))
 
 
+def test_a_live_feed_can_be_read_while_it_keeps_running(spark, awkward_dir, tmp_path):
+    feed = live_reports.LiveFeed(spark, str(tmp_path))
+    query = feed.start(Dataset(spark, awkward_dir).message_stream(), str(tmp_path / "checkpoint"))
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+        assert_same_rows(feed.read(), expected("stream_latest", awkward_dir))
+    finally:
+        query.stop()
+
+
 def test_ingestion_stores_each_message_exactly_once(spark, awkward_dir, table, interrupted):
     interrupted(lambda stream, checkpoint: ingest.ingest(stream, table("store"), checkpoint))
     assert_same_rows(table("store").read(spark).drop("sent_at"), expected("stream_ingest", awkward_dir))

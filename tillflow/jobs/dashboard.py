@@ -58,9 +58,7 @@ def update_daily_report(transactions: DataFrame, path: str, up_to: int | None =
     highest = waiting.agg(F.max(sequence)).first()[0]
     if highest is not None:
         load = F.lit(highest).cast("bigint")
-        added = daily_totals(waiting.where(sequence <= load)).withColumns(
-            {"first_load": load, "last_load": load}
-        )
+        added = daily_totals(waiting.where(sequence <= load)).withColumns({"first_load": load, "last_load": load})
         days = table.read().unionByName(added).groupBy("Date")
         merged = days.agg(
             *totals_of_totals(), F.min("first_load").alias("first_load"), F.max("last_load").alias("last_load")

@@ -17,9 +17,7 @@ PREDICTORS = {
     "revenue-forest": lambda rows: revenue.fit_forest(revenue.examples(rows)),
     "revenue-tuned-forest": lambda rows: selection.tune_forest(rows)[0],
     "revenue-linear": lambda rows: revenue.fit_linear(revenue.examples(rows)),
-    "revenue-elastic-net": lambda rows: revenue.fit_elastic_net(
-        revenue.examples(rows, revenue.ELASTIC_NET_FEATURES)
-    ),
+    "revenue-elastic-net": lambda rows: revenue.fit_elastic_net(revenue.examples(rows, revenue.ELASTIC_NET_FEATURES)),
     "shopper-forest": lambda rows: revenue.fit_shopper_forest(revenue.examples(rows, revenue.SHOPPER_FEATURES)),
     "payment": payment.fit_classifier,
 }

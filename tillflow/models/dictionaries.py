@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.constants import constant
 from tillflow.operators.joins import lookup_join
-from tillflow.operators.ranking import rank_rows
-from tillflow.runtime import small_frame
+from tillflow.operators.ranking import rank_large_groups
+from tillflow.runtime import checkpoint, small_frame
 from tillflow.sources.location import Location
 
 DICTIONARY_SCHEMA = "column_name string, label string, label_index int, row_count bigint"
@@ -42,12 +42,8 @@ class Dictionaries:
         few = counts.take(INLINE_LABELS + 1)
         if len(few) <= INLINE_LABELS:
             return cls._from_few(rows.sparkSession, few)
-        ranked = rank_rows(counts, ["column_name", F.desc("row_count"), "label"], "place")
-        one_per_column = ranked.groupBy("column_name").agg(F.min("place").alias("start"))
-        table = ranked.join(F.broadcast(one_per_column), "column_name").selectExpr(
-            "column_name", "label", "place - start AS label_index", "row_count"
-        )
-        return cls._from_many(table)
+        ranked = rank_large_groups(counts, "column_name", [F.desc("row_count"), "label"], "label_index", first=0)
+        return cls._from_many(checkpoint(ranked.select("column_name", "label", "label_index", "row_count")))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Dictionaries":

@@ -11,9 +11,7 @@ from tillflow.operators.cleaning import fill_defaults
 from tillflow.runtime import checkpoint
 
 
-def feature_drift(
-    training: DataFrame, live: DataFrame, features: Sequence[str] = INPUT_CATEGORIES
-) -> DataFrame:
+def feature_drift(training: DataFrame, live: DataFrame, features: Sequence[str] = INPUT_CATEGORIES) -> DataFrame:
     """Every label's rows and share on both sides, with its feature's total variation distance as ``drift``."""
 
     def counts(rows: DataFrame, train_rows: str, live_rows: str) -> DataFrame:

@@ -45,14 +45,15 @@ def fit_classifier(
 
 def predict_methods(classifier: Predictor, transactions: DataFrame) -> DataFrame:
     """Every row's method and ``predicted_method``, with the ``accuracy`` over those whose method is known."""
-    scored = classifier.score_table(transactions, "predicted_method")
+    rows = transactions.select(*arrival_order(transactions), *FEATURES, LABEL)
+    scored = classifier.score_table(rows, "predicted_method")
     accuracy = scored.selectExpr(f"avg(double({LABEL} = predicted_method))").first()[0]
     return with_figures(scored.select(*arrival_order(scored), LABEL, "predicted_method"), accuracy=accuracy)
 
 
 def confusion_matrix(classifier: Predictor, transactions: DataFrame) -> DataFrame:
     """How often each method among ``transactions`` is taken for each that the classifier knows, zeros too."""
-    labelled = transactions.where(F.isnotnull(LABEL))
+    labelled = transactions.where(F.isnotnull(LABEL)).select(*FEATURES, LABEL)
     outcomes = checkpoint(outcome_counts(classifier.score_table(labelled), LABEL, "prediction"))
     known = classifier.dictionaries.size(LABEL)
     cells = (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.dates import parse_date_bound
 from tillflow.operators.joins import lookup_join
+from tillflow.operators.ranking import rank_large_groups
 from tillflow.operators.sales import best_selling_first
 from tillflow.operators.totals import daily_totals
 from tillflow.runtime import checkpoint, full_width
@@ -23,6 +24,8 @@ BLOCK_GROWTH = 4
 BLOCK_SIZES = [BLOCK_GROWTH**level for level in range(12)]
 BLOCK = ["block_size", "block"]
 ANY_PRODUCT = ""
+# A chart of up to this many products is ranked by a single task.
+PRODUCTS_PER_TASK = 1_000_000
 
 
 def _day_number(day: Column) -> Column:
@@ -43,9 +46,7 @@ def _tiling_blocks(requests: DataFrame) -> DataFrame:
     spans = requests.withColumns(
         {
             "since": F.when(ranged, _day_number(parse_date_bound(F.col("start_text")))).otherwise(0),
-            "until": F.when(ranged, _day_number(parse_date_bound(F.col("end_text"))) + 1).otherwise(
-                BLOCK_SIZES[-1]
-            ),
+            "until": F.when(ranged, _day_number(parse_date_bound(F.col("end_text"))) + 1).otherwise(BLOCK_SIZES[-1]),
         }
     )
     # Blocks low to high - 1 fit in the range. Those from inner_low to inner_high - 1 are left to larger blocks.
@@ -97,6 +98,9 @@ def product_popularity_by_request(transactions: DataFrame, requests: DataFrame)
         .groupBy("request_id", "product")
         .agg(F.sum("total_sales").alias("total_sales"))
     )
+    # The largest block has one row per product, and no chart is longer than that.
+    if blocks.where(F.col("block_size") == BLOCK_SIZES[-1]).count() > PRODUCTS_PER_TASK:
+        return rank_large_groups(charts, "request_id", best_selling_first())
     chart_order = Window.partitionBy("request_id").orderBy(*best_selling_first())
     return charts.withColumn("rank", F.row_number().over(chart_order))
 

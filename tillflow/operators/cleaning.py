@@ -60,6 +60,4 @@ def drop_incomplete(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
 def training_sets(rows: DataFrame, required: Mapping[str, Sequence[str]] = REQUIRED_NUMBERS) -> DataFrame:
     """Each row once for every ``training_set`` whose required numbers it has, in a single scan."""
     memberships = F.array(*(F.when(_has_all(fields), name) for name, fields in required.items()))
-    return (
-        null_non_finite(rows).withColumn("training_set", F.explode(memberships)).dropna(subset="training_set")
-    )
+    return null_non_finite(rows).withColumn("training_set", F.explode(memberships)).dropna(subset="training_set")

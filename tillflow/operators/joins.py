@@ -38,7 +38,8 @@ def fits_in_broadcast(table: DataFrame) -> bool:
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """A shuffle join, ``left`` or ``inner``, in which every hot key of ``rows`` is dealt over several tasks.
 
-    A key gets as many salts as it would fill partitions, and only the hot keys of ``table`` are repeated.
+    A key gets as many salts as it would fill partitions, and only the hot keys of ``table`` are repeated. Salts
+    come from the rows' values, so a retried task deals them the same way; select the columns you need first.
     """
     partitions = full_width(rows.sparkSession)
     key = F.xxhash64(*on)

@@ -53,9 +53,7 @@ def missing_value_profile(transactions: DataFrame) -> DataFrame:
     """For every record field, how many rows lack it in which way, and how many different values it has."""
     numbers = _value_profile(transactions, NUMBER_FIELDS, "abs(value) >= double('inf')", "non_finite")
     texts = _value_profile(transactions, TEXT_FIELDS, "value = ''", "empty")
-    every_field = small_frame(
-        transactions.sparkSession, [{"field": name} for name in RECORD_FIELDS], "field string"
-    )
+    every_field = small_frame(transactions.sparkSession, [{"field": name} for name in RECORD_FIELDS], "field string")
     values = numbers.unionByName(texts).unionByName(every_field, allowMissingColumns=True)
     return values.groupBy("field").agg(
         *(
@@ -74,9 +72,7 @@ def without_copies(transactions: DataFrame) -> DataFrame:
     if len(arrival) == 1:
         # A plain minimum keeps this a hash aggregation; that of a struct needs a sort.
         return records.agg(F.min(*arrival).alias(*arrival), copies).select(*arrival, "copies", *RECORD_FIELDS)
-    return records.agg(F.min(F.struct(*arrival)).alias("first"), copies).select(
-        "first.*", "copies", *RECORD_FIELDS
-    )
+    return records.agg(F.min(F.struct(*arrival)).alias("first"), copies).select("first.*", "copies", *RECORD_FIELDS)
 
 
 def reconcile(exported: DataFrame, published: DataFrame, stored: DataFrame) -> DataFrame:

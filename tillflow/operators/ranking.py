@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.constants import constant
+from tillflow.operators.joins import lookup_join
 from tillflow.runtime import checkpoint
 from tillflow.schema import MESSAGE_ORDER
 
@@ -24,8 +25,8 @@ def arrival_order(transactions: DataFrame) -> tuple[str, ...]:
     raise ValueError(f"The order of arrival takes either ingest_seq or {', '.join(MESSAGE_ORDER)}")
 
 
-def rank_rows(rows: DataFrame, order: Order, name: str = "rank", first: int = 1) -> DataFrame:
-    """Sort all ``rows`` by ``order``, which must leave no ties, and number them from ``first``.
+def _with_place(rows: DataFrame, order: Order) -> DataFrame:
+    """Sort all ``rows`` and add each one's ``_place``, counted from 0.
 
     The sort is range-partitioned and each task numbers its own rows; only the tasks' row counts are gathered,
     to tell every task where its numbers start. The sorted rows are checkpointed because range boundaries are
@@ -35,9 +36,22 @@ def rank_rows(rows: DataFrame, order: Order, name: str = "rank", first: int = 1)
         rows.orderBy(*order).selectExpr("*", "spark_partition_id() AS _task", f"{ROW_IN_TASK} AS _row")
     )
     sizes = dict(ordered.groupBy("_task").count().collect()) if ordered.rdd.getNumPartitions() > 1 else {}
-    starts = accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0))), initial=first)
-    number = F.get(constant(list(starts), "array<bigint>"), "_task") + F.col("_row")
-    return ordered.withColumn(name, number.cast("int")).drop("_task", "_row")
+    starts = accumulate((sizes.get(task, 0) for task in range(max(sizes, default=0))), initial=0)
+    place = F.get(constant(list(starts), "array<bigint>"), "_task") + F.col("_row")
+    return ordered.withColumn("_place", place).drop("_task", "_row")
+
+
+def rank_rows(rows: DataFrame, order: Order, name: str = "rank", first: int = 1) -> DataFrame:
+    """Sort any number of ``rows`` by ``order``, which must leave no ties, and number them from ``first``."""
+    return _with_place(rows, order).withColumn(name, F.expr(f"int(_place + {first})")).drop("_place")
+
+
+def rank_large_groups(rows: DataFrame, group: str, order: Order, name: str = "rank", first: int = 1) -> DataFrame:
+    """Like :func:`rank_rows` within each non-null ``group``. Unlike a window, it lets a group span many tasks."""
+    placed = _with_place(rows, [group, *order])
+    starts = checkpoint(placed.groupBy(group).agg(F.min("_place").alias("_start")))
+    ranked = lookup_join(placed, starts, [group]).withColumn(name, F.expr(f"int(_place - _start + {first})"))
+    return ranked.drop("_place", "_start")
 
 
 def top_rows(rows: DataFrame, order: Order, count: int, name: str = "rank") -> DataFrame:

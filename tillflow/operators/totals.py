@@ -31,9 +31,7 @@ def totals_of_totals() -> list[Column]:
 
 def with_average(totals: DataFrame) -> DataFrame:
     """Replace ``amount_count`` by the mean amount, ``Avg_Order_Value``."""
-    return totals.withColumn("Avg_Order_Value", F.try_divide("Total_Amount", "amount_count")).drop(
-        "amount_count"
-    )
+    return totals.withColumn("Avg_Order_Value", F.try_divide("Total_Amount", "amount_count")).drop("amount_count")
 
 
 def daily_totals(transactions: DataFrame, *by: str, keep_undated: bool = False) -> DataFrame:

@@ -30,12 +30,13 @@ def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the revenue forest, and show its prediction for every training row."""
     data = Dataset(spark, data_dir)
-    examples = revenue.examples(data.transactions())
+    rows = data.transactions().select("ingest_seq", *revenue.FEATURES, revenue.LABEL)
+    examples = revenue.examples(rows)
     forest = revenue.fit_forest(examples)
     scored, metrics, _ = run_together(
         spark,
         [
-            lambda: forest.score_table(data.transactions()),
+            lambda: forest.score_table(rows),
             lambda: revenue.evaluate(forest, examples),
             lambda: forest.save(data.new_folder("model")),
         ],

@@ -33,9 +33,7 @@ class KeyedTable:
     again, which bounds the work of a read.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, max_change_sets: int = 16
-    ):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, max_change_sets: int = 16):
         self.spark = spark
         self.path = path
         self.keys = list(keys)

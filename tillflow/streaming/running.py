@@ -13,9 +13,7 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
     return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
-def fan_out(
-    writers: Mapping[str, DataStreamWriter], checkpoint: str, every: str | None = None
-) -> list[StreamingQuery]:
+def fan_out(writers: Mapping[str, DataStreamWriter], checkpoint: str, every: str | None = None) -> list[StreamingQuery]:
     """Start one query per named sink, each with its own checkpoint, so that none holds another back."""
     queries = []
     try:
