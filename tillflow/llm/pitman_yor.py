@@ -39,6 +39,7 @@ from tillflow.llm.seating import STRENGTHS, draw_tables, strength_likelihoods
 from tillflow.llm.tables import ScratchTable, document_key
 from tillflow.llm.words import valid_text
 from tillflow.operators.joins import lookup_join
+from tillflow.runtime import checkpoint
 
 CELL_BYTES = 2**24
 CELLS_PER_TASK = 4
@@ -259,10 +260,10 @@ def _score_tokens(texts: DataFrame, cells: DataFrame, grid: Grid, sweep: Sweep)
     parcels, group = grid.deal(texts, _token_block, TOKEN_COLUMNS), ["cell"]
     most, total = cells.selectExpr("coalesce(max(tokens), 0)", "coalesce(sum(tokens), 0)").first()
     if most > (lot_tokens := CROWDED_FACTOR * total / grid.cells):
-        cells = cells.withColumn("lots", F.ceil(F.col("tokens") / lot_tokens))
-        lot = F.pmod(F.spark_partition_id(), "lots")
-        parcels = lookup_join(parcels, cells.select("cell", "lots"), ["cell"]).withColumn("lot", lot)
-        cells, group = cells.withColumn("lot", F.explode(F.sequence(F.lit(0), F.col("lots") - 1))), ["cell", "lot"]
+        lots = F.ceil(F.col("tokens") / lot_tokens)
+        parcels = lookup_join(parcels, checkpoint(cells.select("cell", lots.alias("lots"))), ["cell"])
+        parcels = parcels.withColumn("lot", F.pmod(F.spark_partition_id(), "lots"))
+        cells, group = cells.withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1))), ["cell", "lot"]
     pairs = cells.drop("customers", "tables").groupBy(group).cogroup(parcels.groupBy(group))
     return pairs.applyInArrow(lambda cell, parcels: _score_cell(cell, parcels, sweep), SUM_SCHEMA)
 
