@@ -84,6 +84,7 @@ def labelled_tokens(
         "dated": "concat(translate(phrase, ' ', '_'), '_', date_add(date'2000-01-01', int(number % 12000)))",
         "number": "string(number)",
         "grouped_number": "translate(format_number(number, 0), ',', '-')",
+        "filler": f"repeat(substr('{ALPHABET}', int(number % {len(ALPHABET) - 1}) + 2, 1), 24)",
     }
     random = {
         "hex": "lower(hex(digest))",
