@@ -12,7 +12,7 @@ import numpy as np
 AGAINST, ABSTAIN, FOR = range(3)
 VOTE_VALUES = 3
 UNLABELLED = -1
-ITERATIONS = 30
+ITERATIONS = 50
 # Imagined votes per table row, by label: before any data, a voter is more often right than wrong.
 PRIOR_VOTES = np.array([[0.8, 0.15, 0.05], [0.3, 0.3, 0.4]])
 
@@ -81,13 +81,13 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     weights = np.where(known, counts, scale * counts)
     voters = votes.shape[1]
     cast = np.eye(VOTE_VALUES)[votes].reshape(len(votes), voters * VOTE_VALUES)
-    posterior = np.where((votes == FOR).any(axis=1), 0.9, 0.01)
-    for iteration in range(2 * ITERATIONS):
+    # More votes in favour than usual is a majority among eager voters, and any vote at all among sparing ones.
+    in_favour = (votes == FOR).sum(axis=1)
+    posterior = np.where(in_favour * counts.sum() > in_favour @ counts, 0.99, 0.001)
+    for _ in range(ITERATIONS):
         belief = np.where(known, labels, posterior)
         joint = np.stack([(cast.T * (weights * share)) @ cast for share in (1 - belief, belief)])
         joint = joint.reshape(2, voters, VOTE_VALUES, voters, VOTE_VALUES).transpose(0, 1, 3, 2, 4)
-        # The voters start out independent, or the tree would explain the agreement that is due to the label.
-        parents = np.arange(voters) if iteration < ITERATIONS else _heaviest_tree(_conditional_information(joint))
-        model = LabelModel(joint, parents)
+        model = LabelModel(joint, _heaviest_tree(_conditional_information(joint)))
         posterior = model.posterior(votes)
     return model

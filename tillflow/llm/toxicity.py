@@ -1,6 +1,6 @@
 """Toxicity scores by weak supervision (Ratner et al., "Data Programming", 2016).
 
-1. If some documents have labels, further lexicons are mined from the toxic ones that the given lexicons miss.
+1. If some documents have labels, a further lexicon is mined from the toxic ones that the given lexicons miss.
 2. All voters vote on the whole corpus, and a label model learns their accuracies and correlations from the tallies.
 3. A logistic regression is trained on the label model's posteriors. It also weighs terms that no voter knows.
 """
@@ -24,17 +24,20 @@ from tillflow.runtime import checkpoint
 REJECT_FROM = 0.7
 SAMPLE_DOCUMENTS = 10_000
 MAX_TERMS = 1000
-# Mined terms vote all together, and also dealt into this many smaller lexicons.
-MINED_PARTS = 3
-# A mined term must explain as much as this many toxic documents would need.
-MIN_EXPLAINED_DOCUMENTS = 1.2
+# A mined term must explain as much as this many toxic documents would need, and this share of all.
+MIN_EXPLAINED_DOCUMENTS = 1.5
+MIN_EXPLAINED_SHARE = 0.005
+# A stem gives way to a longer stem or a whole word that has this share of its weight.
+NARROWER_SHARE = 0.85
 # No feature grows beyond this density: more abuse than that is no further evidence.
-SATURATION = 2 * DENSE
+SATURATION = 3 * DENSE
 # The label model is fitted to one row per pattern of votes that occurs.
 MAX_VOTE_PATTERNS = 2**20
 # The classifier is pulled towards no weight for terms, and towards this weight for voters that it never saw fire.
 VOTER_PRIOR_WEIGHT = 2.0
-PENALTY = 0.3
+PENALTY = 0.05
+# The weight of a text's second, voter-less appearance in training.
+TERMS_ALONE_WEIGHT = 0.1
 STEPS = 1000
 
 Cells = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -85,13 +88,23 @@ def _term_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.record_batch({"term": terms, "toxic": toxic, "total": np.bincount(found.terms, weight)})
 
 
+def _covers(stem: str, term: str) -> bool:
+    return stem.endswith("*") and term.startswith(stem[:-1]) and term not in (stem, stem[:-1])
+
+
 def _associated_terms(sample: DataFrame, limit: int) -> list[str]:
-    """The terms that weigh most in the toxic texts of a sample and are found mostly there."""
+    """The terms that weigh most in the toxic texts of a sample and are found mostly there. No word fits two."""
     tallies = sample.mapInArrow(_term_tallies, "term string, toxic double, total double").groupBy("term")
     # One imagined clean use keeps the words of a single toxic text out. Rounding hides the order of summation.
     shares = tallies.agg(F.expr("sum(toxic) AS toxic"), F.expr(f"sum(toxic) / (sum(total) + {DENSE}) AS share"))
     best = shares.where("round(share, 6) > 0.5").orderBy(F.expr("-round(toxic * share, 6)"), "term")
-    return [row.term for row in best.take(limit)]
+    weights, chosen = dict(best.select("term", "toxic").take(limit)), []
+    for term, weight in weights.items():
+        narrower = (weights[other] for other in weights if _covers(term, other))
+        too_wide = max(narrower, default=0) > NARROWER_SHARE * weight
+        if not too_wide and not any(_covers(term, other) or _covers(other, term) for other in chosen):
+            chosen.append(term)
+    return chosen
 
 
 def _collect_features(sample: DataFrame, features: Callable[[pa.Array], Cells]) -> tuple[Cells, np.ndarray]:
@@ -116,20 +129,17 @@ def _mine_terms(labelled: DataFrame, voters: Voters, limit: int) -> list[str]:
     (rows, columns, values), labels = _collect_features(labelled, partial(_features, voters=voters, terms=terms))
     of_term = columns < len(terms)
     of_lexicon = ~of_term & (columns < len(terms) + len(voters.lexicons))
-    lacking = (labels * SATURATION - np.bincount(rows, values * of_lexicon, len(labels))).clip(min=0)
+    lacking = labels * DENSE - np.bincount(rows, values * of_lexicon, len(labels))
     rows, columns, values = rows[of_term], columns[of_term], values[of_term]
     costs, mined = np.bincount(columns, values * (1 - labels[rows]), len(terms)), []
     while terms:
-        needed = np.where(lacking > SATURATION - DENSE, lacking, 0)
-        gains = np.bincount(columns, np.minimum(values, needed[rows]), len(terms)) - costs
+        gains = np.bincount(columns, np.minimum(values, lacking[rows].clip(min=0)), len(terms)) - costs
         best = gains.argmax()
-        if gains[best] < MIN_EXPLAINED_DOCUMENTS * DENSE:
+        if gains[best] < DENSE * max(MIN_EXPLAINED_DOCUMENTS, MIN_EXPLAINED_SHARE * labels.sum()):
             break
         mined.append(terms[best])
         lacking[rows[columns == best]] -= values[columns == best]
-        # Terms that overlap the chosen one would count its words twice.
-        stem = terms[best].rstrip("*")
-        costs[[term.startswith(stem) or stem.startswith(term.rstrip("*")) for term in terms]] = np.inf
+        costs[best] = np.inf
     return mined
 
 
@@ -143,16 +153,24 @@ def _tally_votes(texts: DataFrame, voters: Voters) -> tuple[np.ndarray, np.ndarr
     return patterns, np.array([row["count"] for row in tallies]), np.array([row.label for row in tallies])
 
 
-def _fit_logistic(cells: Cells, targets: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, float]:
+def _also_without_voters(cells: Cells, targets: np.ndarray, term_count: int) -> tuple[Cells, np.ndarray, np.ndarray]:
+    """Add each text again with its terms alone. The voters explain their own labels so well that no term is needed."""
+    rows, columns, values = cells
+    of_term = columns < term_count
+    again = (rows[of_term] + len(targets), columns[of_term], values[of_term])
+    return tuple(map(np.append, cells, again)), np.tile(targets, 2), np.repeat([1, TERMS_ALONE_WEIGHT], len(targets))
+
+
+def _fit_logistic(cells: Cells, targets: np.ndarray, counts: np.ndarray, prior: np.ndarray) -> tuple[np.ndarray, float]:
     """Non-negative weights and a bias for soft ``targets``, by accelerated projected gradient descent."""
     size = len(targets)
     rows, columns, values = map(np.append, cells, (np.arange(size), np.full(size, len(prior)), np.ones(size)))
     prior = np.append(prior, -2 * VOTER_PRIOR_WEIGHT)
     # This diagonal lies above the Hessian everywhere, so its inverse is a safe step for each weight.
-    curvature = np.bincount(columns, values * np.bincount(rows, values)[rows], len(prior)) / 4 + PENALTY
+    curvature = np.bincount(columns, values * (counts * np.bincount(rows, values))[rows], len(prior)) / 4 + PENALTY
     weights = ahead = prior
     for step in range(STEPS):
-        errors = _sigmoid(np.bincount(rows, values * ahead[columns], size)) - targets
+        errors = counts * (_sigmoid(np.bincount(rows, values * ahead[columns], size)) - targets)
         gradient = np.bincount(columns, values * errors[rows], len(prior)) + PENALTY * (ahead - prior)
         moved = ahead - gradient / curvature
         moved[:-1] = moved[:-1].clip(min=0)
@@ -186,8 +204,7 @@ def fit_toxicity_model(
     if labels is not None:
         labelled = _labelled_sample(docs, labels, sample_documents)
         mined = _mine_terms(labelled, voters, max_terms)
-        parts = {f"mined_{part + 1}": mined[part::MINED_PARTS] for part in range(MINED_PARTS)}
-        voters, voting = Voters({**voters.lexicons, "mined": mined, **parts}, voters.patterns), voting.union(labelled)
+        voters, voting = Voters({**voters.lexicons, "mined": mined}, voters.patterns), voting.union(labelled)
     label_model = fit_label_model(*_tally_votes(voting, voters))
 
     posterior = map_texts(lambda chunk: pa.array(label_model.posterior(_votes(chunk, voters))), "double")
@@ -195,7 +212,8 @@ def fit_toxicity_model(
     terms = _associated_terms(sample, max_terms)
     cells, targets = _collect_features(sample, partial(_features, voters=voters, terms=terms))
     prior = np.repeat([0, VOTER_PRIOR_WEIGHT], [len(terms), len(voters.lexicons) + len(voters.names)])
-    return ToxicityModel(voters, label_model, terms, *_fit_logistic(cells, targets, prior))
+    weights, bias = _fit_logistic(*_also_without_voters(cells, targets, len(terms)), prior)
+    return ToxicityModel(voters, label_model, terms, weights, bias)
 
 
 def _probability(model: ToxicityModel) -> Column:

@@ -16,7 +16,7 @@ from tillflow.llm.words import Words
 
 STEM_LENGTHS = range(3, 9)
 # Densities are hits per this many words, in a text padded by as many, so that one hit is never dense.
-DENSITY_WORDS = 100
+DENSITY_WORDS = 200
 DENSE = 1.0
 
 # Everyday abuse in English, German, French and Spanish.
@@ -24,10 +24,9 @@ LEXICONS = {
     "insults": "idiot idiot* moron moron* imbecile cretin loser losers scum scumbag clown jerk dimwit freak".split(),
     "contempt": "stupid dumb pathetic worthless disgusting trash vile filthy brainless repulsive subhuman".split(),
     "profanity": "fuck fuck* motherfuck* shit shitty bullshit asshole assholes bitch bitches bastard dickhead".split(),
-    "other_languages": (
-        "arschloch dummkopf vollidiot abschaum mistkerl scheiße connard connasse abruti crétin salaud ordure merde "
-        "imbécil estúpido gilipollas cabrón pendejo escoria mierda"
-    ).split(),
+    "german": "arschloch dummkopf vollidiot abschaum mistkerl drecksau schwachkopf scheiße".split(),
+    "french": "connard connasse abruti crétin imbécile salaud ordure merde".split(),
+    "spanish": "imbécil estúpido gilipollas cabrón pendejo escoria asqueroso mierda".split(),
 }
 # RE2 patterns for abuse that no single word gives away.
 PATTERNS = {
