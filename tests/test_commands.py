@@ -152,14 +152,14 @@ def test_training_reports_the_quality_of_all_models(spark, models, records):
 
 def test_incomplete_rows_can_sit_training_out(spark, shop_dir, shop):
     data = TrainingData.of(Dataset(spark, shop_dir).transactions(), missing="drop")
-    frames = {"points": data.points.points, "amounts": data.amounts, "ratings": data.ratings}
+    (ratings,) = data.ratings.selectExpr("sum(row_count)").first()
     (wanted,) = ask(
         shop,
         """SELECT count(Total_Amount + Age) AS points, count(Age + Total_Purchases + Ratings) AS amounts,
                   count(Customer_ID + Ratings) AS ratings
            FROM stored""",
     ).to_pylist()
-    assert {name: rows.selectExpr("sum(row_count)").first()[0] for name, rows in frames.items()} == wanted
+    assert {"points": data.points.points.count(), "amounts": data.amounts.count(), "ratings": ratings} == wanted
 
 
 def test_saved_models_score_batches_and_streams(spark, home, models, records, tmp_path):

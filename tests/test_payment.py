@@ -36,7 +36,7 @@ def test_confusion_matrix_is_complete_and_beats_the_commonest_method(result, sho
     assert right > (test == training.mode()[0]).sum()
 
 
-def test_a_threshold_on_the_amount_is_learned_through_the_bins(spark):
+def test_a_threshold_on_the_amount_is_learned(spark):
     records = [{"Total_Amount": x / 2, "Payment_Method": "Cash" if x < 700 else "Card"} for x in range(2000)]
     classifier = payment.fit_classifier(transactions(spark, records))
     unseen = transactions(spark, [{"Total_Amount": x, "Income": "new"} for x in (-5, 330, 370, 1e9, None)])
@@ -47,3 +47,15 @@ def test_a_threshold_on_the_amount_is_learned_through_the_bins(spark):
 def test_a_single_method_is_always_predicted(spark):
     rows = transactions(spark, [{"Payment_Method": ""}, {"Total_Amount": 3.0}])
     assert tuples(payment.fit_classifier(rows).score(rows), "prediction") == [("",), ("",)]
+
+
+def test_more_incomes_than_the_usual_bins_are_still_told_apart(spark):
+    records = [{"Income": f"i{x:02}", "Payment_Method": ("Cash", "Card")[x % 2]} for x in range(65)] * 40
+    rows = transactions(spark, records)
+    assert payment.predict_methods(payment.fit_classifier(rows), rows).first().accuracy >= 0.95
+
+
+def test_a_rare_large_amount_is_learned(spark):
+    usual = [{"Total_Amount": amount, "Payment_Method": "Cash"} for amount in (10.0, 20.0)] * 1988
+    rows = transactions(spark, usual + [{"Total_Amount": 5000.0, "Payment_Method": "Transfer"}] * 25)
+    assert payment.predict_methods(payment.fit_classifier(rows), rows).first().accuracy == 1

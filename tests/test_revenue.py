@@ -107,7 +107,7 @@ def test_forest_scores_every_row_and_fits_no_worse_than_a_line(result, data_dir)
     assert rmse(predicted, labels) <= rmse(inputs @ least_squares(inputs, labels), labels)
 
 
-def test_forest_on_merged_rows_is_as_good_as_one_on_the_rows(spark, shop_dir):
+def test_forest_is_as_good_as_one_fitted_by_hand(spark, shop_dir):
     rows = filled_rows(shop_dir)
     rows[list(revenue.FEATURES)] = design(rows, revenue.FEATURES)[:, 1:]
     plain = VectorAssembler(inputCols=revenue.FEATURES, outputCol="features").transform(
@@ -118,9 +118,9 @@ def test_forest_on_merged_rows_is_as_good_as_one_on_the_rows(spark, shop_dir):
     scored = forest.fit(training).transform(test)
 
     store = Dataset(spark, shop_dir).transactions()
-    groups = revenue.examples(store, held_out=is_held_out(store))
-    merged = revenue.evaluate(revenue.fit_forest(groups.where("NOT held_out")), groups.where("held_out"))
-    assert merged.rmse <= 1.02 * regression_metrics(scored, "Total_Amount").rmse
+    examples = revenue.examples(store, held_out=is_held_out(store))
+    fitted = revenue.evaluate(revenue.fit_forest(examples.where("NOT held_out")), examples.where("held_out"))
+    assert fitted.rmse <= 1.02 * regression_metrics(scored, "Total_Amount").rmse
 
 
 def test_rows_without_a_sequence_number_are_split_by_their_content(spark, shop_dir):
@@ -137,10 +137,29 @@ def test_a_hot_combination_is_in_every_tree(spark):
     assert set(tuples(forest.score(rows), "Age", "prediction")) == {(20, 10), (60, 90)}
 
 
-def test_more_categories_than_bins_are_split_by_frequency(spark):
-    records = [{"Customer_Segment": f"s{x % 50}", "Total_Amount": float(x % 50 < 10)} for x in range(200)]
+@pytest.mark.parametrize("segments", [32, 33, 200])
+def test_a_category_of_any_size_is_split_as_a_category(spark, segments):
+    records = [{"Customer_Segment": f"s{x:03}", "Total_Amount": 100.0 * (x % 2)} for x in range(segments)] * 20
     examples = revenue.examples(transactions(spark, records))
-    assert revenue.evaluate(revenue.fit_forest(examples, trees=5), examples).r2 > 0.5
+    assert revenue.evaluate(revenue.fit_forest(examples, ("Customer_Segment",), trees=5), examples).r2 > 0.99
+
+
+def test_a_rare_segment_of_a_large_store_is_learned(spark):
+    rows = spark.range(200_000).selectExpr(
+        "IF(id < 20, 'rare', 'usual') AS Customer_Segment", "IF(id < 20, 1000D, 10D) AS Total_Amount"
+    )
+    forest = revenue.fit_forest(revenue.examples(rows, ("Customer_Segment",)), ("Customer_Segment",))
+    assert set(tuples(forest.score(rows.distinct()), "Total_Amount", "prediction")) == {(1000, 1000), (10, 10)}
+
+
+def test_r2_is_exact_where_the_mean_dwarfs_the_spread(spark):
+    draw = np.random.default_rng(0)
+    labels = 1e9 + draw.normal(size=1000)
+    predicted = labels + draw.normal(scale=0.5, size=1000)
+    scored = spark.createDataFrame(zip(labels.tolist(), predicted.tolist()), "label double, prediction double")
+    metrics = regression_metrics(scored, "label")
+    wanted = 1 - rmse(predicted, labels) ** 2 / labels.var(), labels.std()
+    assert (metrics.r2, metrics.label_stddev) == pytest.approx(wanted)
 
 
 def test_saving_replaces_an_earlier_model_of_another_kind(spark, awkward_dir, tmp_path):
@@ -224,6 +243,25 @@ def test_dropping_beats_filling_where_blanks_would_train_as_zeros(spark):
     assert report.rmse["recommender"].tolist() == pytest.approx([4 / 3 + 0.1, 0.1], abs=0.05)
 
 
+@pytest.mark.query("missing_policy_comparison")
+def test_both_policies_are_tested_on_the_same_complete_rows(result, shop):
+    complete = "ingest_seq % 5 = 0 AND Age + Total_Purchases + Ratings + Total_Amount IS NOT NULL"
+    amounts = ask(shop, f"SELECT Total_Amount FROM stored WHERE {complete}").to_pandas().Total_Amount
+    report = result.toPandas().set_index(["model", "policy"])
+    assert report.test_rows["revenue"].tolist() == [len(amounts)] * 2 and report.test_rows["recommender"].nunique() == 1
+    assert (report.rmse["revenue"] < amounts.std()).all()
+
+
+@pytest.mark.query("train_all_models")
+def test_the_training_job_reports_on_all_exported_records(result, shop):
+    amounts = ask(shop, "SELECT Total_Amount FROM export_records").to_pandas().Total_Amount.fillna(0)
+    report = result.toPandas().set_index(["model", "metric"])
+    error = report.loc["revenue", "rmse"]
+    assert report.training_rows["segments", "silhouette"] == error.training_rows == len(amounts)
+    assert error.value < error.label_stddev == pytest.approx(amounts.std(ddof=0))
+    assert report.value["recommender", "rmse"] < report.label_stddev["recommender", "rmse"]
+
+
 @pytest.mark.query("score_with_saved_models")
 def test_reloaded_models_score_the_exports_as_before(result, shop_dir, shop):
     stored = filled_rows(shop_dir)

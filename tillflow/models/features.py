@@ -2,14 +2,11 @@
 
 import math
 from collections.abc import Sequence
-from itertools import pairwise
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.functions.constants import constant
 from tillflow.models.dictionaries import Dictionaries
 from tillflow.operators.cleaning import drop_incomplete, fill_defaults, filled
 from tillflow.schema import TEXT_FIELDS
@@ -25,7 +22,9 @@ INPUT_CATEGORIES = (
 )
 LABEL_CATEGORY = "Payment_Method"
 
-QUANTILE_ERROR = 0.001
+# A larger input has enough partitions of its own and is never shuffled for a fit.
+SMALL_INPUT_ROWS = 2_000_000
+FITTING_TASKS, FITTING_ROWS_PER_TASK = 8, 2_000
 
 
 def categories_of(features: Sequence[str]) -> list[str]:
@@ -56,20 +55,10 @@ def with_coordinates(
     return rows.withColumns(values)
 
 
-def quantile_bins(rows: DataFrame, column: str, count: int) -> list[float]:
-    """Up to ``count`` ascending values of ``column``, each the middle of an equal share of the rows."""
-    levels = [(place + 0.5) / count for place in range(count)]
-    return sorted(set(rows.approxQuantile(column, levels, QUANTILE_ERROR)))
-
-
-def snap_to_bins(rows: DataFrame, column: str, bins: list[float]) -> DataFrame:
-    """Move each value of ``column`` to the nearest of ``bins``."""
-    edges = sorted({(low + high) / 2 for low, high in pairwise(bins)})
-    if not edges:
-        return rows
-    bucketizer = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=column, outputCol="_bin")
-    snapped = F.get(constant(bins, "array<double>"), F.expr("int(_bin)"))
-    return bucketizer.transform(rows).withColumn(column, snapped).drop("_bin")
+def spread_for_fitting(rows: DataFrame, count: int) -> DataFrame:
+    """Deal a small input of ``count`` rows over several tasks. Spark sizes tasks for one pass, and a fit makes many."""
+    tasks = math.ceil(count / FITTING_ROWS_PER_TASK)
+    return rows.repartition(min(tasks, FITTING_TASKS)) if 0 < count <= SMALL_INPUT_ROWS else rows
 
 
 def assemble_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:

@@ -7,13 +7,11 @@ import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.runtime import checkpoint
 
-GROUP_FIGURES = ("row_count", "label_mean", "label_variance")
-
 
 class RegressionMetrics(NamedTuple):
     """A fit's quality. Figures are ``None`` without rows, and ``r2`` also where the label never varies."""
@@ -44,39 +42,28 @@ def label_groups(rows: DataFrame, by: Sequence[str], label: str) -> DataFrame:
     )
 
 
-def merge_groups(groups: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Combine :func:`label_groups` into coarser ones, without going back to the rows."""
-    if set(groups.columns) == {*by, *GROUP_FIGURES}:
-        return groups
-    sums = groups.groupBy(*by).agg(
-        F.expr("sum(row_count) AS row_count"),
-        F.expr("sum(row_count * label_mean) / sum(row_count) AS mean"),
-        F.expr("sum(row_count * (label_variance + pow(label_mean, 2))) / sum(row_count) AS mean_square"),
-    )
-    return sums.selectExpr(
-        *by, "row_count", "mean AS label_mean", "greatest(mean_square - mean * mean, 0) AS label_variance"
-    )
-
-
 def grouped_regression_metrics(groups: DataFrame, prediction: str = "prediction") -> RegressionMetrics:
-    """The metrics over all rows behind :func:`label_groups`, given one ``prediction`` per group."""
-    sums = groups.selectExpr(
-        "sum(row_count) AS rows",
-        f"sum(row_count * (label_variance + pow(label_mean - `{prediction}`, 2))) AS squared_error",
-        "sum(row_count * label_mean) AS total",
-        "sum(row_count * (label_variance + pow(label_mean, 2))) AS squares",
-        "max(label_variance) > 0 OR min(label_mean) < max(label_mean) AS varies",
+    """The metrics over all rows behind :func:`label_groups`, given one ``prediction`` per group.
+
+    The mean is found first and subtracted before squaring, so a small spread of large labels is not rounded away.
+    """
+    rows, mean = groups.selectExpr(
+        "sum(row_count)",
+        "least(greatest(sum(row_count * label_mean) / sum(row_count), min(label_mean)), max(label_mean))",
     ).first()
-    if not sums.rows:
+    if not rows:
         return RegressionMetrics(0)
-    mean, error = sums.total / sums.rows, sums.squared_error / sums.rows
-    variance = max(sums.squares / sums.rows - mean * mean, 0.0) if sums.varies else 0.0
+
+    def mean_square_from(guess: Column) -> Column:
+        return F.sum(F.col("row_count") * (F.col("label_variance") + (F.col("label_mean") - guess) ** 2)) / rows
+
+    error, variance = groups.select(mean_square_from(F.col(prediction)), mean_square_from(F.lit(mean))).first()
     r2 = 1 - error / variance if variance else None
-    return RegressionMetrics(sums.rows, math.sqrt(error), r2, mean, math.sqrt(variance))
+    return RegressionMetrics(rows, math.sqrt(error), r2, mean, math.sqrt(variance))
 
 
 def regression_metrics(scored: DataFrame, label: str, prediction: str = "prediction") -> RegressionMetrics:
-    """The metrics of the rows that have both a label and a prediction, in one aggregation."""
+    """The metrics of the rows that have both a label and a prediction."""
     singles = scored.dropna(subset=[label, prediction]).selectExpr(
         "1L AS row_count", f"`{label}` AS label_mean", "0D AS label_variance", f"`{prediction}` AS prediction"
     )

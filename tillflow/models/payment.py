@@ -1,15 +1,13 @@
 """The random forest that predicts how a transaction is paid."""
 
-from dataclasses import replace
-
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.models.dictionaries import Dictionaries
-from tillflow.models.features import LABEL_CATEGORY, categories_of, quantile_bins, snap_to_bins
+from tillflow.models.features import LABEL_CATEGORY, categories_of
 from tillflow.models.metrics import outcome_counts, with_figures
-from tillflow.models.predictor import Predictor, fit_weighted_forest
+from tillflow.models.predictor import Predictor, fit_to_rows
 from tillflow.models.splits import holdout_split
 from tillflow.operators.cleaning import fill_defaults
 from tillflow.operators.ranking import arrival_order
@@ -25,22 +23,15 @@ TREES, MAX_DEPTH, BINS, SEED = 50, 5, 64, 42
 def fit_classifier(
     transactions: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, bins: int = BINS, seed: int = SEED
 ) -> Predictor:
-    """Fit the classifier to the rows whose payment method is known.
-
-    A forest sees no more of an amount than its bin, so amounts are binned first, which lets rows merge.
-    """
-    labelled = fill_defaults(transactions.where(F.isnotnull(LABEL)).select(*FEATURES, LABEL))
-    amounts = quantile_bins(labelled, "Total_Amount", bins)
-    binned = snap_to_bins(labelled, "Total_Amount", amounts)
-    groups = checkpoint(binned.groupBy(*FEATURES, LABEL).agg(F.expr("count(*) AS row_count")))
-    dictionaries = Dictionaries.fit(groups, [*categories_of(FEATURES), LABEL], weight="row_count")
+    """Fit the classifier to the rows whose payment method is known."""
+    labelled = checkpoint(fill_defaults(transactions.where(F.isnotnull(LABEL)).select(*FEATURES, LABEL)))
+    dictionaries = Dictionaries.fit(labelled, [*categories_of(FEATURES), LABEL])
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(dictionaries.size(LABEL), 2)}}
-    targets = dictionaries.encode(groups, LABEL, "_target").withMetadata("_target", classes)
+    targets = dictionaries.encode(labelled, LABEL, "_target").withMetadata("_target", classes)
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, maxBins=bins, seed=seed, rawPredictionCol="", probabilityCol=""
     )
-    classifier = fit_weighted_forest(forest, targets, FEATURES, LABEL, dictionaries)
-    return replace(classifier, bins={"Total_Amount": amounts})
+    return fit_to_rows(forest, targets, FEATURES, LABEL, dictionaries)
 
 
 def predict_methods(classifier: Predictor, transactions: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
 """A Spark ML model together with what it takes to score raw records: its features and dictionaries."""
 
 import json
-import math
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -12,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.models.dictionaries import Dictionaries
-from tillflow.models.features import coordinates, feature_vector, snap_to_bins, with_coordinates
+from tillflow.models.features import coordinates, feature_vector, spread_for_fitting, with_coordinates
 from tillflow.operators.joins import lookup_join
-from tillflow.runtime import checkpoint, full_width, run_together
+from tillflow.runtime import cached, checkpoint, run_together
 from tillflow.schema import TEXT_FIELDS
 from tillflow.sources import files
 
@@ -22,30 +20,17 @@ MODEL_KINDS = {
     kind.__name__: kind
     for kind in (LinearRegressionModel, RandomForestRegressionModel, RandomForestClassificationModel)
 }
-MODEL_COLUMNS = {
-    "featuresCol": "_features",
-    "labelCol": "_target",
-    "weightCol": "_weight",
-    "predictionCol": "_prediction",
-}
-
-# No unit of a forest's bootstrap stands for more than one in this many training rows.
-BOOTSTRAP_UNITS = 10_000
-UNITS_PER_TASK = 1_500
+MODEL_COLUMNS = {"featuresCol": "_features", "labelCol": "_target", "predictionCol": "_prediction"}
 
 
 @dataclass(frozen=True)
 class Predictor:
-    """Predicts ``label`` from ``features``. A text label is predicted by name, never by index.
-
-    ``bins`` holds the values that a feature was reduced to in training, if it was.
-    """
+    """Predicts ``label`` from ``features``. A text label is predicted by name, never by index."""
 
     features: tuple[str, ...]
     label: str
     dictionaries: Dictionaries
     model: Model
-    bins: Mapping[str, list[float]] = field(default_factory=dict)
 
     def score(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Add a prediction to every row of a batch or stream, including incomplete and unfamiliar ones."""
@@ -61,10 +46,7 @@ class Predictor:
         return lookup_join(encoded, predictions, names).drop(*names)
 
     def _encode(self, rows: DataFrame) -> DataFrame:
-        rows = with_coordinates(rows, self.features, self.dictionaries)
-        for feature, name in zip(self.features, coordinates(len(self.features))):
-            rows = snap_to_bins(rows, name, self.bins.get(feature, []))
-        return rows
+        return with_coordinates(rows, self.features, self.dictionaries)
 
     def _predict(self, encoded: DataFrame, output: str) -> DataFrame:
         scored = self.model.transform(encoded.withColumn("_features", feature_vector(len(self.features))))
@@ -83,7 +65,7 @@ class Predictor:
             ],
         )
         kind = type(self.model).__name__
-        description = {"kind": kind, "features": self.features, "label": self.label, "bins": self.bins}
+        description = {"kind": kind, "features": self.features, "label": self.label}
         files.write_text(spark, f"{path}/predictor.json", json.dumps(description))
 
     @classmethod
@@ -92,15 +74,15 @@ class Predictor:
         description = json.loads(files.read_text(spark, f"{path}/predictor.json"))
         model = MODEL_KINDS[description["kind"]].load(f"{path}/model")
         dictionaries = Dictionaries.load(spark, f"{path}/dictionaries")
-        return cls(tuple(description["features"]), description["label"], dictionaries, model, description["bins"])
+        return cls(tuple(description["features"]), description["label"], dictionaries, model)
 
 
-def _feature_kinds(features: tuple[str, ...], dictionaries: Dictionaries, bins: int) -> dict:
-    """Vector metadata that has trees split a category by subsets, or by frequency rank if it has too many."""
+def _feature_kinds(features: tuple[str, ...], dictionaries: Dictionaries) -> dict:
+    """Vector metadata that has trees split a category by subsets of its labels."""
     kinds = {"numeric": [], "nominal": []}
     for place, name in enumerate(features):
         values = dictionaries.size(name)
-        if 1 < values <= bins:
+        if values > 1:
             kinds["nominal"].append({"idx": place, "name": name, "num_vals": values})
         else:
             kinds["numeric"].append({"idx": place, "name": name})
@@ -108,38 +90,22 @@ def _feature_kinds(features: tuple[str, ...], dictionaries: Dictionaries, bins:
     return {"ml_attr": {"attrs": present, "num_attrs": len(features)}}
 
 
-def fit_weighted_forest(
+def fit_to_rows(
     forest: RandomForestRegressor | RandomForestClassifier,
-    groups: DataFrame,
+    rows: DataFrame,
     features: tuple[str, ...],
     label: str,
     dictionaries: Dictionaries,
 ) -> Predictor:
-    """Fit ``forest`` to ``groups``, each standing for ``row_count`` rows with the numeric ``_target``.
+    """Fit ``forest`` to every one of ``rows``, which have the numeric ``_target``.
 
-    Weights give a tree the same split statistics as the rows themselves. The bootstrap, though, draws whole
-    examples and would leave even the commonest one out of a third of the trees, so heavy groups are cut into
-    several equal units that are drawn separately.
+    The forest gets as many bins as its largest category needs, so a category of any size stays a category.
     """
-    group_count, row_count = groups.selectExpr("count(*)", "sum(row_count)").first()
-    if not group_count:
+    count = rows.count()
+    if not count:
         raise ValueError(f"There are no rows to learn {label} from")
-    rows_per_unit = math.ceil(row_count / BOOTSTRAP_UNITS)
-    fewest_units = max(group_count, row_count // rows_per_unit)
-    tasks = min(math.ceil(fewest_units / UNITS_PER_TASK), full_width(groups.sparkSession))
-
-    identity = [*coordinates(len(features)), "_unit"]
-    units = (
-        with_coordinates(groups, features, dictionaries)
-        .withColumn("_units", F.ceil(F.col("row_count") / rows_per_unit))
-        .withColumn("_unit", F.expr("explode(sequence(1, _units))"))
-        .repartition(tasks, *identity)
-        .sortWithinPartitions(*identity, "_target")
-    )
-    kinds = _feature_kinds(features, dictionaries, min(forest.getMaxBins(), fewest_units))
-    examples = units.select(
-        feature_vector(len(features)).alias("_features", metadata=kinds),
-        "_target",
-        F.expr("row_count / _units AS _weight"),
-    )
-    return Predictor(features, label, dictionaries, forest.setParams(**MODEL_COLUMNS).fit(examples))
+    bins = max(forest.getMaxBins(), *(dictionaries.size(name) + 1 for name in features))
+    vector = feature_vector(len(features)).alias("_features", metadata=_feature_kinds(features, dictionaries))
+    encoded = spread_for_fitting(with_coordinates(rows, features, dictionaries), count)
+    with cached(encoded.select(vector, "_target")) as examples:
+        return Predictor(features, label, dictionaries, forest.setParams(maxBins=bins, **MODEL_COLUMNS).fit(examples))

@@ -1,9 +1,9 @@
 """Models that predict a transaction's ``Total_Amount``: a random forest, least squares and an elastic net.
 
 All of them learn from :func:`examples`, one scan of the store that the fits and their evaluation then share.
+A forest takes the rows one by one. Linear fits and metrics merge rows with equal inputs, which is exact for them.
 """
 
-import math
 from functools import partial
 
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillflow.models.dictionaries import Dictionaries
 from tillflow.models.features import categories_of, coordinates, feature_vector, with_coordinates
-from tillflow.models.metrics import RegressionMetrics, grouped_regression_metrics, label_groups, merge_groups
-from tillflow.models.predictor import MODEL_COLUMNS, Predictor, fit_weighted_forest
+from tillflow.models.metrics import RegressionMetrics, grouped_regression_metrics, label_groups
+from tillflow.models.predictor import MODEL_COLUMNS, Predictor, fit_to_rows
 from tillflow.operators.cleaning import fill_defaults
 from tillflow.runtime import checkpoint, run_together, small_frame
 
@@ -31,38 +31,37 @@ STRENGTH, MIX = 0.1, 0.3
 
 
 def examples(transactions: DataFrame, features: tuple[str, ...] = FEATURES, **splits: Column) -> DataFrame:
-    """The amounts of each distinct combination of filled ``features``, and of any named ``splits``."""
-    rows = fill_defaults(transactions.withColumns(splits).select(*splits, *features, LABEL))
-    return checkpoint(label_groups(rows, [*splits, *features], LABEL))
+    """Every row's filled ``features`` and amount, and any named ``splits``."""
+    return checkpoint(fill_defaults(transactions.withColumns(splits).select(*splits, *features, LABEL)))
 
 
 def fit_forest(
-    groups: DataFrame,
+    rows: DataFrame,
     features: tuple[str, ...] = FEATURES,
     trees: int = TREES,
     max_depth: int = MAX_DEPTH,
     seed: int = SEED,
 ) -> Predictor:
     """Fit a random forest to :func:`examples`."""
-    dictionaries = Dictionaries.fit(groups, categories_of(features), weight="row_count")
+    dictionaries = Dictionaries.fit(rows, categories_of(features))
     forest = RandomForestRegressor(numTrees=trees, maxDepth=max_depth, seed=seed)
-    targets = merge_groups(groups, features).withColumnRenamed("label_mean", "_target")
-    return fit_weighted_forest(forest, targets, features, LABEL, dictionaries)
+    return fit_to_rows(forest, rows.withColumn("_target", F.col(LABEL)), features, LABEL, dictionaries)
 
 
-def fit_shopper_forest(groups: DataFrame) -> Predictor:
+def fit_shopper_forest(rows: DataFrame) -> Predictor:
     """Fit the small forest for live scoring to :func:`examples` of ``SHOPPER_FEATURES``."""
-    return fit_forest(groups, SHOPPER_FEATURES, SHOPPER_TREES, SHOPPER_MAX_DEPTH)
+    return fit_forest(rows, SHOPPER_FEATURES, SHOPPER_TREES, SHOPPER_MAX_DEPTH)
 
 
 def fit_linear(
-    groups: DataFrame, features: tuple[str, ...] = FEATURES, strength: float = 0.0, mix: float = 0.0
+    rows: DataFrame, features: tuple[str, ...] = FEATURES, strength: float = 0.0, mix: float = 0.0
 ) -> Predictor:
     """Fit a linear model with an intercept to :func:`examples`; without ``strength``, by least squares.
 
     A group enters as two points, a standard deviation either side of its mean. They have the same first and
     second moments as its rows, so the solution, penalty scaling included, is that of the rows themselves.
     """
+    groups = checkpoint(label_groups(rows, features, LABEL))
     if groups.isEmpty():
         raise ValueError(f"There are no rows to learn {LABEL} from")
     dictionaries = Dictionaries.fit(groups, categories_of(features), weight="row_count")
@@ -74,67 +73,61 @@ def fit_linear(
     regression = LinearRegression(
         regParam=strength, elasticNetParam=mix, solver="normal", tol=1e-12, maxIter=1000, **MODEL_COLUMNS
     )
-    return Predictor(features, LABEL, dictionaries, regression.fit(points))
+    return Predictor(features, LABEL, dictionaries, regression.setWeightCol("_weight").fit(points))
 
 
-def fit_elastic_net(groups: DataFrame, strength: float = STRENGTH, mix: float = MIX) -> Predictor:
+def fit_elastic_net(rows: DataFrame, strength: float = STRENGTH, mix: float = MIX) -> Predictor:
     """Fit the penalised model to :func:`examples` of ``ELASTIC_NET_FEATURES``."""
-    return fit_linear(groups, ELASTIC_NET_FEATURES, strength, mix)
+    return fit_linear(rows, ELASTIC_NET_FEATURES, strength, mix)
 
 
-def evaluate(predictor: Predictor, groups: DataFrame) -> RegressionMetrics:
-    """A predictor's metrics over all rows behind some :func:`examples`."""
-    return grouped_regression_metrics(predictor.score(groups))
+def evaluate(predictor: Predictor, rows: DataFrame) -> RegressionMetrics:
+    """A predictor's metrics over some :func:`examples`."""
+    return grouped_regression_metrics(predictor.score(checkpoint(label_groups(rows, predictor.features, LABEL))))
 
 
-def _penalty(predictor: Predictor, groups: DataFrame, label_stddev: float) -> float:
+def _penalty(predictor: Predictor, rows: DataFrame, label_stddev: float) -> float:
     """The elastic-net penalty of a linear model, which applies to the weights of standardised features."""
     strength, mix = predictor.model.getRegParam(), predictor.model.getElasticNetParam()
     if not (strength and label_stddev):
         return 0.0
-    variances = with_coordinates(groups, predictor.features, predictor.dictionaries).selectExpr(
-        *(
-            f"sum(row_count * {x} * {x}) / sum(row_count) - pow(sum(row_count * {x}) / sum(row_count), 2)"
-            for x in coordinates(len(predictor.features))
-        )
+    deviations = with_coordinates(rows, predictor.features, predictor.dictionaries).select(
+        *map(F.stddev_pop, coordinates(len(predictor.features)))
     )
-    weights = [
-        weight * math.sqrt(max(variance, 0.0))
-        for weight, variance in zip(predictor.model.coefficients, variances.first())
-    ]
+    weights = [weight * deviation for weight, deviation in zip(predictor.model.coefficients, deviations.first())]
     lasso, ridge = sum(map(abs, weights)), sum(weight * weight for weight in weights) / (2 * label_stddev)
     return strength * (mix * lasso + (1 - mix) * ridge)
 
 
-def coefficient_report(predictor: Predictor, groups: DataFrame) -> DataFrame:
+def coefficient_report(predictor: Predictor, rows: DataFrame) -> DataFrame:
     """A linear model's intercept and weights, with the objective and error it reaches on its examples."""
-    metrics = evaluate(predictor, groups)
+    metrics = evaluate(predictor, rows)
     fit = {
-        "objective": metrics.rmse**2 / 2 + _penalty(predictor, groups, metrics.label_stddev),
+        "objective": metrics.rmse**2 / 2 + _penalty(predictor, rows, metrics.label_stddev),
         "training_rows": metrics.row_count,
         "rmse": metrics.rmse,
         "r2": metrics.r2,
     }
     terms = [("intercept", predictor.model.intercept), *zip(predictor.features, predictor.model.coefficients)]
     return small_frame(
-        groups.sparkSession,
+        rows.sparkSession,
         [{"term": term, "coefficient": weight, **fit} for term, weight in terms],
         "term string, coefficient double, objective double, training_rows bigint, rmse double, r2 double",
     )
 
 
-def importance_report(forest: Predictor, groups: DataFrame) -> DataFrame:
+def importance_report(forest: Predictor, rows: DataFrame) -> DataFrame:
     """Each feature's share of the error that a forest removes, and the R squared that it reaches alone."""
 
     def entry_of(feature: str, importance: float) -> dict:
-        alone = grouped_regression_metrics(merge_groups(groups, [feature]), "label_mean")
+        alone = grouped_regression_metrics(label_groups(rows, [feature], LABEL), "label_mean")
         return {"feature": feature, "importance": importance, "alone_r2": alone.r2}
 
     importances = zip(forest.features, forest.model.featureImportances.toArray())
-    entries = run_together(groups.sparkSession, (partial(entry_of, *pair) for pair in importances))
+    entries = run_together(rows.sparkSession, (partial(entry_of, *pair) for pair in importances))
     entries.sort(key=lambda entry: (-entry["importance"], entry["feature"]))
     return small_frame(
-        groups.sparkSession,
+        rows.sparkSession,
         [{**entry, "rank": rank} for rank, entry in enumerate(entries, 1)],
         "feature string, importance double, rank int, alone_r2 double",
     )

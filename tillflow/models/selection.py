@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.models import revenue
-from tillflow.models.metrics import RegressionMetrics, grouped_regression_metrics
+from tillflow.models.metrics import RegressionMetrics, regression_metrics
 from tillflow.models.predictor import Predictor
 from tillflow.models.ratings import rated_pairs
 from tillflow.models.recommender import Recommender
@@ -21,17 +21,17 @@ FOLDS = 3
 
 
 def _mean_baseline(training: DataFrame, test: DataFrame) -> RegressionMetrics:
-    guess = grouped_regression_metrics(training, "label_mean").label_mean
+    guess = training.agg(F.avg(revenue.LABEL)).first()[0]
     if guess is None or test.isEmpty():
         raise ValueError("There are too few rows to both train and test on")
-    return grouped_regression_metrics(test.withColumn("prediction", F.lit(guess)))
+    return regression_metrics(test.withColumn("prediction", F.lit(guess)), revenue.LABEL)
 
 
 def compare_models(transactions: DataFrame) -> DataFrame:
     """The held-out error of the three revenue models and of the training mean, with the ``best`` marked."""
     spark = transactions.sparkSession
-    groups = revenue.examples(transactions, revenue.ELASTIC_NET_FEATURES, held_out=is_held_out(transactions))
-    training, test = groups.where("NOT held_out"), groups.where("held_out")
+    examples = revenue.examples(transactions, revenue.ELASTIC_NET_FEATURES, held_out=is_held_out(transactions))
+    training, test = examples.where("NOT held_out"), examples.where("held_out")
     trials = {
         "mean": lambda: _mean_baseline(training, test),
         "linear": lambda: revenue.evaluate(revenue.fit_linear(training), test),
@@ -40,7 +40,7 @@ def compare_models(transactions: DataFrame) -> DataFrame:
     }
     results = dict(zip(trials, run_together(spark, trials.values())))
     best = min(results, key=lambda name: (results[name].rmse, name))
-    train_rows = training.selectExpr("sum(row_count)").first()[0]
+    train_rows = training.count()
     return small_frame(
         spark,
         [
@@ -66,8 +66,8 @@ def tune_forest(
     The store is scanned once for all trials, which then run side by side.
     """
     spark = transactions.sparkSession
-    groups = revenue.examples(transactions, fold=fold_of(transactions, folds))
-    splits = [(groups.where(f"fold != {fold}"), groups.where(f"fold = {fold}")) for fold in range(folds)]
+    examples = revenue.examples(transactions, fold=fold_of(transactions, folds))
+    splits = [(examples.where(f"fold != {fold}"), examples.where(f"fold = {fold}")) for fold in range(folds)]
     baselines = run_together(spark, (partial(_mean_baseline, *split) for split in splits))
 
     def trial(depth: int, fold: int) -> float:
@@ -95,7 +95,7 @@ def tune_forest(
         "max_depth int, fold int, test_rows bigint, baseline_rmse double, rmse double, mean_rmse double, "
         "chosen boolean",
     )
-    return revenue.fit_forest(groups, max_depth=chosen), report
+    return revenue.fit_forest(examples, max_depth=chosen), report
 
 
 def _filled_and_dropped(rows: DataFrame, numbers: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:

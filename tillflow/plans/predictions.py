@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.jobs import training
 from tillflow.models import payment, revenue, selection
-from tillflow.models.metrics import with_figures
+from tillflow.models.metrics import regression_metrics, with_figures
 from tillflow.models.predictor import Predictor
 from tillflow.operators.cleaning import filled
 from tillflow.operators.csv_lines import parse_lines
@@ -31,17 +31,10 @@ def revenue_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save the revenue forest, and show its prediction for every training row."""
     data = Dataset(spark, data_dir)
     rows = data.transactions().select("ingest_seq", *revenue.FEATURES, revenue.LABEL)
-    examples = revenue.examples(rows)
-    forest = revenue.fit_forest(examples)
-    scored, metrics, _ = run_together(
-        spark,
-        [
-            lambda: forest.score_table(rows),
-            lambda: revenue.evaluate(forest, examples),
-            lambda: forest.save(data.new_folder("model")),
-        ],
-    )
+    forest = revenue.fit_forest(revenue.examples(rows))
+    scored = _while_saving(forest, data, lambda: forest.score_table(rows))
     shown = scored.select("ingest_seq", filled(revenue.LABEL).alias("label"), "prediction")
+    metrics = regression_metrics(shown, "label")
     return with_figures(shown, rmse=metrics.rmse, r2=metrics.r2)
 
 
