@@ -1,48 +1,45 @@
-"""K-means and silhouettes over weighted points.
-
-Points are frames of coordinate columns with a ``row_count``: the number of rows that lie at that point.
-"""
+"""K-means and silhouettes over points: frames of coordinate columns, with one row per thing to cluster."""
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.constants import constant
-from tillflow.models.features import coordinates, feature_vector
+from tillflow.models.features import coordinates, feature_vector, spread_for_fitting
 from tillflow.models.metrics import with_figures
-from tillflow.runtime import checkpoint
+from tillflow.runtime import checkpoint, run_together
 
 Centres = list[list[float]]
 
 # The number of clusters, the seed, and the most iterations of a fit.
 CLUSTERS, SEED, MAX_ITERATIONS = 3, 1, 20
 
+# Ranges are cut at this many quantiles, a multiple of every usual k, and at as many evenly spaced values.
+RANGE_CUTS = 240
+QUANTILE_ERROR = 1e-4
+# The best ranges are already close to a fixed point of the iterations.
+REFINING_ITERATIONS = 3
+
 # A silhouette measures points against this many clusters per pass.
 CLUSTERS_PER_PASS = 2000
 
 
-def weighted_points(rows: DataFrame, dimensions: int) -> DataFrame:
-    """Merge the rows that have equal coordinates. The order is fixed, so a seed gives the same fit again."""
-    names = coordinates(dimensions)
-    points = checkpoint(rows.groupBy(*names).agg(F.expr("count(*) AS row_count")).sortWithinPartitions(*names))
-    # Spark sizes partitions for a single pass, which leaves a small set of points too few for many passes.
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if 2 * points.rdd.getNumPartitions() < cores:
-        points = checkpoint(points.repartition(cores, *names).sortWithinPartitions(*names))
-    return points
+def points_of(rows: DataFrame, dimensions: int) -> DataFrame:
+    """The coordinates of every row, computed once for any number of fits."""
+    points = rows.select(*coordinates(dimensions))
+    return checkpoint(spread_for_fitting(points, points.count()))
 
 
 def _squared_distance(centre: Sequence[str]) -> str:
     return " + ".join(f"({x} - {c}) * ({x} - {c})" for x, c in zip(coordinates(len(centre)), centre))
 
 
-def _weighted_mean(value: str) -> str:
-    return f"sum(row_count * {value}) / sum(row_count)"
-
-
 def with_nearest(points: DataFrame, centres: Centres) -> DataFrame:
     """Add the number of the nearest centre as ``cluster``, ties to the lowest, and its ``squared_distance``.
 
@@ -68,43 +65,90 @@ def with_centre(clustered: DataFrame, centres: Centres) -> DataFrame:
     return clustered.withColumn("centre", F.get(constant(centres, "array<array<double>>"), "cluster"))
 
 
+def _best_cuts(sizes: np.ndarray, means: np.ndarray, k: int) -> list[int]:
+    """The bounds of the ``k`` runs of consecutive groups with the least squared error, by dynamic programming."""
+    centred = (means - np.average(means, axis=0, weights=sizes)) * sizes[:, None]
+    rows, sums = np.append(0, sizes.cumsum()), np.vstack([np.zeros(means.shape[1]), centred.cumsum(axis=0)])
+    spanned = rows[None] - rows[:, None]
+    explained = sum((column[None] - column[:, None]) ** 2 for column in sums.T) / np.maximum(spanned, 1)
+    explained[spanned <= 0] = -np.inf
+    best = [explained[0]]
+    for _ in range(k - 2):
+        best.append((best[-1][:, None] + explained).max(axis=0))
+    cuts = [len(sizes)]
+    for earlier in reversed(best[: k - 1]):
+        cuts.insert(0, int((earlier + explained[:, cuts[0]]).argmax()))
+    return [0, *cuts]
+
+
+def range_centres(points: DataFrame, axis: int, k: int) -> Centres | None:
+    """The means of the best split into ``k`` ranges along ``axis``, or ``None`` if it has too few values."""
+    name, levels = points.columns[axis], np.linspace(0, 1, RANGE_CUTS + 1)
+    quantiles = np.array(points.approxQuantile(name, levels.tolist(), QUANTILE_ERROR))
+    # Each quantile has a group of its own, so a much repeated value can join the range on either side.
+    edges = np.unique([quantiles, np.nextafter(quantiles, np.inf), quantiles[0] + levels * np.ptp(quantiles)])
+    bucketizer = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=name, outputCol="group")
+    groups = bucketizer.transform(points).groupBy("group").agg(F.count("*"), *map(F.avg, points.columns))
+    table = np.array(sorted(groups.collect()))
+    if len(table) < k:
+        return None
+    sizes, means = table[:, 1], table[:, 2:]
+    runs = (slice(*bounds) for bounds in pairwise(_best_cuts(sizes, means, k)))
+    return [np.average(means[run], axis=0, weights=sizes[run]).tolist() for run in runs]
+
+
+def cost_of(points: DataFrame, centres: Centres) -> float:
+    """The total squared distance of the points to their nearest centres."""
+    return with_nearest(points, centres).agg(F.sum("squared_distance")).first()[0]
+
+
 def kmeans(points: DataFrame, order_by: int, k: int = CLUSTERS, seed: int = SEED) -> Centres:
-    """Centres found by Spark ML's k-means, in ascending order of the coordinate at ``order_by``.
+    """Centres found by k-means, in ascending order of the coordinate at ``order_by``.
 
-    With no more than ``k`` distinct points, the points themselves are the centres.
+    Spark ML's random start can end in a poor local optimum. Where the best split into ranges of that coordinate is
+    cheaper, the iterations start from there instead. With no more than ``k`` distinct points, those are the centres.
     """
-    centres = [list(point) for point in points.drop("row_count").take(k + 1)]
-    if not centres:
+    lowest, highest = points.select(*(F.array(*map(bound, points.columns)) for bound in (F.min, F.max))).first()
+    if None in lowest:
         raise ValueError("There are no rows to cluster")
-    if len(centres) > k:
-        vectors = points.select(feature_vector(len(centres[0])).alias("features"), "row_count")
-        model = KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS, weightCol="row_count").fit(vectors)
-        centres = [centre.tolist() for centre in model.clusterCenters()]
+    if lowest == highest:
+        return [lowest]
+
+    def from_random_start() -> tuple[float, Centres]:
+        vectors = points.select(feature_vector(len(points.columns)).alias("features"))
+        fitted = [x.tolist() for x in KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS).fit(vectors).clusterCenters()]
+        return cost_of(points, fitted), fitted
+
+    def from_ranges() -> tuple[float, Centres | None]:
+        start = range_centres(points, order_by, k)
+        return cost_of(points, start) if start else math.inf, start
+
+    (cost, centres), (range_cost, ranges) = run_together(points.sparkSession, [from_random_start, from_ranges])
+    if range_cost < cost:
+        centres, _ = refine(points, ranges, REFINING_ITERATIONS)
     return sorted(centres, key=lambda centre: (centre[order_by], centre))
 
 
 def centres_along(points: DataFrame, axis: int, k: int = CLUSTERS) -> Centres:
     """Starting centres that involve no chance: about the mean, a standard deviation apart along ``axis``."""
-    names = coordinates(len(points.columns) - 1)
-    mean = list(points.selectExpr(*map(_weighted_mean, names)).first())
-    if mean[axis] is None:
+    *mean, deviation = points.select(*map(F.avg, points.columns), F.stddev_pop(points.columns[axis])).first()
+    if deviation is None:
         raise ValueError("There are no rows to cluster")
-    variance = points.selectExpr(_weighted_mean(f"pow({names[axis]} - {mean[axis]!r}D, 2)")).first()[0]
-    shifts = [(number - (k - 1) / 2) * math.sqrt(variance) for number in range(k)]
+    shifts = [(number - (k - 1) / 2) * deviation for number in range(k)]
     return [[*mean[:axis], mean[axis] + shift, *mean[axis + 1 :]] for shift in shifts]
 
 
-def refine(points: DataFrame, centres: Centres) -> tuple[Centres, list[int]]:
+def refine(points: DataFrame, centres: Centres, iterations: int = MAX_ITERATIONS) -> tuple[Centres, list[int]]:
     """Lloyd's iterations from given centres, which Spark ML's k-means does not accept.
 
     Returns the centres after the last move and the rows of each in the last assignment. A centre without rows
     stays where it is.
     """
-    means = ", ".join(map(_weighted_mean, coordinates(len(centres[0]))))
-    for _ in range(MAX_ITERATIONS):
+    means = F.array(*map(F.avg, points.columns))
+    for _ in range(iterations):
         clusters = with_nearest(points, centres).groupBy("cluster")
         moved, sizes = list(centres), [0] * len(centres)
-        for number, size, mean in clusters.agg(F.sum("row_count"), F.expr(f"array({means})")).collect():
+        for number, size, mean in clusters.agg(F.count("*"), means).collect():
             moved[number], sizes[number] = mean, size
         if moved == centres:
             break
@@ -114,11 +158,10 @@ def refine(points: DataFrame, centres: Centres) -> tuple[Centres, list[int]]:
 
 def _cluster_summaries(points: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each cluster's ``size``, its mean coordinates, and its rows' mean squared distance to them as ``spread``."""
-    variances = (f"{_weighted_mean(f'{x} * {x}')} - pow({_weighted_mean(x)}, 2)" for x in names)
     return points.groupBy("cluster").agg(
-        F.expr("sum(row_count) AS size"),
-        F.expr(f"greatest({' + '.join(variances)}, 0) AS spread"),
-        *(F.expr(f"{_weighted_mean(x)} AS mean{x}") for x in names),
+        F.count("*").alias("size"),
+        sum(map(F.var_pop, names)).alias("spread"),
+        *(F.avg(x).alias(f"mean{x}") for x in names),
     )
 
 
@@ -147,15 +190,14 @@ def silhouettes(points: DataFrame, dimensions: int, cluster_count: int) -> DataF
     """
     names = coordinates(dimensions)
     summaries = checkpoint(_cluster_summaries(points, names))
-    measured = points.selectExpr(*names, "row_count", "cluster", "double(NULL) AS own", "double(NULL) AS other")
+    measured = points.selectExpr(*names, "cluster", "double(NULL) AS own", "double(NULL) AS other")
     for first in range(0, cluster_count, CLUSTERS_PER_PASS):
         in_pass = summaries.where(f"cluster BETWEEN {first} AND {first + CLUSTERS_PER_PASS - 1}")
         measured = _measure_against(checkpoint(measured) if first else measured, names, in_pass)
 
     score = "IF(other IS NULL, NULL, coalesce(try_divide(other - own, greatest(own, other)), 0))"
     scores = checkpoint(
-        measured.groupBy("cluster").agg(
-            F.expr("sum(row_count) AS row_count"), F.expr(f"{_weighted_mean(score)} AS cluster_silhouette")
-        )
+        measured.groupBy("cluster").agg(F.expr("count(*) AS row_count"), F.expr(f"avg({score}) AS cluster_silhouette"))
     )
-    return with_figures(scores, silhouette=scores.selectExpr(_weighted_mean("cluster_silhouette")).first()[0])
+    overall = scores.selectExpr("sum(row_count * cluster_silhouette) / sum(row_count)").first()[0]
+    return with_figures(scores, silhouette=overall)

@@ -29,7 +29,7 @@ PAYMENT_METHODS = 4
 
 
 class Examples(NamedTuple):
-    """Transactions as weighted points, with the dictionaries that placed them."""
+    """Transactions as points, with the dictionaries that placed them."""
 
     dictionaries: Dictionaries
     points: DataFrame
@@ -40,7 +40,7 @@ def examples(transactions: DataFrame) -> Examples:
     categories = categories_of(FEATURES)
     dictionaries = Dictionaries.fit(fill_defaults(transactions.select(*categories)), categories)
     rows = with_coordinates(transactions.select(*FEATURES), FEATURES, dictionaries)
-    return Examples(dictionaries, clustering.weighted_points(rows, len(FEATURES)))
+    return Examples(dictionaries, clustering.points_of(rows, len(FEATURES)))
 
 
 @dataclass(frozen=True)
@@ -115,7 +115,7 @@ def compare_segment_counts(training: Examples, counts: Sequence[int] = CANDIDATE
     def trial(k: int) -> dict:
         segmenter = Segmenter.fit(training, k)
         clustered = clustering.with_nearest(training.points, segmenter.centres)
-        fit = clustered.selectExpr("sum(row_count) AS row_count", "sum(row_count * squared_distance) AS cost")
+        fit = clustered.selectExpr("count(*) AS row_count", "sum(squared_distance) AS cost")
         silhouette = segmenter.silhouettes(training).first().silhouette
         return {"k": k, "centres": segmenter.centres, "silhouette": silhouette, **fit.first().asDict()}
 
@@ -155,6 +155,6 @@ def segment_customers(
             F.count("*").alias("row_count"), *(share.alias(name) for share, name in zip(shares, names))
         )
     )
-    centres = clustering.kmeans(clustering.weighted_points(customers, len(names)), 0, k, seed)
+    centres = clustering.kmeans(clustering.points_of(customers, len(names)), 0, k, seed)
     clustered = clustering.with_centre(clustering.with_nearest(customers, centres), centres)
     return clustered.select("Customer_ID", "row_count", F.array(*names).alias("shares"), "cluster", "centre")
