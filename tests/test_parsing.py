@@ -98,14 +98,23 @@ def test_the_last_of_repeated_keys_counts(spark):
         b'{"Age": 1, "Age": 2, "Name": "x", "Name": "y"}': (2, "y"),
         b'{"Age": 1, "Age": "2", "Name": "x", "Name": NaN}': (None, None),
         b'{"Age": "1", "Age": 2.5}': (2.5, None),
+        b'{"Age": 3, "Age": {"a": 1, "a": 2}, "Name": "{a: b, c}"}': (None, "{a: b, c}"),
     }
     assert decoded(spark, cases) == cases
 
 
+def test_other_values_in_a_text_field_keep_the_senders_spelling(spark):
+    spellings = ["5551234567.0", "1.50", "1e999", "-2E-3", r'[1.10,{"Name":2.0,"é\n":"\"\\"}]']
+    cases = {f'{{"N\\u0061me" : {spelling} ,\n"Age": 3}}'.encode(): (3, spelling) for spelling in spellings}
+    assert decoded(spark, cases) == cases
+    assert all(json.loads(payload)["Name"] == json.loads(text) for payload, (_, text) in cases.items())
+
+
 def test_a_broken_payload_gives_nulls_throughout(spark):
     whole = b'{"Age": 1, "Phone": "x", "extra": {"tags": ["a"]}, "more": [1], "Name": "\\u00e9"}'
     cut_off = [whole[:length] for length in range(len(whole))]
     wrapped = [b"[" + whole + b"]", whole + b" x", whole + whole, whole + b"," + whole]
+    wrapped += [whole + b"]}junk", whole + b",{}]}", whole + b'], "_objects": [{},' + whole]
     other = [None, b"ping", b"null", b"7", b"{'Age': 1}", b'{"Age": 1,}', b'{"Age": 1, "Name": "\xff"}']
     records = decode_records(messages(spark, cut_off + wrapped + other))
     assert records.where(is_blank_record()).count() == len(cut_off + wrapped + other)

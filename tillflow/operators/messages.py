@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.dates import parse_sale_date
 from tillflow.operators.cleaning import null_non_finite
-from tillflow.schema import NUMBER_FIELDS, RECORD_FIELDS, fields_ddl
+from tillflow.schema import NUMBER_FIELDS, RECORD_FIELDS, TEXT_FIELDS, fields_ddl
 
 JSON_OPTIONS = {
     "ignoreNullFields": "false",
@@ -18,7 +18,9 @@ JSON_OPTIONS = {
 
 # Everything up to the next NaN that stands outside a string. Publishers write blanks that way, text ones too.
 UP_TO_BARE_NAN = r'\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
-NUMBER_TYPES = "^(BIGINT|DECIMAL|DOUBLE)"
+JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[^\s"{}\[\]:,]++|\S'
+# How from_json spells a fraction, an overflowing number, an object or an array that it finds in a text field.
+RESPELT_VALUE = r'^(?:-?\d++\.\d++(?:E-?\d++)?\z|"-?Infinity"\z|[{\[])'
 
 
 def encode_messages(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -28,46 +30,70 @@ def encode_messages(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _parse_payloads(messages: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add the payload's ``_text``, the ``_objects`` in it, and ``_mistyped``: null if all values fit their field."""
-    texts = messages.selectExpr("*", "try_validate_utf8(string(payload)) AS _text")
-    strict = F.expr(f"IF(contains(_text, 'NaN'), regexp_replace(_text, r'{UP_TO_BARE_NAN}', '$1null'), _text)")
-    # from_json stops at the end of the first value. Inside brackets, anything that follows it is noticed.
+    """Add each payload's ``_text``, its ``_record`` if it is one object, and ``_mistyped``: null if all values fit."""
+    texts = messages.selectExpr("*", "try_validate_utf8(string(payload)) AS _text").withColumn(
+        "_text", F.expr(f"IF(contains(_text, 'NaN'), regexp_replace(_text, r'{UP_TO_BARE_NAN}', '$1null'), _text)")
+    )
+    # from_json stops at the end of the first value. Between two seals in an array, anything else is noticed, and a
+    # payload cannot forge a seal because that is its own hash.
+    seal = F.concat(F.lit('{"_seal": '), F.xxhash64("payload").cast("string"), F.lit("}"))
     parsed = F.from_json(
-        F.concat(F.lit('{"_objects": ['), strict, F.lit("]}")),
-        f"_objects array<struct<{fields_ddl(fields)}>>, _mistyped string",
+        F.concat(F.lit('{"_objects": ['), seal, F.lit(","), "_text", F.lit(","), seal, F.lit("]}")),
+        f"_objects array<struct<_seal bigint, {fields_ddl(fields)}>>, _mistyped string",
         {**JSON_OPTIONS, "columnNameOfCorruptRecord": "_mistyped"},
     )
+    sealed = " AND ".join(f"get(_objects, {place})._seal = xxhash64(payload)" for place in (0, 2))
+    record = F.expr(f"IF({sealed}, _objects[1], NULL)")
     # Unpacking through a generator keeps later filters from being pushed below it, which would parse again.
-    return texts.select("*", F.inline(F.array(parsed)))
+    return texts.select("*", F.inline(F.array(parsed))).withColumn("_record", record)
+
+
+def _with_fitting_values(text: Column) -> Column:
+    """A JSON object in which a text field has any other value's text as a string, and a number field null instead."""
+
+    def read(state: Column, token: Column) -> Column:
+        """Put the tokens together again, with a line end after each top-level key and value."""
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        piece = F.when((state["depth"] == 0) | (depth == 0), "").when((depth == 1) & token.isin(":", ","), "\n")
+        return F.struct(depth.alias("depth"), F.concat(state["lines"], piece.otherwise(token)).alias("lines"))
 
+    def member(pair: Column) -> Column:
+        key, value = F.substring_index(pair, "\n", 1), F.substring_index(pair, "\n", -1)
+        is_text = F.get_json_object(F.concat(F.lit("["), key, F.lit("]")), "$[0]").isin(*TEXT_FIELDS)
+        quoted = F.concat(F.lit('"'), F.regexp_replace(value, r'["\\]', r"\\$0"), F.lit('"'))
+        as_text = F.when(value.startswith('"') | (value == "null"), value).otherwise(quoted)
+        return F.concat(key, F.lit(":"), F.when(is_text, as_text).when(value.rlike(r"^-?\d"), value).otherwise("null"))
 
-def _last_value_is_number() -> str:
-    """SQL for a struct that tells, per number field of a mistyped payload, whether its last value is a number.
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("lines"))
+    lines = F.aggregate(F.regexp_extract_all(text, F.lit(JSON_TOKEN), 0), start, read)["lines"]
+    members = F.transform(F.regexp_extract_all(lines, F.lit(r"[^\n]++\n[^\n]++"), 0), member)
+    return F.concat(F.lit("{"), F.array_join(members, ","), F.lit("}"))
 
-    from_json skips a mistyped value, leaving what a repeated key held before, so those few get a second look.
+
+def _exact_record(fields: Sequence[str]) -> Column:
+    """``_record``, read a second time for the few payloads that from_json may not have taken as they were sent.
+
+    It skips a mistyped value, which leaves what a repeated key held before, and it respells numbers in text fields.
     """
-    untyped = ", ".join(f"{name} variant" for name in NUMBER_FIELDS)
-    checks = (f"(schema_of_variant(sent.{name}) RLIKE '{NUMBER_TYPES}') IS TRUE AS {name}" for name in NUMBER_FIELDS)
-    second_look = f"transform(array(from_json(_text, '{untyped}')), sent -> struct({', '.join(checks)}))[0]"
-    return f"IF(_mistyped IS NULL, NULL, {second_look})"
+    respelt = (f"_record.{name} RLIKE r'{RESPELT_VALUE}'" for name in fields if name in TEXT_FIELDS)
+    doubtful = F.expr(f"_record IS NOT NULL AND ({' OR '.join(['_mistyped IS NOT NULL', *respelt])})")
+    again = F.from_json(_with_fitting_values(F.col("_text")), f"_seal bigint, {fields_ddl(fields)}", JSON_OPTIONS)
+    return F.when(doubtful, again).otherwise(F.col("_record"))
 
 
 def _field(name: str) -> str:
-    if name not in NUMBER_FIELDS:
-        return f"_record.{name}"
-    return f"IF(abs(_record.{name}) < double('inf') AND _is_number.{name} IS NOT FALSE, _record.{name}, NULL)"
+    value = f"_exact.{name}"
+    return f"IF(abs({value}) < double('inf'), {value}, NULL)" if name in NUMBER_FIELDS else value
 
 
 def decode_messages(messages: DataFrame, fields: Sequence[str] = RECORD_FIELDS) -> DataFrame:
     """Add the record ``fields`` that each ``payload`` holds. No payload can make this fail.
 
     A number field is null unless it holds a finite, unquoted number; a text field is null if absent, null or
-    a bare NaN. One bad field does not spoil the others, and of repeated keys the last counts. A payload that is
-    not one UTF-8 JSON object gives nulls throughout.
+    a bare NaN, and takes any other value as its JSON text without white space. One bad field does not spoil the
+    others, and of repeated keys the last counts. A payload that is not one UTF-8 JSON object gives nulls throughout.
     """
-    records = _parse_payloads(messages, fields).selectExpr(
-        "*", "IF(size(_objects) = 1, _objects[0], NULL) AS _record", f"{_last_value_is_number()} AS _is_number"
-    )
+    records = _parse_payloads(messages, fields).withColumn("_exact", F.explode(F.array(_exact_record(fields))))
     kept = (f"`{name}`" for name in messages.columns)
     return records.selectExpr(*kept, *(f"{_field(name)} AS {name}" for name in fields))
 
