@@ -1,9 +1,9 @@
 """Customer reports. Rows are added up in every task first, so a very busy account costs no more than others."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.dates import sale_day
+from tillflow.functions.dates import month_of, sale_day
 from tillflow.functions.numbers import finite, largest_first
 from tillflow.operators.ranking import Order, arrival_order, top_rows, top_rows_per_group
 from tillflow.operators.totals import totals_of_rows, totals_of_totals
@@ -89,3 +89,28 @@ def customer_profiles(transactions: DataFrame) -> DataFrame:
             "min_by(Product_Type, struct(-row_count, Product_Type)) FILTER (WHERE Product_Type IS NOT NULL)"
         ).alias("favourite_product"),
     )
+
+
+def retention(transactions: DataFrame) -> DataFrame:
+    """For the customers who first bought in each month: how many buy in each later month, and what they spend.
+
+    Rows are first added up per customer and month, so both windows run over months, never over purchases.
+    """
+    dated = identified(transactions).withColumn("sale_month", F.trunc(sale_day(transactions), "month"))
+    months = dated.dropna(subset="sale_month").groupBy("Customer_ID", "sale_month").agg(*totals_of_rows())
+    first = F.min("sale_month").over(Window.partitionBy("Customer_ID"))
+    since = F.months_between("sale_month", "first_month").cast("int").alias("months_since")
+    size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
+    return (
+        months.withColumn("first_month", first)
+        .groupBy(month_of(F.col("first_month")).alias("cohort_month"), since)
+        .agg(F.count("*").alias("active_customers"), F.sum("Total_Amount").alias("Total_Amount"))
+        .select(
+            "cohort_month",
+            "months_since",
+            size.alias("cohort_customers"),
+            "active_customers",
+            (F.col("active_customers") / size).alias("retention"),
+            "Total_Amount",
+        )
+    )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.jobs import dashboard
-from tillflow.operators import chart_requests, customers, filters, orders, sales, sketches
+from tillflow.operators import baskets, chart_requests, customers, filters, orders, sales, sketches
 from tillflow.plans.dataset import Dataset
 from tillflow.sources.json_records import export_report
 
@@ -122,6 +122,16 @@ def customer_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.customer_profiles(Dataset(spark, data_dir).transactions())
 
 
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each month's first-time customers through the later months."""
+    return customers.retention(Dataset(spark, data_dir).transactions())
+
+
+def customers_also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List for every product type the five whose buyers overlap most with its own."""
+    return baskets.also_bought(Dataset(spark, data_dir).transactions())
+
+
 def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the number of different customers per category and month."""
     return sketches.monthly_customers(Dataset(spark, data_dir).transactions())
