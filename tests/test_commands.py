@@ -11,6 +11,7 @@ import tillflow
 from tests.support import ask, assert_same_rows, expected, tuples
 from tillflow.cli import build_parser, main
 from tillflow.commands import COMMANDS, REPORTS
+from tillflow.jobs.dashboard import update_daily_report
 from tillflow.models.suite import TrainingData
 from tillflow.plans.dataset import Dataset
 
@@ -107,6 +108,21 @@ def test_loading_and_maintenance(spark, home, records, tmp_path):
     assert count(spark, tmp_path / "orders" / "*") == records.Transaction_ID.nunique()
 
 
+def test_every_upkeep_command_runs_on_a_loaded_store_and_again_after_more_arrives(spark, home, records, tmp_path):
+    store, daily = tmp_path / "store", tmp_path / "daily"
+    run("load", exports=home / "exports", table=store)
+    run("dashboard", store=store, output=tmp_path / "panels")
+    run("compact", store=store, table=tmp_path / "compact")
+    run("validate", store=store, findings=tmp_path / "findings")
+    run("export", store=store, output=tmp_path / "json")
+    run("update-daily", store=store, table=daily)
+    run("ingest", topic=home / "topic", store=store, checkpoint=tmp_path / "checkpoint")
+    run("load", "--append", exports=home / "exports", table=store)
+    report = update_daily_report(spark.read.parquet(str(store)), str(daily))
+    assert report.selectExpr("sum(row_count)").first()[0] == 3 * records.day.count()
+    assert spark.read.parquet(str(store)).select("ingest_seq").distinct().count() == 3 * len(records)
+
+
 def test_a_store_fed_by_the_chain_reconciles_and_shows_no_drift(spark, home, tmp_path):
     run("reconcile", exports=home / "exports", topic=home / "topic", store=home / "store", table=tmp_path / "traced")
     run("drift", store=home / "store", topic=home / "topic", output=tmp_path / "drift")

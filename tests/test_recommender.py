@@ -13,7 +13,7 @@ from tillflow.models import factor_math, factorisation, recommendations
 from tillflow.models.factorisation import Settings
 from tillflow.models.metrics import regression_metrics
 from tillflow.models.ratings import rated_pairs
-from tillflow.models.recommender import Recommender
+from tillflow.models.recommender import Catalogue, Recommender
 from tillflow.models.splits import holdout_split
 from tillflow.plans import recommendations as queries
 from tillflow.plans.dataset import Dataset
@@ -107,7 +107,8 @@ def test_factors_do_not_depend_on_partitioning(spark, awkward_dir, recommender,
 def test_lists_are_the_exact_best_products(recommender, pairs, monkeypatch, slice_size):
     monkeypatch.setattr(factorisation, "BROADCAST_PRODUCTS", slice_size)
     monkeypatch.setattr(factor_math, "SCORES_PER_STEP", 50)
-    fresh, bought = Recommender(recommender.customers, recommender.products), tuples(pairs, "Customer_ID", "product")
+    fresh = Recommender(recommender.customers, Catalogue(recommender.products))
+    bought = tuples(pairs, "Customer_ID", "product")
     assert listed(fresh.recommend()) == lists_by_brute_force(fresh)
     assert listed(recommendations.unbought_products(fresh, pairs)) == lists_by_brute_force(
         fresh, lambda customer, name: name != "Unknown" and (customer, name) not in bought

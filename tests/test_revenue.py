@@ -10,6 +10,7 @@ from tillflow.models import revenue, selection
 from tillflow.models.metrics import regression_metrics
 from tillflow.models.predictor import Predictor
 from tillflow.models.splits import holdout_split, is_held_out
+from tillflow.operators.cleaning import DEFAULTS
 from tillflow.plans import predictions
 from tillflow.plans.dataset import Dataset
 
@@ -239,7 +240,8 @@ def test_dropping_beats_filling_where_blanks_would_train_as_zeros(spark):
     rows = transactions(spark, [{"Customer_ID": number % 2, **kinds[number % 3]} for number in range(300)])
     report = selection.compare_missing_policies(rows).toPandas().set_index(["model", "policy"])
     assert report.test_rows.tolist() == [20, 20, 40, 40]
-    assert report.rmse["revenue"].tolist() == pytest.approx([50, 0], abs=10)
+    # A tree is off by 50 if it gets to split on the rating, and by a third of the amount if not.
+    assert 100 / 3 < report.rmse["revenue", "fill"] < 50 and report.rmse["revenue", "drop"] == 0
     assert report.rmse["recommender"].tolist() == pytest.approx([4 / 3 + 0.1, 0.1], abs=0.05)
 
 
@@ -289,3 +291,14 @@ def test_both_sinks_get_every_message_with_the_same_prediction(result, shop_dir,
     assert stored.groupby(list(revenue.SHOPPER_FEATURES), dropna=False).prediction.nunique().max() == 1
     known, mean = stored.dropna(subset="Total_Amount"), filled_rows(shop_dir).Total_Amount.mean()
     assert rmse(known.prediction, known.Total_Amount) < rmse(mean, known.Total_Amount)
+
+
+@pytest.mark.query("stream_score_supplied_models")
+def test_supplied_pipelines_give_the_least_squares_predictions(result, shop_dir, shop):
+    stored, frame = filled_rows(shop_dir), result.toPandas().sort_values(["topic_partition", "topic_offset"])
+    sent = ask(shop, "SELECT * FROM decoded_messages ORDER BY topic_partition, topic_offset").to_pandas()
+    for model, features in (("shopper", revenue.SHOPPER_FEATURES), ("revenue", revenue.FEATURES)):
+        weights = least_squares(design(stored, features), stored.Total_Amount)
+        for sink in ("store", "topic"):
+            predicted = frame.prediction[(frame.model == model) & (frame.sink == sink)].to_numpy()
+            assert predicted == pytest.approx(design(sent.fillna(DEFAULTS), features, stored) @ weights)

@@ -16,7 +16,8 @@ from tillflow.plans.dataset import Dataset
 from tillflow.plans.tables import publish_transactions
 from tillflow.runtime import new_folder, run_together, shared_folder, small_frame
 from tillflow.schema import MESSAGE_KEY, RECORD_FIELDS
-from tillflow.sources import location, topic
+from tillflow.sources import files, location, topic
+from tillflow.sources.exports import read_export_lines, read_exports
 from tillflow.sources.keyed_table import KeyedTable
 from tillflow.sources.location import Location
 from tillflow.sources.store import read_store
@@ -35,7 +36,7 @@ def export_files(awkward_dir, tmp_path) -> Location:
 
 def test_csv_files_load_like_the_table_of_their_lines(spark, awkward_dir, export_files, tmp_path):
     loaded = loading.load_exports(spark, export_files, Location(str(tmp_path / "table")))
-    assert_same_rows(loaded, expected("csv_load", awkward_dir))
+    assert_same_rows(loaded.drop("line_id", "ingest_seq"), expected("csv_load", awkward_dir))
 
 
 def test_every_record_is_either_loaded_or_quarantined(spark, awkward_dir, export_files, tmp_path):
@@ -47,6 +48,46 @@ def test_every_record_is_either_loaded_or_quarantined(spark, awkward_dir, export
     assert table.read(spark).count() + rejected.count() == len(expected("csv_load", awkward_dir))
 
 
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    swapped = [{"Amount": "Total_Amount", "Total_Amount": "Amount"}.get(name, name) for name in RECORD_FIELDS]
+    cells = {"Amount": "2", "Total_Amount": "6", "Name": '"a,""b"" "'}
+    for name, header in (("usual", RECORD_FIELDS), ("swapped", swapped), ("few [1]", ["Channel", *reversed(cells)])):
+        lines = [",".join(header), ",".join(cells.get(field, "") for field in header)]
+        (tmp_path / f"{name}.csv").write_text("\n".join(lines * 2))
+    records = read_exports(spark, Location(str(tmp_path), "csv"))
+    assert tuples(records, "Amount", "Total_Amount", "Name", "Ratings") == [(2, 6, 'a,"b" ', None)] * 6
+    with pytest.raises(ValueError, match="under the header"):
+        read_export_lines(spark, Location(str(tmp_path), "csv"))
+
+
+def test_the_callers_csv_options_apply_and_a_wrong_separator_is_refused(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes("Name;Age;Address\nZoë, Jr;x;'one;\ntwo'\n".encode("latin-1"))
+    options = {"sep": ";", "quote": "'", "encoding": "iso-8859-1", "multiLine": "true"}
+    records = read_exports(spark, Location(str(tmp_path), "csv", options))
+    assert tuples(records, "Name", "Age", "Address") == [("Zoë, Jr", None, "one;\ntwo")]
+    with pytest.raises(ValueError, match="separator"):
+        read_exports(spark, Location(str(tmp_path), "csv"))
+
+
+def test_a_delivery_that_was_cut_short_is_finished_once(spark, tmp_path, monkeypatch):
+    table, rows = Location(str(tmp_path)), spark.range(10, numPartitions=3)
+    with monkeypatch.context() as crash:
+        crash.setattr(files, "move_parts", lambda *_: None)
+        table.append_once(rows, "first")
+    part = next(tmp_path.glob("_deliveries/first/part-*"))
+    part.rename(tmp_path / part.name)
+    for _ in range(2):
+        table.append_once(rows, "first")
+        assert_same_rows(table.read(spark), rows)
+
+
+@pytest.mark.parametrize("folder", ["_spark_metadata", "sale_month=2024-01"])
+def test_a_table_that_would_hide_added_files_is_refused(spark, tmp_path, folder):
+    (tmp_path / folder).mkdir()
+    with pytest.raises(ValueError, match="plain folder"):
+        Location(str(tmp_path)).open_for_appending(spark)
+
+
 def test_published_payloads_hold_exactly_the_exported_records(spark, data_dir):
     published = publish_transactions(spark, data_dir)
     wanted = expected("csv_load", data_dir)
@@ -156,6 +197,14 @@ def test_an_uncommitted_write_is_invisible_and_can_be_repeated(keyed, tmp_path):
     assert tuples(keyed.read()) == [("a", 3)]
 
 
+def test_a_writer_does_not_list_old_versions_again(keyed, monkeypatch):
+    upsert(keyed, 0, a=0)
+    monkeypatch.delattr(files, "numbered_folders")
+    for version in range(1, 11):
+        upsert(keyed, version, b=version)
+    assert dict(tuples(keyed.read())) == {"a": 0, "b": 10}
+
+
 def test_a_keyed_table_refuses_to_go_back(keyed):
     upsert(keyed, 5, a=1)
     with pytest.raises(ValueError, match="cannot go back"):

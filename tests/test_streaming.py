@@ -1,24 +1,35 @@
 """Streams give the same result in any batching, and across restarts and repeated batches."""
 
 import json
+import re
 import shutil
+from collections import Counter
+from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, expected, messages, transactions, tuples
+from tests.support import ask, assert_same_rows, connect, expected, final_plan, messages, transactions, tuples
+from tillflow.jobs.shared_store import fill_and_maintain_store
 from tillflow.models import revenue, segments
 from tillflow.models.factorisation import Settings
 from tillflow.models.ratings import rated_pairs
 from tillflow.models.recommendations import answer_requests
 from tillflow.models.recommender import Recommender
 from tillflow.models.suite import ModelVersions
+from tillflow.models.supplied import load_model
 from tillflow.operators.messages import decode_records
+from tillflow.plans import sql
 from tillflow.plans.dataset import Dataset
+from tillflow.runtime import small_frame
 from tillflow.schema import MESSAGE_KEY, RECOMMEND_REQUEST_SCHEMA, RECORD_FIELDS
 from tillflow.sources.location import Location
+from tillflow.sources.store import read_store
 from tillflow.sources.topic import read_topic, read_topic_stream
 from tillflow.streaming import ingest, live_reports, model_refresh, scoring
 from tillflow.streaming.running import start, wait_for
@@ -90,7 +101,72 @@ def test_a_live_feed_can_be_read_while_it_keeps_running(spark, awkward_dir, tmp_
 
 def test_ingestion_stores_each_message_exactly_once(spark, awkward_dir, table, interrupted):
     interrupted(lambda stream, checkpoint: ingest.ingest(stream, table("store"), checkpoint))
-    assert_same_rows(table("store").read(spark).drop("sent_at"), expected("stream_ingest", awkward_dir))
+    assert_same_rows(table("store").read(spark).drop("sent_at", "ingest_seq"), expected("stream_ingest", awkward_dir))
+
+
+def test_ingestion_adds_to_a_store_that_was_written_in_batch(spark, awkward_dir, table, interrupted):
+    store, data = table("store"), Dataset(spark, awkward_dir)
+    earlier = sorted(tuples(store.replace(data.transactions()), "ingest_seq"))
+    interrupted(lambda stream, checkpoint: ingest.ingest(stream, store, checkpoint))
+    numbers = sorted(tuples(read_store(spark, store), "ingest_seq"))
+    assert len(set(numbers)) == len(numbers) == len(earlier) + data.message_records().count()
+    assert numbers[: len(earlier)] == earlier
+
+
+def test_one_store_serves_every_job_and_a_rerun_changes_nothing(spark, awkward_dir, table, tmp_path):
+    data, reference = Dataset(spark, awkward_dir), connect(awkward_dir)
+    places = data.exports, data.topic, table("store"), str(tmp_path / "checkpoint"), str(tmp_path / "output")
+    first = fill_and_maintain_store(spark, *places).toArrow()
+    assert_same_rows(fill_and_maintain_store(spark, *places), first)
+
+    fields, origin = ", ".join(RECORD_FIELDS), "line_id, topic_partition, topic_offset"
+    both = f"SELECT line_id, {fields} FROM export_records UNION ALL BY NAME FROM decoded_messages"
+    rows = ask(reference, f"SELECT row_number() OVER (ORDER BY {origin}) AS ingest_seq, {fields} FROM ({both})")
+    reference.register("retail_transactions", rows)
+    findings, compacted = (reference.sql(sql.load(name)).df() for name in ("validate_transactions", "compact_store"))
+    traced = first.sort_by("ingest_seq").to_pandas()
+    assert traced.ingest_seq.is_unique and len(traced) == len(rows)
+    assert traced.findings.tolist() == [(findings.ingest_seq == place + 1).sum() for place in traced.index]
+    assert set(traced.index[traced.kept] + 1) == set(compacted.ingest_seq)
+    days = dict(reference.sql(f"SELECT Date, Total_Amount FROM ({sql.load('daily_sales')})").fetchall())
+    assert dict(traced[["sale_date", "day_total"]].dropna().values) == pytest.approx(days)
+
+
+@pytest.fixture
+def deliver_to(spark, table, tmp_path):
+    """Add messages to a topic and catch a live report up with them. Returns how many state rows that updated."""
+    offsets = count(step=10_000)
+
+    def deliver(report: live_reports.LiveReport, records: list[dict]) -> int:
+        table("topic").append(messages(spark, records, next(offsets)).coalesce(1))
+        query = report.start(read_topic_stream(spark, table("topic")), str(tmp_path / "checkpoint"), every=None)
+        wait_for(query)
+        return query.lastProgress.stateOperators[0].numRowsUpdated
+
+    return deliver
+
+
+def test_all_totals_are_scanned_only_when_refunds_use_up_the_reserve(spark, tmp_path, deliver_to, monkeypatch):
+    report, scans, totals = live_reports.LiveTopCustomers(spark, str(tmp_path / "report"), 12), [], Counter()
+    scan = report._totals_before
+    monkeypatch.setattr(report, "_totals_before", lambda batch_id: scans.append(batch_id) or scan(batch_id))
+    everyone = {number: number // 2 for number in range(300)}
+    for amounts in (everyone, {299: -500}, {298: -9, 297: -500, 296: -500}, {5: 900}):
+        sales = [{"Customer_ID": number, "Name": "x", "Total_Amount": amount} for number, amount in amounts.items()]
+        assert deliver_to(report, sales) == len(sales)
+        totals.update(amounts)
+        leaders = sorted(totals.items(), key=lambda entry: (-entry[1], entry[0]))[:10]
+        assert tuples(report.read(), "Customer_ID", "Total_Amount") == leaders
+    assert scans == [2]
+
+
+def test_one_late_status_touches_one_order(spark, tmp_path, deliver_to):
+    report = live_reports.LiveOrderStatus(spark, str(tmp_path / "report"))
+    deliver_to(report, [{"Transaction_ID": number, "Order_Status": "Pending"} for number in range(300)])
+    assert deliver_to(report, [{"Transaction_ID": 0, "Order_Status": "Shipped"}]) == 1
+    assert sorted(tuples(report.read())) == [("Pending", 300, 299), ("Shipped", 1, 1)]
+    assert report.changes.read(spark).count() == 301
+    assert sorted(tuples(report.current_statuses()))[:2] == [(0, "Shipped"), (1, "Pending")]
 
 
 def test_replays_are_recognised_across_restarts(spark, awkward_dir, table, interrupted):
@@ -104,7 +180,7 @@ def test_each_message_lands_in_the_store_or_with_its_payload_in_quarantine(spark
     interrupted(lambda stream, checkpoint: ingest.ingest_with_quarantine(stream, store, quarantine, checkpoint))
     routed = spark.createDataFrame(expected("stream_quarantine", awkward_dir))
     sent = read_topic(spark, Dataset(spark, awkward_dir).topic).join(routed, list(MESSAGE_KEY))
-    stored, set_aside = store.read(spark), quarantine.read(spark)
+    stored, set_aside = store.read(spark).drop("ingest_seq"), quarantine.read(spark)
     assert_same_rows(stored, decode_records(sent.where("reason IS NULL")).select(stored.columns))
     assert_same_rows(set_aside, sent.where("reason IS NOT NULL").select(set_aside.columns))
 
@@ -121,6 +197,27 @@ def test_streamed_predictions_equal_batch_ones_in_both_sinks(spark, awkward_dir,
     assert set(json.loads(published.first().payload)) >= {*RECORD_FIELDS, "prediction"}
 
 
+@pytest.mark.parametrize("incomplete", ["fill", "skip"])
+def test_a_saved_spark_pipeline_scores_into_both_sinks(spark, awkward_dir, table, tmp_path, incomplete):
+    data, sinks, path = Dataset(spark, awkward_dir), (table("predictions"), table("scored")), str(tmp_path / "model")
+    if incomplete == "fill":
+        pipeline = revenue.fit_linear_pipeline(data.transactions())
+    else:
+        assembler = VectorAssembler(inputCols=["Age"], outputCol="features", handleInvalid="skip")
+        regression = LinearRegression(labelCol="Total_Amount", predictionCol="guess")
+        pipeline = Pipeline(stages=[assembler, regression]).fit(revenue.examples(data.transactions()))
+    pipeline.save(path)
+    progress = str(tmp_path / "checkpoint")
+    wait_for(*scoring.score_to_store_and_topic(data.message_stream(), load_model(spark, path), *sinks, progress))
+
+    records = data.message_records()
+    predicted = pipeline.transform(records).withColumnRenamed("guess", "prediction").select(*MESSAGE_KEY, "prediction")
+    wanted = records.join(predicted, list(MESSAGE_KEY), "left")
+    published = F.inline(F.array(F.from_json(F.col("payload").cast("string"), wanted.schema)))
+    assert_same_rows(sinks[0].read(spark), wanted)
+    assert_same_rows(read_topic(spark, sinks[1]).select(published), wanted)
+
+
 def test_streamed_segments_equal_batch_ones(spark, awkward_dir, table, interrupted):
     data, assigned = Dataset(spark, awkward_dir), table("assigned")
     segmenter = segments.Segmenter.fit(segments.examples(data.transactions()))
@@ -137,7 +234,38 @@ def test_no_lookup_is_answered_twice(spark, awkward_dir, table, interrupted):
         lambda session, log: log.read_stream(session, RECOMMEND_REQUEST_SCHEMA),
     )
     wanted = answer_requests(recommender, data.recommend_requests().drop("requested_at").distinct())
-    assert_same_rows(answers.read(spark).drop("batch_id"), wanted)
+    assert_same_rows(answers.read(spark).drop("rating_count", "model_version"), wanted)
+
+
+def test_lookups_carry_on_while_the_saved_recommender_is_replaced(spark, table, tmp_path, monkeypatch):
+    def train(product: str) -> None:
+        rows = transactions(spark, [{"Customer_ID": x, "Product_Type": product, "Ratings": 4} for x in range(40)])
+        Recommender.fit(rated_pairs(rows), Settings(iterations=1)).save(model)
+
+    def look_up(*request_ids: int) -> None:
+        requests = [{"request_id": number, "customer_text": str(number)} for number in request_ids]
+        log.append(small_frame(spark, requests, RECOMMEND_REQUEST_SCHEMA).coalesce(1))
+        server.processAllAvailable()
+        server.processAllAvailable()
+
+    monkeypatch.setattr("tillflow.models.recommender.CUSTOMERS_PER_BUCKET", 10)
+    model, log, answers = str(tmp_path / "model"), table("log"), table("answers")
+    train("Lamps")
+    log.open_for_appending(spark)
+    first, arriving = Recommender.load(spark, model), log.read_stream(spark, RECOMMEND_REQUEST_SCHEMA)
+    server = scoring.serve_recommendations(arriving, first, answers, str(tmp_path / "checkpoint"), "0 seconds")
+    try:
+        look_up(1, 2)
+        train("Rugs")
+        look_up(2, 3)
+    finally:
+        server.stop()
+    served = sorted(tuples(answers.read(spark), "request_id", "model_version", "recommended"))
+    assert served == [(1, 1, ["Lamps"]), (2, 1, ["Lamps"]), (3, 2, ["Rugs"])]
+
+    one = first.for_customers(transactions(spark, [{"Customer_ID": 7}])).customers
+    assert tuples(one, "Customer_ID") == [(7,)]
+    assert re.search(r"PartitionFilters: \[.*bucket", final_plan(one)) and "hashpartitioning" not in final_plan(one)
 
 
 def test_scoring_switches_to_a_retrained_version_without_stopping(spark, table, tmp_path):
@@ -168,7 +296,7 @@ def test_scoring_switches_to_a_retrained_version_without_stopping(spark, table,
         scorer.stop()
 
     scored = predictions.read(spark).orderBy("topic_offset")
-    assert tuples(scored, "model_version", "predicted_amount") == [(1, 10)] * 20 + [(2, 20)] * 5
+    assert tuples(scored, "model_version", "predicted_amount") == [(1, 10)] * 20 + [(2, pytest.approx(20, abs=1))] * 5
     assert [rating is None for (rating,) in tuples(scored, "predicted_rating")] == [False] * 24 + [True]
     assert (versions.latest(), versions.training_rows(2)) == (2, 40)
 

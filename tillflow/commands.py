@@ -10,14 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.jobs import dashboard as dashboard_jobs
 from tillflow.jobs import loading, maintenance, training
+from tillflow.jobs.shared_store import fill_and_maintain_store
 from tillflow.models.drift import feature_drift
 from tillflow.models.features import INPUT_CATEGORIES
-from tillflow.models.predictor import Predictor
 from tillflow.models.recommendations import answer_requests
 from tillflow.models.recommender import LIST_LENGTH, Recommender
 from tillflow.models.segments import Segmenter
 from tillflow.models.suite import ModelVersions
-from tillflow.operators import customers, filters, orders, quality, sales, sketches
+from tillflow.models.supplied import load_model
+from tillflow.operators import baskets, customers, filters, orders, quality, sales, sketches
 from tillflow.operators.messages import decode_records
 from tillflow.plans import named_queries
 from tillflow.runtime import small_frame
@@ -46,6 +47,8 @@ REPORTS = {
     "top-customers": customers.top_customers,
     "top-customers-by-category": customers.top_customers_by_category,
     "customer-profiles": customers.customer_profiles,
+    "customer-retention": customers.retention,
+    "also-bought": baskets.also_bought,
     "monthly-customers": sketches.monthly_customers,
     "frequent-customers": sketches.frequent_customers,
     "name-conflicts": customers.name_conflicts,
@@ -61,6 +64,7 @@ LIVE_REPORTS = {
 }
 FLAG_HELP = {
     "answers": "the table that answers are appended to",
+    "append": "add to the store rather than replacing it",
     "checkpoint": "the folder in which the stream records its progress",
     "count": "the length of a list",
     "customer": "a customer id",
@@ -103,16 +107,17 @@ def load(
     table: Location,
     quarantine: Location | None = None,
     infer_types: bool = False,
+    append: bool = False,
 ) -> DataFrame:
-    """Load CSV exports into a typed table.
+    """Load CSV exports into a store, each file by its own header.
 
     With ``--quarantine``, lines that do not fit the declared schema go there instead.
     """
     if quarantine and infer_types:
         raise ValueError("A quarantine checks lines against the declared types, so it rules out inferring them")
     if quarantine:
-        return loading.load_sound_exports(spark, exports, table, quarantine)
-    return loading.load_exports(spark, exports, table, infer_types)
+        return loading.load_sound_exports(spark, exports, table, quarantine, append)
+    return loading.load_exports(spark, exports, table, infer_types, append)
 
 
 def publish(spark: SparkSession, exports: Location, topic: Location) -> None:
@@ -136,7 +141,7 @@ def ingest(
     messages = read_topic_stream(spark, topic)
     if quarantine:
         messages = ingestion.without_replays(messages) if drop_replays else messages
-        wait_for(*ingestion.ingest_with_quarantine(messages, store, quarantine, checkpoint, every))
+        wait_for(ingestion.ingest_with_quarantine(messages, store, quarantine, checkpoint, every))
     elif drop_replays:
         wait_for(ingestion.ingest_without_replays(messages, store, checkpoint, every))
     else:
@@ -155,6 +160,13 @@ def chain(
     return loading.exports_to_daily_sales(spark, exports, topic, store, checkpoint, output)
 
 
+def upkeep(
+    spark: SparkSession, exports: Location, topic: Location, store: Location, checkpoint: str, output: str
+) -> None:
+    """Load exports into a store once, ingest a topic into it, and renew its reports, findings and copies."""
+    fill_and_maintain_store(spark, exports, topic, store, checkpoint, output)
+
+
 def report(
     spark: SparkSession,
     name: Annotated[str, REPORTS],
@@ -274,8 +286,8 @@ def drift(spark: SparkSession, store: Location, topic: Location, output: str) ->
 
 
 def score(spark: SparkSession, source: Location, model: str, predictions: Location) -> None:
-    """Add a saved revenue or payment model's prediction to every record."""
-    predictions.replace(Predictor.load(spark, model).score(_read_records(spark, source)))
+    """Add the prediction of a saved model, this library's or any Spark ML pipeline, to every record."""
+    predictions.replace(load_model(spark, model).score(_read_records(spark, source)))
 
 
 def score_stream(
@@ -287,8 +299,8 @@ def score_stream(
     checkpoint: str,
     every: str | None = None,
 ) -> None:
-    """Score a topic with a saved model, into a table and a second topic."""
-    messages, predictor = read_topic_stream(spark, topic), Predictor.load(spark, model)
+    """Score a topic with a saved model or Spark ML pipeline, into a table and a second topic."""
+    messages, predictor = read_topic_stream(spark, topic), load_model(spark, model)
     wait_for(*scoring.score_to_store_and_topic(messages, predictor, predictions, scored_topic, checkpoint, every))
 
 
@@ -327,7 +339,7 @@ def serve_lookups(
     checkpoint: str,
     every: str | None = None,
 ) -> None:
-    """Answer recommendation lookups as they are logged."""
+    """Answer recommendation lookups as they are logged, switching to each newly saved model without a stop."""
     arriving = requests.read_stream(spark, RECOMMEND_REQUEST_SCHEMA)
     wait_for(scoring.serve_recommendations(arriving, Recommender.load(spark, model), answers, checkpoint, every))
 
@@ -369,7 +381,7 @@ def query(
 
 
 COMMANDS = (
-    *(load, publish, ingest, backfill, chain),
+    *(load, publish, ingest, backfill, chain, upkeep),
     *(report, dashboard, answer_charts, update_daily, live, show_live),
     *(partition, compact, validate, reconcile, export, merge_orders),
     *(train, train_predictor, drift, score, score_stream, assign_segments, retrain, score_latest),

@@ -44,8 +44,6 @@ def update_daily_report(transactions: DataFrame, path: str, up_to: int | None =
     Late rows correct the past days they belong to. The highest ``ingest_seq`` loaded is the version of the
     table, so it is recorded in the same commit as the figures and no row can count twice.
 
-    A streamed store has no such sequence; its counterpart is ``live_reports.LiveDailySales``.
-
     Returns the whole report, with the ``action`` of this load on each day: inserted, updated or kept.
     """
     table = KeyedTable(transactions.sparkSession, path, ["Date"], DAILY_REPORT_SCHEMA)

@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.constants import constant
-from tillflow.operators.joins import lookup_join
+from tillflow.operators.joins import fits_in_broadcast, lookup_join
 from tillflow.operators.ranking import rank_large_groups
 from tillflow.runtime import checkpoint, small_frame
 from tillflow.sources.location import Location
@@ -47,10 +48,10 @@ class Dictionaries:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Dictionaries":
-        """Read dictionaries written by :meth:`save`."""
+        """Read dictionaries written by :meth:`save`. They stay usable if others are saved in their place."""
         table = Location(path).read(spark, DICTIONARY_SCHEMA)
         few = table.take(INLINE_LABELS + 1)
-        return cls._from_few(spark, few) if len(few) <= INLINE_LABELS else cls._from_many(table)
+        return cls._from_few(spark, few) if len(few) <= INLINE_LABELS else cls._from_many(checkpoint(table))
 
     @classmethod
     def _from_few(cls, spark: SparkSession, counts: list[Row]) -> "Dictionaries":
@@ -81,7 +82,7 @@ class Dictionaries:
             found = labelled.withColumn("_place", F.array_position(self._labels(column), F.expr("_label")))
         else:
             entries = self._entries(column).selectExpr("label AS _label", "label_index + 1 AS _place")
-            found = lookup_join(labelled, entries, ["_label"])
+            found = lookup_join(labelled, entries, ["_label"], fits=self._fits)
         index = F.expr(f"int(IF(_place > 0, _place - 1, {self.size(column)}))")
         return found.withColumn(output, index).drop("_label", "_place")
 
@@ -91,9 +92,13 @@ class Dictionaries:
         if self.inline is not None:
             return rows.withColumn(output, F.get(self._labels(column), number))
         entries = self._entries(column).selectExpr("label_index AS _index", "label AS _label")
-        found = lookup_join(rows.withColumn("_index", number), entries, ["_index"])
+        found = lookup_join(rows.withColumn("_index", number), entries, ["_index"], fits=self._fits)
         return found.withColumn(output, F.col("_label")).drop("_label", "_index")
 
+    @cached_property
+    def _fits(self) -> bool:
+        return fits_in_broadcast(self.table)
+
     def _labels(self, column: str) -> Column:
         return constant(self.inline.get(column, []), "array<string>")
 

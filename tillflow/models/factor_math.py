@@ -85,7 +85,10 @@ def best_matches(
         scores = np.einsum("ik,jk->ij", left[start : start + step], right)
         inside = (barred[0] >= start) & (barred[0] < start + step)
         scores[barred[0][inside] - start, barred[1][inside]] = -np.inf
-        order = np.argsort(-scores, axis=1, kind="stable")[:, :count]
-        best = np.take_along_axis(scores, order, axis=1)
+        # Taking the maximum a few times is cheaper than sorting, and it too gives a tie to the first.
+        order, best = np.zeros((len(scores), count), np.intp), np.full((len(scores), count), -np.inf)
+        for place in range(min(count, len(right))):
+            winners = np.arange(len(scores)), scores.argmax(axis=1)
+            order[:, place], best[:, place], scores[winners] = winners[1], scores[winners], -np.inf
         rows, places = np.nonzero(best > -np.inf)
         yield rows + start, places, order[rows, places], best[rows, places]

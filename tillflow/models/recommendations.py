@@ -15,21 +15,26 @@ from tillflow.operators.sales import best_sellers
 from tillflow.runtime import checkpoint
 
 
-def answer_requests(recommender: Recommender, requests: DataFrame, count: int = LIST_LENGTH) -> DataFrame:
+def answer_requests(
+    recommender: Recommender, requests: DataFrame, count: int = LIST_LENGTH, with_rating_count: bool = False
+) -> DataFrame:
     """Add ``Customer_ID``, a ``status`` and the ``recommended`` products and ``scores`` to each request.
 
     The status is ``ok``, ``bad_id`` for unreadable ``customer_text``, or ``unknown_customer``; the last two
     get empty lists. A customer's list is computed once, however often and in whatever spelling it is asked for.
+    ``rating_count``, if wanted, is the number of the customer's ratings that the list rests on.
     """
     asked = requests.withColumn("Customer_ID", parse_number("customer_text"))
-    lists = checkpoint(
-        recommender.for_customers(asked)
-        .recommend(count)
+    known = recommender.for_customers(asked)
+    lists = (
+        known.recommend(count)
         .groupBy("Customer_ID")
         .agg(F.expr("sort_array(collect_list(struct(rank, product, score))) AS best"))
         .selectExpr("Customer_ID", "best.product AS recommended", "best.score AS scores")
     )
-    return lookup_join(asked, lists, ["Customer_ID"]).selectExpr(
+    if with_rating_count:
+        lists = lists.join(known.customers.select("Customer_ID", "rating_count"), "Customer_ID")
+    return lookup_join(asked, checkpoint(lists), ["Customer_ID"]).selectExpr(
         *requests.columns,
         "Customer_ID",
         """CASE WHEN Customer_ID IS NULL THEN 'bad_id'
@@ -37,6 +42,7 @@ def answer_requests(recommender: Recommender, requests: DataFrame, count: int =
                 ELSE 'ok' END AS status""",
         "coalesce(recommended, array()) AS recommended",
         "coalesce(scores, array()) AS scores",
+        *(["coalesce(rating_count, 0) AS rating_count"] if with_rating_count else []),
     )
 
 

@@ -1,10 +1,12 @@
 """The product recommender: predicted ratings, and each customer's best product types."""
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.models import factorisation
@@ -13,15 +15,64 @@ from tillflow.models.factorisation import CUSTOMERS_SCHEMA, PRODUCTS_SCHEMA, Set
 from tillflow.models.metrics import RegressionMetrics, grouped_regression_metrics, regression_metrics, with_figures
 from tillflow.models.ratings import PAIR, rated_pairs, rating_rows
 from tillflow.models.splits import holdout_split
-from tillflow.operators.joins import lookup_join
+from tillflow.operators.joins import fits_in_broadcast, lookup_join
 from tillflow.operators.ranking import arrival_order, top_rows_per_group
 from tillflow.runtime import checkpoint, run_together, small_frame
+from tillflow.sources import files
 from tillflow.sources.location import Location
+from tillflow.sources.versions import Versions
 
 LIST_LENGTH = 5
 LISTS_SCHEMA = "Customer_ID double, rank int, product string, score double"
 FACTORS_SCHEMA = "customer_factors array<double>, product_factors array<double>"
 
+# Saved customers lie in folders by a hash of their id, so that a few lookups read a few folders.
+CUSTOMERS_PER_BUCKET = 250_000
+MAX_BUCKETS = 4096
+
+
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.hash("Customer_ID"), F.lit(buckets)).alias("bucket")
+
+
+class Catalogue:
+    """A model's products. What tasks need of them is measured and fetched once, however many batches are served."""
+
+    def __init__(self, products: DataFrame):
+        self.products = products
+
+    @cached_property
+    def fits_in_broadcast(self) -> bool:
+        """Whether the whole table may be broadcast."""
+        return fits_in_broadcast(self.products)
+
+    @cached_property
+    def slice_count(self) -> int:
+        """The number of slices that are each small enough to hand to every task."""
+        last = self.products.selectExpr("coalesce(max(item_index), 0)").first()[0]
+        return last // factorisation.BROADCAST_PRODUCTS + 1
+
+    def slices(self) -> Iterator[tuple[DataFrame, pa.Table]]:
+        """Each slice as a frame and fetched. Only the first, which is usually the only one, stays in memory."""
+        yield self._first_slice
+        yield from map(self._slice, range(1, self.slice_count))
+
+    @cached_property
+    def _first_slice(self) -> tuple[DataFrame, pa.Table]:
+        return self._slice(0)
+
+    def _slice(self, number: int) -> tuple[DataFrame, pa.Table]:
+        products = self.products.where(f"item_index div {factorisation.BROADCAST_PRODUCTS} = {number}")
+        return products, products.select("product", "item_index", "factors").toArrow().sort_by("item_index")
+
+
+@dataclass(frozen=True)
+class _Saved:
+    versions: Versions
+    version: int
+    buckets: int
+    customers: DataFrame
+
 
 @dataclass(frozen=True)
 class Recommender:
@@ -31,30 +82,61 @@ class Recommender:
     """
 
     customers: DataFrame
-    products: DataFrame
+    catalogue: Catalogue
+    saved: _Saved | None = None
 
     @classmethod
     def fit(cls, pairs: DataFrame, settings: Settings | None = None) -> "Recommender":
         """Factorise :func:`~tillflow.models.ratings.rated_pairs`, in which every repeated rating counts."""
-        return cls(*factorisation.factorise(pairs, settings or Settings()))
-
-    def save(self, path: str) -> None:
-        """Write both tables to a folder, replacing earlier ones."""
-        run_together(
-            self.customers.sparkSession,
-            [
-                lambda: self.customers.write.parquet(f"{path}/customers", mode="overwrite"),
-                lambda: self.products.write.parquet(f"{path}/products", mode="overwrite"),
-            ],
-        )
+        customers, products = factorisation.factorise(pairs, settings or Settings())
+        return cls(customers, Catalogue(products))
+
+    @property
+    def products(self) -> DataFrame:
+        """The products with their factors."""
+        return self.catalogue.products
+
+    @property
+    def version(self) -> int | None:
+        """The saved version that this recommender was loaded from, if any."""
+        return self.saved.version if self.saved else None
+
+    def save(self, path: str) -> int:
+        """Add both tables to a folder as its next version, and return its number.
+
+        Whoever loads the folder from now on gets this version, and whoever has loaded an earlier one can go on.
+        """
+        spark = self.customers.sparkSession
+        buckets = min(math.ceil(self.customers.count() / CUSTOMERS_PER_BUCKET), MAX_BUCKETS) or 1
+        customers = self.customers.select("*", _bucket(buckets)).repartition("bucket")
+
+        def write(folder: str) -> None:
+            steps = [
+                lambda: customers.write.parquet(f"{folder}/customers", mode="overwrite", partitionBy="bucket"),
+                lambda: self.products.write.parquet(f"{folder}/products", mode="overwrite"),
+                lambda: files.write_text(spark, f"{folder}/buckets", str(buckets)),
+            ]
+            run_together(spark, steps)
+
+        return Versions(spark, path).add(write)
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "Recommender":
-        """Read a recommender from its folder alone."""
-        return cls(
-            Location(f"{path}/customers").read(spark, CUSTOMERS_SCHEMA),
-            Location(f"{path}/products").read(spark, PRODUCTS_SCHEMA),
-        )
+    def load(cls, spark: SparkSession, path: str, version: int | None = None) -> "Recommender":
+        """Read a recommender from its folder alone: the given version, or else the newest."""
+        versions = Versions(spark, path)
+        if (version := version or versions.latest()) is None:
+            raise FileNotFoundError(path)
+        folder = versions.folder(version)
+        customers = Location(f"{folder}/customers").read(spark, f"{CUSTOMERS_SCHEMA}, bucket int")
+        saved = _Saved(versions, version, int(files.read_text(spark, f"{folder}/buckets")), customers)
+        products = Location(f"{folder}/products").read(spark, PRODUCTS_SCHEMA)
+        return cls(customers.drop("bucket"), Catalogue(products), saved)
+
+    def newest(self) -> "Recommender":
+        """The version that has replaced this one in the folder that it was loaded from, or else this one."""
+        if not self.saved or (latest := self.saved.versions.latest(self.version)) == self.version:
+            return self
+        return self.load(self.customers.sparkSession, self.saved.versions.path, latest)
 
     def factors(self) -> DataFrame:
         """Both tables as one, told apart by ``side``."""
@@ -71,7 +153,8 @@ class Recommender:
         how = "left" if keep_unknown else "inner"
         products = self.products.selectExpr("product", "factors AS product_factors")
         customers = self.customers.selectExpr("Customer_ID", "factors AS customer_factors")
-        found = lookup_join(lookup_join(pairs, customers, ["Customer_ID"], how), products, ["product"], how)
+        found = lookup_join(pairs, customers, ["Customer_ID"], how)
+        found = lookup_join(found, products, ["product"], how, self.catalogue.fits_in_broadcast)
         dot = "aggregate(zip_with(customer_factors, product_factors, (a, b) -> a * b), 0D, (a, b) -> a + b)"
         return found.withColumn("prediction", F.expr(dot))
 
@@ -80,13 +163,20 @@ class Recommender:
         return grouped_regression_metrics(self.predict(pairs))
 
     def for_customers(self, wanted: DataFrame) -> "Recommender":
-        """The part of the model that concerns the ``Customer_ID`` values in ``wanted``."""
-        ids = wanted.select("Customer_ID").distinct()
-        return Recommender(self.customers.join(ids, "Customer_ID", "left_semi"), self.products)
+        """The part of the model that concerns the ``Customer_ID`` values in ``wanted``.
+
+        For a few customers, only their buckets of a saved model are read, and no factors are shuffled.
+        """
+        ids, customers = checkpoint(wanted.select("Customer_ID").dropna().distinct()), self.customers
+        if self.saved and self.saved.buckets > 1:
+            touched = [row.bucket for row in ids.select(_bucket(self.saved.buckets)).distinct().collect()]
+            customers = self.saved.customers.where(F.col("bucket").isin(touched)).drop("bucket")
+        ids = F.broadcast(ids) if fits_in_broadcast(ids) else ids
+        return Recommender(customers.join(ids, "Customer_ID", "left_semi"), self.catalogue)
 
     def without_products(self, *names: str) -> "Recommender":
         """The model without products that must never be offered."""
-        return Recommender(self.customers, self.products.where(~F.col("product").isin(*names)))
+        return Recommender(self.customers, Catalogue(self.products.where(~F.col("product").isin(*names))))
 
     def recommend(
         self, count: int = LIST_LENGTH, barred: DataFrame | None = None, with_factors: bool = False
@@ -97,18 +187,12 @@ class Recommender:
         catalogue too large to hand to every task goes in slices, whose winners are then merged.
         """
         schema = f"{LISTS_SCHEMA}, {FACTORS_SCHEMA}" if with_factors else LISTS_SCHEMA
-        if len(self._slices) == 1:
-            return self._best_in(self._slices[0], count, barred, schema)
-        winners = (checkpoint(self._best_in(products, count, barred, schema)) for products in self._slices)
-        everything = reduce(DataFrame.union, winners)
+        winners = (self._best_in(*products, count, barred, schema) for products in self.catalogue.slices())
+        if self.catalogue.slice_count == 1:
+            return next(winners)
+        everything = reduce(DataFrame.union, map(checkpoint, winners))
         return top_rows_per_group(everything, ["Customer_ID"], [F.desc("score"), "product"], count)
 
-    @cached_property
-    def _slices(self) -> list[DataFrame]:
-        size = factorisation.BROADCAST_PRODUCTS
-        last = self.products.selectExpr("coalesce(max(item_index), 0)").first()[0]
-        return [self.products.where(f"item_index div {size} = {number}") for number in range(last // size + 1)]
-
     def _with_barred_items(self, products: DataFrame, barred: DataFrame | None) -> DataFrame:
         """The customers, each with the indexes that are ``barred`` for them among one slice of ``products``."""
         customers = self.customers.select("Customer_ID", "factors")
@@ -119,9 +203,10 @@ class Recommender:
         lists = in_slice.groupBy("Customer_ID").agg(F.collect_set("item_index").alias("barred"))
         return customers.join(lists, "Customer_ID", "left")
 
-    def _best_in(self, products: DataFrame, count: int, barred: DataFrame | None, schema: str) -> DataFrame:
+    def _best_in(
+        self, products: DataFrame, catalogue: pa.Table, count: int, barred: DataFrame | None, schema: str
+    ) -> DataFrame:
         nothing = small_frame(self.customers.sparkSession, [], schema)
-        catalogue = products.select("product", "item_index", "factors").toArrow().sort_by("item_index")
         if not catalogue:
             return nothing
         names, numbers, factors = (column.combine_chunks() for column in catalogue.columns)

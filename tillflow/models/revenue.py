@@ -6,6 +6,8 @@ A forest takes the rows one by one. Linear fits and metrics merge rows with equa
 
 from functools import partial
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from tillflow.models.dictionaries import Dictionaries
 from tillflow.models.features import categories_of, coordinates, feature_vector, with_coordinates
 from tillflow.models.metrics import RegressionMetrics, grouped_regression_metrics, label_groups
 from tillflow.models.predictor import MODEL_COLUMNS, Predictor, fit_to_rows
-from tillflow.operators.cleaning import fill_defaults
+from tillflow.operators.cleaning import DEFAULTS, fill_defaults
 from tillflow.runtime import checkpoint, run_together, small_frame
 
 LABEL = "Total_Amount"
@@ -81,6 +83,27 @@ def fit_elastic_net(rows: DataFrame, strength: float = STRENGTH, mix: float = MI
     return fit_linear(rows, ELASTIC_NET_FEATURES, strength, mix)
 
 
+def fit_linear_pipeline(transactions: DataFrame, features: tuple[str, ...] = FEATURES) -> PipelineModel:
+    """Least squares as a plain Spark ML pipeline with its own filling and indexing, for programs without this library.
+
+    Unlike a :class:`Predictor`, such a pipeline holds all its labels on one machine.
+    """
+    names, categories = dict(zip(features, coordinates(len(features)))), categories_of(features)
+    texts = (f"coalesce({name}, '{DEFAULTS[name]}') AS _{name}" for name in categories)
+    numbers = (
+        f"IF(abs({name}) < double('inf'), {name}, {DEFAULTS[name]}D) AS {column}"
+        for name, column in {**names, LABEL: "_target"}.items()
+        if name not in categories
+    )
+    stages = [
+        SQLTransformer(statement=f"SELECT *, {', '.join([*texts, *numbers])} FROM __THIS__"),
+        *(StringIndexer(inputCol=f"_{name}", outputCol=names[name], handleInvalid="keep") for name in categories),
+        VectorAssembler(inputCols=list(names.values()), outputCol="_features"),
+        LinearRegression(featuresCol="_features", labelCol="_target", solver="normal", tol=1e-12, maxIter=1000),
+    ]
+    return Pipeline(stages=stages).fit(transactions.select(*features, LABEL))
+
+
 def evaluate(predictor: Predictor, rows: DataFrame) -> RegressionMetrics:
     """A predictor's metrics over some :func:`examples`."""
     return grouped_regression_metrics(predictor.score(checkpoint(label_groups(rows, predictor.features, LABEL))))

@@ -1,7 +1,7 @@
 """The three models of the training job as one unit, and numbered versions of that unit."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,8 +11,9 @@ from tillflow.models.ratings import rated_pairs
 from tillflow.models.recommender import Recommender
 from tillflow.models.segments import Segmenter
 from tillflow.operators.cleaning import REQUIRED_NUMBERS, drop_incomplete, filled
-from tillflow.runtime import run_together, small_frame
+from tillflow.runtime import checkpoint, run_together, small_frame
 from tillflow.sources import files
+from tillflow.sources.versions import Versions
 
 # Every record field that training reads.
 TRAINING_FIELDS = tuple(
@@ -86,9 +87,9 @@ class ModelSuite:
     def score(self, records: DataFrame) -> DataFrame:
         """Add ``predicted_rating`` (null for a new customer or product), ``cluster`` and ``predicted_amount``."""
         pairs = records.withColumn("product", filled("Product_Type"))
-        rated = self.recommender.predict(pairs, keep_unknown=True).selectExpr(
-            *records.columns, "prediction AS predicted_rating"
-        )
+        known = self.recommender.for_customers(records)
+        predicted = replace(known, customers=checkpoint(known.customers)).predict(pairs, keep_unknown=True)
+        rated = predicted.selectExpr(*records.columns, "prediction AS predicted_rating")
         return self.forest.score(self.segmenter.assign(rated).drop("features", "centre"), "predicted_amount")
 
     def quality(self, data: TrainingData) -> DataFrame:
@@ -115,36 +116,22 @@ class ModelSuite:
         )
 
 
-@dataclass(frozen=True)
-class ModelVersions:
-    """Numbered suites in a folder, added by one trainer. A version shows only once it is completely saved."""
-
-    spark: SparkSession
-    path: str
-
-    def latest(self) -> int | None:
-        """The newest version, ``None`` before the first."""
-        for version in reversed(files.numbered_folders(self.spark, self.path, "version")):
-            if files.exists(self.spark, f"{self._folder(version)}/_PUBLISHED"):
-                return version
-        return None
+class ModelVersions(Versions):
+    """Numbered suites in a folder, added by one trainer."""
 
     def training_rows(self, version: int) -> int:
         """How many transactions a version was trained on."""
-        return json.loads(files.read_text(self.spark, f"{self._folder(version)}/training.json"))["rows"]
+        return json.loads(files.read_text(self.spark, f"{self.folder(version)}/training.json"))["rows"]
 
     def load(self, version: int) -> ModelSuite:
         """The models of a version."""
-        return ModelSuite.load(self.spark, self._folder(version))
+        return ModelSuite.load(self.spark, self.folder(version))
 
     def publish(self, suite: ModelSuite, training_rows: int) -> int:
-        """Save ``suite`` as the next version, counting from 1, and return its number."""
-        version = (self.latest() or 0) + 1
-        folder = self._folder(version)
-        suite.save(folder)
-        files.write_text(self.spark, f"{folder}/training.json", json.dumps({"rows": training_rows}))
-        files.write_text(self.spark, f"{folder}/_PUBLISHED", "")
-        return version
-
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version_{version}"
+        """Save ``suite`` as the next version and return its number."""
+
+        def save(folder: str) -> None:
+            suite.save(folder)
+            files.write_text(self.spark, f"{folder}/training.json", json.dumps({"rows": training_rows}))
+
+        return self.add(save)

@@ -55,19 +55,21 @@ def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str =
         return marked.withColumn("_salt", F.expr(salt)).drop("_key", "_salts")
 
     # The task's number separates identical rows, which no hash of their values could.
-    dealt = with_salt(rows, "int(pmod(xxhash64(spark_partition_id(), struct(*)), coalesce(_salts, 1)))")
+    hashable = ", ".join(f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind)
+    dealt = with_salt(rows, f"int(pmod(xxhash64(spark_partition_id(), {hashable}), coalesce(_salts, 1)))")
     repeated = with_salt(table, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return dealt.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def lookup_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", fits: bool | None = None
+) -> DataFrame:
     """Join ``rows`` to ``table``, ``left`` or ``inner``: by broadcast if it measures small enough, else salted.
 
-    ``table`` is read twice, so pass a saved or checkpointed one. The hot keys of a stream cannot be known
-    ahead; join a large table to it inside ``foreachBatch`` to have them split.
+    ``table`` is read twice, so pass a saved or checkpointed one, or pass what :func:`fits_in_broadcast` said of it.
     """
-    if fits_in_broadcast(table):
+    if fits_in_broadcast(table) if fits is None else fits:
         return rows.join(F.broadcast(table), list(on), how)
     if rows.isStreaming:
-        return rows.join(table, list(on), how)
+        raise ValueError("The hot keys of a stream cannot be known ahead; join a large table to each of its batches")
     return salted_join(rows, table, on, how)

@@ -1,12 +1,16 @@
 """The streaming jobs, each run over the topic until caught up. They return the table that they leave behind."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.jobs.shared_store import fill_and_maintain_store
 from tillflow.models import revenue, segments
-from tillflow.models.predictor import Predictor
 from tillflow.models.segments import Segmenter
+from tillflow.models.supplied import load_model
 from tillflow.plans.dataset import Dataset
+from tillflow.runtime import run_together
 from tillflow.schema import MESSAGE_KEY, MESSAGE_SCHEMA, fields_ddl
 from tillflow.sources.location import Location
 from tillflow.streaming import ingest, live_reports, scoring
@@ -35,7 +39,7 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     store, quarantine = data.new_table("store"), data.new_table("quarantine")
     checkpoint = data.new_folder("checkpoint")
-    wait_for(*ingest.ingest_with_quarantine(data.message_stream(), store, quarantine, checkpoint))
+    wait_for(ingest.ingest_with_quarantine(data.message_stream(), store, quarantine, checkpoint))
 
     def contents(table: Location, name: str) -> DataFrame:
         rows = table.read(spark, ingest.QUARANTINE_SCHEMA)
@@ -44,6 +48,13 @@ def stream_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return contents(store, "store").union(contents(quarantine, "quarantine"))
 
 
+def shared_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill one store from the exports and the topic, and show what the upkeep jobs make of each of its rows."""
+    data = Dataset(spark, data_dir)
+    places = data.new_table("store"), data.new_folder("checkpoint"), data.new_folder("upkeep")
+    return fill_and_maintain_store(spark, data.exports, data.topic, *places)
+
+
 def _caught_up(kind: type[live_reports.LiveReport], data: Dataset, spread: bool = True) -> DataFrame:
     report = kind(data.spark, data.new_folder("live-report"))
     wait_for(report.start(data.message_stream(spread), data.new_folder("checkpoint"), every=None))
@@ -80,25 +91,42 @@ def stream_hourly_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     return _caught_up(live_reports.LiveHourlyIntake, Dataset(spark, data_dir))
 
 
-def stream_score_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the topic with a model of the store's shoppers, and show what reached each of the two sinks."""
-    data = Dataset(spark, data_dir)
-    shopper, path = revenue.SHOPPER_FEATURES, data.new_folder("shopper-model")
-    revenue.fit_shopper_forest(revenue.examples(data.transactions(), shopper)).save(path)
-
-    store, topic = data.new_table("predictions"), data.new_table("scored-topic")
+def _scored_into_both_sinks(data: Dataset, model: str, shown: list[str]) -> DataFrame:
+    """Score the topic with the model in a folder, and read the predictions and some fields back from each ``sink``."""
+    spark, store, topic = data.spark, data.new_table("predictions"), data.new_table("scored-topic")
     wait_for(
         *scoring.score_to_store_and_topic(
-            data.message_stream(), Predictor.load(spark, path), store, topic, data.new_folder("checkpoint")
+            data.message_stream(), load_model(spark, model), store, topic, data.new_folder("checkpoint")
         )
     )
-    shown = fields_ddl([*shopper, revenue.LABEL])
-    schema = f"topic_partition int, topic_offset bigint, {shown}, prediction double"
+    schema = f"topic_partition int, topic_offset bigint, {fields_ddl(shown)}, prediction double"
     stored = store.read(spark, schema).select(F.lit("store").alias("sink"), "*")
     published = F.inline(F.array(F.from_json(F.col("payload").cast("string"), schema)))
     return stored.union(topic.read(spark, MESSAGE_SCHEMA).select(F.lit("topic"), published))
 
 
+def stream_score_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the topic with a model of the store's shoppers, and show what reached each of the two sinks."""
+    data = Dataset(spark, data_dir)
+    shopper, path = revenue.SHOPPER_FEATURES, data.new_folder("shopper-model")
+    revenue.fit_shopper_forest(revenue.examples(data.transactions(), shopper)).save(path)
+    return _scored_into_both_sinks(data, path, [*shopper, revenue.LABEL])
+
+
+def stream_score_supplied_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the topic with two saved Spark ML pipelines, of which the scoring job knows only the folders."""
+    data = Dataset(spark, data_dir)
+
+    def score_with(name: str, features: tuple[str, ...]) -> DataFrame:
+        path = data.new_folder(f"{name}-pipeline")
+        revenue.fit_linear_pipeline(data.transactions(), features).save(path)
+        scored = _scored_into_both_sinks(data, path, ["Transaction_ID", revenue.LABEL])
+        return scored.select(F.lit(name).alias("model"), "*")
+
+    models = {"shopper": revenue.SHOPPER_FEATURES, "revenue": revenue.FEATURES}
+    return DataFrame.union(*run_together(spark, (partial(score_with, *model) for model in models.items())))
+
+
 def stream_segment_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put every message into one of the segments that were learned from the store."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,7 @@
-"""Small questions to the file system, through the same Hadoop client that Spark reads and writes with."""
+"""Small requests to the file system, through the same Hadoop client that Spark reads and writes with."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +56,32 @@ def numbered_folders(spark: SparkSession, parent: str, prefix: str) -> list[int]
     return sorted(map(int, re.findall(rf"/{prefix}_(-?\d+)[,}}]", listing)))
 
 
+def literal_path(uri: str) -> str:
+    """A file's URI as a path that Spark's readers do not take for a pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+
+
+def matches(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder fits ``pattern``."""
+    file_system, resolved = _resolve(spark, pattern)
+    return bool(file_system.globStatus(resolved))
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, resolved = _resolve(spark, path)
+    file_system.mkdirs(resolved)
+
+
+def move_parts(spark: SparkSession, written: str, table: str) -> None:
+    """Move the part files of a finished write into a table's folder, in the order of their tasks."""
+    file_system, parts = _resolve(spark, f"{written}/part-*")
+    for part in file_system.globStatus(parts):
+        source = part.getPath()
+        if not file_system.rename(source, _resolve(spark, f"{table}/{source.getName()}")[1]):
+            raise OSError(f"Could not move {source} to {table}")
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text file, such as the description of a model."""
     file_system, resolved = _resolve(spark, path)

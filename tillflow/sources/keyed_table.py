@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 from tillflow.operators.ranking import newest_per_key
 from tillflow.runtime import small_frame
 from tillflow.sources import files
+from tillflow.sources.location import MARK_COMMITS
 
 FULL, CHANGES = "full", "changes"
-MARK_COMMITS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 class _Write(NamedTuple):
@@ -39,6 +39,8 @@ class KeyedTable:
         self.keys = list(keys)
         self.schema = schema
         self.max_change_sets = max_change_sets
+        self._recent: list[_Write] = []
+        self._remembered = 2 * (max_change_sets + 2)
 
     def version(self) -> int | None:
         """The number of the last committed write, ``None`` before the first."""
@@ -81,9 +83,16 @@ class KeyedTable:
             for version in files.numbered_folders(self.spark, self.path, kind)
         )
 
+    def _attempts_backwards(self) -> Iterator[_Write]:
+        """The writer remembers its latest writes, so it need not list all old versions for every batch."""
+        recent = self._recent
+        yield from reversed(recent)
+        if len(recent) in (0, self._remembered):
+            yield from (write for write in reversed(self._attempted()) if not recent or write < recent[0])
+
     def _newest_first(self, before: int | None = None) -> Iterator[_Write]:
         """The committed writes ahead of version ``before``. Only those that are asked for are looked into."""
-        for write in reversed(self._attempted()):
+        for write in self._attempts_backwards():
             wanted = before is None or write.version < before
             if wanted and files.exists(self.spark, f"{self._folder(write)}/_SUCCESS"):
                 yield write
@@ -122,5 +131,6 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(self._folder(write))
 
     def _save(self, rows: DataFrame, write: _Write) -> None:
+        self._recent = sorted({*(self._recent or self._attempted()), write})[-self._remembered :]
         declared = rows.to(StructType.fromDDL(self.schema))
         declared.write.options(**MARK_COMMITS).parquet(self._folder(write), mode="overwrite")

@@ -4,7 +4,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillflow.sources import files
@@ -12,6 +11,7 @@ from tillflow.sources import files
 Schema = StructType | str
 
 FILE_FORMATS = {"parquet", "orc", "avro", "json", "csv"}
+MARK_COMMITS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 # A shuffle pays off if it puts this many times more cores to work, each on at least this much of the files.
 SPREAD_GAIN = 4
@@ -49,17 +49,34 @@ class Location:
             path = f"{path[:-1]}[{path[-1]}]"
         return spark.readStream.options(**self.options).load(path, self.format, schema)
 
+    def open_for_appending(self, spark: SparkSession) -> None:
+        """Make sure that the table exists and that readers will see files which are added to it."""
+        if not self.is_files:
+            return
+        if files.is_file(spark, self.path) or files.matches(spark, f"{self.path}/{{_spark_metadata,*=*}}"):
+            raise ValueError(f"{self.path} is not a plain folder of files; rewrite it as one before adding to it")
+        files.make_folder(spark, self.path)
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to the table."""
         rows.write.options(**self.options).save(self.path, self.format, "append")
 
-    def append_batch(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch of a stream. In files it has its own partition, so repeating it adds nothing twice."""
-        if self.is_files:
-            partition = f"{self.path}/batch_id={batch_id}"
-            rows.write.options(**self.options).save(partition, self.format, "overwrite")
-        else:
+    def append_once(self, rows: DataFrame, delivery: str) -> None:
+        """Add ``rows`` under a name, such as that of a stream's batch. In files, repeating it adds nothing twice.
+
+        The rows are committed to a hidden folder of that name and then moved among the table's other files, so
+        batch and stream writers share one layout. The emptied folder stays as the record of the delivery.
+        """
+        if not self.is_files:
             self.append(rows)
+            return
+        spark, staged = rows.sparkSession, f"{self.path}/_deliveries/{delivery}"
+        if files.exists(spark, f"{staged}/_SUCCESS"):
+            # A stateful stream commits its state only when its batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            rows.write.options(**self.options, **MARK_COMMITS).save(staged, self.format, "overwrite")
+        files.move_parts(spark, staged, self.path)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of the table, and return the table as written."""
@@ -67,11 +84,6 @@ class Location:
         writer.save(self.path, self.format, "overwrite", list(partition_by) or None)
         return self.read(rows.sparkSession, rows.schema)
 
-    def stream_writer(self, stream: DataFrame) -> DataStreamWriter:
-        """A writer that appends ``stream`` to the table. File formats take each row exactly once."""
-        writer = stream.writeStream.format(self.format).options(**self.options).outputMode("append")
-        return writer.option("path", self.path) if self.path else writer
-
     def spread(self, rows: DataFrame, *row_key: str) -> DataFrame:
         """Deal rows of this table out to all cores before costly per-row work, if its layout would idle most.
 

@@ -1,4 +1,7 @@
-"""The transaction store, in any format that Spark can read."""
+"""The transaction store, in any format that Spark can read.
+
+Loaded and streamed rows share one table and one order of arrival, ``ingest_seq``. A store takes one writer at a time.
+"""
 
 from collections.abc import Sequence
 
@@ -7,8 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.numbers import parse_number
-from tillflow.runtime import new_folder
+from tillflow.operators.joins import lookup_join
+from tillflow.runtime import new_folder, small_frame
 from tillflow.schema import NUMBER_FIELDS, RECORD_FIELDS, RECORD_SCHEMA, STORE_SCHEMA
+from tillflow.sources import files
 from tillflow.sources.location import Location, Schema
 
 
@@ -46,3 +51,38 @@ def read_store_state(spark: SparkSession, store: Location, fields: Sequence[str]
     """
     rows = read_store(spark, store).drop(*(name for name in RECORD_FIELDS if name not in fields))
     return rows if store.is_files else Location(new_folder(spark, "store-state")).replace(rows)
+
+
+class StoreWriter:
+    """Numbers the deliveries to one store in their order of arrival, after all rows that it already holds."""
+
+    def __init__(self, spark: SparkSession, store: Location):
+        store.open_for_appending(spark)
+        self._spark = spark
+        self._mark = f"{store.path}/_deliveries/next_ingest_seq" if store.is_files else None
+        stored = store.read(spark, "ingest_seq bigint").selectExpr("coalesce(max(ingest_seq), 0)").first()[0]
+        marked = self._mark and files.exists(spark, self._mark) and files.read_text(spark, self._mark)
+        self._next = max(stored + 1, int(marked or 0))
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Add ``ingest_seq``. The numbers are reserved at once, so a delivery that is finished late keeps its own."""
+        numbered, self._next = with_ingest_seq(rows, self._next)
+        if self._mark:
+            files.write_text(self._spark, self._mark, str(self._next))
+        return numbered
+
+
+def with_ingest_seq(rows: DataFrame, first: int = 1) -> tuple[DataFrame, int]:
+    """Number messages by partition and offset, or else export records by ``line_id``. Also returns the next number.
+
+    Each partition's offsets are shifted to follow those of the one before, gaps and all. That takes one more pass
+    over ``rows`` and one row per topic partition, but no sort.
+    """
+    run, position = ("topic_partition", "topic_offset") if "topic_offset" in rows.columns else ("0", "line_id")
+    runs, shifts = rows.drop("ingest_seq").withColumn("_run", F.expr(run)), []
+    for number, lowest, highest in sorted(runs.groupBy("_run").agg(F.min(position), F.max(position)).collect()):
+        shifts.append({"_run": number, "_lowest": lowest, "_first": first})
+        first += highest - lowest + 1
+    table = small_frame(rows.sparkSession, shifts, "_run int, _lowest bigint, _first bigint")
+    numbered = lookup_join(runs, table, ["_run"]).withColumn("ingest_seq", F.expr(f"{position} - _lowest + _first"))
+    return numbered.drop(*table.columns), first

@@ -8,7 +8,6 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tillflow.operators.messages import encode_messages
 from tillflow.operators.ranking import ROW_IN_TASK
@@ -86,11 +85,10 @@ def publish(records: DataFrame, topic: Location) -> None:
     )
 
 
-def topic_writer(stream: DataFrame, topic: Location) -> DataStreamWriter:
-    """A writer that passes decoded messages on to another topic, each whole row as JSON.
+def pass_on(records: DataFrame, topic: Location, delivery: str) -> None:
+    """Send one named batch of decoded messages on to another topic, each whole row as JSON.
 
     The JSON includes the row's place in the first topic, by which consumers can recognise a redelivery.
     """
-    if topic.format == KAFKA:
-        return topic.stream_writer(to_kafka(stream))
-    return topic.stream_writer(encode_messages(stream, keep=MESSAGE_ORDER))
+    messages = to_kafka(records) if topic.format == KAFKA else encode_messages(records, keep=MESSAGE_ORDER)
+    topic.append_once(messages, delivery)

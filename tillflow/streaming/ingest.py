@@ -1,7 +1,7 @@
 """Ingestion: typing the topic's messages and appending them to the store.
 
-Every stored row keeps its place in the topic. File stores take each message exactly once; with a sink that
-may repeat a batch after a failure, that place identifies the repeats.
+Every stored row gets the next ``ingest_seq`` and keeps its place in the topic. File stores take each message exactly
+once; with a sink that may repeat a batch after a failure, that place identifies the repeats.
 """
 
 from pyspark.sql import DataFrame
@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.operators.messages import decode_messages, decode_records, is_blank_record, with_rejection_reason
+from tillflow.runtime import cached
 from tillflow.schema import ENVELOPE_SCHEMA, MESSAGE_SCHEMA, fields_ddl
 from tillflow.sources.location import Location
+from tillflow.sources.store import StoreWriter
 from tillflow.streaming.copies import drop_copies
-from tillflow.streaming.running import fan_out, start
+from tillflow.streaming.running import start_deliveries
 
 INGESTED_SCHEMA = f"{ENVELOPE_SCHEMA}, {fields_ddl()}"
 QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, payload_bytes int, reason string"
@@ -20,19 +22,29 @@ QUARANTINE_SCHEMA = f"{MESSAGE_SCHEMA}, payload_bytes int, reason string"
 
 def ingest(messages: DataFrame, store: Location, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Append one typed row per message to the store. A broken message becomes a row of nulls."""
-    return start(store.stream_writer(decode_records(messages)), checkpoint, every)
+    writer = StoreWriter(messages.sparkSession, store)
+
+    def deliver(batch: DataFrame, name: str) -> None:
+        store.append_once(decode_records(writer.number(batch)), name)
+
+    return start_deliveries(messages, deliver, checkpoint, every)
 
 
 def ingest_with_quarantine(
     messages: DataFrame, store: Location, quarantine: Location, checkpoint: str, every: str | None = None
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Store the messages that the reports can use, and set the others aside with payload and reason."""
+    writer = StoreWriter(messages.sparkSession, store)
+    quarantine.open_for_appending(messages.sparkSession)
     sized = messages.withColumn("payload_bytes", F.expr("coalesce(length(payload), 0)"))
     checked = with_rejection_reason(decode_messages(sized))
-    usable = checked.where("reason IS NULL").drop("payload", "reason")
-    rejected = checked.where("reason IS NOT NULL").select(*sized.columns, "reason")
-    writers = {"store": store.stream_writer(usable), "quarantine": quarantine.stream_writer(rejected)}
-    return fan_out(writers, checkpoint, every)
+
+    def deliver(batch: DataFrame, name: str) -> None:
+        with cached(batch.withColumn("payload", F.expr("IF(reason IS NULL, NULL, payload)"))) as rows:
+            store.append_once(writer.number(rows.where("reason IS NULL").drop("payload", "reason")), name)
+            quarantine.append_once(rows.where("reason IS NOT NULL").select(*sized.columns, "reason"), name)
+
+    return start_deliveries(checked, deliver, checkpoint, every)
 
 
 def without_replays(messages: DataFrame) -> DataFrame:
@@ -48,5 +60,10 @@ def ingest_without_replays(
     messages: DataFrame, store: Location, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Store each distinct readable payload once, however often a restarted publisher sends it."""
-    records = decode_records(without_replays(messages)).where(~is_blank_record())
-    return start(store.stream_writer(records), checkpoint, every)
+    writer = StoreWriter(messages.sparkSession, store)
+
+    def deliver(batch: DataFrame, name: str) -> None:
+        with cached(batch):
+            store.append_once(decode_records(writer.number(batch)).where(~is_blank_record()), name)
+
+    return start_deliveries(without_replays(messages), deliver, checkpoint, every)

@@ -6,24 +6,27 @@ twice. No report uses a watermark: however late a message is, it corrects the da
 
 from abc import ABC, abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.functions.dates import sale_day, utc_day, utc_hour
-from tillflow.operators.customers import TOP_CUSTOMER_COUNT, customer_totals, highest_spending_first
+from tillflow.operators.customers import TOP_CUSTOMER_COUNT, highest_spending_first
 from tillflow.operators.display import FEED_FIELDS
 from tillflow.operators.messages import decode_records, is_blank_record
-from tillflow.operators.orders import ORDER_KEY, newer_than_known, newest_per_order
-from tillflow.operators.ranking import rank_rows, top_rows
+from tillflow.operators.orders import ORDER_KEY
+from tillflow.operators.ranking import newest_per_key, rank_rows, top_rows
 from tillflow.operators.sales import best_selling_first, newest_rows, product_totals
 from tillflow.operators.totals import TOTALS_SCHEMA, totals_of_rows, with_average
-from tillflow.runtime import cached
+from tillflow.runtime import cached, checkpoint, small_frame
 from tillflow.schema import ENVELOPE_SCHEMA, MESSAGE_KEY, fields_ddl
 from tillflow.sources.keyed_table import KeyedTable
+from tillflow.sources.location import Location
+from tillflow.streaming.order_moves import order_moves
 from tillflow.streaming.running import start
 
 LIVE_INTERVAL = "5 seconds"
+RESERVE_SIZE = 200
 
 
 class LiveReport(ABC):
@@ -98,17 +101,54 @@ class LiveHourlyIntake(LiveReport):
 
 
 class LiveTopCustomers(LiveReport):
-    """The highest-spending customers. All totals stay in the state store, as a refund can unseat a leader."""
+    """The highest-spending customers.
 
-    keys = ("Customer_ID", "Name")
-    schema = "rank int, Customer_ID double, Name string, Total_Amount double"
+    All totals stay in the state store, and a batch passes on only those that it changed. The table holds a reserve
+    of leaders, followed by a bound that every other customer ranks behind. The state is scanned again only when
+    refunds leave too few leaders ahead of that bound.
+    """
 
-    def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        totals = customer_totals(decode_records(messages, ["Customer_ID", "Name", "Total_Amount"]))
-        return totals.writeStream.outputMode("complete").foreachBatch(self._rewrite)
+    keys = ("Customer_ID", "Name", "is_bound")
+    schema = "Customer_ID double, Name string, Total_Amount double, is_bound boolean"
+
+    def __init__(self, spark: SparkSession, path: str, reserve_size: int = RESERVE_SIZE):
+        super().__init__(spark, path)
+        self.reserve_size = max(reserve_size, TOP_CUSTOMER_COUNT)
+        self._checkpoint = ""
+
+    def start(self, messages: DataFrame, checkpoint: str, every: str | None = LIVE_INTERVAL) -> StreamingQuery:
+        self._checkpoint = checkpoint
+        return super().start(messages, checkpoint, every)
 
-    def _rewrite(self, totals: DataFrame, batch_id: int) -> None:
-        self.table.replace(top_rows(totals, highest_spending_first(), TOP_CUSTOMER_COUNT), batch_id)
+    def read(self) -> DataFrame:
+        leaders = self.table.read().where("NOT is_bound").drop("is_bound")
+        return top_rows(leaders, highest_spending_first(), TOP_CUSTOMER_COUNT)
+
+    def _writer(self, messages: DataFrame) -> DataStreamWriter:
+        customer = ["Customer_ID", "Name"]
+        sales = decode_records(messages, [*customer, "Total_Amount"]).dropna(subset=customer)
+        totals = sales.groupBy(customer).agg(F.expr("sum(coalesce(Total_Amount, 0)) AS Total_Amount"))
+        return totals.withColumn("is_bound", F.lit(False)).writeStream.outputMode("update").foreachBatch(self._merge)
+
+    def _merge(self, batch: DataFrame, batch_id: int) -> None:
+        changed = checkpoint(batch)
+        reserve = self._reserve(self.table.read(before=batch_id), changed)
+        if reserve and reserve[-1].is_bound and len(reserve) <= TOP_CUSTOMER_COUNT:
+            reserve = self._reserve(self._totals_before(batch_id), changed)
+        self.table.replace(small_frame(self.table.spark, [row.asDict() for row in reserve], self.schema), batch_id)
+
+    def _reserve(self, known: DataFrame, changed: DataFrame) -> list[Row]:
+        """The leaders that are certain, and then their bound unless there is no other customer."""
+        candidates = known.join(changed, list(self.keys), "left_anti").unionByName(changed)
+        best = candidates.orderBy(*highest_spending_first(), "is_bound").take(self.reserve_size + 1)
+        for place, row in enumerate(best):
+            if row.is_bound:
+                return best[: place + 1]
+        return best if len(best) <= self.reserve_size else [*best[:-1], Row(**best[-2].asDict() | {"is_bound": True})]
+
+    def _totals_before(self, batch_id: int) -> DataFrame:
+        state = self.table.spark.read.format("statestore").option("batchId", batch_id - 1).load(self._checkpoint)
+        return state.select("key.*", "value.*", F.lit(False)).toDF("Customer_ID", "Name", "Total_Amount", "is_bound")
 
 
 class LiveFeed(LiveReport):
@@ -129,8 +169,8 @@ class LiveFeed(LiveReport):
 class LiveOrderStatus(LiveReport):
     """Per status, its messages (``Count``) and the orders whose newest message has it (``current_orders``).
 
-    A second table holds each order's newest status. A batch upserts the orders it moves, and the chart takes
-    one from each status they leave and adds one to each they enter, so it is never recounted.
+    The state store holds each order's newest status. The chart takes one from each status that an order leaves and
+    adds one to each that it enters, so it is never recounted, and only the orders that moved are written out.
     """
 
     keys = ("Order_Status",)
@@ -139,25 +179,20 @@ class LiveOrderStatus(LiveReport):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        orders_schema = f"{fields_ddl(self.order_fields)}, {ENVELOPE_SCHEMA}"
-        self.orders = KeyedTable(spark, f"{path}/orders", [ORDER_KEY], orders_schema)
+        self.changes = Location(f"{path}/orders")
+
+    def current_statuses(self) -> DataFrame:
+        """Each order's newest status."""
+        changes = self.changes.read(self.table.spark, f"{fields_ddl(self.order_fields)}, batch_id bigint")
+        return newest_per_key(changes, [ORDER_KEY], ["batch_id"]).drop("batch_id")
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        records = decode_records(messages, self.order_fields).where("Order_Status IS NOT NULL")
-        return records.writeStream.foreachBatch(self._move_orders)
-
-    def _move_orders(self, batch: DataFrame, batch_id: int) -> None:
-        known = self.orders.read(before=batch_id)
-        with cached(batch), cached(newer_than_known(newest_per_order(batch), known, "Order_Status")) as moved:
-            self.orders.upsert(moved.drop("known"), batch_id)
-            entries = (
-                self.table.read(before=batch_id)
-                .union(batch.selectExpr("Order_Status", "1L", "0L"))
-                .union(moved.selectExpr("stack(2, Order_Status, 0L, 1L, known.Order_Status, 0L, -1L)"))
-            )
-            chart = (
-                entries.where("Order_Status IS NOT NULL")
-                .groupBy("Order_Status")
-                .agg(F.sum("Count").alias("Count"), F.sum("current_orders").alias("current_orders"))
-            )
-            self.table.replace(chart, batch_id)
+        return order_moves(decode_records(messages, self.order_fields)).writeStream.foreachBatch(self._apply_moves)
+
+    def _apply_moves(self, moves: DataFrame, batch_id: int) -> None:
+        with cached(moves):
+            entries = self.table.read(before=batch_id).unionByName(moves.drop(ORDER_KEY))
+            sums = (F.sum(name).alias(name) for name in ("Count", "current_orders"))
+            self.table.replace(entries.groupBy("Order_Status").agg(*sums), batch_id)
+            entered = moves.where("current_orders > 0").selectExpr(*self.order_fields, f"{batch_id}L AS batch_id")
+            self.changes.append_once(entered, str(batch_id))

@@ -4,18 +4,17 @@ Training and scoring are separate queries that meet only in a folder of model ve
 different applications, and scoring never waits for a fit.
 """
 
-from functools import lru_cache
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.models.suite import TRAINING_FIELDS, ModelSuite, ModelVersions, TrainingData
 from tillflow.operators.messages import decode_records
+from tillflow.runtime import cached
 from tillflow.schema import ENVELOPE_SCHEMA
 from tillflow.sources.location import Location
 from tillflow.sources.store import read_store_state
-from tillflow.streaming.running import start
+from tillflow.streaming.running import start, start_deliveries
 
 RETRAIN_GROWTH = 0.05
 
@@ -39,17 +38,22 @@ def retrain_as_rows_arrive(
     growth: float = RETRAIN_GROWTH,
     history: DataFrame | None = None,
 ) -> StreamingQuery:
-    """Watch the store that ingestion appends to, and retrain on it and any older ``history`` as it grows."""
-    spark = versions.spark
+    """Watch the store that ingestion appends to, and retrain on it and any older ``history`` as it grows.
+
+    The store's size is a running count in the stream's state, so its rows are read only when training is due.
+    """
+    spark, older_rows, latest = versions.spark, 0 if history is None else history.count(), versions.latest()
 
-    def consider(_arrivals: DataFrame, _batch_id: int) -> None:
-        stored = read_store_state(spark, store, TRAINING_FIELDS).select(*TRAINING_FIELDS)
-        rows = stored if history is None else stored.union(history.select(*TRAINING_FIELDS))
-        if not rows.isEmpty():
-            retrain_if_grown(rows, versions, growth)
+    def consider(total: DataFrame, _batch_id: int) -> None:
+        nonlocal latest
+        ((arrived,),) = total.collect()
+        if older_rows + arrived > (versions.training_rows(latest) * (1 + growth) if latest else 0):
+            stored = read_store_state(spark, store, TRAINING_FIELDS).select(*TRAINING_FIELDS)
+            rows = stored if history is None else stored.union(history.select(*TRAINING_FIELDS))
+            latest = retrain_if_grown(rows, versions, growth)
 
-    arrivals = store.read_stream(spark, ENVELOPE_SCHEMA)
-    return start(arrivals.writeStream.foreachBatch(consider), checkpoint, every)
+    arrivals = store.read_stream(spark, ENVELOPE_SCHEMA).groupBy().count()
+    return start(arrivals.writeStream.outputMode("complete").foreachBatch(consider), checkpoint, every)
 
 
 def score_with_latest_models(
@@ -63,13 +67,16 @@ def score_with_latest_models(
 
     Each batch is scored wholly by the newest version at its start.
     """
-    if versions.latest() is None:
+    if (version := versions.latest()) is None:
         raise ValueError(f"No models have been published to {versions.path}")
-    load = lru_cache(maxsize=1)(versions.load)
+    suite = versions.load(version)
+    predictions.open_for_appending(versions.spark)
 
-    def score(batch: DataFrame, batch_id: int) -> None:
-        version = versions.latest()
-        scored = load(version).score(batch).withColumn("model_version", F.lit(version))
-        predictions.append_batch(scored, batch_id)
+    def score(batch: DataFrame, name: str) -> None:
+        nonlocal version, suite
+        if (newest := versions.latest(version)) != version:
+            version, suite = newest, versions.load(newest)
+        with cached(batch):
+            predictions.append_once(suite.score(batch).withColumn("model_version", F.lit(version)), name)
 
-    return start(decode_records(messages).writeStream.foreachBatch(score), checkpoint, every)
+    return start_deliveries(decode_records(messages), score, checkpoint, every)

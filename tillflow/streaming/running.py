@@ -1,11 +1,18 @@
 """Starting streaming queries and waiting for them."""
 
-from collections.abc import Mapping
+import json
+from collections.abc import Callable, Mapping
+from functools import cache
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillflow.sources import files
+
 FAILURE_CHECK_SECONDS = 1
 
+Delivery = Callable[[DataFrame, str], None]
+
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -> StreamingQuery:
     """Start a query, or resume it from ``checkpoint``: at the interval ``every``, or until caught up."""
@@ -13,12 +20,25 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None = None) -
     return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
-def fan_out(writers: Mapping[str, DataStreamWriter], checkpoint: str, every: str | None = None) -> list[StreamingQuery]:
+def start_deliveries(stream: DataFrame, deliver: Delivery, checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Call ``deliver`` with each batch and a name that a repeat of it shares, but no batch of any other query."""
+
+    @cache
+    def query_id() -> str:
+        return json.loads(files.read_text(stream.sparkSession, f"{checkpoint}/metadata"))["id"]
+
+    writer = stream.writeStream.foreachBatch(lambda batch, batch_id: deliver(batch, f"{query_id()}/{batch_id}"))
+    return start(writer, checkpoint, every)
+
+
+def fan_out(
+    stream: DataFrame, sinks: Mapping[str, Delivery], checkpoint: str, every: str | None = None
+) -> list[StreamingQuery]:
     """Start one query per named sink, each with its own checkpoint, so that none holds another back."""
     queries = []
     try:
-        for name, writer in writers.items():
-            queries.append(start(writer, f"{checkpoint}/{name}", every))
+        for name, deliver in sinks.items():
+            queries.append(start_deliveries(stream, deliver, f"{checkpoint}/{name}", every))
     except Exception:
         for query in queries:
             query.stop()

@@ -1,30 +1,35 @@
-"""Applying loaded models to messages and lookups as they arrive."""
+"""Applying loaded models to messages and lookups as they arrive.
+
+Models are applied to one batch at a time, in which a join with a large dictionary can find and split its hot labels.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.models.predictor import Predictor
 from tillflow.models.recommendations import answer_requests
 from tillflow.models.recommender import Recommender
 from tillflow.models.segments import Segmenter
+from tillflow.models.supplied import SuppliedModel
 from tillflow.operators.messages import decode_records
 from tillflow.runtime import cached
 from tillflow.sources.location import Location
-from tillflow.sources.topic import topic_writer
+from tillflow.sources.topic import pass_on
 from tillflow.streaming.copies import drop_copies
 from tillflow.streaming.ingest import INGESTED_SCHEMA
-from tillflow.streaming.running import fan_out, start
+from tillflow.streaming.running import fan_out, start_deliveries
 
 ASSIGNED_SCHEMA = f"{INGESTED_SCHEMA}, features array<double>, cluster int, centre array<double>"
 ANSWERS_SCHEMA = (
     "request_id bigint, customer_text string, Customer_ID double, status string, "
-    "recommended array<string>, scores array<double>"
+    "recommended array<string>, scores array<double>, rating_count bigint, model_version int"
 )
 
 
 def score_to_store_and_topic(
     messages: DataFrame,
-    predictor: Predictor,
+    predictor: Predictor | SuppliedModel,
     store: Location,
     topic: Location,
     checkpoint: str,
@@ -32,28 +37,44 @@ def score_to_store_and_topic(
 ) -> list[StreamingQuery]:
     """Add a ``prediction`` to every full record, append it to ``store`` and publish it to ``topic``.
 
-    Each row is scored in place rather than joined to its prediction, so none is held back or multiplied.
+    Every message gives exactly one row in each sink.
     """
-    scored = predictor.score(decode_records(messages))
-    writers = {"store": store.stream_writer(scored), "topic": topic_writer(scored, topic)}
-    return fan_out(writers, checkpoint, every)
+    for sink in (store, topic):
+        sink.open_for_appending(messages.sparkSession)
+    sinks = {
+        "store": lambda batch, name: store.append_once(predictor.score(batch), name),
+        "topic": lambda batch, name: pass_on(predictor.score(batch), topic, name),
+    }
+    return fan_out(decode_records(messages), sinks, checkpoint, every)
 
 
 def assign_segments(
     messages: DataFrame, segmenter: Segmenter, table: Location, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
     """Append every record to ``table`` with its features and its segment. Messages never move the centres."""
-    return start(table.stream_writer(segmenter.assign(decode_records(messages))), checkpoint, every)
+    table.open_for_appending(messages.sparkSession)
+
+    def deliver(batch: DataFrame, name: str) -> None:
+        table.append_once(segmenter.assign(batch), name)
+
+    return start_deliveries(decode_records(messages), deliver, checkpoint, every)
 
 
 def serve_recommendations(
     requests: DataFrame, recommender: Recommender, answers: Location, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append exactly one answer per ``request_id`` to ``answers``, however often the request is logged."""
+    """Append exactly one answer per ``request_id`` to ``answers``, however often the request is logged.
+
+    If the recommender was loaded from a folder, each batch is answered wholly by the newest version saved there.
+    """
+    answers.open_for_appending(requests.sparkSession)
 
-    def answer(batch: DataFrame, batch_id: int) -> None:
+    def answer(batch: DataFrame, name: str) -> None:
+        nonlocal recommender
+        recommender = recommender.newest()
         with cached(batch):
-            answers.append_batch(answer_requests(recommender, batch), batch_id)
+            answered = answer_requests(recommender, batch, with_rating_count=True)
+            answers.append_once(answered.withColumn("model_version", F.lit(recommender.version).cast("int")), name)
 
     new_requests = drop_copies(requests.select("request_id", "customer_text"), "request_id")
-    return start(new_requests.writeStream.foreachBatch(answer), checkpoint, every)
+    return start_deliveries(new_requests, answer, checkpoint, every)
