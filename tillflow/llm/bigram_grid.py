@@ -54,12 +54,15 @@ def parcel_schema(numbers: Iterable[str], arrays: Iterable[str]) -> pa.Schema:
 def to_parcels(rows: Iterable[dict], schema: pa.Schema) -> pa.Table:
     """A table of ``rows`` with their arrays packed."""
     packed = [{name: pack(x) if isinstance(x, np.ndarray) else x for name, x in row.items()} for row in rows]
+    # NumPy cannot reuse what Arrow's allocator holds on to, so a worker's two peaks would add up.
+    pa.default_memory_pool().release_unused()
     return pa.Table.from_pylist(packed, schema)
 
 
 def from_parcels(parcels: pa.Table | pa.RecordBatch) -> Iterator[dict]:
     """The rows of ``parcels`` with their arrays unpacked, one at a time."""
-    for row in parcels.to_pylist():
+    for place in range(len(parcels)):
+        (row,) = parcels.slice(place, 1).to_pylist()
         yield {name: unpack(x) if isinstance(x, bytes) else x for name, x in row.items()}
 
 
@@ -83,8 +86,10 @@ class Coded(NamedTuple):
     @classmethod
     def of(cls, column: np.ndarray) -> "Coded":
         """Code a plain column."""
-        values, places = np.unique(column, return_inverse=True)
-        return cls(values, places.astype(np.int32))
+        order, places = np.argsort(column), np.empty(len(column), np.int32)
+        heads = run_heads(column[order])
+        places[order] = np.cumsum(heads, dtype=np.int32) - 1
+        return cls(column[order[heads]], places)
 
     def take(self, rows: np.ndarray) -> "Coded":
         """Some of the rows, with all the values."""

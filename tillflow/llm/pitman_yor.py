@@ -44,7 +44,7 @@ from tillflow.runtime import checkpoint
 CELL_BYTES = 2**24
 CELLS_PER_TASK = 4
 # A cell with more than this many times the mean of tokens, because of one very frequent bigram, is scored in lots.
-CROWDED_FACTOR = 2
+CROWDED_FACTOR = 3
 # What the unigram baseline adds to every count.
 BASELINE_SMOOTHING = 0.1
 
@@ -298,11 +298,12 @@ def score_documents(
 
     measures = ("n_tokens", "n_known", "base_score", "score")
     parts = _score_tokens(texts.select("rank", "tie", "text"), cells.rows, grid, sweep)
-    sums = parts.groupBy("rank", "tie").agg(*(F.sum(name).alias(name) for name in measures))
+    sums = ScratchTable(parts.groupBy("rank", "tie").agg(*(F.sum(name).alias(name) for name in measures)), "scores")
+    cells.discard()
     # Rows that repeat both id and text share a key, so their sums are shared out again.
     rows = texts.groupBy("rank", "tie").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     return (
-        rows.join(sums, ["rank", "tie"])
+        rows.join(sums.rows, ["rank", "tie"])
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .selectExpr(
             "doc_id",

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from tillflow.runtime import checkpoint, new_folder
 
 LARGEST_ID = 2**63 - 1
-SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# In force while a scratch table is written, unless the session says otherwise: its shuffle files go when it is
+# done, and Arrow batches stay small.
+SCRATCH_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def document_key() -> Column:
@@ -35,13 +40,15 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
 
 
 @contextmanager
-def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+def _scratch_settings(spark: SparkSession) -> Iterator[None]:
+    unset = [key for key in SCRATCH_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, SCRATCH_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        for key in unset:
+            spark.conf.unset(key)
 
 
 class ScratchTable:
@@ -55,7 +62,7 @@ class ScratchTable:
     def __init__(self, rows: DataFrame, purpose: str, bucket_by: tuple[int, str] | None = None):
         spark = rows.sparkSession
         self._folder = new_folder(spark, purpose)
-        with _shuffle_files_released(spark):
+        with _scratch_settings(spark):
             if bucket_by is None:
                 rows.write.parquet(self._folder)
                 self.rows = spark.read.schema(rows.schema).parquet(self._folder)
