@@ -5,9 +5,8 @@
 3. A logistic regression is trained on the label model's posteriors. It also weighs terms that no voter knows.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +21,12 @@ from tillflow.llm.words import CHUNK_BYTES, Words, chunked, map_texts, struct_of
 from tillflow.runtime import checkpoint
 
 REJECT_FROM = 0.7
+PASSAGE_WORDS = 1000
 SAMPLE_DOCUMENTS = 10_000
 MAX_TERMS = 1000
 # A mined term must explain as much as this many toxic documents would need, and this share of all.
 MIN_EXPLAINED_DOCUMENTS = 1.5
-MIN_EXPLAINED_SHARE = 0.005
+MIN_EXPLAINED_SHARE = 0.01
 # A stem gives way to a longer stem or a whole word that has this share of its weight.
 NARROWER_SHARE = 0.85
 # No feature grows beyond this density: more abuse than that is no further evidence.
@@ -51,9 +51,8 @@ def _votes(texts: pa.Array, voters: Voters) -> np.ndarray:
     return voters.read(texts, Words.of_letters(texts)).votes()
 
 
-def _features(texts: pa.Array, voters: Voters, terms: Sequence[str]) -> Cells:
+def _features(texts: pa.Array, words: Words, voters: Voters, terms: Sequence[str]) -> Cells:
     """Rows, columns and values: each term's density, each lexicon's density, its log hits, and each pattern."""
-    words = Words.of_letters(texts)
     found, readings = count_terms(words, pa.array(terms, pa.string())), voters.read(texts, words)
     pooled = np.hstack([readings.densities, np.log1p(readings.hits), readings.matched])
     rows, columns = np.nonzero(pooled)
@@ -71,10 +70,21 @@ class ToxicityModel:
     weights: np.ndarray
     bias: float
 
+    def _classify(self, texts: pa.Array, words: Words) -> np.ndarray:
+        rows, columns, values = _features(texts, words, self.voters, self.terms)
+        return _sigmoid(self.bias + np.bincount(rows, values * self.weights[columns], len(texts)))
+
     def probabilities(self, texts: pa.Array) -> pa.Array:
-        """The classifier's probability that each text is toxic."""
-        rows, columns, values = _features(texts, self.voters, self.terms)
-        return pa.array(_sigmoid(self.bias + np.bincount(rows, values * self.weights[columns], len(texts))))
+        """The probability that each text is toxic: as a whole, or in one passage that a long text would dilute."""
+        words = Words.of_letters(texts)
+        scores, long = self._classify(texts, words), words.keep((words.counts > PASSAGE_WORDS)[words.owners])
+        owners = long.owners
+        starts = np.flatnonzero((np.arange(len(owners)) - long.offsets[owners]) % PASSAGE_WORDS == 0)
+        # A text's last few words join the passage before them, in which they cannot be dense by chance.
+        starts = starts[starts + PASSAGE_WORDS <= long.offsets[owners[starts] + 1]]
+        passages = Words(long.flat, np.append(starts, len(owners)))
+        np.maximum.at(scores, owners[starts], self._classify(passages.joined(), passages))
+        return pa.array(scores)
 
 
 def _term_tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,11 +117,11 @@ def _associated_terms(sample: DataFrame, limit: int) -> list[str]:
     return chosen
 
 
-def _collect_features(sample: DataFrame, features: Callable[[pa.Array], Cells]) -> tuple[Cells, np.ndarray]:
+def _collect_features(sample: DataFrame, voters: Voters, terms: Sequence[str]) -> tuple[Cells, np.ndarray]:
     """The sparse feature matrix of a bounded sample, and its labels."""
 
     def per_text(texts: pa.Array) -> pa.Array:
-        rows, columns, values = features(texts)
+        rows, columns, values = _features(texts, Words.of_letters(texts), voters, terms)
         cells = struct_of(column=columns, value=values).take(np.argsort(rows, kind="stable"))
         return pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=len(texts))), cells)
 
@@ -125,15 +135,17 @@ def _collect_features(sample: DataFrame, features: Callable[[pa.Array], Cells])
 
 def _mine_terms(labelled: DataFrame, voters: Voters, limit: int) -> list[str]:
     """Greedily pick the terms that best supply the density which toxic texts still lack, net of their clean uses."""
-    terms = _associated_terms(labelled, limit)
-    (rows, columns, values), labels = _collect_features(labelled, partial(_features, voters=voters, terms=terms))
+    given = {term for lexicon in voters.lexicons.values() for term in lexicon}
+    terms = [term for term in _associated_terms(labelled, limit) if term not in given]
+    (rows, columns, values), labels = _collect_features(labelled, voters, terms)
     of_term = columns < len(terms)
     of_lexicon = ~of_term & (columns < len(terms) + len(voters.lexicons))
-    lacking = labels * DENSE - np.bincount(rows, values * of_lexicon, len(labels))
+    # Aiming above the voters' threshold also brings in terms that seldom occur without another.
+    lacking = labels * 2 * DENSE - np.bincount(rows, values * of_lexicon, len(labels))
     rows, columns, values = rows[of_term], columns[of_term], values[of_term]
     costs, mined = np.bincount(columns, values * (1 - labels[rows]), len(terms)), []
     while terms:
-        gains = np.bincount(columns, np.minimum(values, lacking[rows].clip(min=0)), len(terms)) - costs
+        gains = np.bincount(columns, np.minimum(values, lacking[rows].clip(0, DENSE)), len(terms)) - costs
         best = gains.argmax()
         if gains[best] < DENSE * max(MIN_EXPLAINED_DOCUMENTS, MIN_EXPLAINED_SHARE * labels.sum()):
             break
@@ -210,7 +222,7 @@ def fit_toxicity_model(
     posterior = map_texts(lambda chunk: pa.array(label_model.posterior(_votes(chunk, voters))), "double")
     sample = checkpoint(bounded_sample(texts, sample_documents).withColumn("label", posterior))
     terms = _associated_terms(sample, max_terms)
-    cells, targets = _collect_features(sample, partial(_features, voters=voters, terms=terms))
+    cells, targets = _collect_features(sample, voters, terms)
     prior = np.repeat([0, VOTER_PRIOR_WEIGHT], [len(terms), len(voters.lexicons) + len(voters.names)])
     weights, bias = _fit_logistic(*_also_without_voters(cells, targets, len(terms)), prior)
     return ToxicityModel(voters, label_model, terms, weights, bias)
