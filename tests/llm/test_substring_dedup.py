@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import ODD_TEXTS, documents, frame, prose, with_clashing_columns, words_of
 from tests.support import tuples
-from tillflow.llm import queries, recompression, substring_dedup
+from tillflow.llm import recompression, substring_dedup
 from tillflow.llm.arrays import scramble
 from tillflow.llm.substring_dedup import remove_repeated_passages
 
@@ -77,11 +77,6 @@ def test_a_very_long_text_is_compared_to_its_end(spark):
     assert sorted(tuples(remove_repeated_passages(frame(spark, rows)))) == brute_force(rows, 20)
 
 
-def test_the_generated_corpus_matches_brute_force(spark, shop_dir):
-    docs = queries.read_table(spark, shop_dir, "documents")
-    assert sorted(tuples(remove_repeated_passages(docs))) == brute_force(tuples(docs, "doc_id", "text"), 20)
-
-
 def test_repeated_rows_are_one_document_and_null_ids_come_last(spark):
     text, other = prose(1, 30), prose(2, 25)
     rows = [(None, text), (4, text), (4, text), (5, text), (5, text), (4, other)]

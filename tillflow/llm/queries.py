@@ -116,3 +116,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other numbers, names or units."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_contamination(docs, benchmark)
+
+
+QUERIES = (
+    page_main_text,
+    document_languages,
+    quality_verdicts,
+    toxicity_scores,
+    language_model_scores,
+    near_duplicate_groups,
+    repeated_passage_removal,
+    benchmark_contamination,
+    secret_spans,
+    source_mix,
+)
