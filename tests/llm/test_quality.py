@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 from itertools import pairwise
+from statistics import fmean
 
 import pytest
 
@@ -44,7 +45,7 @@ def test_the_ratio_is_that_of_two_smoothed_multinomials_and_a_tie_stays(spark):
     good, bad, asked = "a b c a b", "x x x b", " ".join(f"{word} w{place}" for place, word in enumerate("abxab" * 2))
     target, corpus, grams = ngrams(good), ngrams(good, bad), ngrams(f"a b {asked}")
     scale = target.total() / corpus.total()
-    wanted = sum(math.log((target[gram] + 5) / (corpus[gram] * scale + 5)) for gram in grams.elements()) / grams.total()
+    wanted = fmean(math.log((target[x] + 5) / (max(corpus[x] - 1, 0) * scale + 5)) for x in grams.elements())
     model = quality.fit_quality_model(documents(spark, [good]), documents(spark, [good, bad]))
     docs = frame(spark, [(None, f"a b {asked}")] * 2)
     found = quality.assess_quality(docs, model).first().assessment.log_ratio

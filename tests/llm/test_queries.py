@@ -89,7 +89,7 @@ def test_quality_verdicts(beside_docs):
     rows = beside_docs("quality_verdicts")
     measures = rows.loc[:, "n_words":"base_failed"].itertuples(index=False)
     assert list(measures) == list(map(plain_measures, rows.text)) and not rows.kept[rows.base_failed].any()
-    assert rows.kept[rows.quality == 0].mean() < 0.1 and rows.kept[rows.quality.isna()].mean() > 0.75
+    assert rows.kept[rows.quality == 0].mean() < 0.1 and rows.kept[rows.quality.isna()].mean() > 0.83
 
 
 def test_repeated_passage_removal(spark, output, docs):

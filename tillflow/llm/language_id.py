@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import group_sums
 from tillflow.llm.lattice import Lattice, Vocabulary
+from tillflow.llm.tables import sum_over_tasks
 from tillflow.llm.words import CHUNK_BYTES, Words, chunked, chunks, map_texts, struct_of, valid_text
 from tillflow.runtime import checkpoint
 
@@ -82,15 +83,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"lang": pa.repeat(language, len(words)), "text": words, "uses": uses})
 
 
-def _expect_pieces(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
+def _expect_pieces(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> np.ndarray:
     expected = np.zeros(model.log_probabilities.shape)
     for batch in chunked(batches, LATTICE_BYTES):
         for language, rows in _by_language(batch):
             row = model.languages.index(language)
             lattice = Lattice(rows["text"], model.vocabulary)
             expected[row] += lattice.expected_counts(model.log_probabilities[row], rows["uses"].to_numpy())
-    used = np.flatnonzero(expected)
-    yield pa.record_batch({"entry": used, "expected": expected.flat[used]})
+    return expected.ravel()
 
 
 def fit_language_model(docs: DataFrame, vocabulary: Vocabulary, iterations: int = ITERATIONS) -> LanguageModel:
@@ -107,10 +107,8 @@ def fit_language_model(docs: DataFrame, vocabulary: Vocabulary, iterations: int
     counted = labelled.mapInArrow(_count_words, "lang string, text string, uses long")
     words = checkpoint(counted.groupBy("lang", "text").agg(F.sum("uses").alias("uses")).sortWithinPartitions("lang"))
     for _ in range(iterations):
-        parts = words.mapInArrow(partial(_expect_pieces, model=model), "entry long, expected double")
-        totals = parts.groupBy("entry").agg(F.sum("expected").alias("expected")).toArrow()
-        counts = np.full(uniform.shape, SMOOTHING)
-        counts.flat[totals["entry"].to_numpy()] += totals["expected"].to_numpy()
+        expected = sum_over_tasks(words, partial(_expect_pieces, model=model), uniform.size)
+        counts = expected.reshape(uniform.shape) + SMOOTHING
         model = replace(model, log_probabilities=np.log(counts / counts.sum(axis=1, keepdims=True)))
     return model
 

@@ -13,16 +13,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import SpanDigests, covered, group_sums, hash_pairs
+from tillflow.llm.tables import sum_over_tasks
 from tillflow.llm.words import Words, chunked, map_texts, struct_of, valid_text
 
-BUCKETS = 2**18
+BUCKETS = 2**20
 # Imagined n-grams per bucket that pull the target towards the corpus, so a thinly filled bucket says little.
 SMOOTHING = 5.0
-# In nats per n-gram: a text goes once the target makes its n-grams about a tenth less likely than the corpus does.
-THRESHOLD = -0.1
+# In nats per n-gram: a text goes once the target makes its n-grams a seventh less likely than the corpus does.
+THRESHOLD = -0.15
 
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
@@ -42,19 +42,17 @@ def _ngram_buckets(words: Words, hashes: np.ndarray, buckets: int) -> tuple[np.n
     return (ngrams % np.uint64(buckets)).astype(np.int64), np.append(owners, owners[firsts])
 
 
-def _count_buckets(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(buckets, np.int64)
+def _count_buckets(batches: Iterator[pa.RecordBatch], buckets: int) -> np.ndarray:
+    counts = np.zeros(buckets)
     for batch in chunked(batches):
         words = Words.split(batch["text"])
         counts += np.bincount(_ngram_buckets(words, words.hashes(), buckets)[0], minlength=buckets)
-    yield pa.record_batch({"bucket": np.flatnonzero(counts), "ngrams": counts[counts > 0]})
+    return counts
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
     texts = docs.select(valid_text().alias("text"))
-    per_task = texts.mapInArrow(partial(_count_buckets, buckets=buckets), "bucket long, ngrams long")
-    totals = per_task.groupBy("bucket").agg(F.sum("ngrams").alias("ngrams")).toArrow()
-    return np.bincount(totals["bucket"].to_numpy(), totals["ngrams"].to_numpy(), buckets)
+    return sum_over_tasks(texts, partial(_count_buckets, buckets=buckets), buckets)
 
 
 @dataclass(frozen=True)
@@ -74,8 +72,10 @@ def fit_quality_model(
     trusted, raw = _bucket_counts(target, buckets), _bucket_counts(corpus, buckets)
     if not trusted.any() or not raw.any():
         return QualityModel(np.zeros(buckets))
-    # With the corpus scaled to the target's size, both smoothed multinomials have the same denominator.
-    return QualityModel(np.log(trusted + smoothing) - np.log(raw * (trusted.sum() / raw.sum()) + smoothing))
+    # The n-gram being scored is left out of the corpus, or every rare word outside the target would count against its
+    # text. With the corpus scaled to the target's size, both smoothed multinomials have the same denominator.
+    others = np.maximum(raw - 1, 0) * (trusted.sum() / raw.sum())
+    return QualityModel(np.log(trusted + smoothing) - np.log(others + smoothing))
 
 
 def _repeated_words(words: Words, hashes: np.ndarray) -> np.ndarray:

@@ -1,15 +1,18 @@
-"""Intermediate tables, document keys and bounded samples."""
+"""Intermediate tables, document keys, bounded samples and sums over tasks."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.runtime import checkpoint, new_folder
 
 LARGEST_ID = 2**63 - 1
+SLICE_LENGTH = 2**10
 # In force while a scratch table is written, unless the session says otherwise: its shuffle files go when it is
 # done, and Arrow batches stay small.
 SCRATCH_SETTINGS = {
@@ -39,6 +42,35 @@ def bounded_sample(rows: DataFrame, limit: int) -> DataFrame:
     return checkpoint(chosen.drop("draw"))
 
 
+def sum_over_tasks(rows: DataFrame, tally: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+    """The sum of the vectors of length ``size`` that ``tally`` makes of each task's batches.
+
+    The vectors are shuffled in slices and added up there, so only their sum is collected.
+    """
+
+    def as_rows(slices: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if slices:
+            yield pa.record_batch({"start": list(slices), "values": list(slices.values())})
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vector = tally(batches)
+        slices = ((start, vector[start : start + SLICE_LENGTH]) for start in range(0, size, SLICE_LENGTH))
+        return as_rows({start: values for start, values in slices if values.any()})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = {}
+        for batch in batches:
+            for start, values in zip(batch["start"].to_pylist(), batch["values"]):
+                sums[start] = sums.get(start, 0) + values.values.to_numpy()
+        return as_rows(sums)
+
+    schema, total = "start long, values array<double>", np.zeros(size)
+    summed = rows.mapInArrow(send, schema).repartition("start").mapInArrow(add, schema).toArrow()
+    for start, values in zip(summed["start"].to_pylist(), summed["values"]):
+        total[start : start + SLICE_LENGTH] = values.values
+    return total
+
+
 @contextmanager
 def _scratch_settings(spark: SparkSession) -> Iterator[None]:
     unset = [key for key in SCRATCH_SETTINGS if spark.conf.get(key, None) is None]
