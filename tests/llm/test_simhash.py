@@ -69,8 +69,9 @@ def test_crowded_buckets_and_long_chains_lose_no_link(spark, setting, distance,
     assert sorted(tuples(grouped)) == sorted(zip(prints, smallest_reachable(prints, prints, distance)))
 
 
-def test_components_do_not_depend_on_how_links_are_batched(spark, setting):
-    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+@pytest.mark.parametrize("batch_rows", [1, 16])
+def test_components_do_not_depend_on_how_links_are_batched(spark, setting, batch_rows):
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     path = random.Random(1).sample(range(100), 100)
     links = [*pairwise(path), *((999, leaf) for leaf in range(200, 300)), (500, 500), (1, 0), (1, 0)]
     roots = component_roots(frame(spark, links, "node long, parent long"))

@@ -29,8 +29,20 @@ def as_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return nodes[linked], nodes[roots[linked]]
 
 
-def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def whole_groups(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Regroup batches that are sorted by ``column``, so that no value of it straddles two."""
+    held = []
     for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        values = rows[column].to_numpy()
+        last_start = np.searchsorted(values, values[-1])
+        yield rows[:last_start]
+        held = [rows[last_start:]]
+    yield from held
+
+
+def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in whole_groups(batches, "node"):
         nodes, parents = as_stars(batch["node"].to_numpy(), batch["parent"].to_numpy())
         yield pa.record_batch({"node": nodes, "parent": parents})
 
@@ -38,14 +50,14 @@ def _merge_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def component_roots(links: DataFrame) -> DataFrame:
     """From links ``node, parent``, one row for each node that is not the smallest of its component, with that one.
 
-    Links are grouped by their larger end, so the centre of a large component draws no rows to one task there. In
-    the join on the smaller end both sides are plain shuffles, which lets adaptive execution split it.
+    Pass links that each task has thinned with :func:`as_stars`. They are grouped by their larger end, which then
+    has one link per batch at most. Only the join on the smaller end meets the centre of a large component, and both
+    its sides are plain shuffles, so adaptive execution splits it.
     """
     links = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
     while True:
-        links = checkpoint(
-            links.hint("rebalance", "node").sortWithinPartitions("node").mapInArrow(_merge_batches, LINK_SCHEMA)
-        )
+        by_node = links.repartition("node").sortWithinPartitions("node")
+        links = checkpoint(by_node.mapInArrow(_merge_batches, LINK_SCHEMA))
         above = checkpoint(
             links.groupBy("node")
             .agg(F.min("parent").alias("grandparent"), F.expr("count(*) > 1 AS forked"))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import group_sums, offsets_of
-from tillflow.llm.components import LINK_SCHEMA, as_stars, component_roots
+from tillflow.llm.components import LINK_SCHEMA, as_stars, component_roots, whole_groups
 from tillflow.llm.tables import document_key
 from tillflow.llm.words import Words, hash_strings, map_texts
 from tillflow.operators.joins import lookup_join, salted_join
@@ -132,22 +132,10 @@ def _split_crowded(entries: DataFrame, ring: Ring, limit: int) -> DataFrame:
         )
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Regroup batches that are sorted by bucket, so that no bucket straddles two."""
-    held = []
-    for batch in batches:
-        rows = pa.concat_batches([*held, batch])
-        buckets = rows["bucket"].to_numpy()
-        last_start = np.searchsorted(buckets, buckets[-1])
-        yield rows[:last_start]
-        held = [rows[last_start:]]
-    yield from held
-
-
 def _link_buckets(batches: Iterator[pa.RecordBatch], ring: Ring) -> Iterator[pa.RecordBatch]:
     """A spanning forest of the close pairs in each bucket, which has fewer links than the bucket has members."""
     chains = [(ring.chain_masks(length), ring.budget(length)) for length in range(2, ring.size)]
-    for batch in _whole_buckets(batches):
+    for batch in whole_groups(batches, "bucket"):
         buckets, starts, prints = (batch[name].to_numpy() for name in ("bucket", "start", "fingerprint"))
         followers = np.searchsorted(buckets, buckets, "right") - np.arange(len(buckets)) - 1
         active, nodes, parents = np.arange(len(buckets)), prints[:0], prints[:0]
