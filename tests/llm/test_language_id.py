@@ -55,7 +55,7 @@ def test_short_held_out_texts_are_identified(spark, model):
 
 def test_odd_texts_have_defined_results_and_long_ones_count_in_full(spark, model):
     mostly_two = f"{prose(1, 5000, LANGUAGES['one'])} {prose(2, 50_000, LANGUAGES['two'])}"
-    texts = [None, "", "12 + 3 😀", "́", mostly_two, mostly_two, "ter" * 2000, "中文"]
+    texts = [None, "", "12 + 3 😀", "́", mostly_two, mostly_two, "ter" * 500_000, "中文"]
     found = by_id(identify_language(with_clashing_columns(documents(spark, texts), "language"), model), "language")
     assert [tuple(row) for row in found[:7]] == [*[("und", 0.0)] * 4, ("two", 1.0), ("two", 1.0), ("one", 1.0)]
     assert found[7].code in LANGUAGES

@@ -34,6 +34,8 @@ MAX_LANGUAGES = 512
 # Larger chunks repeat more of their words; the lattices of those words are built a little at a time.
 TEXT_BYTES = 4 * CHUNK_BYTES
 LATTICE_BYTES = 2**16
+# The forward algorithm takes a step per byte of the longest word, so a longer run of letters is several words.
+WORD_LETTERS = 256
 
 
 def default_vocabulary() -> Vocabulary:
@@ -41,6 +43,13 @@ def default_vocabulary() -> Vocabulary:
     return Vocabulary.load(Path(os.environ[VOCABULARY_FOLDER_VARIABLE]) / VOCABULARY_FILE)
 
 
+def _words(texts: pa.Array) -> Words:
+    words = Words.of_letters(texts)
+    if pc.binary_length(words.flat).to_numpy().max(initial=0) <= WORD_LETTERS:
+        return words
+    return Words.split(pc.replace_substring_regex(words.joined(), rf"\S{{{WORD_LETTERS}}}", r"\0 "))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``log_probabilities[language, piece]``, with the languages in code point order."""
@@ -52,7 +61,7 @@ class LanguageModel:
 
     def log_likelihoods(self, texts: pa.Array) -> np.ndarray:
         """The log-probability of each text's lower-case words in each language."""
-        words = Words.of_letters(texts)
+        words = _words(texts)
         different, places = words.distinct()
         by_word = np.zeros((len(self.languages), len(different)))
         for part in chunks(different, LATTICE_BYTES):
@@ -79,7 +88,7 @@ def _by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, pa.RecordBatch]]:
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in chunked(batches, TEXT_BYTES):
         for language, rows in _by_language(batch):
-            words, uses = Words.of_letters(rows["text"]).flat.value_counts().flatten()
+            words, uses = _words(rows["text"]).flat.value_counts().flatten()
             yield pa.record_batch({"lang": pa.repeat(language, len(words)), "text": words, "uses": uses})
 
 

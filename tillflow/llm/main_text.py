@@ -60,6 +60,7 @@ class Element(NamedTuple):
     block: int
     serial: int
     excluded: bool
+    linked: bool
 
 
 class Block(NamedTuple):
@@ -78,8 +79,8 @@ def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
     if not attributes or tag in ("html", "body", "main"):
         return False
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).lower()
-    # A class such as "has-sidebar" describes the layout around the element, not the element.
-    words = re.findall(r"[a-z]+", re.sub(r"\b(?:has|with|no)[-_]\S+", "", names))
+    # Classes such as "has-sidebar" and "tag-social" describe a layout or a topic, not the element.
+    words = re.findall(r"[a-z]+", re.sub(r"\b(?:has|with|no|tag|category)[-_]\S+", "", names))
     return not FURNITURE_WORDS.isdisjoint(words) or "display:none" in attributes.get("style", "").replace(" ", "")
 
 
@@ -90,7 +91,7 @@ class BlockReader(HTMLParser):
         super().__init__()
         self.blocks: list[Block] = []
         self.last_inside: dict[int, int] = {}
-        self._stack = [Element("", 0, 0, 0, False)]
+        self._stack = [Element("", 0, 0, 0, False, False)]
         self._open: Counter[str] = Counter()
         self._paths: dict[tuple[int, str, str], int] = {}
         self._pieces: list[str] = []
@@ -109,14 +110,14 @@ class BlockReader(HTMLParser):
             self._end_block()
             while self._stack[self._stack[-1].block].tag in ("p", *IMPLIED_ENDS.get(tag, ())):
                 self._pop()
-        _, path, block, _, excluded = self._stack[-1]
+        _, path, block, _, excluded, linked = self._stack[-1]
         if is_block:
             step = (path, tag, re.sub(r"\d+", "", attributes.get("class") or attributes.get("id", "")))
             path, block = self._paths.setdefault(step, len(self._paths) + 1), len(self._stack)
         self._serial += 1
         self._open[tag] += 1
         excluded = (excluded and tag != "main") or _is_furniture(tag, attributes)
-        self._stack.append(Element(tag, path, block, self._serial, excluded))
+        self._stack.append(Element(tag, path, block, self._serial, excluded, linked or "href" in attributes))
 
     def handle_endtag(self, tag):
         remaining = self._open[tag] - 1
@@ -126,7 +127,7 @@ class BlockReader(HTMLParser):
     def handle_data(self, data):
         if not self._stack[-1].excluded:
             self._pieces.append(data)
-            self._link_chars += len(data) if self._open["a"] else 0
+            self._link_chars += len(data) if self._stack[-1].linked else 0
 
     def close(self):
         super().close()
@@ -175,8 +176,8 @@ def _smoothed(features: np.ndarray, page: BlockReader) -> np.ndarray:
 
 def _main_text(html: str, threshold: float) -> str:
     page = BlockReader()
-    # Browsers read a marked section as a comment, whereas the parser raises on those that it does not know.
-    page.feed(html.replace("<![", "<!_["))
+    # The parser raises on unknown marked sections, which browsers take for comments, and on endless character numbers.
+    page.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.replace("<![", "<!_[")))
     page.close()
     if not page.blocks:
         return ""

@@ -120,7 +120,7 @@ def _log_transitions(counts: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class RandomnessModel:
-    """First-order chains: ``log_transitions[previous, next, chain]``, and whether each chain ``is_random``."""
+    """First-order chains: ``log_transitions[chain, previous, next]``, and whether each chain ``is_random``."""
 
     log_transitions: np.ndarray
     is_random: np.ndarray
@@ -128,11 +128,11 @@ class RandomnessModel:
     def evidence(self, tokens: list[str]) -> np.ndarray:
         """Each token's log-likelihood ratio of an even mixture of the random chains to one of the ordinary."""
         states = _states("".join(f" {token}" for token in tokens))
-        steps = np.flatnonzero(states)
+        previous, following = states[:-1][states[1:] > 0], states[states > 0]
         offsets = offsets_of([len(token) for token in tokens])
-        likelihoods = group_sums(self.log_transitions[states[steps - 1], states[steps]], offsets)
+        likelihoods = np.array([group_sums(chain[previous, following], offsets) for chain in self.log_transitions])
         random, ordinary = (
-            np.logaddexp.reduce(likelihoods[:, chains], axis=1) - np.log(chains.sum())
+            np.logaddexp.reduce(likelihoods[chains]) - np.log(chains.sum())
             for chains in (self.is_random, ~self.is_random)
         )
         return random - ordinary
@@ -161,7 +161,7 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
     for table, chain in zip(counts, chains):
         states = _states("".join(chain.counts))
         table[states[::2], states[1::2]] = list(chain.counts.values())
-    tables = np.stack([_log_transitions(table) for table in counts], axis=-1).astype(np.float32)
+    tables = np.stack([_log_transitions(table) for table in counts])
     return RandomnessModel(tables, np.array([chain.is_random for chain in chains]))
 
 
