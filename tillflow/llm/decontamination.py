@@ -66,17 +66,17 @@ def _with_templates(texts: DataFrame, with_names: bool = True) -> DataFrame:
     return lowered.withColumn("template", template).drop("text", "written")
 
 
-def _window(column: str, start: Column, width: Column | int) -> Column:
-    return F.slice(column, start + 1, width)
+def _window(column: str, start: Column, width: Column) -> Column:
+    """Some elements of an array. Inside a lambda, ``slice`` would copy the whole array every time."""
+    return F.transform(F.sequence(start, start + width - 1), lambda place: F.get(column, place))
 
 
-def _hash(tokens: Column) -> Column:
-    return F.xxhash64(F.concat_ws(" ", tokens))
+def _token_hashes(tokens: Column | str) -> Column:
+    return F.transform(tokens, lambda token: F.xxhash64(token))
 
 
-def _starts(width: Column | int) -> Column:
-    last = F.size("template") - width
-    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+def _hash(tokens: str) -> Column:
+    return F.xxhash64(_token_hashes(tokens))
 
 
 def _described(start: Column, width: Column) -> Column:
@@ -89,14 +89,15 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     templates = _with_templates(items).union(_with_templates(items, with_names=False))
     width = F.least(F.size("template"), F.lit(rules.window))
+    starts = F.sequence(F.lit(0), F.size("template") - width)
     windows = templates.select(
         "item_id",
         F.least(F.size("template"), F.lit(rules.min_tokens)).alias("needed"),
         (F.size("tokens") - F.size(F.array_distinct("tokens"))).alias("repeats"),
-        F.inline(F.transform(_starts(width), lambda start: _described(start, width))),
+        F.inline(F.transform(starts, lambda start: _described(start, width))),
     )
     fixed = F.filter("template", lambda token: ~token.isin(NUMBER, NAME, UNIT))
-    return windows.where(F.size(fixed) >= rules.min_fixed_tokens).withColumn("window_hash", _hash(F.col("template")))
+    return windows.where(F.size(fixed) >= rules.min_fixed_tokens).withColumn("window_hash", _hash("template"))
 
 
 def _hits(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
@@ -105,11 +106,18 @@ def _hits(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
     The pass over the corpus carries only hashes and positions. Tokens are cut for the texts that had a hit.
     """
     widths = sorted(row[0] for row in item_windows.select(F.size("template")).distinct().collect())
-    hashes = F.transform(_starts(F.col("width")), lambda start: _hash(_window("template", start, F.col("width"))))
+    count = F.greatest(F.size("hashes") - F.col("width") + 1, F.lit(0))
+    # Shifted copies of a text zip into its windows. A narrower one ends in nulls, which its hash passes over.
+    shifted = (
+        F.slice("hashes", step + 1, F.when(F.col("width") > step, count).otherwise(0))
+        for step in range(max(widths, default=1))
+    )
     windows = (
         _with_templates(texts)
-        .select("text_key", "template", F.explode(F.lit(widths).cast("array<int>")).alias("width"))
-        .select("text_key", "width", F.posexplode(hashes).alias("start", "window_hash"))
+        .select("text_key", _token_hashes("template").alias("hashes"))
+        .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
+        .select("text_key", "width", F.posexplode(F.arrays_zip(*shifted)).alias("start", "window"))
+        .select("text_key", "width", "start", F.xxhash64("window").alias("window_hash"))
     )
     found = lookup_join(windows, checkpoint(item_windows.select("window_hash").distinct()), ["window_hash"], "inner")
     places = checkpoint(found.groupBy("text_key").agg(F.collect_set(F.struct("start", "width")).alias("places")))
@@ -122,8 +130,8 @@ def _attributed(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
     """Add each hit's ``item``: one with the very same tokens, else one whose slots constrain it least."""
     item = F.min(F.struct("needed", "repeats", "item_id", "tokens"))
     by_template = checkpoint(item_windows.groupBy("window_hash").agg(item.alias("alike")))
-    by_tokens = checkpoint(item_windows.groupBy(_hash(F.col("tokens")).alias("token_hash")).agg(item.alias("same")))
-    hashed = hits.withColumns({"window_hash": _hash(F.col("template")), "token_hash": _hash(F.col("tokens"))})
+    by_tokens = checkpoint(item_windows.groupBy(_hash("tokens").alias("token_hash")).agg(item.alias("same")))
+    hashed = hits.withColumns({"window_hash": _hash("template"), "token_hash": _hash("tokens")})
     joined = lookup_join(lookup_join(hashed, by_template, ["window_hash"]), by_tokens, ["token_hash"])
     return joined.select(*hits.columns, F.expr("coalesce(same, alike) AS item"), F.expr("same IS NOT NULL AS verbatim"))
 
