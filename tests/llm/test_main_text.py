@@ -39,6 +39,8 @@ CASES = {
     "broken markup": (f"</div><P><b>{ONE}<br><p>{TWO}</i></p><![odd]><![if x]><p>1 < 2", [ONE, TWO, "1 < 2"]),
     "endless number": (f"<p>a&#{'9' * 5000};b&#{'0' * 5000}65;</p>", ["a\ufffdbA"]),
     "open anchor": (f"<a name=top><article class='post tag-social'><p>{ONE}</p></article>", [ONE]),
+    "endless tags": (ONE + "<a " * 100_000, [ONE]),
+    "endless comments": (ONE + "<!-- " * 100_000, [ONE]),
     "tied paths": ("<div class=a>One two.</div><div class=b>Six ten.</div>", ["One two.", "Six ten."]),
     "plain text": ("just words", ["just words"]),
     "very long": (f"<p>{ONE}</p>" * 5000, [ONE] * 5000),

@@ -10,7 +10,7 @@ import math
 import re
 from collections import Counter
 from functools import partial
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 import numpy as np
@@ -51,6 +51,19 @@ IMPLIED_ENDS = {
 }
 PUNCTUATION = ".,;:!?…。、，；：！？،؟।"
 
+# Markup that is never closed runs to the end of the page, as in a browser. No alternative can fail once it has begun,
+# so reading takes linear time even on hostile pages, which that of the standard library's parser does not.
+MARKUP = re.compile(
+    r"""<!--(?:-?>|.*?(?:--!?>|\Z))
+      | <(?P<raw>script|style|textarea|title)(?=[\s>])(?![^<>]*/>).*?(?:</(?P=raw)\b[^>]*>?|\Z)
+      | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*)>?
+      | <[!?/][^>]*>?""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]+)\s*(?:=\s*("[^"]*|'[^']*|\S*)["']?)?""")
+# Eight digits are beyond every character already, and thousands of them would be too many to convert.
+CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+
 
 class Element(NamedTuple):
     """An open element. ``block`` is the stack position of the innermost block, which may be the element itself."""
@@ -78,17 +91,16 @@ def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).lower()
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     # Classes such as "has-sidebar" and "tag-social" describe a layout or a topic, not the element.
     words = re.findall(r"[a-z]+", re.sub(r"\b(?:has|with|no|tag|category)[-_]\S+", "", names))
     return not FURNITURE_WORDS.isdisjoint(words) or "display:none" in attributes.get("style", "").replace(" ", "")
 
 
-class BlockReader(HTMLParser):
-    """Collects a page's visible blocks with the numbers of their tag paths. Unclosed and stray tags are tolerated."""
+class Page:
+    """A page's visible blocks with the numbers of their tag paths. Unclosed and stray tags are tolerated."""
 
-    def __init__(self):
-        super().__init__()
+    def __init__(self, html: str):
         self.blocks: list[Block] = []
         self.last_inside: dict[int, int] = {}
         self._stack = [Element("", 0, 0, 0, False, False)]
@@ -96,15 +108,28 @@ class BlockReader(HTMLParser):
         self._paths: dict[tuple[int, str, str], int] = {}
         self._pieces: list[str] = []
         self._link_chars = self._serial = 0
+        self._read(html)
+
+    def _read(self, html: str) -> None:
+        position = 0
+        for markup in MARKUP.finditer(html):
+            self._add_text(html[position : markup.start()])
+            position, tag = markup.end(), (markup["tag"] or "").lower()
+            if tag and not markup["end"]:
+                pairs = ATTRIBUTE.findall(markup["attributes"].lower())
+                self._start(tag, {name: value.lstrip("\"'") for name, value in pairs})
+            if tag and (markup["end"] or markup["attributes"].endswith("/")):
+                self._end(tag)
+        self._add_text(html[position:])
+        self._end_block()
 
-    def handle_starttag(self, tag, attrs):
+    def _start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in VOID_TAGS:
             if tag == "br":
-                self.handle_data(" ")
+                self._add_text(" ")
             elif tag == "hr":
                 self._end_block()
             return
-        attributes = {name: value or "" for name, value in attrs}
         is_block = tag not in INLINE_TAGS and tag not in UNSEEN_TAGS
         if is_block:
             self._end_block()
@@ -119,19 +144,15 @@ class BlockReader(HTMLParser):
         excluded = (excluded and tag != "main") or _is_furniture(tag, attributes)
         self._stack.append(Element(tag, path, block, self._serial, excluded, linked or "href" in attributes))
 
-    def handle_endtag(self, tag):
+    def _end(self, tag: str) -> None:
         remaining = self._open[tag] - 1
         while 0 <= remaining < self._open[tag]:
             self._pop()
 
-    def handle_data(self, data):
-        if not self._stack[-1].excluded:
-            self._pieces.append(data)
-            self._link_chars += len(data) if self._stack[-1].linked else 0
-
-    def close(self):
-        super().close()
-        self._end_block()
+    def _add_text(self, source: str) -> None:
+        if source and not self._stack[-1].excluded:
+            self._pieces.append(unescape(CHARACTER_NUMBER.sub(r"&#\1", source)))
+            self._link_chars += len(self._pieces[-1]) if self._stack[-1].linked else 0
 
     def _pop(self) -> None:
         if self._stack[-1].block == len(self._stack) - 1:
@@ -161,7 +182,7 @@ def _path_features(blocks: list[Block], paths: np.ndarray) -> tuple[np.ndarray,
     return features, length / np.bincount(paths, sizes)
 
 
-def _smoothed(features: np.ndarray, page: BlockReader) -> np.ndarray:
+def _smoothed(features: np.ndarray, page: Page) -> np.ndarray:
     """Gaussian means over nearby blocks, in which little crosses the border of a neighbour's container."""
     serials, firsts = np.array([(block.serial, block.container) for block in page.blocks]).T
     lasts = np.array([page.last_inside.get(block.container, math.inf) for block in page.blocks])
@@ -175,10 +196,7 @@ def _smoothed(features: np.ndarray, page: BlockReader) -> np.ndarray:
 
 
 def _main_text(html: str, threshold: float) -> str:
-    page = BlockReader()
-    # The parser raises on unknown marked sections, which browsers take for comments, and on endless character numbers.
-    page.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html.replace("<![", "<!_[")))
-    page.close()
+    page = Page(html)
     if not page.blocks:
         return ""
     paths = np.unique([block.path for block in page.blocks], return_inverse=True)[1]
