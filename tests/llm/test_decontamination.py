@@ -32,6 +32,8 @@ def embedded(passage: str) -> str:
 CASES = {
     "copy": (embedded(QUESTION), True, 1),
     "upper case": (embedded(QUESTION.upper()), True, 1),
+    "title case": (embedded(QUESTION.title()), True, 1),
+    "copied slots": (embedded(ITEMS[3][1]), True, 4),
     "other layout": (QUESTION.lower().replace(" ", " |\n").replace(",", ""), True, 1),
     "new values": (embedded(WALK.format("Zoë", "1,200.5", "km", "Li", "Zoë", "1,200.5", "km", "Li")), True, 1),
     "written number": (WALK.format("Ada", "seven", "yards", "Bo", "Ada", "seven", "yards", "Bo"), True, 1),

@@ -41,7 +41,8 @@ class LeakRules:
 
     # The length of a window. A shorter item is one window.
     window: int = 8
-    # A window with fewer tokens outside slots would match any list of names or numbers, and is not indexed.
+    # A window with fewer tokens outside slots would fit any list of names or numbers, so only its very tokens match.
+    # An item with fewer tokens in all matches nothing.
     min_fixed_tokens: int = 4
     # A passage leaks from this many matched tokens, or from all tokens of a shorter item.
     min_tokens: int = 13
@@ -96,12 +97,14 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
         (F.size("tokens") - F.size(F.array_distinct("tokens"))).alias("repeats"),
         F.inline(F.transform(starts, lambda start: _described(start, width))),
     )
-    fixed = F.filter("template", lambda token: ~token.isin(NUMBER, NAME, UNIT))
-    return windows.where(F.size(fixed) >= rules.min_fixed_tokens).withColumn("window_hash", _hash("template"))
+    fixed = F.size(F.filter("template", lambda token: ~token.isin(NUMBER, NAME, UNIT)))
+    return windows.where(F.size("tokens") >= rules.min_fixed_tokens).withColumns(
+        {"template_hash": F.when(fixed >= rules.min_fixed_tokens, _hash("template")), "token_hash": _hash("tokens")}
+    )
 
 
 def _hits(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """The windows of each different text whose template is an item's: ``text_key, start, tokens, template``.
+    """The windows of each different text that match an item's: ``text_key, start, tokens, template``.
 
     The pass over the corpus carries only hashes and positions. Tokens are cut for the texts that had a hit.
     """
@@ -114,12 +117,13 @@ def _hits(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
     )
     windows = (
         _with_templates(texts)
-        .select("text_key", _token_hashes("template").alias("hashes"))
+        .select("text_key", F.explode(F.array(_token_hashes("template"), _token_hashes("tokens"))).alias("hashes"))
         .withColumn("width", F.explode(F.lit(widths).cast("array<int>")))
         .select("text_key", "width", F.posexplode(F.arrays_zip(*shifted)).alias("start", "window"))
         .select("text_key", "width", "start", F.xxhash64("window").alias("window_hash"))
     )
-    found = lookup_join(windows, checkpoint(item_windows.select("window_hash").distinct()), ["window_hash"], "inner")
+    index = item_windows.selectExpr("stack(2, template_hash, token_hash) AS window_hash").dropna().distinct()
+    found = lookup_join(windows, checkpoint(index), ["window_hash"], "inner")
     places = checkpoint(found.groupBy("text_key").agg(F.collect_set(F.struct("start", "width")).alias("places")))
     suspects = lookup_join(texts, places.select("text_key"), ["text_key"], "inner").dropDuplicates(["text_key"])
     described = F.transform("places", lambda place: _described(place["start"], place["width"]))
@@ -129,10 +133,10 @@ def _hits(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
 def _attributed(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
     """Add each hit's ``item``: one with the very same tokens, else one whose slots constrain it least."""
     item = F.min(F.struct("needed", "repeats", "item_id", "tokens"))
-    by_template = checkpoint(item_windows.groupBy("window_hash").agg(item.alias("alike")))
-    by_tokens = checkpoint(item_windows.groupBy(_hash("tokens").alias("token_hash")).agg(item.alias("same")))
-    hashed = hits.withColumns({"window_hash": _hash("template"), "token_hash": _hash("tokens")})
-    joined = lookup_join(lookup_join(hashed, by_template, ["window_hash"]), by_tokens, ["token_hash"])
+    by_template = checkpoint(item_windows.groupBy("template_hash").agg(item.alias("alike")))
+    by_tokens = checkpoint(item_windows.groupBy("token_hash").agg(item.alias("same")))
+    hashed = hits.withColumns({"template_hash": _hash("template"), "token_hash": _hash("tokens")})
+    joined = lookup_join(lookup_join(hashed, by_template, ["template_hash"]), by_tokens, ["token_hash"])
     return joined.select(*hits.columns, F.expr("coalesce(same, alike) AS item"), F.expr("same IS NOT NULL AS verbatim"))
 
 
