@@ -1,7 +1,6 @@
 """One store that is loaded from exports, topped up from the topic, and then serves every reporting and upkeep job."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow.functions.dates import sale_day
 from tillflow.jobs.dashboard import refresh_dashboard, update_daily_report

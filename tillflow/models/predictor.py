@@ -7,7 +7,6 @@ from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillflow.models.dictionaries import Dictionaries
 from tillflow.models.features import coordinates, feature_vector, spread_for_fitting, with_coordinates

@@ -15,6 +15,8 @@ DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 # A key with more than this share of the rows is split. There can be at most 2,000 such keys.
 HOT_KEY_SHARE = 0.001
 WORD_BYTES = 8
+# What the hash table of a broadcast join adds to each row.
+ROW_OVERHEAD_BYTES = 48
 
 
 def _variable_bytes(field: StructField) -> str:
@@ -32,7 +34,7 @@ def fits_in_broadcast(table: DataFrame) -> bool:
     """Measure ``table`` against the limit in ``spark.tillflow.broadcastLimitBytes``."""
     limit = int(table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     row_bytes = " + ".join(f"{WORD_BYTES}L + coalesce({_variable_bytes(field)}, 0)" for field in table.schema)
-    return table.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    return table.selectExpr(f"coalesce(sum({ROW_OVERHEAD_BYTES} + {row_bytes}), 0)").first()[0] <= limit
 
 
 def salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
