@@ -23,11 +23,12 @@ CASES = {
     "only paths tell": (
         f"""<div class=a><ul>{LINKS}</ul></div><div class=b><div>Sign in, or register.</div></div>
         <div class=c><h2>Title</h2><p>{ONE}</p><p>Yes.</p><p>{TWO}</p><p>{THREE}</p><ul>{LINKS}</ul></div>
-        <div class=d><div><p>Nice post!</p></div><div><p>Thanks, all.</p></div></div><div class=e>Made in 2020.</div>""",
+        <div class=d><div><p>Nice post!</p></div><div><p>Thanks, all.</p></div></div>
+        <div class=e>Made in 2020.</div>""",
         ["Title", ONE, "Yes.", TWO, THREE],
     ),
     "lists and quotations inside": (
-        f"<main><p>{ONE}<h2>Steps</h2><ul><li>Stir<li>Wait<li>Serve</ul><p>{TWO}<blockquote><p>Well.</blockquote></main>",
+        f"<main><p>{ONE}<h2>Steps</h2><ul><li>Stir<li>Wait<li>Serve</ul><p>{TWO}<blockquote><p>Well.</blockquote>",
         [ONE, "Steps", "Stir", "Wait", "Serve", TWO, "Well."],
     ),
     "table layout": (f"<table><tr><td class=l><ul>{LINKS}</ul><td class=r><p>{ONE}<p>{TWO}</table>", [ONE, TWO]),

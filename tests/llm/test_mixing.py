@@ -37,7 +37,8 @@ def test_copies_are_the_inverse_distribution_at_each_hash(spark, setting, broadc
 
 
 def test_sources_reach_their_shares_of_the_text_in_one_repeatable_order(spark):
-    rows = [(n, *(("x" * 9, "hot") if n % 10 else ("y" * 99, "long") if n % 20 else ("z", None))) for n in range(20_000)]
+    kinds = [("z", None), *[("x" * 9, "hot")] * 9, ("y" * 99, "long"), *[("x" * 9, "hot")] * 9]
+    rows = [(number, *kind) for number, kind in enumerate(kinds * 1000)]
     docs, weights = frame(spark, rows, SOURCED_SCHEMA), {"hot": 5, "long": 4.5, None: 0.5, "absent": 7}
     mixed = mixing.mix_sources(docs, weights, epochs=2.0)
     assert not any(node in final_plan(mixed) for node in ("Python", "Pandas", "InArrow", "SinglePartition"))
