@@ -20,30 +20,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillflow.llm.arrays import owners_of, run_heads
-from tillflow.llm.words import Words, chunked, hash_strings, in_lots
+from tillflow.llm.arrays import offsets_of, run_heads
+from tillflow.llm.words import Words, chunked, chunks, hash_strings, in_lots
 
 # A task deals this much text, or this many relayed bigrams, at a time.
 BLOCK_BYTES = 2**23
 BLOCK_BIGRAMS = 2**20
+# Splitting takes ten times the memory of its result, so a block is split into words in smaller pieces.
+SPLIT_BYTES = 2**20
 # Ends a text, and is the context of a text's first word. No word can be a space.
 BOUNDARY = " "
+# Parquet's own codings gain nothing on parcels, and take large buffers outside the heap for them.
+PARCEL_FILES = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 def pack(values: np.ndarray) -> bytes:
     """Compress an array with its bytes grouped by significance, which is where small and sorted numbers repeat."""
-    if values.dtype.kind == "i" and values.min(initial=0) >= 0 and values.max(initial=0) < 2**32:
+    if values.dtype.kind == "i" and values.min(initial=0) >= 0 and values.max(initial=0) < 2**31:
         values = values.astype(np.min_scalar_type(values.max(initial=0)))
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
     return values.dtype.char.encode() + zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
-    """The array that :func:`pack` was given, with small integers as 64-bit ones."""
+    """The array that :func:`pack` was given, with small integers as 32-bit ones."""
     kind = np.dtype(chr(packed[0]))
     planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(kind.itemsize, -1)
     values = np.column_stack(planes).view(kind).ravel()
-    return values.astype(np.int64) if kind.kind in "iu" and kind.itemsize < 8 else values
+    return values.astype(np.int32) if kind.kind in "iu" and kind.itemsize < 8 else values
 
 
 def parcel_schema(numbers: Iterable[str], arrays: Iterable[str]) -> pa.Schema:
@@ -78,7 +82,7 @@ def runs_of(targets: np.ndarray) -> Iterator[tuple[int, slice]]:
 
 
 class Coded(NamedTuple):
-    """A column as its sorted, different ``values`` and each row's place among them."""
+    """A column as its different ``values`` and each row's place among them. Both constructors sort the values."""
 
     values: np.ndarray
     places: np.ndarray
@@ -91,6 +95,17 @@ class Coded(NamedTuple):
         places[order] = np.cumsum(heads, dtype=np.int32) - 1
         return cls(column[order[heads]], places)
 
+    @classmethod
+    def joined(cls, parts: Sequence["Coded"]) -> "Coded":
+        """The rows of several coded columns, one after another."""
+        values, renumbered = cls.of(np.concatenate([part.values for part in parts]))
+        firsts = offsets_of([len(part.values) for part in parts])
+        return cls(values, np.concatenate([renumbered[first:][part.places] for first, part in zip(firsts, parts)]))
+
+    def repeat(self, times: np.ndarray) -> "Coded":
+        """Each row so many times."""
+        return Coded(self.values, np.repeat(self.places, times))
+
     def take(self, rows: np.ndarray) -> "Coded":
         """Some of the rows, with all the values."""
         return Coded(self.values, self.places[rows])
@@ -99,30 +114,32 @@ class Coded(NamedTuple):
 Bigrams = dict[str, Coded]
 
 
-def bigrams_of(texts: pa.Array) -> tuple[Bigrams, np.ndarray]:
-    """The hashed ``context`` and ``word`` of every token, each text's end included, and the text that it is in."""
+def _tokens_of(texts: pa.Array) -> tuple[Coded, np.ndarray]:
     words = Words.split(pc.ascii_lower(texts))
     different, places = words.distinct()
-    vocabulary = Coded.of(hash_strings(pa.concat_arrays([different, pa.array([BOUNDARY])])))
-    tokens = vocabulary.take(np.insert(places, words.offsets[1:], len(different)))
-    return {"context": Coded(tokens.values, np.roll(tokens.places, 1)), "word": tokens}, owners_of(words.counts + 1)
+    hashes = hash_strings(pa.concat_arrays([different, pa.array([BOUNDARY])]))
+    return Coded(hashes, np.insert(places, words.offsets[1:], len(different))), words.counts + 1
+
+
+def bigrams_of(texts: pa.Array) -> tuple[Bigrams, np.ndarray]:
+    """The hashed ``context`` and ``word`` of every token, each text's end included, and the tokens per text."""
+    pieces, counts = zip(*(_tokens_of(texts[part]) for part in chunks(texts, SPLIT_BYTES)))
+    tokens = Coded.joined(pieces)
+    return {"context": Coded(tokens.values, np.roll(tokens.places, 1)), "word": tokens}, np.concatenate(counts)
 
 
 def merge_bigrams(parcels: Iterable[dict], columns: Sequence[str]) -> Bigrams:
     """The rows of several parcels together."""
-    values, places = {name: [] for name in columns}, {name: [] for name in columns}
-    seen = dict.fromkeys(columns, 0)
+    parts = {name: [] for name in columns}
     for parcel in parcels:
         for name in columns:
-            values[name].append(parcel[f"{name}_values"])
-            places[name].append((parcel[f"{name}_places"] + seen[name]).astype(np.int32))
-            seen[name] += len(values[name][-1])
-    return {name: Coded.of(np.concatenate(values.pop(name))).take(np.concatenate(places.pop(name))) for name in columns}
+            parts[name].append(Coded(parcel[f"{name}_values"], parcel[f"{name}_places"]))
+    return {name: Coded.joined(parts.pop(name)) for name in columns}
 
 
-def merged_blocks(parcels: Iterable[dict], columns: Sequence[str]) -> Iterator[Bigrams]:
-    """The rows of any number of parcels, a bounded block at a time."""
-    for lot in in_lots(parcels, lambda parcel: len(parcel["word_places"]), BLOCK_BIGRAMS):
+def merged_blocks(parcels: Iterable[dict], columns: Sequence[str], limit: int = BLOCK_BIGRAMS) -> Iterator[Bigrams]:
+    """The rows of any number of parcels, about ``limit`` at a time."""
+    for lot in in_lots(parcels, lambda parcel: len(parcel["word_places"]), limit):
         yield merge_bigrams(lot, columns)
 
 
@@ -145,8 +162,11 @@ class Grid:
 
     def _cut(self, bigrams: Bigrams, span: int) -> Iterator[dict]:
         """One parcel for every ``span`` consecutive cells, addressed to the first of them."""
-        row, column = (range_of(bigrams[name].values, self.side)[bigrams[name].places] for name in ("context", "word"))
-        targets = ((row * self.side + column) // span * span).astype(np.min_scalar_type(self.cells))
+        row, column = (
+            range_of(hashes, self.side).astype(np.min_scalar_type(self.cells))[places]
+            for hashes, places in (bigrams["context"], bigrams["word"])
+        )
+        targets = (row * self.side + column) // span * span
         order = np.argsort(targets, kind="stable")
         renumbered = np.empty(max(len(coded.values) for coded in bigrams.values()), np.int32)
         for cell, part in runs_of(targets[order]):

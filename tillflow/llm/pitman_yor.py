@@ -23,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillflow.llm.arrays import offsets_of, run_heads
 from tillflow.llm.bigram_grid import (
+    PARCEL_FILES,
     Bigrams,
     Coded,
     Grid,
@@ -41,8 +42,10 @@ from tillflow.llm.words import valid_text
 from tillflow.operators.joins import lookup_join
 from tillflow.runtime import checkpoint
 
+# The text behind one cell, the cells of one task, and the tokens that a task scores at a time.
 CELL_BYTES = 2**24
 CELLS_PER_TASK = 4
+SCORED_TOKENS = 2**18
 # A cell with more than this many times the mean of tokens, because of one very frequent bigram, is scored in lots.
 CROWDED_FACTOR = 3
 # What the unigram baseline adds to every count.
@@ -110,8 +113,9 @@ def _pair_codes(bigrams: Bigrams) -> np.ndarray:
 
 def _count_block(batch: pa.RecordBatch) -> Bigrams:
     """Each different bigram of a block, with its ``tokens`` and those of them that train: its ``customers``."""
-    bigrams, owners = bigrams_of(batch["text"])
-    marked = np.sort(2 * _pair_codes(bigrams) + batch["trains"].to_numpy(zero_copy_only=False)[owners])
+    bigrams, lengths = bigrams_of(batch["text"])
+    marked = 2 * _pair_codes(bigrams) + batch["trains"].to_numpy(zero_copy_only=False).repeat(lengths)
+    marked.sort()
     heads = np.flatnonzero(run_heads(marked >> 1))
     vocabulary = bigrams["word"].values
     contexts, words = (Coded(vocabulary, x.astype(np.int32)) for x in np.divmod(marked[heads] >> 1, len(vocabulary)))
@@ -121,8 +125,8 @@ def _count_block(batch: pa.RecordBatch) -> Bigrams:
 
 
 def _token_block(batch: pa.RecordBatch) -> Bigrams:
-    bigrams, owners = bigrams_of(batch["text"])
-    return bigrams | {name: Coded.of(batch[name].to_numpy()).take(owners) for name in ("rank", "tie")}
+    bigrams, lengths = bigrams_of(batch["text"])
+    return bigrams | {name: Coded.of(batch[name].to_numpy()).repeat(lengths) for name in ("rank", "tie")}
 
 
 def _open_cell(parcels: pa.Table) -> pa.Table:
@@ -218,7 +222,7 @@ def _run_sweep(cells: DataFrame, grid: Grid, sweep: Sweep, buckets: int) -> tupl
     )
     shards = tallies.repartition(buckets, "side", "shard").groupBy("side", "shard")
     answered = shards.applyInArrow(lambda parcels: _answer_tallies(parcels, sweep), from_arrow_schema(ANSWER_SCHEMA))
-    answers = ScratchTable(answered, "restaurant-totals")
+    answers = ScratchTable(answered, "restaurant-totals", PARCEL_FILES)
     counts = ("tokens", "vocabulary", "parent_customers", "parent_tables")
     likelihoods = ", ".join(f"coalesce(sum(likelihoods[{place}]), 0)" for place in range(len(STRENGTHS)))
     sums = (*(f"coalesce(sum({name}), 0)" for name in counts), f"array({likelihoods})")
@@ -226,7 +230,7 @@ def _run_sweep(cells: DataFrame, grid: Grid, sweep: Sweep, buckets: int) -> tupl
     known = replace(sweep, **dict(zip(counts, totals)))
     pairs = cells.groupBy("cell").cogroup(answers.rows.dropna(subset="cell").groupBy("cell"))
     reseated = pairs.applyInArrow(lambda cell, parcels: _reseat_cell(cell, parcels, known), cells.schema)
-    table = ScratchTable(reseated, "seating", bucket_by=(buckets, "cell"))
+    table = ScratchTable(reseated, "seating", PARCEL_FILES, bucket_by=(buckets, "cell"))
     answers.discard()
     strength = STRENGTHS[np.argmax(np.array(evidence) + known.random().gumbel(size=len(STRENGTHS)))]
     return table, replace(known, number=known.number + 1, context_strength=float(strength))
@@ -235,12 +239,12 @@ def _run_sweep(cells: DataFrame, grid: Grid, sweep: Sweep, buckets: int) -> tupl
 def _score_cell(stored: pa.Table, parcels: pa.Table, sweep: Sweep) -> pa.Table:
     """Per document, sums over those of its tokens that fall in one cell."""
     cell = next(from_parcels(stored))
-    width = len(cell["word_values"])
+    width = np.int64(len(cell["word_values"]))
     codes = cell.pop("context_places") * width + cell.pop("word_places")
     baseline_total = sweep.tokens + BASELINE_SMOOTHING * (sweep.vocabulary + 1)
     baseline = np.log10((cell["word_counts"] + BASELINE_SMOOTHING) / baseline_total)
     sums = [pa.record_batch({name.split()[0]: np.zeros(0, name.split()[1]) for name in SUM_SCHEMA.split(",")})]
-    for block in merged_blocks(from_parcels(parcels), TOKEN_COLUMNS):
+    for block in merged_blocks(from_parcels(parcels), TOKEN_COLUMNS, SCORED_TOKENS):
         contexts, words = (np.searchsorted(cell[f"{x}_values"], block[x].values)[block[x].places] for x in SIDES)
         pairs = Coded.of(contexts * width + words)
         scores = np.log10(cell["probabilities"][np.searchsorted(codes, pairs.values)], dtype=np.float64)
@@ -290,7 +294,8 @@ def score_documents(
 
     counts = grid.deal(texts.select("text", "trains"), _count_block, COUNT_COLUMNS).repartition(buckets, "cell")
     opened = counts.groupBy("cell").applyInArrow(_open_cell, from_arrow_schema(CELL_SCHEMA))
-    cells, sweep = ScratchTable(opened, "seating", bucket_by=(buckets, "cell")), Sweep(sampler, sampler.strength)
+    cells = ScratchTable(opened, "seating", PARCEL_FILES, bucket_by=(buckets, "cell"))
+    sweep = Sweep(sampler, sampler.strength)
     for _ in range(sampler.burn_in + sampler.samples):
         reseated, sweep = _run_sweep(cells.rows, grid, sweep, buckets)
         cells.discard()

@@ -91,17 +91,19 @@ class ScratchTable:
     buckets and a column, later steps that group by that column do not shuffle the table.
     """
 
-    def __init__(self, rows: DataFrame, purpose: str, bucket_by: tuple[int, str] | None = None):
-        spark = rows.sparkSession
+    def __init__(
+        self, rows: DataFrame, purpose: str, options: dict | None = None, bucket_by: tuple[int, str] | None = None
+    ):
+        spark, writer = rows.sparkSession, rows.write.options(**options or {})
         self._folder = new_folder(spark, purpose)
         with _scratch_settings(spark):
             if bucket_by is None:
-                rows.write.parquet(self._folder)
+                writer.parquet(self._folder)
                 self.rows = spark.read.schema(rows.schema).parquet(self._folder)
             else:
                 # Only the catalog can describe buckets. The DataFrame keeps that description once it is resolved.
                 name = f"scratch_{uuid.uuid4().hex}"
-                rows.write.bucketBy(*bucket_by).saveAsTable(name, "parquet", path=self._folder)
+                writer.bucketBy(*bucket_by).saveAsTable(name, "parquet", path=self._folder)
                 self.rows = spark.table(name)
                 spark.sql(f"DROP TABLE {name}")
 
