@@ -16,7 +16,7 @@ from tillflow.sources.topic import read_topic
 def csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV exports into a typed table."""
     data = Dataset(spark, data_dir)
-    return loading.load_exports(spark, data.exports, data.new_table("transactions"))
+    return loading.load_exports(spark, data.exports, data.new_table("transactions")).select(*RECORD_FIELDS)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
