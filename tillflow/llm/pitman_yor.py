@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillflow.llm.arrays import offsets_of, run_heads
+from tillflow.llm.arrays import hash_pairs, offsets_of, run_heads
 from tillflow.llm.bigram_grid import (
     PARCEL_FILES,
     Bigrams,
@@ -37,15 +37,16 @@ from tillflow.llm.bigram_grid import (
     to_parcels,
 )
 from tillflow.llm.seating import STRENGTHS, draw_tables, strength_likelihoods
-from tillflow.llm.tables import ScratchTable, document_key
-from tillflow.llm.words import valid_text
+from tillflow.llm.tables import ScratchTable, keyed_texts
+from tillflow.llm.words import in_lots
 from tillflow.operators.joins import lookup_join
 from tillflow.runtime import checkpoint
 
-# The text behind one cell, the cells of one task, and the tokens that a task scores at a time.
+# The text behind one cell, the cells of one task, and the tokens and shares that a task handles at a time.
 CELL_BYTES = 2**24
-CELLS_PER_TASK = 4
+CELLS_PER_TASK = 2
 SCORED_TOKENS = 2**18
+ADDED_SHARES = 2**20
 # A cell with more than this many times the mean of tokens, because of one very frequent bigram, is scored in lots.
 CROWDED_FACTOR = 3
 # What the unigram baseline adds to every count.
@@ -53,7 +54,9 @@ BASELINE_SMOOTHING = 0.1
 
 SIDES = ("context", "word")
 COUNT_COLUMNS = (*SIDES, "customers", "tokens")
-TOKEN_COLUMNS = (*SIDES, "rank", "tie")
+KEY = ("rank", "tie")
+TOKEN_COLUMNS = (*SIDES, *KEY)
+MEASURES = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
 CELL_SCHEMA = parcel_schema(
     ["cell", "tokens"],
     "context_values context_places word_values word_places customers tables probabilities word_counts".split(),
@@ -63,7 +66,8 @@ ANSWER_ARRAYS = ("customers", "masses", "draws")
 ANSWER_SCHEMA = parcel_schema(
     ["side", "shard", "cell", "tokens", "vocabulary", "parent_customers", "parent_tables"], ANSWER_ARRAYS
 ).append(pa.field("likelihoods", pa.list_(pa.float64())))
-SUM_SCHEMA = "rank long, tie long, n_tokens long, n_known long, base_score double, score double"
+SHARE_SCHEMA = parcel_schema(["shard", "cell"], [*KEY, *MEASURES])
+SUM_SCHEMA = pa.schema(dict.fromkeys(KEY, pa.int64()) | MEASURES)
 
 
 @dataclass(frozen=True)
@@ -126,7 +130,7 @@ def _count_block(batch: pa.RecordBatch) -> Bigrams:
 
 def _token_block(batch: pa.RecordBatch) -> Bigrams:
     bigrams, lengths = bigrams_of(batch["text"])
-    return bigrams | {name: Coded.of(batch[name].to_numpy()).repeat(lengths) for name in ("rank", "tie")}
+    return bigrams | {name: Coded.of(batch[name].to_numpy()).repeat(lengths) for name in KEY}
 
 
 def _open_cell(parcels: pa.Table) -> pa.Table:
@@ -198,7 +202,8 @@ def _answer_tallies(parcels: pa.Table, sweep: Sweep) -> pa.Table:
 
 def _reseat_cell(stored: pa.Table, parcels: pa.Table, sweep: Sweep) -> pa.Table:
     """Add the seating's predictive probabilities to the cell's averages, once past the burn-in, and draw the next."""
-    sampler, cell, answers = sweep.sampler, next(from_parcels(stored)), list(from_parcels(parcels.sort_by("shard")))
+    sampler, answers = sweep.sampler, list(from_parcels(parcels.sort_by("shard")))
+    (cell,) = from_parcels(stored.drop(["context_values", "word_values", "word_counts"]))
     contexts, words = (
         {name: np.concatenate([x[name] for x in answers if x["side"] == side]) for name in ANSWER_ARRAYS}
         for side in range(len(SIDES))
@@ -212,7 +217,8 @@ def _reseat_cell(stored: pa.Table, parcels: pa.Table, sweep: Sweep) -> pa.Table:
         cell["probabilities"] += predictive / sampler.samples
     weights = contexts["draws"][context_of] * ((words["draws"] + sweep.base_mass) / parent_total)[word_of]
     tables = draw_tables(cell["customers"], weights, sampler.discount, sweep.random(cell["cell"]))
-    return to_parcels([cell | {"tables": tables, "word_counts": words["customers"]}], CELL_SCHEMA)
+    changed = {"tables": tables, "probabilities": cell["probabilities"], "word_counts": words["customers"]}
+    return to_parcels([stored.to_pylist()[0] | changed], CELL_SCHEMA)
 
 
 def _run_sweep(cells: DataFrame, grid: Grid, sweep: Sweep, buckets: int) -> tuple[ScratchTable, Sweep]:
@@ -236,14 +242,13 @@ def _run_sweep(cells: DataFrame, grid: Grid, sweep: Sweep, buckets: int) -> tupl
     return table, replace(known, number=known.number + 1, context_strength=float(strength))
 
 
-def _score_cell(stored: pa.Table, parcels: pa.Table, sweep: Sweep) -> pa.Table:
-    """Per document, sums over those of its tokens that fall in one cell."""
+def _score_cell(stored: pa.Table, parcels: pa.Table, sweep: Sweep, shards: int) -> Iterator[dict]:
+    """Each document's sums over those of its tokens that fall in one cell, addressed to the document's shard."""
     cell = next(from_parcels(stored))
     width = np.int64(len(cell["word_values"]))
     codes = cell.pop("context_places") * width + cell.pop("word_places")
     baseline_total = sweep.tokens + BASELINE_SMOOTHING * (sweep.vocabulary + 1)
     baseline = np.log10((cell["word_counts"] + BASELINE_SMOOTHING) / baseline_total)
-    sums = [pa.record_batch({name.split()[0]: np.zeros(0, name.split()[1]) for name in SUM_SCHEMA.split(",")})]
     for block in merged_blocks(from_parcels(parcels), TOKEN_COLUMNS, SCORED_TOKENS):
         contexts, words = (np.searchsorted(cell[f"{x}_values"], block[x].values)[block[x].places] for x in SIDES)
         pairs = Coded.of(contexts * width + words)
@@ -256,11 +261,22 @@ def _score_cell(stored: pa.Table, parcels: pa.Table, sweep: Sweep) -> pa.Table:
             np.add.reduceat(baseline[words], heads),
             np.add.reduceat(scores[pairs.places], heads),
         )
-        sums.append(pa.record_batch(list(columns), schema=sums[0].schema))
-    return pa.Table.from_batches(sums)
+        targets = range_of(hash_pairs(columns[0].astype(np.uint64), columns[1]), shards)
+        order = np.argsort(targets, kind="stable")
+        for shard, part in runs_of(targets[order]):
+            shares = dict(zip(SUM_SCHEMA.names, (column[order[part]] for column in columns)))
+            yield shares | {"shard": shard, "cell": cell["cell"]}
 
 
-def _score_tokens(texts: DataFrame, cells: DataFrame, grid: Grid, sweep: Sweep) -> DataFrame:
+def _add_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shares = (pa.record_batch(parcel, schema=SUM_SCHEMA) for batch in batches for parcel in from_parcels(batch))
+    for lot in in_lots(shares, len, ADDED_SHARES):
+        sums = pa.Table.from_batches(lot).group_by(KEY, use_threads=False).aggregate([(x, "sum") for x in MEASURES])
+        yield from sums.rename_columns(SUM_SCHEMA.names).to_batches()
+
+
+def _score_tokens(texts: DataFrame, cells: DataFrame, grid: Grid, sweep: Sweep, tasks: int) -> DataFrame:
+    """Send every token to its cell, and the cells' shares of each document back. Returns a few sums per document."""
     parcels, group = grid.deal(texts, _token_block, TOKEN_COLUMNS), ["cell"]
     most, total = cells.selectExpr("coalesce(max(tokens), 0)", "coalesce(sum(tokens), 0)").first()
     if most > (lot_tokens := CROWDED_FACTOR * total / grid.cells):
@@ -269,7 +285,13 @@ def _score_tokens(texts: DataFrame, cells: DataFrame, grid: Grid, sweep: Sweep)
         parcels = parcels.withColumn("lot", F.pmod(F.spark_partition_id(), "lots"))
         cells, group = cells.withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1))), ["cell", "lot"]
     pairs = cells.drop("customers", "tables").groupBy(group).cogroup(parcels.groupBy(group))
-    return pairs.applyInArrow(lambda cell, parcels: _score_cell(cell, parcels, sweep), SUM_SCHEMA)
+    shards = min(tasks, grid.fan_out)
+    shares = pairs.applyInArrow(
+        lambda cell, parcels: to_parcels(_score_cell(cell, parcels, sweep, shards), SHARE_SCHEMA),
+        from_arrow_schema(SHARE_SCHEMA),
+    )
+    gathered = shares.repartition(tasks, "shard", F.col("cell") % (tasks // shards)).sortWithinPartitions("shard")
+    return gathered.mapInArrow(_add_shares, from_arrow_schema(SUM_SCHEMA))
 
 
 def score_documents(
@@ -287,8 +309,7 @@ def score_documents(
     ignored, and no rows give no rows. The ``grid`` is sized from the corpus unless given.
     """
     trains = F.lit(True) if trains is None else F.coalesce(trains, F.lit(False))
-    keyed = docs.select("doc_id", document_key().alias("key"), valid_text().alias("text"), trains.alias("trains"))
-    texts = keyed.select("doc_id", "key.*", "text", "trains")
+    texts = keyed_texts(docs, trains.alias("trains"))
     grid = grid or Grid.for_size(texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0, CELL_BYTES)
     buckets = max(grid.cells // CELLS_PER_TASK, min(grid.cells, docs.sparkSession.sparkContext.defaultParallelism))
 
@@ -301,14 +322,13 @@ def score_documents(
         cells.discard()
         cells = reseated
 
-    measures = ("n_tokens", "n_known", "base_score", "score")
-    parts = _score_tokens(texts.select("rank", "tie", "text"), cells.rows, grid, sweep)
-    sums = ScratchTable(parts.groupBy("rank", "tie").agg(*(F.sum(name).alias(name) for name in measures)), "scores")
+    parts = _score_tokens(texts.select(*KEY, "text"), cells.rows, grid, sweep, buckets)
+    sums = ScratchTable(parts.groupBy(*KEY).agg(*(F.sum(name).alias(name) for name in MEASURES)), "scores")
     cells.discard()
     # Rows that repeat both id and text share a key, so their sums are shared out again.
-    rows = texts.groupBy("rank", "tie").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    rows = texts.groupBy(*KEY).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     return (
-        rows.join(sums.rows, ["rank", "tie"])
+        rows.join(sums.rows, list(KEY))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .selectExpr(
             "doc_id",

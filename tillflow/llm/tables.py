@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.llm.words import valid_text
 from tillflow.runtime import checkpoint, new_folder
 
 LARGEST_ID = 2**63 - 1
@@ -27,6 +28,17 @@ def document_key() -> Column:
     return F.struct(rank.alias("rank"), F.xxhash64("text").alias("tie"))
 
 
+def keyed_texts(docs: DataFrame, *more: Column) -> DataFrame:
+    """``doc_id``, the ``rank`` and ``tie`` of :func:`document_key`, the valid ``text`` and any ``more`` columns.
+
+    Where the ids are a key by themselves, ``tie`` is 0 throughout and so takes no space in a shuffle.
+    """
+    keyed = docs.select(F.col("doc_id").cast("long"), document_key().alias("key"), valid_text().alias("text"), *more)
+    has_ties = keyed.groupBy("key.rank").count().where("count > 1").count()
+    tie = F.col("key.tie") if has_ties else F.lit(0).cast("long")
+    return keyed.select("doc_id", "key.rank", tie.alias("tie"), *keyed.columns[2:])
+
+
 def uniform_draw(*seeds: Column | str) -> Column:
     """A number in [0, 1) that depends on the given values alone, so a retried task draws it again."""
     return F.shiftrightunsigned(F.xxhash64(*seeds), 11) / float(2**53)
