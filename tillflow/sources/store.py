@@ -60,13 +60,12 @@ class StoreWriter:
         store.open_for_appending(spark)
         self._spark = spark
         self._mark = f"{store.path}/_deliveries/next_ingest_seq" if store.is_files else None
-        stored = store.read(spark, "ingest_seq bigint").selectExpr("coalesce(max(ingest_seq), 0)").first()[0]
-        marked = self._mark and files.exists(spark, self._mark) and files.read_text(spark, self._mark)
-        self._next = max(stored + 1, int(marked or 0))
+        self._next = store.read(spark, "ingest_seq bigint").selectExpr("coalesce(max(ingest_seq), 0) + 1").first()[0]
 
     def number(self, rows: DataFrame) -> DataFrame:
         """Add ``ingest_seq``. The numbers are reserved at once, so a delivery that is finished late keeps its own."""
-        numbered, self._next = with_ingest_seq(rows, self._next)
+        marked = self._mark and files.exists(self._spark, self._mark) and files.read_text(self._spark, self._mark)
+        numbered, self._next = with_ingest_seq(rows, max(self._next, int(marked or 0)))
         if self._mark:
             files.write_text(self._spark, self._mark, str(self._next))
         return numbered
