@@ -116,6 +116,7 @@ def test_a_broken_payload_gives_nulls_throughout(spark):
     wrapped = [b"[" + whole + b"]", whole + b" x", whole + whole, whole + b"," + whole]
     wrapped += [whole + b"]}junk", whole + b",{}]}", whole + b'], "_objects": [{},' + whole]
     other = [None, b"ping", b"null", b"7", b"{'Age': 1}", b'{"Age": 1,}', b'{"Age": 1, "Name": "\xff"}']
+    other += [b'{"Age": 1, "Name": {,}}']
     records = decode_records(messages(spark, cut_off + wrapped + other))
     assert records.where(is_blank_record()).count() == len(cut_off + wrapped + other)
 

@@ -73,12 +73,16 @@ def _with_fitting_values(text: Column) -> Column:
 def _exact_record(fields: Sequence[str]) -> Column:
     """``_record``, read a second time for the few payloads that from_json may not have taken as they were sent.
 
-    It skips a mistyped value, which leaves what a repeated key held before, and it respells numbers in text fields.
+    It skips a mistyped or broken value, which leaves what a repeated key held before, and it respells numbers in text
+    fields.
     """
-    respelt = (f"_record.{name} RLIKE r'{RESPELT_VALUE}'" for name in fields if name in TEXT_FIELDS)
+    # Most values start with a capital letter, and the comparison spares those the regular expression.
+    texts = (f"_record.{name}" for name in fields if name in TEXT_FIELDS)
+    respelt = (f"({text} < 'A' OR {text} >= '[') AND {text} RLIKE r'{RESPELT_VALUE}'" for text in texts)
     doubtful = F.expr(f"_record IS NOT NULL AND ({' OR '.join(['_mistyped IS NOT NULL', *respelt])})")
     again = F.from_json(_with_fitting_values(F.col("_text")), f"_seal bigint, {fields_ddl(fields)}", JSON_OPTIONS)
-    return F.when(doubtful, again).otherwise(F.col("_record"))
+    well_formed = F.expr("json_array_length(concat('[', replace(_text, 'Infinity', '1'), ']')) = 1")
+    return F.when(doubtful, F.when(well_formed, again)).otherwise(F.col("_record"))
 
 
 def _field(name: str) -> str:
