@@ -22,9 +22,13 @@ from tillflow.llm import (
 )
 from tillflow.operators.joins import lookup_join
 
+# Spark's own limit lets 64 MB of text into an Arrow batch, which the executor and its worker then both hold.
+ARROW_BATCH_SETTING, ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the folder's tables."""
+    """One of the folder's tables. A session that has not chosen a size for Arrow batches gets one that suits texts."""
+    spark.conf.set(ARROW_BATCH_SETTING, spark.conf.get(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES))
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
