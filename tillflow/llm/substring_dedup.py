@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import SpanDigests, covered, group_sums, hash_pairs, ranges, run_heads
 from tillflow.llm.recompression import anchor_windows
-from tillflow.llm.tables import ScratchTable, document_key
-from tillflow.llm.words import Words, chunked, in_lots, valid_text
+from tillflow.llm.tables import ScratchTable, keyed_texts
+from tillflow.llm.words import Words, chunked, in_lots
 
 WINDOW = 20
 # A task parses this many windows at a time, however long a text is, and combines this many stretches.
@@ -128,8 +128,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     """
     if window < 1:
         raise ValueError("window must be positive")
-    keyed = docs.select(F.col("doc_id").cast("long"), document_key().alias("key"), valid_text().alias("text"))
-    texts = keyed.select("doc_id", "key.*", "text")
+    texts = keyed_texts(docs)
     marked = texts.join(ScratchTable(_judge_stretches(texts, window), "stretches").rows, list(KEY), "left")
     earliest = (
         marked.mapInArrow(partial(_contested_windows, window=window), WINDOW_SCHEMA)
