@@ -11,6 +11,8 @@ ITEM_SCHEMA = "item_id long, text string"
 WALK = "{} walks {} {} to the market and meets {} there. If {} then walks {} {} back with {}, how far did she go?"
 QUESTION = WALK.format("Mia", 3, "miles", "Tom", "Mia", 3, "miles", "Tom")
 LONG = prose("item", 50).split()
+PENS = "{} buys {} pens at the old corner shop. {} buys {} pens at the old corner shop. Does {} have more than {}?"
+CAKE = "{} cuts {} of {} cake at {} and {} gives {} slices to {} aunt on the {} day. How much does {} keep for {}?"
 ITEMS = [
     (1, QUESTION),
     (2, " ".join(LONG)),
@@ -21,6 +23,8 @@ ITEMS = [
     (None, prose("unnumbered", 20)),
     (7, None),
     (8, ""),
+    (9, PENS.format("Ann", 3, "Joe", 5, "Ann", "Joe")),
+    (10, CAKE.format("Lea", 0.5, "her", 9, "she", 4, "her", "2nd", "she", "herself")),
 ]
 
 
@@ -38,6 +42,8 @@ CASES = {
     "new values": (embedded(WALK.format("Zoë", "1,200.5", "km", "Li", "Zoë", "1,200.5", "km", "Li")), True, 1),
     "written number": (WALK.format("Ada", "seven", "yards", "Bo", "Ada", "seven", "yards", "Bo"), True, 1),
     "unrelated values": (WALK.format("Ada", 4, "feet", "Bo", "Cy", 9, "hours", "Di"), False, 1),
+    "repeated wording": (embedded(PENS.format("Raj", 12, "Ida", 7, "Raj", "Ida")), True, 9),
+    "other forms": (CAKE.format("Al", "3/4", "his", "7:30", "he", "Forty-one", "his", "5th", "he", "him"), True, 10),
     "edited": (" ".join("edit" if place % 10 == 9 else word for place, word in enumerate(LONG)), True, 2),
     "thirteen words": (embedded(" ".join(LONG[20:33])), True, 2),
     "twelve words": (embedded(" ".join(LONG[20:32])), False, 2),
@@ -69,6 +75,21 @@ def test_findings_say_how_an_item_was_changed(findings):
     assert findings["clean"][3:] == (0, 0, None)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
+def test_items_that_share_a_template_are_each_found_by_their_own_slots(spark, setting, broadcast_limit):
+    setting(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    swapped = WALK.format("Ben", 2, "km", "Kim", "Kim", 2, "km", "Ben")
+    items = [(1, QUESTION), (2, swapped), (3, swapped.replace("Ben", "Dov"))]
+    texts = [
+        embedded(WALK.format("Ada", 4, "feet", "Bo", "Ada", 4, "feet", "Bo")),
+        embedded(WALK.format("Ada", 4, "feet", "Bo", "Bo", 4, "feet", "Ada")),
+        embedded(WALK.format("Ada", 4, "feet", "Bo", "Cy", 9, "hours", "Di")),
+    ]
+    found = find_contamination(documents(spark, texts), frame(spark, items, ITEM_SCHEMA))
+    verdicts = sorted(tuples(found, "doc_id", "contaminated", "item_id", "slot_consistency"))
+    assert verdicts == [(0, True, 1, 1.0), (1, True, 2, 1.0), (2, False, 1, 0.0)]
+
+
 def test_clean_rows_keep_their_repeats_and_columns_when_nothing_may_be_broadcast(spark, setting):
     setting(BROADCAST_LIMIT_SETTING, 0)
     rows = [(None, None), (1, "fine"), (1, "fine"), (1, QUESTION), *((number, QUESTION) for number in range(2, 300))]

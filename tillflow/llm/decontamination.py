@@ -5,7 +5,9 @@ Both sides become templates, in which such words are typed slots: "Mia walks 3 m
 leaks if it is long enough and fills the item's slots consistently: whoever stands for Mia does so throughout, and
 stands for nobody else.
 
-A window that several items share is indexed once, so a hit is one row however alike the items are.
+A window that several items share, or that one item repeats, is indexed once, so a hit is one row however alike the
+items are. It may then be traced to the wrong place, so a passage that fails on its slots alone is also laid against
+every place where its rarest window occurs. Items that differ only in their values count as one there.
 """
 
 from dataclasses import dataclass
@@ -16,15 +18,14 @@ from pyspark.sql import functions as F
 from tillflow.operators.joins import lookup_join
 from tillflow.runtime import checkpoint
 
-# A token is a word, a number with its separators, a currency sign or a percent sign.
-TOKEN_PATTERN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+|[$€£¥%]"
-NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
+SLOTS = NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 
 # English numbers that are written out.
-NUMBER_WORDS = (
-    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
-    "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen"
-).split()
+ONES = "one two three four five six seven eight nine".split()
+TEENS = "ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen".split()
+TENS = "twenty thirty forty fifty sixty seventy eighty ninety".split()
+OTHER_NUMBERS = "zero dozen hundred thousand million billion".split()
+NUMBER_WORDS = [*ONES, *TEENS, *TENS, *(f"{tens}-{ones}" for tens in TENS for ones in ONES), *OTHER_NUMBERS]
 # Units of money, length, mass, volume and time: those with a regular plural, then symbols and other forms.
 REGULAR_UNITS = (
     "dollar euro cent pound millimeter millimetre centimeter centimetre meter metre kilometer kilometre yard mile acre "
@@ -33,6 +34,17 @@ REGULAR_UNITS = (
 ).split()
 OTHER_UNITS = "$ € £ ¥ % percent yen mm cm m km inch inches foot feet ft mph mg g kg oz lb lbs ml sec min hr".split()
 UNIT_WORDS = [*REGULAR_UNITS, *(f"{unit}s" for unit in REGULAR_UNITS), *OTHER_UNITS]
+# Pronouns that change along with a name. They all read as one word, and are no slot: "her" may become "him" or "his".
+PRONOUN = "<pronoun>"
+PRONOUN_WORDS = "he she him her his hers himself herself".split()
+
+# A token is a word, a number with its separators and ordinal ending, or a currency or percent sign.
+WORD_PATTERN = rf"[\p{{L}}\p{{M}}]++(?:-(?i:(?<=ty-)(?:{'|'.join(ONES)}))\b)?"
+DIGITS_PATTERN = r"[0-9]++(?:[.,:/][0-9]++)*+(?i:(?:st|nd|rd|th)\b)?"
+TOKEN_PATTERN = f"{WORD_PATTERN}|{DIGITS_PATTERN}|[$€£¥%]"
+
+# A text with one way of laying its hits against the items. In alignment 0, each hit is traced by itself.
+READING = ("text_key", "alignment")
 
 
 @dataclass(frozen=True)
@@ -54,6 +66,7 @@ class LeakRules:
 
 def _template_token(token: Column, lowered: Column, with_names: bool) -> Column:
     slot = F.when(lowered.between("0", ":") | lowered.isin(NUMBER_WORDS), NUMBER).when(lowered.isin(UNIT_WORDS), UNIT)
+    slot = slot.when(lowered.isin(PRONOUN_WORDS), PRONOUN)
     # Any word in mixed case is a name. Where a sentence starts depends on the text around a passage.
     slot = slot.when((token != lowered) & (token != F.upper(token)), NAME) if with_names else slot
     return slot.otherwise(lowered)
@@ -86,18 +99,25 @@ def _described(start: Column, width: Column) -> Column:
 
 
 def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
-    """The windows of all items. They are also taken without name slots, to match copies that lost their case."""
+    """The windows of all items. They are also taken without name slots, to match copies that lost their case.
+
+    Items have one ``shape`` if their templates are equal and their slots repeat values at the same places.
+    """
     items = benchmark.groupBy("text").agg(F.min("item_id").alias("item_id"))
     templates = _with_templates(items).union(_with_templates(items, with_names=False))
     width = F.least(F.size("template"), F.lit(rules.window))
     starts = F.sequence(F.lit(0), F.size("template") - width)
-    windows = templates.select(
+    values = F.filter("tokens", lambda _, place: F.get("template", place).isin(*SLOTS))
+    first_uses = F.transform("values", lambda value: F.array_position("values", value))
+    whole_items = templates.withColumn("values", values).select(
         "item_id",
+        F.xxhash64(_hash("template"), first_uses).alias("shape"),
         F.least(F.size("template"), F.lit(rules.min_tokens)).alias("needed"),
         (F.size("tokens") - F.size(F.array_distinct("tokens"))).alias("repeats"),
-        F.inline(F.transform(starts, lambda start: _described(start, width))),
+        F.transform(starts, lambda start: _described(start, width)).alias("windows"),
     )
-    fixed = F.size(F.filter("template", lambda token: ~token.isin(NUMBER, NAME, UNIT)))
+    windows = whole_items.select("*", F.inline("windows")).drop("windows")
+    fixed = F.size(F.filter("template", lambda token: ~token.isin(*SLOTS)))
     return windows.where(F.size("tokens") >= rules.min_fixed_tokens).withColumns(
         {"template_hash": F.when(fixed >= rules.min_fixed_tokens, _hash("template")), "token_hash": _hash("tokens")}
     )
@@ -130,35 +150,73 @@ def _hits(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
     return checkpoint(_with_templates(suspects.join(places, "text_key")).select("text_key", F.inline(described)))
 
 
+def _loosest_item() -> Column:
+    return F.min(F.struct("needed", "repeats", "item_id", "tokens"))
+
+
 def _attributed(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """Add each hit's ``item``: one with the very same tokens, else one whose slots constrain it least."""
-    item = F.min(F.struct("needed", "repeats", "item_id", "tokens"))
-    by_template = checkpoint(item_windows.groupBy("template_hash").agg(item.alias("alike")))
+    """Add each hit's ``item``: one with the very same tokens, else one whose slots constrain it least.
+
+    Its ``rarity`` begins with the number of places in the items where its template occurs.
+    """
+    item, places = _loosest_item(), F.count_distinct("shape", "start").alias("places")
+    templated = item_windows.dropna(subset="template_hash")
+    by_template = checkpoint(templated.groupBy("template_hash").agg(item.alias("alike"), places))
     by_tokens = checkpoint(item_windows.groupBy("token_hash").agg(item.alias("same")))
     hashed = hits.withColumns({"template_hash": _hash("template"), "token_hash": _hash("tokens")})
     joined = lookup_join(lookup_join(hashed, by_template, ["template_hash"]), by_tokens, ["token_hash"])
-    return joined.select(*hits.columns, F.expr("coalesce(same, alike) AS item"), F.expr("same IS NOT NULL AS verbatim"))
+    return joined.selectExpr(
+        *hits.columns,
+        "0L AS alignment",
+        "coalesce(same, alike) AS item",
+        "same IS NOT NULL AS verbatim",
+        "IF(places > 0, struct(places, template_hash, start), NULL) AS rarity",
+    )
+
+
+def _realigned(hits: DataFrame, doubtful: DataFrame, item_windows: DataFrame) -> DataFrame:
+    """The hits of texts with a ``doubtful`` passage, laid against each place where its rarest window occurs.
+
+    An item that the passage came from has all its windows, so the right place is among those.
+    """
+    templated = item_windows.dropna(subset="template_hash").withColumnRenamed("start", "item_start")
+    place = ["template_hash", "shape", "item_start"]
+    places = checkpoint(templated.groupBy(*place).agg(_loosest_item().alias("item")))
+    anchors = doubtful.select("text_key", "rarity", "rarity.template_hash")
+    alignments = (
+        lookup_join(anchors, places.select(*place), ["template_hash"], "inner")
+        .groupBy("text_key", "shape", F.expr("rarity.start - item_start AS shift"))
+        .agg(F.min("rarity").alias("rarity"))
+    )
+    laid = hits.join(alignments, "text_key").withColumns(
+        {"template_hash": _hash("template"), "item_start": F.col("start") - F.col("shift")}
+    )
+    return lookup_join(laid, places, place, "inner").selectExpr(
+        *hits.columns, "xxhash64(shape, shift) AS alignment", "item", "tokens = item.tokens AS verbatim", "rarity"
+    )
 
 
 def _aligned_tokens(hits: DataFrame, rules: LeakRules) -> DataFrame:
     """One row per matched token of a text, with its passage, its kind, its ``value`` and the item's ``original``."""
     tokens = (
-        hits.select("*", F.posexplode("tokens").alias("step", "value"))
-        .groupBy("text_key", F.expr("start + step AS position"), "value", F.expr("template[step] AS kind"))
+        hits.repartition(*READING)
+        .select("*", F.posexplode("tokens").alias("step", "value"))
+        .groupBy(*READING, F.expr("start + step AS position"), "value", F.expr("template[step] AS kind"))
         .agg(
             F.expr("min(struct(NOT verbatim, item.item_id, item.tokens[step] AS original)) AS best"),
             F.min("item.needed").alias("needed"),
             F.max("verbatim").alias("verbatim"),
+            F.min("rarity").alias("rarity"),
         )
     )
-    in_order = Window.partitionBy("text_key").orderBy("position")
+    in_order = Window.partitionBy(*READING).orderBy("position")
     opens = F.col("position") - F.lag("position").over(in_order) > rules.max_gap + 1
     marked = tokens.select("*", "best.item_id", "best.original", opens.alias("opens"))
     return marked.withColumn("passage", F.count_if("opens").over(in_order)).drop("best", "opens")
 
 
-def _passages(tokens: DataFrame) -> DataFrame:
-    """Measure each passage and the consistency of its slots.
+def _passages(hits: DataFrame, rules: LeakRules) -> DataFrame:
+    """Measure each passage and the consistency of its slots, and say whether it is ``contaminated``.
 
     Every use of an original after its first is a test, and every further value that it takes fails one. Likewise,
     every further original behind one name is a failed test. A passage without tests is consistent.
@@ -167,29 +225,35 @@ def _passages(tokens: DataFrame) -> DataFrame:
     def different(kinds: tuple[str, ...], *columns: str) -> Column:
         return F.size(F.collect_set(F.when(F.col("kind").isin(*kinds), F.struct("item_id", *columns))))
 
-    slots = (NUMBER, NAME, UNIT)
     merged_names = different((NAME,), "original", "value") - different((NAME,), "value")
-    tests = F.count_if(F.col("kind").isin(*slots)) - different(slots, "original") + merged_names
-    failures = different(slots, "original", "value") - different(slots, "original") + merged_names
-    return tokens.groupBy("text_key", "passage").agg(
+    tests = F.count_if(F.col("kind").isin(*SLOTS)) - different(SLOTS, "original") + merged_names
+    failures = different(SLOTS, "original", "value") - different(SLOTS, "original") + merged_names
+    passages = _aligned_tokens(hits, rules).groupBy(*READING, "passage")
+    measured = passages.agg(
         F.mode("item_id", deterministic=True).alias("item_id"),
         F.count("*").alias("matched_tokens"),
         F.count_if("verbatim").alias("verbatim_tokens"),
         F.min("needed").alias("needed"),
         F.count_if(F.col("value") != F.col("original")).alias("changed_slots"),
         (1 - failures / F.greatest(tests, F.lit(1))).alias("slot_consistency"),
+        F.min("position").alias("position"),
+        F.min("rarity").alias("rarity"),
     )
+    consistent = F.col("slot_consistency") >= rules.min_consistency
+    counted = F.when(consistent, F.col("matched_tokens")).otherwise(F.col("verbatim_tokens"))
+    return measured.withColumn("contaminated", counted >= F.col("needed"))
 
 
 def _findings(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     """Per ``text_key`` with a hit, its longest leak, or else its longest passage."""
     item_windows = checkpoint(_item_windows(benchmark, rules))
     hits = _hits(docs.select(F.xxhash64("text").alias("text_key"), "text"), item_windows)
-    passages = _passages(_aligned_tokens(_attributed(hits, item_windows).repartition("text_key"), rules))
-    consistent = F.col("slot_consistency") >= rules.min_consistency
-    leaks = F.when(consistent, F.col("matched_tokens")).otherwise(F.col("verbatim_tokens")) >= F.col("needed")
-    finding = F.struct(leaks.alias("contaminated"), "item_id", "matched_tokens", "changed_slots", "slot_consistency")
-    worst = F.max_by(finding, F.struct(leaks, "matched_tokens", -F.col("passage")))
+    passages = checkpoint(_passages(_attributed(hits, item_windows), rules))
+    doubtful = passages.where("NOT contaminated AND matched_tokens >= needed")
+    if not doubtful.isEmpty():
+        passages = passages.union(_passages(_realigned(hits, doubtful, item_windows), rules).where("contaminated"))
+    finding = F.struct("contaminated", "item_id", "matched_tokens", "changed_slots", "slot_consistency")
+    worst = F.min_by(finding, F.struct(~F.col("contaminated"), -F.col("matched_tokens"), "position", finding))
     return checkpoint(passages.groupBy("text_key").agg(worst.alias("finding")).select("text_key", "finding.*"))
 
 
