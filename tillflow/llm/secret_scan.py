@@ -9,11 +9,10 @@ import re
 import string
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import group_sums, offsets_of
@@ -23,6 +22,7 @@ from tillflow.llm.words import map_texts
 # Kinds of span, in the order in which those with the same start are listed.
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")
+Span = tuple[str, int, int]
 SPAN_TYPE = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 
 ASSIGNMENT = re.compile(
@@ -165,27 +165,30 @@ def fit_randomness_model(samples: DataFrame) -> RandomnessModel:
     return RandomnessModel(tables, np.array([chain.is_random for chain in chains]))
 
 
-def _pattern_spans(text: str) -> Iterator[tuple[str, int, int]]:
+def _pattern_spans(text: str) -> Iterator[Span]:
     for kind, pattern in zip(PATTERN_KINDS, (ASSIGNMENT, ACCESS_KEY, HEX_KEY)):
         for match in pattern.finditer(text):
             if kind != "assign" or len(match[2]) >= MIN_ASSIGNED_CHARS:
                 yield kind, *match.span()
 
 
-def _spans(chunk: pa.Array, model: RandomnessModel, min_evidence: float) -> pa.Array:
-    texts = chunk.to_pylist()
+def _spans(texts: list[str], model: RandomnessModel, min_evidence: float) -> list[list[Span]]:
     spans = [list(_pattern_spans(text)) for text in texts]
     candidates = [(found, match) for found, text in zip(spans, texts) for match in CANDIDATE.finditer(text)]
     for (found, match), evidence in zip(candidates, model.evidence([match[1] for _, match in candidates])):
         if evidence >= min_evidence:
             found.append(("random", *match.span()))
-    ordered = [sorted(found, key=lambda span: (span[1], KINDS.index(span[0]))) for found in spans]
-    return pa.array(ordered, pa.list_(SPAN_TYPE))
+    return [sorted(found, key=lambda span: (span[1], KINDS.index(span[0]))) for found in spans]
 
 
-def _span_column(model: RandomnessModel, min_evidence: float) -> Column:
-    scan = partial(_spans, model=model, min_evidence=min_evidence)
-    return map_texts(scan, "array<struct<kind: string, start: int, end: int>>")
+def _uncovered(text: str, spans: list[Span]) -> Iterator[str]:
+    """The pieces of a text before, between and after its ordered spans. Spans that overlap have none between them."""
+    position = 0
+    for _, start, end in spans:
+        if start >= position:
+            yield text[position:start]
+        position = max(position, end)
+    yield text[position:]
 
 
 def find_secrets(docs: DataFrame, model: RandomnessModel, min_evidence: float = MIN_EVIDENCE) -> DataFrame:
@@ -195,7 +198,11 @@ def find_secrets(docs: DataFrame, model: RandomnessModel, min_evidence: float =
     end of its value. Spans of different kinds may overlap. Null and empty texts have none. Repeated rows stay, no
     rows give no rows, and other columns pass through unless they have that name.
     """
-    return docs.withColumn("secrets", _span_column(model, min_evidence))
+
+    def scan(chunk: pa.Array) -> pa.Array:
+        return pa.array(_spans(chunk.to_pylist(), model, min_evidence), pa.list_(SPAN_TYPE))
+
+    return docs.withColumn("secrets", map_texts(scan, "array<struct<kind: string, start: int, end: int>>"))
 
 
 def redact_secrets(
@@ -206,13 +213,10 @@ def redact_secrets(
     Texts without a secret, null ones included, stay exactly as they are.
     """
 
-    def skip(done: Column, span: Column) -> Column:
-        before = F.substr(F.col("text"), done["end"] + 1, span["start"] - done["end"])
-        added = F.when(span["start"] >= done["end"], F.concat(before, F.lit(placeholder))).otherwise("")
-        return F.struct(F.concat(done["text"], added).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
-
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(F.col("text"), done["end"] + 1))
+    def redact(chunk: pa.Array) -> pa.Array:
+        texts = chunk.to_pylist()
+        found = zip(texts, _spans(texts, model, min_evidence))
+        changed = [placeholder.join(_uncovered(text, spans)) if spans else None for text, spans in found]
+        return pa.array(changed, pa.string())
 
-    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
-    return docs.withColumn("text", F.aggregate(_span_column(model, min_evidence), nothing, skip, finish))
+    return docs.withColumn("text", F.coalesce(map_texts(redact, "string"), "text"))
