@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.operators.joins import salted_join
 from tillflow.runtime import checkpoint
 
 LINK_SCHEMA = "node long, parent long"
@@ -51,8 +52,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     """From links ``node, parent``, one row for each node that is not the smallest of its component, with that one.
 
     Pass links that each task has thinned with :func:`as_stars`. They are grouped by their larger end, which then
-    has one link per batch at most. Only the join on the smaller end meets the centre of a large component, and both
-    its sides are plain shuffles, so adaptive execution splits it.
+    has one link per batch at most. Only the join on the smaller end meets the centre of a large component, so that
+    one is salted.
     """
     links = links.select(F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent"))
     while True:
@@ -63,7 +64,7 @@ def component_roots(links: DataFrame) -> DataFrame:
             .agg(F.min("parent").alias("grandparent"), F.expr("count(*) > 1 AS forked"))
             .withColumnRenamed("node", "parent")
         )
-        lifted = checkpoint(links.join(above, "parent", "left"))
+        lifted = checkpoint(salted_join(links, above, ["parent"]))
         unfinished = above.where("forked").select("parent").union(lifted.dropna().select("parent"))
         if not unfinished.count():
             return links
