@@ -65,8 +65,9 @@ class LeakRules:
 
 
 def _template_token(token: Column, lowered: Column, with_names: bool) -> Column:
-    slot = F.when(lowered.between("0", ":") | lowered.isin(NUMBER_WORDS), NUMBER).when(lowered.isin(UNIT_WORDS), UNIT)
-    slot = slot.when(lowered.isin(PRONOUN_WORDS), PRONOUN)
+    # Most words are in no list, which one lookup settles. Of the others, only numbers sort before a colon.
+    listed = F.when(lowered.isin(NUMBER_WORDS), NUMBER).when(lowered.isin(UNIT_WORDS), UNIT).otherwise(PRONOUN)
+    slot = F.when(lowered.isin(NUMBER_WORDS + UNIT_WORDS + PRONOUN_WORDS), listed).when(lowered < ":", NUMBER)
     # Any word in mixed case is a name. Where a sentence starts depends on the text around a passage.
     slot = slot.when((token != lowered) & (token != F.upper(token)), NAME) if with_names else slot
     return slot.otherwise(lowered)
@@ -114,9 +115,11 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
         F.xxhash64(_hash("template"), first_uses).alias("shape"),
         F.least(F.size("template"), F.lit(rules.min_tokens)).alias("needed"),
         (F.size("tokens") - F.size(F.array_distinct("tokens"))).alias("repeats"),
-        F.transform(starts, lambda start: _described(start, width)).alias("windows"),
+        "tokens",
+        "template",
     )
-    windows = whole_items.select("*", F.inline("windows")).drop("windows")
+    described = F.transform(starts, lambda start: _described(start, width))
+    windows = whole_items.select("item_id", "shape", "needed", "repeats", F.inline(described))
     fixed = F.size(F.filter("template", lambda token: ~token.isin(*SLOTS)))
     return windows.where(F.size("tokens") >= rules.min_fixed_tokens).withColumns(
         {"template_hash": F.when(fixed >= rules.min_fixed_tokens, _hash("template")), "token_hash": _hash("tokens")}
