@@ -188,6 +188,20 @@ def test_a_keyed_table_behaves_like_a_dictionary_with_a_history(keyed):
     assert [folder.rsplit("/", 1)[1] for folder in keyed.superseded_folders()] == ["full_0", "changes_1", "changes_2"]
 
 
+def test_a_large_table_is_rewritten_only_when_enough_of_it_has_changed(spark, keyed, tmp_path):
+    everything, many = ({f"k{number}": size for number in range(size)} for size in (100, 30))
+    states = [{}]
+    for version, changes in enumerate([everything, {"k1": 1}, {"new": 2}, {"k1": None}, {"k2": 4}, {}, many, {}]):
+        for _ in range(2 if version == 3 else 1):
+            upsert(keyed, version, **changes)
+        states.append(states[-1] | changes)
+    reader = KeyedTable(spark, keyed.path, keyed.keys, keyed.schema)
+    assert [dict(tuples(reader.read(before=version))) for version in range(4, 9)] == states[4:]
+    assert sorted(folder.name for folder in tmp_path.glob("f*")) == ["folded_3", "folded_5", "full_0", "full_7"]
+    expired = [folder.rsplit("/", 1)[1] for folder in reader.superseded_folders()]
+    assert expired == ["changes_1", "changes_2", "folded_3", "changes_4"]
+
+
 def test_an_uncommitted_write_is_invisible_and_can_be_repeated(keyed, tmp_path):
     upsert(keyed, 0, a=1)
     upsert(keyed, 1, a=2, b=2)

@@ -18,7 +18,10 @@ from tillflow.runtime import small_frame
 from tillflow.sources import files
 from tillflow.sources.location import MARK_COMMITS
 
-FULL, CHANGES = "full", "changes"
+# A write holds the whole table, one set of changes, or all changes since the last whole table.
+KINDS = FULL, CHANGES, FOLDED = "full", "changes", "folded"
+# The whole table is written again once the changes to it amount to this share of its rows.
+REWRITE_SHARE = 0.1
 
 
 class _Write(NamedTuple):
@@ -29,8 +32,8 @@ class _Write(NamedTuple):
 class KeyedTable:
     """A table with one row per non-null key, written by one job at a time.
 
-    An upsert writes only the changed rows. After ``max_change_sets`` of them the whole table is written out
-    again, which bounds the work of a read.
+    An upsert writes only the changed rows. After ``max_change_sets`` of them they are folded into one, which
+    bounds the work of a read. The untouched rows are written again only when enough others have changed.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], schema: str, max_change_sets: int = 16):
@@ -67,19 +70,32 @@ class KeyedTable:
         elif len(earlier) <= self.max_change_sets:
             self._save(changes, _Write(version, CHANGES))
         else:
-            # The changes are read once here, as a stateful stream's batch must be.
-            self._save(self._newest(self._apply(*map(self._load, earlier)), changes), _Write(version, FULL))
+            self._compact(earlier, changes, version)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither a read nor a repeat of the last write needs, for housekeeping to expire."""
         latest = self.version()
         needed = self._in_force(latest)
-        return [self._folder(write) for write in self._attempted() if needed and write < needed[0]]
+        older = (write for write in self._attempted() if needed and write < needed[-1])
+        return [self._folder(write) for write in older if write not in needed]
+
+    def _compact(self, earlier: Sequence[_Write], changes: DataFrame, version: int) -> None:
+        """The new changes are read only once here, as a stateful stream's batch must be."""
+        full, *change_sets = map(self._load, earlier)
+        if reduce(DataFrame.union, change_sets).count() < REWRITE_SHARE * full.count():
+            files.write_text(self.spark, self._base_note(version), str(earlier[0].version))
+            self._save(self._newest(*change_sets, changes), _Write(version, FOLDED))
+        else:
+            self._save(self._newest(self._apply(full, *change_sets), changes), _Write(version, FULL))
+
+    def _base_note(self, version: int) -> str:
+        """The file that names the full write to which the folded changes of ``version`` apply."""
+        return f"{self.path}/base_of_{version}"
 
     def _attempted(self) -> list[_Write]:
         return sorted(
             _Write(version, kind)
-            for kind in (FULL, CHANGES)
+            for kind in KINDS
             for version in files.numbered_folders(self.spark, self.path, kind)
         )
 
@@ -98,11 +114,13 @@ class KeyedTable:
                 yield write
 
     def _in_force(self, before: int | None) -> list[_Write]:
-        """The last full write ahead of version ``before``, and the change sets that follow it."""
+        """The last full write ahead of version ``before``, and the change sets that apply to it."""
         writes = []
         for write in self._newest_first(before):
             writes.insert(0, write)
-            if write.kind == FULL:
+            if write.kind == FOLDED:
+                writes.insert(0, _Write(int(files.read_text(self.spark, self._base_note(write.version))), FULL))
+            if write.kind != CHANGES:
                 break
         return writes
 
