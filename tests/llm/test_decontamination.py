@@ -90,6 +90,31 @@ def test_items_that_share_a_template_are_each_found_by_their_own_slots(spark, se
     assert verdicts == [(0, True, 1, 1.0), (1, True, 2, 1.0), (2, False, 1, 0.0)]
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
+def test_questions_that_are_mostly_slots_are_found_with_other_values(spark, setting, broadcast_limit):
+    setting(BROADCAST_LIMIT_SETTING, broadcast_limit)
+    money = "{} has ${} and {} has ${}. How much do they have together?"
+    # No window of this question has four tokens outside slots.
+    race = "{} walks {} miles in {} minutes. {} runs {} miles in {} minutes. Does {} beat {}?"
+    items = [ITEMS[1], ITEMS[3], (11, money.format("Tom", 12, "Ann", 30))]
+    items.append((12, race.format("Mia", 3, 50, "Tom", 5, 45, "Mia", "Tom")))
+    new_race = race.format("Ada", 2, 35, "Bo", 8, 70, "Ada", "Bo")
+    leaks = {
+        money.format("Raj", 7, "Ida", 45): (11, 15),
+        embedded("21 22 23 24 25 26 27 28 " + money.format("Raj", 7, "Ida", 45)): (11, 15),
+        embedded(new_race): (12, 18),
+        embedded(new_race.replace("runs", "runs about")): (12, 18),
+    }
+    look_alikes = [
+        race.format("Ada", 2, 35, "Bo", 8, 70, "Cy", "Di"),
+        " ".join([*LONG[:8], *map(str, range(50, 80))]),
+        "50 51 52 53 54 and Di Ed Flo " * 500,
+    ]
+    found = find_contamination(documents(spark, [*leaks, *look_alikes]), frame(spark, items, ITEM_SCHEMA))
+    verdicts = [(row.item_id, row.matched_tokens) if row.contaminated else None for row in sorted(found.collect())]
+    assert verdicts == [*leaks.values(), None, None, None]
+
+
 def test_clean_rows_keep_their_repeats_and_columns_when_nothing_may_be_broadcast(spark, setting):
     setting(BROADCAST_LIMIT_SETTING, 0)
     rows = [(None, None), (1, "fine"), (1, "fine"), (1, QUESTION), *((number, QUESTION) for number in range(2, 300))]

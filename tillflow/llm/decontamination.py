@@ -8,6 +8,9 @@ stands for nobody else.
 A window that several items share, or that one item repeats, is indexed once, so a hit is one row however alike the
 items are. It may then be traced to the wrong place, so a passage that fails on its slots alone is also laid against
 every place where its rarest window occurs. Items that differ only in their values count as one there.
+
+A window that is mostly slots fits many lists of names or numbers. Unless its very tokens match, it counts only along
+with hits on the same item, and it is their passage that needs enough tokens outside slots.
 """
 
 from dataclasses import dataclass
@@ -53,7 +56,7 @@ class LeakRules:
 
     # The length of a window. A shorter item is one window.
     window: int = 8
-    # A window with fewer tokens outside slots would fit any list of names or numbers, so only its very tokens match.
+    # A passage with fewer tokens outside slots would fit any list of names or numbers, so only its very tokens match.
     # An item with fewer tokens in all matches nothing.
     min_fixed_tokens: int = 4
     # A passage leaks from this many matched tokens, or from all tokens of a shorter item.
@@ -94,6 +97,10 @@ def _hash(tokens: str) -> Column:
     return F.xxhash64(_token_hashes(tokens))
 
 
+def _fixed_tokens() -> Column:
+    return F.size(F.filter("template", lambda token: ~token.isin(*SLOTS)))
+
+
 def _described(start: Column, width: Column) -> Column:
     """A window with its tokens and template. Cutting it before the explode keeps whole texts out of its row."""
     return F.struct(start.alias("start"), *(_window(name, start, width).alias(name) for name in ("tokens", "template")))
@@ -120,10 +127,8 @@ def _item_windows(benchmark: DataFrame, rules: LeakRules) -> DataFrame:
     )
     described = F.transform(starts, lambda start: _described(start, width))
     windows = whole_items.select("item_id", "shape", "needed", "repeats", F.inline(described))
-    fixed = F.size(F.filter("template", lambda token: ~token.isin(*SLOTS)))
-    return windows.where(F.size("tokens") >= rules.min_fixed_tokens).withColumns(
-        {"template_hash": F.when(fixed >= rules.min_fixed_tokens, _hash("template")), "token_hash": _hash("tokens")}
-    )
+    hashed = windows.withColumns({"template_hash": _hash("template"), "token_hash": _hash("tokens")})
+    return hashed.where(F.size("tokens") >= rules.min_fixed_tokens).withColumnRenamed("start", "item_start")
 
 
 def _hits(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
@@ -145,7 +150,7 @@ def _hits(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
         .select("text_key", "width", F.posexplode(F.arrays_zip(*shifted)).alias("start", "window"))
         .select("text_key", "width", "start", F.xxhash64("window").alias("window_hash"))
     )
-    index = item_windows.selectExpr("stack(2, template_hash, token_hash) AS window_hash").dropna().distinct()
+    index = item_windows.selectExpr("stack(2, template_hash, token_hash) AS window_hash").distinct()
     found = lookup_join(windows, checkpoint(index), ["window_hash"], "inner")
     places = checkpoint(found.groupBy("text_key").agg(F.collect_set(F.struct("start", "width")).alias("places")))
     suspects = lookup_join(texts, places.select("text_key"), ["text_key"], "inner").dropDuplicates(["text_key"])
@@ -154,7 +159,7 @@ def _hits(texts: DataFrame, item_windows: DataFrame) -> DataFrame:
 
 
 def _loosest_item() -> Column:
-    return F.min(F.struct("needed", "repeats", "item_id", "tokens"))
+    return F.min(F.struct("needed", "repeats", "item_id", "tokens", "item_start", "shape"))
 
 
 def _attributed(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
@@ -162,9 +167,8 @@ def _attributed(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
 
     Its ``rarity`` begins with the number of places in the items where its template occurs.
     """
-    item, places = _loosest_item(), F.count_distinct("shape", "start").alias("places")
-    templated = item_windows.dropna(subset="template_hash")
-    by_template = checkpoint(templated.groupBy("template_hash").agg(item.alias("alike"), places))
+    item, places = _loosest_item(), F.count_distinct("shape", "item_start").alias("places")
+    by_template = checkpoint(item_windows.groupBy("template_hash").agg(item.alias("alike"), places))
     by_tokens = checkpoint(item_windows.groupBy("token_hash").agg(item.alias("same")))
     hashed = hits.withColumns({"template_hash": _hash("template"), "token_hash": _hash("tokens")})
     joined = lookup_join(lookup_join(hashed, by_template, ["template_hash"]), by_tokens, ["token_hash"])
@@ -178,23 +182,22 @@ def _attributed(hits: DataFrame, item_windows: DataFrame) -> DataFrame:
 
 
 def _realigned(hits: DataFrame, doubtful: DataFrame, item_windows: DataFrame) -> DataFrame:
-    """The hits of texts with a ``doubtful`` passage, laid against each place where its rarest window occurs.
+    """The hits around each ``doubtful`` window, named by its ``rarity``, laid against each place where it occurs.
 
-    An item that the passage came from has all its windows, so the right place is among those.
+    An item that a passage came from has all its windows, so the right place is among those.
     """
-    templated = item_windows.dropna(subset="template_hash").withColumnRenamed("start", "item_start")
     place = ["template_hash", "shape", "item_start"]
-    places = checkpoint(templated.groupBy(*place).agg(_loosest_item().alias("item")))
+    places = checkpoint(item_windows.groupBy(*place).agg(_loosest_item().alias("item")))
     anchors = doubtful.select("text_key", "rarity", "rarity.template_hash")
-    alignments = (
+    alignments = checkpoint(
         lookup_join(anchors, places.select(*place), ["template_hash"], "inner")
         .groupBy("text_key", "shape", F.expr("rarity.start - item_start AS shift"))
         .agg(F.min("rarity").alias("rarity"))
     )
-    laid = hits.join(alignments, "text_key").withColumns(
-        {"template_hash": _hash("template"), "item_start": F.col("start") - F.col("shift")}
-    )
-    return lookup_join(laid, places, place, "inner").selectExpr(
+    # Joining by position keeps a long text from pairing each of its hits with each of its alignments.
+    expected = lookup_join(alignments, places, ["shape"], "inner").withColumn("start", F.expr("item_start + shift"))
+    laid = hits.withColumn("template_hash", _hash("template")).join(expected, ["text_key", "start", "template_hash"])
+    return laid.selectExpr(
         *hits.columns, "xxhash64(shape, shift) AS alignment", "item", "tokens = item.tokens AS verbatim", "rarity"
     )
 
@@ -207,6 +210,7 @@ def _aligned_tokens(hits: DataFrame, rules: LeakRules) -> DataFrame:
         .groupBy(*READING, F.expr("start + step AS position"), "value", F.expr("template[step] AS kind"))
         .agg(
             F.expr("min(struct(NOT verbatim, item.item_id, item.tokens[step] AS original)) AS best"),
+            F.expr("min(item.item_start + step) AS item_position"),
             F.min("item.needed").alias("needed"),
             F.max("verbatim").alias("verbatim"),
             F.min("rarity").alias("rarity"),
@@ -236,6 +240,7 @@ def _passages(hits: DataFrame, rules: LeakRules) -> DataFrame:
         F.mode("item_id", deterministic=True).alias("item_id"),
         F.count("*").alias("matched_tokens"),
         F.count_if("verbatim").alias("verbatim_tokens"),
+        F.size(F.collect_set(F.when(~F.col("kind").isin(*SLOTS), F.col("item_position")))).alias("fixed_tokens"),
         F.min("needed").alias("needed"),
         F.count_if(F.col("value") != F.col("original")).alias("changed_slots"),
         (1 - failures / F.greatest(tests, F.lit(1))).alias("slot_consistency"),
@@ -251,10 +256,18 @@ def _findings(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFr
     """Per ``text_key`` with a hit, its longest leak, or else its longest passage."""
     item_windows = checkpoint(_item_windows(benchmark, rules))
     hits = _hits(docs.select(F.xxhash64("text").alias("text_key"), "text"), item_windows)
-    passages = checkpoint(_passages(_attributed(hits, item_windows), rules))
-    doubtful = passages.where("NOT contaminated AND matched_tokens >= needed")
+    traced = checkpoint(_attributed(hits, item_windows))
+    slot_heavy = _fixed_tokens() < rules.min_fixed_tokens
+    passages = checkpoint(_passages(traced.where(F.col("verbatim") | ~slot_heavy), rules))
+    inconsistent = passages.where("NOT contaminated AND matched_tokens >= needed").select("text_key", "rarity")
+    # A window of nothing but slots is reached from its neighbours, so a plain list of numbers starts no search.
+    loose = traced.where(slot_heavy & (_fixed_tokens() > 0)).select("text_key", "rarity")
+    doubtful = checkpoint(inconsistent.union(loose))
     if not doubtful.isEmpty():
-        passages = passages.union(_passages(_realigned(hits, doubtful, item_windows), rules).where("contaminated"))
+        # Unlike one alignment, all hits that are traced to one item can bridge inserted words.
+        by_item = traced.join(doubtful, "text_key", "left_semi").withColumn("alignment", F.col("item.shape"))
+        reread = _passages(_realigned(hits, doubtful, item_windows).unionByName(by_item), rules)
+        passages = passages.union(reread.where(f"contaminated AND fixed_tokens >= {rules.min_fixed_tokens}"))
     finding = F.struct("contaminated", "item_id", "matched_tokens", "changed_slots", "slot_consistency")
     worst = F.min_by(finding, F.struct(~F.col("contaminated"), -F.col("matched_tokens"), "position", finding))
     return checkpoint(passages.groupBy("text_key").agg(worst.alias("finding")).select("text_key", "finding.*"))
