@@ -33,6 +33,20 @@ CASES = {
     ),
     "table layout": (f"<table><tr><td class=l><ul>{LINKS}</ul><td class=r><p>{ONE}<p>{TWO}</table>", [ONE, TWO]),
     "page inside a form": (f"<form><nav>Home</nav><main><p>{ONE}</p></main></form>", [ONE]),
+    "article inside a named wrapper": (
+        f"""<div class="content-sidebar-wrap"><article><p>{ONE}<div class=ad>{THREE}</div><p>{TWO}</article>
+        <div class=sidebar><p>{THREE}</div><div id=comments><article><p>{THREE}</article></div></div>
+        <ul>{LINKS}</ul><div>Made in 2020.</div>""",
+        [ONE, TWO],
+    ),
+    "article inside a form": (f"<form><nav>Home</nav><article><p>{ONE}</p></article></form>", [ONE]),
+    "paragraphs inside a form": (
+        f"<form><ul>{LINKS}</ul><div><p>{ONE}<p>{TWO}</div><div class=comments><p>{THREE}</div></form>",
+        [ONE, TWO],
+    ),
+    "article with a misleading name": (f"<ul>{LINKS}</ul><article class='comments-open'><p>{ONE}</article>", [ONE]),
+    "teaser in a sidebar": (f"<div><p>{ONE}<p>{TWO}</div><div class=sidebar><article><p>{THREE}</div>", [ONE, TWO]),
+    "hidden article": (f"<div hidden><article><p>{ONE}</div><template><article><p>{TWO}</template>", []),
     "markup and references": (
         "<p>  A <b>bo</b>ld\n\t<a href='x>y'>link</a> &amp;amp; &lt;i&gt; &#233;&#x1F600;<br>end </p><p hidden>no</p>",
         ["A bold link &amp; <i> é😀 end"],

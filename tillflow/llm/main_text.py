@@ -32,13 +32,19 @@ INLINE_TAGS = frozenset(
     "sub sup time tt u var".split()
 )
 UNSEEN_TAGS = frozenset("audio canvas iframe noscript object script style svg template title video".split())
-FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select textarea".split())
-# Words by which a class, id or role declares that an element is no part of the article.
-FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
+FURNITURE_TAGS = frozenset("aside button dialog footer header label menu nav select textarea".split())
+# Words by which a class, id or role declares that an element holds other matter than the page's article.
+ASIDE_WORDS = frozenset(
+    "ad ads advert advertisement alert comment comments complementary consent cookie cookies dialog modal newsletter "
+    "notice popup promo related replies share social sponsor sponsored subscribe".split()
 )
+# A form and the names of a page's layout mark furniture too, but often wrap the whole page.
+FORM = "<form>"
+LAYOUT_WORDS = frozenset(
+    "banner breadcrumb breadcrumbs contentinfo footer header masthead menu nav navbar navigation pagination "
+    "sidebar".split()
+)
+FURNITURE_WORDS = ASIDE_WORDS | LAYOUT_WORDS | {FORM}
 # For a start tag, the open elements that it ends; any block also ends an open paragraph.
 IMPLIED_ENDS = {
     "li": {"li"},
@@ -66,7 +72,10 @@ CHARACTER_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 class Element(NamedTuple):
-    """An open element. ``block`` is the stack position of the innermost block, which may be the element itself."""
+    """An open element. ``block`` is the stack position of the innermost block, which may be the element itself.
+
+    An article is ``lifted`` out of the furniture around it, unless that is set ``aside``: hidden, or other matter.
+    """
 
     tag: str
     path: int
@@ -74,6 +83,8 @@ class Element(NamedTuple):
     serial: int
     excluded: bool
     linked: bool
+    aside: bool = False
+    lifted: bool = False
 
 
 class Block(NamedTuple):
@@ -84,25 +95,33 @@ class Block(NamedTuple):
     path: int
     serial: int
     container: int
+    lifted: bool
+
+
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
+    style = attributes.get("style", "").replace(" ", "")
+    return tag in UNSEEN_TAGS or "hidden" in attributes or "display:none" in style
 
 
-def _is_furniture(tag: str, attributes: dict[str, str]) -> bool:
-    if tag in UNSEEN_TAGS or tag in FURNITURE_TAGS or "hidden" in attributes:
-        return True
+def _names_of(tag: str, attributes: dict[str, str]) -> list[str]:
+    words = [FORM] if tag == "form" else []
     if not attributes or tag in ("html", "body", "main"):
-        return False
+        return words
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     # Classes such as "has-sidebar" and "tag-social" describe a layout or a topic, not the element.
-    words = re.findall(r"[a-z]+", re.sub(r"\b(?:has|with|no|tag|category)[-_]\S+", "", names))
-    return not FURNITURE_WORDS.isdisjoint(words) or "display:none" in attributes.get("style", "").replace(" ", "")
+    return words + re.findall(r"[a-z]+", re.sub(r"\b(?:has|with|no|tag|category)[-_]\S+", "", names))
 
 
 class Page:
-    """A page's visible blocks with the numbers of their tag paths. Unclosed and stray tags are tolerated."""
+    """A page's visible blocks with the numbers of their tag paths. Unclosed and stray tags are tolerated.
 
-    def __init__(self, html: str):
+    Of the names that mark furniture, only the ``heeded`` ones exclude an element.
+    """
+
+    def __init__(self, html: str, heeded: frozenset[str] = FURNITURE_WORDS):
         self.blocks: list[Block] = []
         self.last_inside: dict[int, int] = {}
+        self._heeded = heeded
         self._stack = [Element("", 0, 0, 0, False, False)]
         self._open: Counter[str] = Counter()
         self._paths: dict[tuple[int, str, str], int] = {}
@@ -135,14 +154,21 @@ class Page:
             self._end_block()
             while self._stack[self._stack[-1].block].tag in ("p", *IMPLIED_ENDS.get(tag, ())):
                 self._pop()
-        _, path, block, _, excluded, linked = self._stack[-1]
+        _, path, block, _, excluded, linked, aside, lifted = self._stack[-1]
         if is_block:
             step = (path, tag, re.sub(r"\d+", "", attributes.get("class") or attributes.get("id", "")))
             path, block = self._paths.setdefault(step, len(self._paths) + 1), len(self._stack)
         self._serial += 1
         self._open[tag] += 1
-        excluded = (excluded and tag != "main") or _is_furniture(tag, attributes)
-        self._stack.append(Element(tag, path, block, self._serial, excluded, linked or "href" in attributes))
+        if tag == "main":
+            excluded = aside = lifted = False
+        elif tag == "article" and excluded and not aside:
+            excluded, lifted = False, True
+        names = self._heeded.intersection(_names_of(tag, attributes))
+        aside = aside or tag == "aside" or _is_hidden(tag, attributes) or not names.isdisjoint(ASIDE_WORDS)
+        excluded = excluded or aside or tag in FURNITURE_TAGS or bool(names)
+        linked = linked or "href" in attributes
+        self._stack.append(Element(tag, path, block, self._serial, excluded, linked, aside, lifted))
 
     def _end(self, tag: str) -> None:
         remaining = self._open[tag] - 1
@@ -166,7 +192,7 @@ class Page:
             element = self._stack[self._stack[-1].block]
             container = self._stack[self._stack[max(element.block - 1, 0)].block]
             link_share = min(self._link_chars / len(text), 1.0)
-            self.blocks.append(Block(text, link_share, element.path, element.serial, container.serial))
+            self.blocks.append(Block(text, link_share, element.path, element.serial, container.serial, element.lifted))
         self._pieces, self._link_chars = [], 0
 
 
@@ -182,10 +208,10 @@ def _path_features(blocks: list[Block], paths: np.ndarray) -> tuple[np.ndarray,
     return features, length / np.bincount(paths, sizes)
 
 
-def _smoothed(features: np.ndarray, page: Page) -> np.ndarray:
+def _smoothed(features: np.ndarray, blocks: list[Block], page: Page) -> np.ndarray:
     """Gaussian means over nearby blocks, in which little crosses the border of a neighbour's container."""
-    serials, firsts = np.array([(block.serial, block.container) for block in page.blocks]).T
-    lasts = np.array([page.last_inside.get(block.container, math.inf) for block in page.blocks])
+    serials, firsts = np.array([(block.serial, block.container) for block in blocks]).T
+    lasts = np.array([page.last_inside.get(block.container, math.inf) for block in blocks])
     gaps = np.arange(-SMOOTHING_RADIUS, SMOOTHING_RADIUS + 1)
     wanted = np.arange(len(features))[:, None] + gaps
     neighbours = wanted.clip(0, len(features) - 1)
@@ -195,17 +221,32 @@ def _smoothed(features: np.ndarray, page: Page) -> np.ndarray:
     return np.einsum("bn,bnf->bf", weights, features[neighbours])
 
 
-def _main_text(html: str, threshold: float) -> str:
-    page = Page(html)
-    if not page.blocks:
-        return ""
-    paths = np.unique([block.path for block in page.blocks], return_inverse=True)[1]
-    features, plain_share = _path_features(page.blocks, paths)
-    fused = _smoothed(features[paths], page).prod(axis=1) ** (1 / features.shape[1])
+def _scores(blocks: list[Block], page: Page) -> np.ndarray:
+    """The score of each block's path."""
+    paths = np.unique([block.path for block in blocks], return_inverse=True)[1]
+    features, plain_share = _path_features(blocks, paths)
+    fused = _smoothed(features[paths], blocks, page).prod(axis=1) ** (1 / features.shape[1])
     scores = np.zeros(len(features))
     np.maximum.at(scores, paths, fused * plain_share[paths])
-    content = scores > threshold * scores.max()
-    return "\n\n".join(block.text for block, path in zip(page.blocks, paths) if content[path])
+    return scores[paths]
+
+
+def _content(page: Page, threshold: float) -> str:
+    if not page.blocks:
+        return ""
+    blocks, scores = page.blocks, _scores(page.blocks, page)
+    # Articles inside furniture are teasers if the page's best path lies elsewhere.
+    if any(block.lifted for block in blocks) and not blocks[scores.argmax()].lifted:
+        blocks = [block for block in blocks if not block.lifted]
+        scores = _scores(blocks, page)
+    return "\n\n".join(block.text for block, content in zip(blocks, scores > threshold * scores.max()) if content)
+
+
+def _main_text(html: str, threshold: float) -> str:
+    for heeded in (FURNITURE_WORDS, ASIDE_WORDS, frozenset()):
+        if text := _content(Page(html, heeded), threshold):
+            return text
+    return ""
 
 
 def _main_texts(pages: pa.Array, threshold: float) -> pa.Array:
@@ -216,11 +257,13 @@ def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFra
     """Add ``text``, the article in each row's whole ``html``, and ``n_chars``, its code points.
 
     A path is content if it scores over ``threshold`` times the page's best, so tied paths stay together. Elements
-    that declare themselves to be menus, adverts, comments and the like count for nothing. Character references are
-    decoded, white space in a block becomes one space, and blocks are joined by an empty line.
+    that declare themselves to be menus, adverts, comments and the like count for nothing, but a ``main`` or the
+    page's best ``article`` is found inside a wrapper with such a name. If no content is left, the ratios judge forms
+    and named elements too. Character references are decoded, white space in a block becomes one space, and blocks
+    are joined by an empty line.
 
-    Null, empty and article-less pages give the empty text. Repeated rows stay, no rows give no rows, and other
-    columns pass through unless they have one of the two names.
+    Null and empty pages, and those of only links and tags such as ``footer``, give the empty text. Repeated rows
+    stay, no rows give no rows, and other columns pass through unless they have one of the two names.
     """
     extracted = pages.withColumn("text", map_texts(partial(_main_texts, threshold=threshold), "string", "html"))
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
