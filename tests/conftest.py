@@ -95,6 +95,23 @@ def result(request, finished_runs):
     return finished_runs[_wanted_run(request.node)].result()
 
 
+@pytest.fixture
+def fetched_columns(spark, monkeypatch) -> set[str]:
+    """The names of all columns that have been fetched out of Spark during one test."""
+    names, frame_class = set(), type(spark.range(0))
+
+    def recorded(fetch):
+        def record(rows):
+            names.update(rows.columns)
+            return fetch(rows)
+
+        return record
+
+    for method in ("collect", "toArrow"):
+        monkeypatch.setattr(frame_class, method, recorded(getattr(frame_class, method)))
+    return names
+
+
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""

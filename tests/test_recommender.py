@@ -9,7 +9,7 @@ from pyspark.ml.recommendation import ALS
 
 from tests.support import ask, assert_same_rows, connect, transactions, tuples
 from tillflow.jobs import training
-from tillflow.models import factor_math, factorisation, recommendations
+from tillflow.models import blocks, factor_math, factorisation, recommendations
 from tillflow.models.factorisation import Settings
 from tillflow.models.metrics import regression_metrics
 from tillflow.models.ratings import rated_pairs
@@ -115,6 +115,15 @@ def test_lists_are_the_exact_best_products(recommender, pairs, monkeypatch, slic
     )
 
 
+def test_a_catalogue_of_several_slices_stays_a_table(recommender, monkeypatch, fetched_columns):
+    monkeypatch.setattr(factorisation, "BROADCAST_PRODUCTS", 3)
+    monkeypatch.setattr(blocks, "ROWS_PER_LOT", 10)
+    with_gap = Recommender(recommender.customers, Catalogue(recommender.products.where("item_index div 3 != 1")))
+    lists = listed(with_gap.recommend(with_factors=True).drop("customer_factors", "product_factors"))
+    assert "factors" not in fetched_columns
+    assert lists == lists_by_brute_force(with_gap)
+
+
 def test_ties_go_by_name_and_a_customer_who_has_everything_gets_nothing_new(spark):
     records = [{"Customer_ID": 1, "Product_Type": name} for name in ("b", "a", None)] + [{"Customer_ID": 2}]
     pairs = rated_pairs(transactions(spark, records))

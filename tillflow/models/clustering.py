@@ -5,12 +5,14 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.constants import constant
+from tillflow.models.blocks import cogroup_blocks, for_every_block
 from tillflow.models.features import coordinates, feature_vector, spread_for_fitting
 from tillflow.models.metrics import with_figures
 from tillflow.runtime import checkpoint, run_together
@@ -166,19 +168,45 @@ def _cluster_summaries(points: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def _measure_against(points: DataFrame, names: Sequence[str], summaries: DataFrame) -> DataFrame:
-    """Update each point's mean squared distance to its ``own`` cluster and the nearest ``other``, by a few more."""
+    """Add each point's mean squared distance to its ``own`` cluster and the nearest ``other``, of a few in all."""
     clusters = constant([row.asDict() for row in summaries.collect()], f"array<{summaries.schema.simpleString()}>")
     distance = f"({_squared_distance([f'c.mean{x}' for x in names])} + c.spread)"
     # Within its own cluster, a point's zero distance to itself does not count.
     own = f"IF(c.cluster = cluster, {distance} * try_divide(c.size, c.size - 1), NULL)"
     other = f"IF(c.cluster = cluster, NULL, {distance})"
     nearest = {
-        name: F.expr(f"least({name}, array_min(transform(_clusters, c -> {candidate})))")
+        name: F.expr(f"array_min(transform(_clusters, c -> {candidate}))")
         for name, candidate in (("own", own), ("other", other))
     }
     return points.withColumn("_clusters", clusters).withColumns(nearest).drop("_clusters")
 
 
+def _measure_in_blocks(points: DataFrame, names: Sequence[str], summaries: DataFrame, block_count: int) -> DataFrame:
+    """Each different point with its ``copies``, ``own`` and ``other``, from summaries that stay a table."""
+    key = [*names, "cluster"]
+    different = checkpoint(points.groupBy(*key).agg(F.count("*").alias("copies")))
+    columns = different.columns
+
+    def measure(lot: pa.Table, block: pa.Table) -> pa.Table:
+        axes, clusters = {x: lot[x].to_numpy() for x in names}, lot["cluster"].to_numpy()
+        (own, other), (has_own, has_other) = np.full((2, len(lot)), np.nan), np.zeros((2, len(lot)), bool)
+        for summary in block.to_pylist():
+            distances = sum((axes[x] - summary[f"mean{x}"]) ** 2 for x in names) + summary["spread"]
+            inside, size = clusters == summary["cluster"], summary["size"]
+            np.fmin(other, distances, out=other, where=~inside)
+            has_other |= ~inside
+            if size > 1:
+                own[inside], has_own[inside] = distances[inside] * (size / (size - 1)), True
+        measured = lot.select(columns).append_column("own", pa.array(own, mask=~has_own))
+        return measured.append_column("other", pa.array(other, mask=~has_other))
+
+    blocks = summaries.withColumn("block", F.expr(f"int(cluster / {CLUSTERS_PER_PASS})"))
+    pairs = cogroup_blocks(for_every_block(different, block_count), blocks, key, different.count())
+    fields = ", ".join(f"{name} {kind}" for name, kind in different.dtypes)
+    nearest = (F.min(name).alias(name) for name in ("own", "other"))
+    return pairs.applyInArrow(measure, f"{fields}, own double, other double").groupBy(*columns).agg(*nearest)
+
+
 def silhouettes(points: DataFrame, dimensions: int, cluster_count: int) -> DataFrame:
     """Squared-Euclidean silhouettes of points whose ``cluster`` is a number below ``cluster_count``.
 
@@ -190,14 +218,13 @@ def silhouettes(points: DataFrame, dimensions: int, cluster_count: int) -> DataF
     """
     names = coordinates(dimensions)
     summaries = checkpoint(_cluster_summaries(points, names))
-    measured = points.selectExpr(*names, "cluster", "double(NULL) AS own", "double(NULL) AS other")
-    for first in range(0, cluster_count, CLUSTERS_PER_PASS):
-        in_pass = summaries.where(f"cluster BETWEEN {first} AND {first + CLUSTERS_PER_PASS - 1}")
-        measured = _measure_against(checkpoint(measured) if first else measured, names, in_pass)
+    if cluster_count <= CLUSTERS_PER_PASS:
+        measured = _measure_against(points.selectExpr(*names, "cluster", "1L AS copies"), names, summaries)
+    else:
+        measured = _measure_in_blocks(points, names, summaries, math.ceil(cluster_count / CLUSTERS_PER_PASS))
 
     score = "IF(other IS NULL, NULL, coalesce(try_divide(other - own, greatest(own, other)), 0))"
-    scores = checkpoint(
-        measured.groupBy("cluster").agg(F.expr("count(*) AS row_count"), F.expr(f"avg({score}) AS cluster_silhouette"))
-    )
+    totals = ("coalesce(sum(copies), 0) AS row_count", f"sum(copies * {score}) / sum(copies) AS cluster_silhouette")
+    scores = checkpoint(measured.groupBy("cluster").agg(*map(F.expr, totals)))
     overall = scores.selectExpr("sum(row_count * cluster_silhouette) / sum(row_count)").first()[0]
     return with_figures(scores, silhouette=overall)

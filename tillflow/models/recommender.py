@@ -1,15 +1,18 @@
 """The product recommender: predicted ratings, and each customer's best product types."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property, reduce
+from functools import cached_property
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tillflow.models import factorisation
+from tillflow.models.blocks import cogroup_blocks, for_every_block
 from tillflow.models.factor_math import best_matches, to_matrix
 from tillflow.models.factorisation import CUSTOMERS_SCHEMA, PRODUCTS_SCHEMA, Settings
 from tillflow.models.metrics import RegressionMetrics, grouped_regression_metrics, regression_metrics, with_figures
@@ -17,7 +20,7 @@ from tillflow.models.ratings import PAIR, rated_pairs, rating_rows
 from tillflow.models.splits import holdout_split
 from tillflow.operators.joins import fits_in_broadcast, lookup_join
 from tillflow.operators.ranking import arrival_order, top_rows_per_group
-from tillflow.runtime import checkpoint, run_together, small_frame
+from tillflow.runtime import checkpoint, run_together
 from tillflow.sources import files
 from tillflow.sources.location import Location
 from tillflow.sources.versions import Versions
@@ -35,6 +38,39 @@ def _bucket(buckets: int) -> Column:
     return F.pmod(F.hash("Customer_ID"), F.lit(buckets)).alias("bucket")
 
 
+def _block() -> Column:
+    return F.expr(f"int(item_index div {factorisation.BROADCAST_PRODUCTS}) AS block")
+
+
+def _list_maker(count: int, columns: list[str]) -> Callable[..., Iterator[pa.RecordBatch]]:
+    """The function by which a task lists its customers' best products of one slice."""
+
+    def best(batches: Iterable[pa.RecordBatch], products: pa.Table) -> Iterator[pa.RecordBatch]:
+        if not products:
+            return
+        in_order = products.select(["product", "item_index", "factors"]).sort_by("item_index")
+        names, numbers, factors = (column.combine_chunks() for column in in_order.columns)
+        rank = len(factors[0])
+        for batch in batches:
+            left, right = to_matrix(batch["factors"], rank), to_matrix(factors, rank)
+            left_out = (
+                batch["barred"].value_parent_indices().to_numpy(),
+                numbers.to_numpy().searchsorted(batch["barred"].flatten().to_numpy()),
+            )
+            for rows, places, items, scores in best_matches(left, right, count, left_out):
+                winners = {
+                    "Customer_ID": batch["Customer_ID"].take(rows),
+                    "rank": pa.array(places + 1, pa.int32()),
+                    "product": names.take(items),
+                    "score": scores,
+                    "customer_factors": batch["factors"].take(rows),
+                    "product_factors": factors.take(items),
+                }
+                yield pa.record_batch(winners).select(columns)
+
+    return best
+
+
 class Catalogue:
     """A model's products. What tasks need of them is measured and fetched once, however many batches are served."""
 
@@ -52,18 +88,10 @@ class Catalogue:
         last = self.products.selectExpr("coalesce(max(item_index), 0)").first()[0]
         return last // factorisation.BROADCAST_PRODUCTS + 1
 
-    def slices(self) -> Iterator[tuple[DataFrame, pa.Table]]:
-        """Each slice as a frame and fetched. Only the first, which is usually the only one, stays in memory."""
-        yield self._first_slice
-        yield from map(self._slice, range(1, self.slice_count))
-
     @cached_property
-    def _first_slice(self) -> tuple[DataFrame, pa.Table]:
-        return self._slice(0)
-
-    def _slice(self, number: int) -> tuple[DataFrame, pa.Table]:
-        products = self.products.where(f"item_index div {factorisation.BROADCAST_PRODUCTS} = {number}")
-        return products, products.select("product", "item_index", "factors").toArrow().sort_by("item_index")
+    def only_slice(self) -> pa.Table | None:
+        """The products, fetched, if they are one slice. More than that stay a table."""
+        return self.products.select("product", "item_index", "factors").toArrow() if self.slice_count == 1 else None
 
 
 @dataclass(frozen=True)
@@ -184,53 +212,34 @@ class Recommender:
         """Every customer's best products by ``rank``, ties by name, leaving out the pairs in ``barred``.
 
         Tasks score their customers against the catalogue as one matrix product and emit only the winners. A
-        catalogue too large to hand to every task goes in slices, whose winners are then merged.
+        catalogue too large to hand to every task is cogrouped with them in slices, whose winners are then merged.
         """
-        schema = f"{LISTS_SCHEMA}, {FACTORS_SCHEMA}" if with_factors else LISTS_SCHEMA
-        winners = (self._best_in(*products, count, barred, schema) for products in self.catalogue.slices())
-        if self.catalogue.slice_count == 1:
-            return next(winners)
-        everything = reduce(DataFrame.union, map(checkpoint, winners))
-        return top_rows_per_group(everything, ["Customer_ID"], [F.desc("score"), "product"], count)
-
-    def _with_barred_items(self, products: DataFrame, barred: DataFrame | None) -> DataFrame:
-        """The customers, each with the indexes that are ``barred`` for them among one slice of ``products``."""
-        customers = self.customers.select("Customer_ID", "factors")
+        schema = StructType.fromDDL(f"{LISTS_SCHEMA}, {FACTORS_SCHEMA}" if with_factors else LISTS_SCHEMA)
+        customers, best = self._customers_by_slice(barred), _list_maker(count, schema.names)
+        if (fetched := self.catalogue.only_slice) is not None:
+            return customers.mapInArrow(lambda batches: best(batches, fetched), schema)
+        nothing = to_arrow_schema(schema).empty_table()
+
+        def best_of_pair(lot: pa.Table, products: pa.Table) -> pa.Table:
+            lists = list(best(lot.to_batches(), products))
+            return pa.Table.from_batches(lists) if lists else nothing
+
+        slices = self.products.select("product", "item_index", "factors", _block())
+        pairs = cogroup_blocks(customers, slices, ["Customer_ID"], self.customers.count())
+        winners = pairs.applyInArrow(best_of_pair, schema)
+        return top_rows_per_group(winners, ["Customer_ID"], [F.desc("score"), "product"], count)
+
+    def _customers_by_slice(self, barred: DataFrame | None) -> DataFrame:
+        """Each customer once per slice, numbered as ``block`` if there are several, with its ``barred`` indexes."""
+        customers, key = self.customers.select("Customer_ID", "factors"), ["Customer_ID"]
+        if several := self.catalogue.slice_count > 1:
+            customers, key = for_every_block(customers, self.catalogue.slice_count), [*key, "block"]
         if barred is None:
             return customers.withColumn("barred", F.lit(None).cast("array<int>"))
-        # The size of a slice bounds both the broadcast and the lists.
-        in_slice = barred.join(F.broadcast(products.select("product", "item_index")), "product")
-        lists = in_slice.groupBy("Customer_ID").agg(F.collect_set("item_index").alias("barred"))
-        return customers.join(lists, "Customer_ID", "left")
-
-    def _best_in(
-        self, products: DataFrame, catalogue: pa.Table, count: int, barred: DataFrame | None, schema: str
-    ) -> DataFrame:
-        nothing = small_frame(self.customers.sparkSession, [], schema)
-        if not catalogue:
-            return nothing
-        names, numbers, factors = (column.combine_chunks() for column in catalogue.columns)
-        rank, columns = len(factors[0]), nothing.columns
-
-        def best(batches):
-            for batch in batches:
-                left, right = to_matrix(batch["factors"], rank), to_matrix(factors, rank)
-                left_out = (
-                    batch["barred"].value_parent_indices().to_numpy(),
-                    numbers.to_numpy().searchsorted(batch["barred"].flatten().to_numpy()),
-                )
-                for rows, places, items, scores in best_matches(left, right, count, left_out):
-                    winners = {
-                        "Customer_ID": batch["Customer_ID"].take(rows),
-                        "rank": pa.array(places + 1, pa.int32()),
-                        "product": names.take(items),
-                        "score": scores,
-                        "customer_factors": batch["factors"].take(rows),
-                        "product_factors": factors.take(items),
-                    }
-                    yield pa.record_batch(winners).select(columns)
-
-        return self._with_barred_items(products, barred).mapInArrow(best, nothing.schema)
+        items = self.products.select("product", "item_index", _block())
+        found = lookup_join(barred, items, ["product"], "inner", not several or self.catalogue.fits_in_broadcast)
+        # The size of a slice bounds the lists.
+        return customers.join(found.groupBy(*key).agg(F.collect_set("item_index").alias("barred")), key, "left")
 
 
 def holdout_predictions(transactions: DataFrame, settings: Settings | None = None) -> DataFrame:
