@@ -169,6 +169,16 @@ def test_one_late_status_touches_one_order(spark, tmp_path, deliver_to):
     assert sorted(tuples(report.current_statuses()))[:2] == [(0, "Shipped"), (1, "Pending")]
 
 
+def test_orders_share_state_entries_and_still_move_one_by_one(spark, tmp_path, deliver_to):
+    report = live_reports.LiveOrderStatus(spark, str(tmp_path / "report"), groups=4)
+    assert deliver_to(report, [{"Transaction_ID": number, "Order_Status": "Pending"} for number in range(300)]) == 4
+    later = [(0, "Shipped"), (1, "Pending"), (2, "Shipped"), (2, ""), (None, "Lost"), (300, "Shipped")]
+    deliver_to(report, [{"Transaction_ID": number, "Order_Status": status} for number, status in later])
+    assert sorted(tuples(report.read())) == [("", 1, 1), ("Lost", 1, 0), ("Pending", 301, 298), ("Shipped", 3, 2)]
+    assert sorted(tuples(report.current_statuses()))[:4] == [(0, "Shipped"), (1, "Pending"), (2, ""), (3, "Pending")]
+    assert report.changes.read(spark).count() == 303
+
+
 def test_replays_are_recognised_across_restarts(spark, awkward_dir, table, interrupted):
     interrupted(lambda stream, checkpoint: ingest.ingest_without_replays(stream, table("store"), checkpoint))
     wanted = expected("stream_drop_replays", awkward_dir)

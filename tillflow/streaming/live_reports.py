@@ -22,7 +22,7 @@ from tillflow.runtime import cached, checkpoint, small_frame
 from tillflow.schema import ENVELOPE_SCHEMA, MESSAGE_KEY, fields_ddl
 from tillflow.sources.keyed_table import KeyedTable
 from tillflow.sources.location import Location
-from tillflow.streaming.order_moves import order_moves
+from tillflow.streaming.order_moves import ORDER_GROUPS, order_moves
 from tillflow.streaming.running import start
 
 LIVE_INTERVAL = "5 seconds"
@@ -171,14 +171,16 @@ class LiveOrderStatus(LiveReport):
 
     The state store holds each order's newest status. The chart takes one from each status that an order leaves and
     adds one to each that it enters, so it is never recounted, and only the orders that moved are written out.
+    Orders share ``groups`` state entries; beyond some hundred million orders, start a new checkpoint with more.
     """
 
     keys = ("Order_Status",)
     schema = "Order_Status string, Count bigint, current_orders bigint"
     order_fields = (ORDER_KEY, "Order_Status")
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, groups: int = ORDER_GROUPS):
         super().__init__(spark, path)
+        self.groups = groups
         self.changes = Location(f"{path}/orders")
 
     def current_statuses(self) -> DataFrame:
@@ -187,7 +189,8 @@ class LiveOrderStatus(LiveReport):
         return newest_per_key(changes, [ORDER_KEY], ["batch_id"]).drop("batch_id")
 
     def _writer(self, messages: DataFrame) -> DataStreamWriter:
-        return order_moves(decode_records(messages, self.order_fields)).writeStream.foreachBatch(self._apply_moves)
+        moves = order_moves(decode_records(messages, self.order_fields), self.groups)
+        return moves.writeStream.foreachBatch(self._apply_moves)
 
     def _apply_moves(self, moves: DataFrame, batch_id: int) -> None:
         with cached(moves):

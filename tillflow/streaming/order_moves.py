@@ -1,4 +1,7 @@
-"""Following each order's newest status in Spark's state store, so that a batch touches only its own orders."""
+"""Following each order's newest status in Spark's state store, so that the chart is never recounted."""
+
+import math
+from collections import Counter
 
 import pandas as pd
 import pyarrow as pa
@@ -8,6 +11,10 @@ from pyspark.sql import functions as F
 from tillflow.operators.orders import ORDER_KEY
 
 MOVES_SCHEMA = "Transaction_ID double, Order_Status string, Count bigint, current_orders bigint"
+STATE_SCHEMA = "orders array<double>, recencies array<string>, statuses array<string>"
+
+# Visiting a state entry from Python costs as much as hundreds of orders in it, so orders share this many entries.
+ORDER_GROUPS = 2**14
 
 
 def _recency() -> str:
@@ -16,8 +23,12 @@ def _recency() -> str:
     return " || ".join(f"lpad(hex({part} ^ shiftleft(1L, 63)), 16, '0')" for part in parts)
 
 
-def order_moves(records: DataFrame) -> DataFrame:
-    """Per batch, order and status: its messages (``Count``), and whether the order entered (1) or left (-1) it.
+def order_moves(records: DataFrame, groups: int = ORDER_GROUPS) -> DataFrame:
+    """Per batch, each order that entered a status, with 1 as its ``current_orders``.
+
+    Rows without an order hold a status's messages (``Count``) and, as a negative number, the orders that left it.
+    Orders are hashed into ``groups``, a number that must stay the same for the life of a checkpoint, and a batch
+    touches only the groups of its own orders.
 
     Each task first merges the messages of one order and status, so a flood of them does not land on a single core.
     """
@@ -31,21 +42,22 @@ def order_moves(records: DataFrame) -> DataFrame:
             merged = pa.table(batch).group_by(keys).aggregate([("recency", "max"), ("recency", "count")])
             yield from merged.rename_columns([*keys, "recency", "messages"]).to_batches()
 
-    def move(key, frames, state):
-        messages, newest = {}, (known := state.getOption or ("", None))
+    def move(_group, frames, state):
+        known = {order: (recency, status) for order, recency, status in zip(*state.getOption or ())}
+        counts, newer = Counter(), {}
         for frame in frames:
-            for status, recency, count in zip(frame["Order_Status"], frame["recency"], frame["messages"]):
-                messages[status] = messages.get(status, 0) + count
-                newest = max(newest, (recency, status))
-        if pd.isna(key[0]):
-            newest = known
-        elif newest != known:
-            state.update(newest)
-        statuses = {*messages, known[1]} - {None}
-        rows = [(key[0], x, messages.get(x, 0), (x == newest[1]) - (x == known[1])) for x in statuses]
-        yield pd.DataFrame(rows, columns=columns)
+            for order, status, recency, count in zip(*(frame[x].tolist() for x in (*keys, "recency", "messages"))):
+                counts[status] += count
+                if not pd.isna(order) and (recency, status) > (newer.get(order) or known.get(order, ())):
+                    newer[order] = recency, status
+        if newer:
+            orders = known | newer
+            state.update((list(orders), *map(list, zip(*orders.values()))))
+        moved = [order for order, (_, status) in newer.items() if order not in known or known[order][1] != status]
+        left = Counter(known[order][1] for order in moved if order in known)
+        totals = [(math.nan, status, counts[status], -left[status]) for status in {*counts, *left}]
+        yield pd.DataFrame([*totals, *((order, newer[order][1], 0, 1) for order in moved)], columns=columns)
 
     merged = sightings.mapInArrow(merge, f"{sightings.schema.toDDL()}, messages bigint")
-    return merged.groupBy(ORDER_KEY).applyInPandasWithState(
-        move, MOVES_SCHEMA, "recency string, status string", "append", "NoTimeout"
-    )
+    grouped = merged.withColumn("order_group", F.pmod(F.xxhash64(ORDER_KEY), F.lit(groups))).groupBy("order_group")
+    return grouped.applyInPandasWithState(move, MOVES_SCHEMA, STATE_SCHEMA, "append", "NoTimeout")
