@@ -4,10 +4,11 @@ import json
 from dataclasses import dataclass
 
 from pyspark.ml import Model
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.models.bagging import Forest, fit_to_tallies
 from tillflow.models.dictionaries import Dictionaries
 from tillflow.models.features import coordinates, feature_vector, spread_for_fitting, with_coordinates
 from tillflow.operators.joins import lookup_join
@@ -21,6 +22,9 @@ MODEL_KINDS = {
 }
 MODEL_COLUMNS = {"featuresCol": "_features", "labelCol": "_target", "predictionCol": "_prediction"}
 
+# Up to this many rows, the tallies of all trees would outnumber the rows that they stand for.
+UNTALLIED_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class Predictor:
@@ -90,7 +94,7 @@ def _feature_kinds(features: tuple[str, ...], dictionaries: Dictionaries) -> dic
 
 
 def fit_to_rows(
-    forest: RandomForestRegressor | RandomForestClassifier,
+    forest: Forest,
     rows: DataFrame,
     features: tuple[str, ...],
     label: str,
@@ -99,12 +103,19 @@ def fit_to_rows(
     """Fit ``forest`` to every one of ``rows``, which have the numeric ``_target``.
 
     The forest gets as many bins as its largest category needs, so a category of any size stays a category.
+    Many rows are tallied by their bins first. Spark ML takes few rows, or ones that hardly share bins, one by one.
     """
     count = rows.count()
     if not count:
         raise ValueError(f"There are no rows to learn {label} from")
     bins = max(forest.getMaxBins(), *(dictionaries.size(name) + 1 for name in features))
-    vector = feature_vector(len(features)).alias("_features", metadata=_feature_kinds(features, dictionaries))
-    encoded = spread_for_fitting(with_coordinates(rows, features, dictionaries), count)
-    with cached(encoded.select(vector, "_target")) as examples:
-        return Predictor(features, label, dictionaries, forest.setParams(maxBins=bins, **MODEL_COLUMNS).fit(examples))
+    forest.setParams(maxBins=bins, **MODEL_COLUMNS)
+    encoded, model = with_coordinates(rows, features, dictionaries), None
+    if count > UNTALLIED_ROWS:
+        classes = max(dictionaries.size(label), 2) if label in TEXT_FIELDS else 0
+        model = fit_to_tallies(forest, encoded, count, [dictionaries.size(name) for name in features], classes)
+    if model is None:
+        vector = feature_vector(len(features)).alias("_features", metadata=_feature_kinds(features, dictionaries))
+        with cached(spread_for_fitting(encoded, count).select(vector, "_target")) as examples:
+            model = forest.fit(examples)
+    return Predictor(features, label, dictionaries, model)

@@ -1,7 +1,7 @@
 """Models that predict a transaction's ``Total_Amount``: a random forest, least squares and an elastic net.
 
 All of them learn from :func:`examples`, one scan of the store that the fits and their evaluation then share.
-A forest takes the rows one by one. Linear fits and metrics merge rows with equal inputs, which is exact for them.
+A forest draws the rows one by one. Linear fits and metrics merge rows with equal inputs, which is exact for them.
 """
 
 from functools import partial
