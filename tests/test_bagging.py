@@ -6,7 +6,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 
 from tests.support import tuples
-from tillflow.models import bagging, predictor, revenue
+from tillflow.models import bagging, predictor, revenue, selection
 
 
 def sales(spark, count: int, segments: int = 5):
@@ -81,3 +81,14 @@ def test_rows_in_too_many_cells_are_fitted_one_by_one(spark, monkeypatch):
     monkeypatch.setattr(bagging, "MAX_CELLS", 100)
     found = revenue.fit_forest(rows, trees=2, max_depth=2)
     assert tuples(found.score(rows), "prediction") == tuples(wanted.score(rows), "prediction")
+
+
+def test_the_depths_of_a_fold_share_one_tally_and_err_as_they_would_alone(spark, monkeypatch):
+    rows, passes, tally = sales(spark, 3000), [], bagging.bootstrap_tallies
+    monkeypatch.setattr(predictor, "UNTALLIED_ROWS", 0)
+    monkeypatch.setattr(bagging, "bootstrap_tallies", lambda *arguments: passes.append(1) or tally(*arguments))
+    _, report = selection.tune_forest(rows, depths=(1, 3), folds=2)
+    assert len(passes) == 3
+    examples = revenue.examples(rows, fold=rows.ingest_seq % 2)
+    alone = revenue.evaluate(revenue.fit_forest(examples.where("fold = 1"), max_depth=3), examples.where("fold = 0"))
+    assert report.where("max_depth = 3 AND fold = 0").first().rmse == pytest.approx(alone.rmse)

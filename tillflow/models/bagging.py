@@ -8,6 +8,8 @@ nothing. The result is an ordinary Spark ML model.
 
 import json
 import math
+from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from tillflow.models.features import coordinates
 from tillflow.models.trees import TreeRules
-from tillflow.runtime import new_folder, small_frame
+from tillflow.runtime import checkpoint, new_folder, small_frame
 from tillflow.sources import files
 
 Forest = RandomForestRegressor | RandomForestClassifier
@@ -139,11 +141,15 @@ def as_model(nodes: DataFrame, forest: Forest, rules: TreeRules) -> Model:
     return kind.load(path)
 
 
-def fit_to_tallies(forest: Forest, rows: DataFrame, count: int, labels: list[int], classes: int) -> Model | None:
-    """Fit ``forest`` to all ``count`` rows of coordinates and ``_target``; ``None`` if they occupy too many cells.
+def fit_to_tallies(
+    forests: Sequence[Forest], rows: DataFrame, count: int, labels: list[int], classes: int
+) -> list[Model] | None:
+    """Fit ``forests`` to all ``count`` rows of coordinates and ``_target``; ``None`` if they occupy too many cells.
 
-    The forest's trees, depth, bins and seed apply. Its other learning settings are taken to be Spark ML's defaults.
+    The forests differ only in depth, and so share the tallies. Their trees, bins and seed apply, and their other
+    learning settings are taken to be Spark ML's defaults.
     """
+    forest = forests[0]
     rules = tree_rules(forest, rows, count, labels, classes)
     possible = math.prod(rules.bins) * max(classes, 1)
     if possible >= 2**63:
@@ -155,5 +161,6 @@ def fit_to_tallies(forest: Forest, rows: DataFrame, count: int, labels: list[int
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = cores * math.ceil(count / cores / ROWS_PER_TASK)
     trees, seed = forest.getNumTrees(), forest.getSeed() % 2**64
-    tallies = bootstrap_tallies(cells.coalesce(tasks), trees, seed)
-    return as_model(_grow_trees(tallies, rules, trees, seed), forest, rules)
+    tallies = checkpoint(bootstrap_tallies(cells.coalesce(tasks), trees, seed))
+    grown = (_grow_trees(tallies, replace(rules, max_depth=x.getMaxDepth()), trees, seed) for x in forests)
+    return [as_model(nodes, forest, rules) for nodes, forest in zip(grown, forests)]

@@ -31,7 +31,7 @@ def fit_classifier(
     forest = RandomForestClassifier(
         numTrees=trees, maxDepth=max_depth, maxBins=bins, seed=seed, rawPredictionCol="", probabilityCol=""
     )
-    return fit_to_rows(forest, targets, FEATURES, LABEL, dictionaries)
+    return fit_to_rows([forest], targets, FEATURES, LABEL, dictionaries)[0]
 
 
 def predict_methods(classifier: Predictor, transactions: DataFrame) -> DataFrame:

@@ -1,7 +1,9 @@
 """A Spark ML model together with what it takes to score raw records: its features and dictionaries."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel
@@ -94,13 +96,13 @@ def _feature_kinds(features: tuple[str, ...], dictionaries: Dictionaries) -> dic
 
 
 def fit_to_rows(
-    forest: Forest,
+    forests: Sequence[Forest],
     rows: DataFrame,
     features: tuple[str, ...],
     label: str,
     dictionaries: Dictionaries,
-) -> Predictor:
-    """Fit ``forest`` to every one of ``rows``, which have the numeric ``_target``.
+) -> list[Predictor]:
+    """Fit ``forests`` that differ only in depth to every one of ``rows``, which have the numeric ``_target``.
 
     The forest gets as many bins as its largest category needs, so a category of any size stays a category.
     Many rows are tallied by their bins first. Spark ML takes few rows, or ones that hardly share bins, one by one.
@@ -108,14 +110,14 @@ def fit_to_rows(
     count = rows.count()
     if not count:
         raise ValueError(f"There are no rows to learn {label} from")
-    bins = max(forest.getMaxBins(), *(dictionaries.size(name) + 1 for name in features))
-    forest.setParams(maxBins=bins, **MODEL_COLUMNS)
-    encoded, model = with_coordinates(rows, features, dictionaries), None
+    bins = max(forests[0].getMaxBins(), *(dictionaries.size(name) + 1 for name in features))
+    forests = [forest.setParams(maxBins=bins, **MODEL_COLUMNS) for forest in forests]
+    encoded, models = with_coordinates(rows, features, dictionaries), None
     if count > UNTALLIED_ROWS:
         classes = max(dictionaries.size(label), 2) if label in TEXT_FIELDS else 0
-        model = fit_to_tallies(forest, encoded, count, [dictionaries.size(name) for name in features], classes)
-    if model is None:
+        models = fit_to_tallies(forests, encoded, count, [dictionaries.size(name) for name in features], classes)
+    if models is None:
         vector = feature_vector(len(features)).alias("_features", metadata=_feature_kinds(features, dictionaries))
         with cached(spread_for_fitting(encoded, count).select(vector, "_target")) as examples:
-            model = forest.fit(examples)
-    return Predictor(features, label, dictionaries, model)
+            models = run_together(rows.sparkSession, (partial(forest.fit, examples) for forest in forests))
+    return [Predictor(features, label, dictionaries, model) for model in models]

@@ -4,6 +4,7 @@ All of them learn from :func:`examples`, one scan of the store that the fits and
 A forest draws the rows one by one. Linear fits and metrics merge rows with equal inputs, which is exact for them.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -45,9 +46,16 @@ def fit_forest(
     seed: int = SEED,
 ) -> Predictor:
     """Fit a random forest to :func:`examples`."""
+    return fit_forests(rows, [max_depth], features, trees, seed)[0]
+
+
+def fit_forests(
+    rows: DataFrame, depths: Sequence[int], features: tuple[str, ...] = FEATURES, trees: int = TREES, seed: int = SEED
+) -> list[Predictor]:
+    """What :func:`fit_forest` gives for each of ``depths``, with the rows prepared once for all of them."""
     dictionaries = Dictionaries.fit(rows, categories_of(features))
-    forest = RandomForestRegressor(numTrees=trees, maxDepth=max_depth, seed=seed)
-    return fit_to_rows(forest, rows.withColumn("_target", F.col(LABEL)), features, LABEL, dictionaries)
+    forests = [RandomForestRegressor(numTrees=trees, maxDepth=depth, seed=seed) for depth in depths]
+    return fit_to_rows(forests, rows.withColumn("_target", F.col(LABEL)), features, LABEL, dictionaries)
 
 
 def fit_shopper_forest(rows: DataFrame) -> Predictor:

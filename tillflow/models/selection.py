@@ -1,7 +1,6 @@
 """Choosing among models and their settings by their error on rows that they were not trained on."""
 
 from functools import partial
-from itertools import product
 from statistics import fmean
 
 from pyspark.sql import DataFrame
@@ -63,19 +62,18 @@ def tune_forest(
 ) -> tuple[Predictor, DataFrame]:
     """Cross-validate the forest's depth. Returns the winner, refitted on all rows, and every trial's error.
 
-    The store is scanned once for all trials, which then run side by side.
+    The store is scanned once for all folds, which then run side by side, and a fold's depths share its rows.
     """
     spark = transactions.sparkSession
     examples = revenue.examples(transactions, fold=fold_of(transactions, folds))
     splits = [(examples.where(f"fold != {fold}"), examples.where(f"fold = {fold}")) for fold in range(folds)]
     baselines = run_together(spark, (partial(_mean_baseline, *split) for split in splits))
 
-    def trial(depth: int, fold: int) -> float:
-        training, test = splits[fold]
-        return revenue.evaluate(revenue.fit_forest(training, max_depth=depth), test).rmse
+    def trials(training: DataFrame, test: DataFrame) -> list[float]:
+        return [revenue.evaluate(forest, test).rmse for forest in revenue.fit_forests(training, depths)]
 
-    trials = list(product(sorted(depths, reverse=True), range(folds)))
-    errors = dict(zip(trials, run_together(spark, (partial(trial, *key) for key in trials))))
+    by_fold = run_together(spark, (partial(trials, *split) for split in splits))
+    errors = {(depth, fold): error for fold in range(folds) for depth, error in zip(depths, by_fold[fold])}
     mean_errors = {depth: fmean(errors[depth, fold] for fold in range(folds)) for depth in depths}
     chosen = min(depths, key=lambda depth: (mean_errors[depth], depth))
     report = small_frame(
@@ -90,7 +88,7 @@ def tune_forest(
                 "mean_rmse": mean_errors[depth],
                 "chosen": depth == chosen,
             }
-            for depth, fold in sorted(trials)
+            for depth, fold in sorted(errors)
         ],
         "max_depth int, fold int, test_rows bigint, baseline_rmse double, rmse double, mean_rmse double, "
         "chosen boolean",
