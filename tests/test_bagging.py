@@ -6,7 +6,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 
 from tests.support import tuples
-from tillflow.models import bagging, predictor, revenue, selection
+from tillflow.models import bagging, payment, predictor, revenue, selection
 
 
 def sales(spark, count: int, segments: int = 5):
@@ -92,3 +92,14 @@ def test_the_depths_of_a_fold_share_one_tally_and_err_as_they_would_alone(spark,
     examples = revenue.examples(rows, fold=rows.ingest_seq % 2)
     alone = revenue.evaluate(revenue.fit_forest(examples.where("fold = 1"), max_depth=3), examples.where("fold = 0"))
     assert report.where("max_depth = 3 AND fold = 0").first().rmse == pytest.approx(alone.rmse)
+
+
+@pytest.mark.parametrize("segments, methods", [(5, 4), (12, 4), (12, 2)])
+def test_a_classification_tree_from_tallies_is_that_of_the_rows(spark, monkeypatch, segments, methods):
+    rows = sales(spark, 8000, segments).where(f"int(Payment_Method) < {methods}")
+    monkeypatch.setattr(payment, "RandomForestClassifier", lambda **x: RandomForestClassifier(bootstrap=False, **x))
+    wanted = payment.fit_classifier(rows, trees=1, max_depth=4)
+    without_bootstrap(monkeypatch)
+    found = payment.fit_classifier(rows, trees=1, max_depth=4)
+    assert tuples(found.score(rows), "prediction") == tuples(wanted.score(rows), "prediction")
+    assert found.model.totalNumNodes == wanted.model.totalNumNodes
