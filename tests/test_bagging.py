@@ -7,6 +7,7 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from tests.support import tuples
 from tillflow.models import bagging, payment, predictor, revenue, selection
+from tillflow.models.predictor import Predictor
 
 
 def sales(spark, count: int, segments: int = 5):
@@ -103,3 +104,12 @@ def test_a_classification_tree_from_tallies_is_that_of_the_rows(spark, monkeypat
     found = payment.fit_classifier(rows, trees=1, max_depth=4)
     assert tuples(found.score(rows), "prediction") == tuples(wanted.score(rows), "prediction")
     assert found.model.totalNumNodes == wanted.model.totalNumNodes
+
+
+def test_forests_of_a_large_store_score_the_same_when_reloaded(spark, monkeypatch, tmp_path):
+    only_from_tallies(monkeypatch)
+    rows, unseen = sales(spark, 260_000), sales(spark, 500, segments=7)
+    for fitted in (revenue.fit_forest(revenue.examples(rows), trees=5), payment.fit_classifier(rows, trees=5)):
+        fitted.save(str(tmp_path))
+        predictions = tuples(Predictor.load(spark, str(tmp_path)).score(unseen), "prediction")
+        assert predictions == tuples(fitted.score(unseen), "prediction") and (None,) not in predictions
