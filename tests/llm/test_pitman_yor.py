@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, frame, prose, with_clashing_columns, words_of
 from tillflow.llm import seating
-from tillflow.llm.bigram_grid import Grid, pack, unpack
+from tillflow.llm.bigram_grid import Coded, Grid, pack, unpack
 from tillflow.llm.pitman_yor import Sampler, score_documents
 
 ONE_SWEEP = Sampler(burn_in=0, samples=1)
@@ -85,6 +85,19 @@ def test_arrays_survive_packing(kind, values):
     assert unpack(pack(array)).tolist() == array.tolist()
 
 
+def test_merging_sorted_runs_codes_a_column_as_sorting_does():
+    column = np.sort(np.random.default_rng(0).integers(500, size=(8, 200), dtype=np.uint64)).ravel()
+    assert all(map(np.array_equal, Coded.of(column, in_runs=True), np.unique(column, return_inverse=True)))
+
+
+def test_stirling_numbers_are_tabulated_once_for_all_draws(monkeypatch):
+    calls, tabulate = [], seating.log_stirling_numbers
+    monkeypatch.setattr(seating, "log_stirling_numbers", lambda *arguments: calls.append(1) or tabulate(*arguments))
+    for seed in range(3):
+        seating.draw_tables(np.arange(300), np.ones(300), 0.37, np.random.default_rng(seed))
+    assert len(calls) == 1
+
+
 def test_stirling_numbers_give_seatings_that_sum_to_one():
     discount, strength, customers = 0.6, 2.5, 30
     opening = np.cumprod([1, *(strength + discount * np.arange(customers))])

@@ -36,10 +36,11 @@ PARCEL_FILES = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 def pack(values: np.ndarray) -> bytes:
     """Compress an array with its bytes grouped by significance, which is where small and sorted numbers repeat."""
-    if values.dtype.kind == "i" and values.min(initial=0) >= 0 and values.max(initial=0) < 2**31:
-        values = values.astype(np.min_scalar_type(values.max(initial=0)))
+    if values.dtype.kind == "i" and values.min(initial=0) >= 0 and (largest := values.max(initial=0)) < 2**31:
+        values = values.astype(np.min_scalar_type(largest))
     planes = np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T
-    return values.dtype.char.encode() + zstandard.compress(planes.tobytes(), 1)
+    # Copying whole planes is several times faster than `tobytes`, which walks a transposed array byte by byte.
+    return values.dtype.char.encode() + zstandard.compress(np.concatenate(planes), 1)
 
 
 def unpack(packed: bytes) -> np.ndarray:
@@ -88,19 +89,19 @@ class Coded(NamedTuple):
     places: np.ndarray
 
     @classmethod
-    def of(cls, column: np.ndarray) -> "Coded":
-        """Code a plain column."""
-        order, places = np.argsort(column), np.empty(len(column), np.int32)
-        heads = run_heads(column[order])
+    def of(cls, column: np.ndarray, in_runs: bool = False) -> "Coded":
+        """Code a plain column. One that is ``in_runs``, a few sorted ones, is merged rather than sorted anew."""
+        order, places = np.argsort(column, stable=in_runs), np.empty(len(column), np.int32)
+        heads = run_heads(ordered := column.take(order))
         places[order] = np.cumsum(heads, dtype=np.int32) - 1
-        return cls(column[order[heads]], places)
+        return cls(ordered.compress(heads), places)
 
     @classmethod
     def joined(cls, parts: Sequence["Coded"]) -> "Coded":
         """The rows of several coded columns, one after another."""
         values, renumbered = cls.of(np.concatenate([part.values for part in parts]))
         firsts = offsets_of([len(part.values) for part in parts])
-        return cls(values, np.concatenate([renumbered[first:][part.places] for first, part in zip(firsts, parts)]))
+        return cls(values, np.concatenate([renumbered[first:].take(x.places) for first, x in zip(firsts, parts)]))
 
     def repeat(self, times: np.ndarray) -> "Coded":
         """Each row so many times."""
@@ -163,7 +164,7 @@ class Grid:
     def _cut(self, bigrams: Bigrams, span: int) -> Iterator[dict]:
         """One parcel for every ``span`` consecutive cells, addressed to the first of them."""
         row, column = (
-            range_of(hashes, self.side).astype(np.min_scalar_type(self.cells))[places]
+            range_of(hashes, self.side).astype(np.min_scalar_type(self.cells)).take(places)
             for hashes, places in (bigrams["context"], bigrams["word"])
         )
         targets = (row * self.side + column) // span * span
@@ -172,11 +173,11 @@ class Grid:
         for cell, part in runs_of(targets[order]):
             parcel = {"cell": cell}
             for name, coded in bigrams.items():
-                places = coded.places[order[part]]
+                places = coded.places.take(order[part])
                 used = np.sort(places)
-                used = used[run_heads(used)]
+                used = used.compress(run_heads(used)).astype(np.intp)
                 renumbered[used] = np.arange(len(used))
-                parcel |= {f"{name}_values": coded.values[used], f"{name}_places": renumbered[places]}
+                parcel |= {f"{name}_values": coded.values.take(used), f"{name}_places": renumbered.take(places)}
             yield parcel
 
     def deal(self, texts: DataFrame, extract: Callable[[pa.RecordBatch], Bigrams], columns: Sequence[str]) -> DataFrame:

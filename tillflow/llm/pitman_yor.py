@@ -155,8 +155,8 @@ def _open_cell(parcels: pa.Table) -> pa.Table:
 
 def _tallies_of(cell: dict, shards: int) -> Iterator[dict]:
     for side, name in enumerate(SIDES):
-        hashes = cell[f"{name}_values"]
-        customers, tables = (_totals(cell[f"{name}_places"], cell[counts]) for counts in ("customers", "tables"))
+        hashes, places = cell[f"{name}_values"], cell[f"{name}_places"].astype(np.intp)
+        customers, tables = (_totals(places, cell[counts]) for counts in ("customers", "tables"))
         for shard, part in runs_of(range_of(hashes, shards)):
             address = {"side": side, "shard": shard, "cell": cell["cell"]}
             yield address | {"hashes": hashes[part], "customers": customers[part], "tables": tables[part]}
@@ -176,7 +176,7 @@ def _answer_tallies(parcels: pa.Table, sweep: Sweep) -> pa.Table:
     """
     tallies, discount = list(from_parcels(parcels)), sweep.sampler.discount
     address = {name: tallies[0][name] for name in ("side", "shard")}
-    places = Coded.of(np.concatenate([tally["hashes"] for tally in tallies])).places
+    places = Coded.of(np.concatenate([tally["hashes"] for tally in tallies]), in_runs=True).places.astype(np.intp)
     customers, tables = (
         _totals(places, np.concatenate([tally[name] for tally in tallies])) for name in ("customers", "tables")
     )
@@ -191,11 +191,10 @@ def _answer_tallies(parcels: pa.Table, sweep: Sweep) -> pa.Table:
         draws = random.standard_gamma(masses)
         sums = {"tokens": customers, "vocabulary": customers > 0, "parent_customers": tables}
         totals = {name: int(x.sum()) for name, x in (sums | {"parent_tables": parent_tables}).items()}
-    answers = [totals]
+    answers, masses, draws = [totals], masses.astype(np.float32), draws.astype(np.float32)
     for tally, asked in zip(tallies, np.split(places, offsets_of([len(x["hashes"]) for x in tallies])[1:])):
         # Where a cell has a single customer there is nothing to reseat, and zeros cost no space.
-        needed = np.where(tally["customers"] > 1, draws[asked], 0)
-        arrays = (customers[asked], masses[asked].astype(np.float32), needed.astype(np.float32))
+        arrays = (customers[asked], masses[asked], draws[asked] * (tally["customers"] > 1))
         answers.append(address | {"cell": tally["cell"]} | dict(zip(ANSWER_ARRAYS, arrays)))
     return to_parcels(answers, ANSWER_SCHEMA)
 
@@ -208,7 +207,7 @@ def _reseat_cell(stored: pa.Table, parcels: pa.Table, sweep: Sweep) -> pa.Table:
         {name: np.concatenate([x[name] for x in answers if x["side"] == side]) for name in ANSWER_ARRAYS}
         for side in range(len(SIDES))
     )
-    context_of, word_of = cell["context_places"], cell["word_places"]
+    context_of, word_of = (cell.pop(f"{name}_places").astype(np.intp) for name in SIDES)
     parent_total = sampler.strength + sweep.parent_customers
     if sweep.number >= sampler.burn_in:
         backed_off = contexts["masses"][context_of] * ((words["masses"] + sweep.base_mass) / parent_total)[word_of]

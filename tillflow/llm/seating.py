@@ -7,6 +7,7 @@ variable of the restaurant. Given those, dishes are independent, so all of them
 """
 
 import math
+from functools import lru_cache
 
 import numpy as np
 
@@ -29,6 +30,12 @@ def log_stirling_numbers(discount: float, customers: int) -> np.ndarray:
     return table
 
 
+@lru_cache(maxsize=4)
+def _tabulated(discount: float) -> np.ndarray:
+    """The logarithms of the Stirling numbers, with a row per number of tables."""
+    return np.ascontiguousarray(log_stirling_numbers(discount, TABULATED_CUSTOMERS).T)
+
+
 def _tables_of_crowds(
     customers: np.ndarray, weights: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
@@ -48,14 +55,18 @@ def _tables_of_crowds(
 def draw_tables(customers: np.ndarray, weights: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
     """Draw each dish's number of tables. No customers need none, and one customer needs one."""
     tables = np.minimum(customers, 1)
-    stirling = log_stirling_numbers(discount, TABULATED_CUSTOMERS)
     weights = np.maximum(weights, 1e-100, dtype=np.float64)
     waiting, most = np.flatnonzero(customers > 1), 2
     while most <= TABULATED_CUSTOMERS:
         fits = customers[waiting] <= most
-        dishes, waiting = waiting[fits], waiting[~fits]
-        odds = stirling.T[1 : most + 1, customers[dishes]] + np.outer(np.arange(most), np.log(weights[dishes]))
-        cumulative = np.exp(odds - odds.max(axis=0)).cumsum(axis=0)
+        dishes, waiting = waiting.compress(fits), waiting.compress(~fits)
+        odds = _tabulated(discount)[1 : most + 1].take(customers[dishes], axis=1)
+        odds += np.outer(np.arange(float(most)), np.log(weights[dishes]))
+        odds -= odds.max(axis=0)
+        cumulative = np.exp(odds, out=odds)
+        # Adding whole rows is much faster than `cumsum` down many short columns.
+        for row in range(1, most):
+            cumulative[row] += cumulative[row - 1]
         tables[dishes] = 1 + (cumulative < random.random(len(dishes)) * cumulative[-1]).sum(axis=0)
         most *= 2
     tables[waiting] = 1 + _tables_of_crowds(customers[waiting], weights[waiting], discount, random)
