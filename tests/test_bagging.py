@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
 from tests.support import tuples
 from tillflow.models import bagging, payment, predictor, revenue, selection
@@ -113,3 +114,12 @@ def test_forests_of_a_large_store_score_the_same_when_reloaded(spark, monkeypatc
         fitted.save(str(tmp_path))
         predictions = tuples(Predictor.load(spark, str(tmp_path)).score(unseen), "prediction")
         assert predictions == tuples(fitted.score(unseen), "prediction") and (None,) not in predictions
+
+
+def test_both_missing_policies_get_tallied_forests(spark, monkeypatch):
+    only_from_tallies(monkeypatch)
+    monkeypatch.setattr(predictor, "UNTALLIED_ROWS", 0)
+    rows = sales(spark, 3000).withColumn("Total_Amount", F.expr("IF(ingest_seq % 3 > 0, Total_Amount, NULL)"))
+    report = selection.compare_missing_policies(rows).toPandas().set_index(["model", "policy"])
+    assert report.test_rows["revenue"].tolist() == [400, 400] and report.test_rows["recommender"].nunique() == 1
+    assert report.rmse["revenue", "drop"] < report.rmse["revenue", "fill"]

@@ -13,7 +13,7 @@ from tillflow.models.ratings import rated_pairs
 from tillflow.models.recommender import Recommender
 from tillflow.models.splits import fold_of, holdout_split, is_held_out
 from tillflow.operators.cleaning import REQUIRED_NUMBERS, drop_incomplete
-from tillflow.runtime import run_together, small_frame
+from tillflow.runtime import checkpoint, run_together, small_frame
 
 DEPTHS = (2, 5, 8)
 FOLDS = 3
@@ -118,7 +118,7 @@ def compare_missing_policies(transactions: DataFrame) -> DataFrame:
         numbers = REQUIRED_NUMBERS["recommender"]
         filled, dropped = (Recommender.fit(rated_pairs(rows)) for rows in _filled_and_dropped(training, numbers))
         pairs = rated_pairs(drop_incomplete(test, numbers))
-        known_to_both = dropped.predict(pairs).select(*pairs.columns)
+        known_to_both = checkpoint(dropped.predict(pairs).select(*pairs.columns))
         return [filled.evaluate(known_to_both), dropped.evaluate(pairs)]
 
     results = run_together(transactions.sparkSession, [revenue_errors, rating_errors])
