@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import tuples
 from tillflow.models import bagging, payment, predictor, revenue, selection
 from tillflow.models.predictor import Predictor
+from tillflow.models.suite import ModelVersions
+from tillflow.streaming.model_refresh import retrain_if_grown
 
 
 def sales(spark, count: int, segments: int = 5):
@@ -123,3 +125,12 @@ def test_both_missing_policies_get_tallied_forests(spark, monkeypatch):
     report = selection.compare_missing_policies(rows).toPandas().set_index(["model", "policy"])
     assert report.test_rows["revenue"].tolist() == [400, 400] and report.test_rows["recommender"].nunique() == 1
     assert report.rmse["revenue", "drop"] < report.rmse["revenue", "fill"]
+
+
+def test_retraining_publishes_a_tallied_forest(spark, monkeypatch, tmp_path):
+    only_from_tallies(monkeypatch)
+    monkeypatch.setattr(predictor, "UNTALLIED_ROWS", 0)
+    rows, versions = sales(spark, 3000).withColumn("Gender", F.lit("Unknown")), ModelVersions(spark, str(tmp_path))
+    suite = versions.load(retrain_if_grown(rows, versions))
+    assert len(suite.forest.model.trees) == revenue.TREES
+    assert suite.score(rows).corr("predicted_amount", "Total_Amount") > 0.8
