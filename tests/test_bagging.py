@@ -7,7 +7,7 @@ from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
 from tests.support import tuples
-from tillflow.models import bagging, payment, predictor, revenue, selection
+from tillflow.models import bagging, features, payment, predictor, revenue, selection
 from tillflow.models.predictor import Predictor
 from tillflow.models.suite import ModelVersions
 from tillflow.streaming.model_refresh import retrain_if_grown
@@ -134,3 +134,33 @@ def test_retraining_publishes_a_tallied_forest(spark, monkeypatch, tmp_path):
     suite = versions.load(retrain_if_grown(rows, versions))
     assert len(suite.forest.model.trees) == revenue.TREES
     assert suite.score(rows).corr("predicted_amount", "Total_Amount") > 0.8
+
+
+def by_the_model_itself(fitted: Predictor, rows) -> list[tuple]:
+    return sorted(tuples(fitted._predict(fitted._encode(rows), "prediction"), "ingest_seq", "prediction"))
+
+
+def test_class_draws_are_poisson_and_do_not_depend_on_partitioning(spark):
+    cells = spark.range(40_000).selectExpr("id % 100 AS cell", "int(id % 4) AS _target")
+    tallies, again = (
+        bagging.bootstrap_tallies(cells.repartition(tasks), 50, 42).orderBy("tree", "cell").toPandas()
+        for tasks in (2, 5)
+    )
+    assert len(tallies) == 50 * 100 and tallies.equals(again)
+    assert tallies.draws.mean() == pytest.approx(400, rel=0.005) and tallies.draws.var() == pytest.approx(400, rel=0.1)
+
+
+def test_predictions_to_join_are_bounded_by_the_bins_however_many_amounts_differ(spark, monkeypatch):
+    rows = sales(spark, 20_000).withColumn("Total_Amount", F.expr("Total_Amount + ingest_seq / 20000"))
+    monkeypatch.setattr(predictor, "UNTALLIED_ROWS", 0)
+    monkeypatch.setattr(features, "SMALL_INPUT_ROWS", 0)
+    classifier, sizes, join = payment.fit_classifier(rows, trees=5), [], predictor.lookup_join
+
+    def measuring(left, table, *arguments, **options):
+        sizes.append(table.count())
+        return join(left, table, *arguments, **options)
+
+    monkeypatch.setattr(predictor, "lookup_join", measuring)
+    found = tuples(payment.predict_methods(classifier, rows), "ingest_seq", "predicted_method")
+    assert sorted(found) == by_the_model_itself(classifier, rows)
+    assert max(sizes) <= 6 * 4 * 5 * payment.BINS

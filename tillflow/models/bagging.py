@@ -21,7 +21,7 @@ from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegre
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from tillflow.models.features import coordinates
 from tillflow.models.trees import TreeRules
@@ -30,6 +30,7 @@ from tillflow.sources import files
 
 Forest = RandomForestRegressor | RandomForestClassifier
 
+TALLY_COLUMNS = ["tree", "cell", "draws", "total", "squares"]
 TALLIES_SCHEMA = "tree int, cell bigint, draws double, total double, squares double"
 NODES_SCHEMA = """treeID int, nodeData struct<
     id: int, prediction: double, impurity: double, impurityStats: array<double>, rawCount: bigint, gain: double,
@@ -67,24 +68,55 @@ def tree_rules(forest: Forest, rows: DataFrame, count: int, labels: list[int], c
     return TreeRules(tuple(bins), tuple(thresholds), classes, forest.getMaxDepth(), max_bins, per_node)
 
 
+def with_bin(rows: DataFrame, name: str, thresholds: Sequence[float], output: str) -> DataFrame:
+    """Add how many of the ascending ``thresholds`` lie below each row's value of ``name``."""
+    if not len(thresholds):
+        return rows.withColumn(output, F.lit(0.0))
+    # A tree sends a value that equals its threshold to the left, and a bucket includes its lower edge.
+    edges = [-math.inf, *np.nextafter(thresholds, np.inf), math.inf]
+    return Bucketizer(splits=edges, inputCol=name, outputCol=output).transform(rows)
+
+
 def _in_cells(rows: DataFrame, rules: TreeRules) -> DataFrame:
     """Each row's ``_target`` and ``cell``: one number for its bins and, where there are classes, its class."""
     cell = F.lit(0).cast("long")
     for name, bins, thresholds in zip(coordinates(len(rules.bins)), rules.bins, rules.thresholds):
         if thresholds is None:
             cell = cell * bins + F.col(name).cast("long")
-        elif bins > 1:
-            # A tree sends a value that equals its threshold to the left, and a bucket includes its lower edge.
-            edges = [-math.inf, *np.nextafter(thresholds, np.inf), math.inf]
-            rows = Bucketizer(splits=edges, inputCol=name, outputCol=f"{name}_bin").transform(rows)
+        else:
+            rows = with_bin(rows, name, thresholds, f"{name}_bin")
             cell = cell * bins + F.col(f"{name}_bin").cast("long")
     if rules.classes:
         cell = cell * rules.classes + F.col("_target").cast("long")
-    return rows.select(cell.alias("cell"), F.col("_target").cast("double"))
+    return rows.select(cell.alias("cell"), F.col("_target").cast("int" if rules.classes else "double"))
+
+
+def _class_tallies(cells: DataFrame, trees: int, seed: int) -> DataFrame:
+    """A cell's rows share its class, and ``n`` Poisson(1) draws add up to a Poisson(``n``) draw: a count will do."""
+
+    def tally(batches):
+        for batch in batches:
+            occupied, labels, sizes = (column.to_numpy() for column in batch.columns)
+            draws = np.empty((len(batch), trees))
+            for place, (cell, size) in enumerate(zip(occupied, sizes)):
+                draws[place] = np.random.default_rng([seed, 2, int(cell)]).poisson(size, trees)
+            places, owners = np.nonzero(draws)
+            sums = (draws[places, owners] * labels[places].astype(float) ** power for power in range(3))
+            yield pa.record_batch([owners.astype(np.int32), occupied[places], *sums], TALLY_COLUMNS)
+
+    counts = cells.groupBy("cell", "_target").count()
+    # Every cell becomes a row per tree, which Spark cannot foresee when it sizes the tasks.
+    cores = cells.sparkSession.sparkContext.defaultParallelism
+    return counts.repartition(cores, "cell").mapInArrow(tally, TALLIES_SCHEMA)
 
 
 def bootstrap_tallies(cells: DataFrame, trees: int, seed: int) -> DataFrame:
-    """Draw each row a Poisson(1) number of times per tree, and sum draws, labels and squares by tree and cell."""
+    """Draw each row a Poisson(1) number of times per tree, and sum draws, labels and squares by tree and cell.
+
+    A ``_target`` of an integer type is a class, which is part of its ``cell``.
+    """
+    if isinstance(cells.schema["_target"].dataType, IntegralType):
+        return _class_tallies(cells, trees, seed)
 
     def tally(batches):
         random = np.random.default_rng([seed, 0, TaskContext.get().partitionId()])
@@ -96,7 +128,7 @@ def bootstrap_tallies(cells: DataFrame, trees: int, seed: int) -> DataFrame:
                 sums[:, tree] = np.add.reduceat(powers * random.poisson(1, len(labels)), starts, axis=1)
             owners, places = np.nonzero(sums[0])
             columns = [owners.astype(np.int32), occupied[places], *sums[:, owners, places]]
-            yield pa.record_batch(columns, ["tree", "cell", "draws", "total", "squares"])
+            yield pa.record_batch(columns, TALLY_COLUMNS)
 
     shares = cells.sortWithinPartitions("cell").mapInArrow(tally, TALLIES_SCHEMA)
     return shares.groupBy("tree", "cell").agg(*(F.sum(name).alias(name) for name in shares.columns[2:]))

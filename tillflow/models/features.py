@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from tillflow.models.dictionaries import Dictionaries
 from tillflow.operators.cleaning import drop_incomplete, fill_defaults, filled
+from tillflow.runtime import checkpoint, new_folder
 from tillflow.schema import TEXT_FIELDS
+from tillflow.sources.location import Location
 
 # The categories that any model takes as input, and the one that is predicted.
 INPUT_CATEGORIES = (
@@ -61,6 +63,17 @@ def spread_for_fitting(rows: DataFrame, count: int) -> DataFrame:
     return rows.repartition(min(tasks, FITTING_TASKS)) if 0 < count <= SMALL_INPUT_ROWS else rows
 
 
+def keep_for_fitting(rows: DataFrame, count: int, folder: str | None = None) -> DataFrame:
+    """Compute ``count`` rows once for the many passes of a fit.
+
+    A checkpoint is read back a whole row at a time. So a large input becomes a Parquet table instead, of which a pass
+    reads only its own columns. It is added to ``folder``, or else to the shared folder.
+    """
+    if count <= SMALL_INPUT_ROWS:
+        return checkpoint(rows)
+    return Location(new_folder(rows.sparkSession, "examples", folder)).replace(rows)
+
+
 def assemble_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Add a ``features`` array without filling anything: rows that lack one of its numbers are skipped.
 

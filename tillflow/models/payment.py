@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.models.dictionaries import Dictionaries
-from tillflow.models.features import LABEL_CATEGORY, categories_of
+from tillflow.models.features import LABEL_CATEGORY, categories_of, keep_for_fitting
 from tillflow.models.metrics import outcome_counts, with_figures
 from tillflow.models.predictor import Predictor, fit_to_rows
 from tillflow.models.splits import holdout_split
@@ -24,7 +24,8 @@ def fit_classifier(
     transactions: DataFrame, trees: int = TREES, max_depth: int = MAX_DEPTH, bins: int = BINS, seed: int = SEED
 ) -> Predictor:
     """Fit the classifier to the rows whose payment method is known."""
-    labelled = checkpoint(fill_defaults(transactions.where(F.isnotnull(LABEL)).select(*FEATURES, LABEL)))
+    known = fill_defaults(transactions.where(F.isnotnull(LABEL)).select(*FEATURES, LABEL))
+    labelled = keep_for_fitting(known, known.count())
     dictionaries = Dictionaries.fit(labelled, [*categories_of(FEATURES), LABEL])
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(dictionaries.size(LABEL), 2)}}
     targets = dictionaries.encode(labelled, LABEL, "_target").withMetadata("_target", classes)

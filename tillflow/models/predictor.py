@@ -1,16 +1,22 @@
 """A Spark ML model together with what it takes to score raw records: its features and dictionaries."""
 
 import json
+import math
+import re
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
+import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.regression import LinearRegressionModel, RandomForestRegressionModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillflow.models.bagging import Forest, fit_to_tallies
+from tillflow.functions.constants import constant
+from tillflow.models.bagging import Forest, fit_to_tallies, with_bin
 from tillflow.models.dictionaries import Dictionaries
 from tillflow.models.features import coordinates, feature_vector, spread_for_fitting, with_coordinates
 from tillflow.operators.joins import lookup_join
@@ -26,6 +32,8 @@ MODEL_COLUMNS = {"featuresCol": "_features", "labelCol": "_target", "predictionC
 
 # Up to this many rows, the tallies of all trees would outnumber the rows that they stand for.
 UNTALLIED_ROWS = 250_000
+# How a forest's description spells a split on a number, with all its digits.
+THRESHOLD_PATTERN = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
 
 @dataclass(frozen=True)
@@ -44,12 +52,34 @@ class Predictor:
     def score_table(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Like :meth:`score`, running the model once per distinct input and joining the predictions back.
 
-        That is much faster for a forest, provided that ``rows`` is cheap to scan twice.
+        That is much faster for a forest, provided that ``rows`` is cheap to scan twice. Numbers that none of its
+        thresholds separates are one input to it, so the predictions do not grow in number with the rows.
         """
-        names, encoded = coordinates(len(self.features)), self._encode(rows)
+        names, encoded = coordinates(len(self.features)), self._by_bin(self._encode(rows))
         predictions = checkpoint(self._predict(encoded.select(*names).distinct(), output))
         return lookup_join(encoded, predictions, names).drop(*names)
 
+    @cached_property
+    def _bin_values(self) -> dict[str, list[float]]:
+        """For each number that a forest takes, a value in every bin: the thresholds, and then one above them all."""
+        if isinstance(self.model, LinearRegressionModel):
+            return {}
+        splits, values = set(THRESHOLD_PATTERN.findall(self.model.toDebugString)), {}
+        for place, name in enumerate(coordinates(len(self.features))):
+            if self.features[place] not in TEXT_FIELDS:
+                cuts = np.unique([float(cut) for feature, cut in splits if int(feature) == place])
+                # Inputs are finite, so a threshold that has overflowed separates none of them.
+                cuts = cuts[(cuts > -math.inf) & (cuts < sys.float_info.max)].tolist()
+                values[name] = [*cuts, math.nextafter(cuts[-1], math.inf)] if cuts else [0.0]
+        return values
+
+    def _by_bin(self, encoded: DataFrame) -> DataFrame:
+        """Replace each number by the value of its bin, which takes the same way down every tree."""
+        for name, values in self._bin_values.items():
+            value = F.get(constant(values, "array<double>"), F.col("_bin").cast("int"))
+            encoded = with_bin(encoded, name, values[:-1], "_bin").withColumn(name, value).drop("_bin")
+        return encoded
+
     def _encode(self, rows: DataFrame) -> DataFrame:
         return with_coordinates(rows, self.features, self.dictionaries)
 
