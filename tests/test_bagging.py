@@ -6,7 +6,7 @@ from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tests.support import tuples
+from tests.support import final_plan, transactions, tuples
 from tillflow.models import bagging, features, payment, predictor, revenue, selection
 from tillflow.models.predictor import Predictor
 from tillflow.models.suite import ModelVersions
@@ -164,3 +164,20 @@ def test_predictions_to_join_are_bounded_by_the_bins_however_many_amounts_differ
     found = tuples(payment.predict_methods(classifier, rows), "ingest_seq", "predicted_method")
     assert sorted(found) == by_the_model_itself(classifier, rows)
     assert max(sizes) <= 6 * 4 * 5 * payment.BINS
+
+
+@pytest.mark.parametrize("tabulated_cells", [0, predictor.TABULATED_CELLS])
+def test_looked_up_predictions_are_the_forests_own_at_every_threshold(spark, monkeypatch, tmp_path, tabulated_cells):
+    monkeypatch.setattr(predictor, "TABULATED_CELLS", tabulated_cells)
+    rows, halves = sales(spark, 3000), np.arange(-2, 100) / 2
+    numbers = [*halves, *np.nextafter(halves, np.inf), *np.nextafter(halves, -np.inf), -0.0, 1e308, -np.inf, np.nan]
+    fields = ("Age", "Total_Purchases", "Ratings", "Total_Amount")
+    odd = transactions(
+        spark, ({**dict.fromkeys(fields, x), "Customer_Segment": kind} for x in numbers for kind in ("1", "new", None))
+    )
+    for fitted in (revenue.fit_forest(revenue.examples(rows), trees=5), payment.fit_classifier(rows, trees=5)):
+        fitted.save(str(tmp_path))
+        loaded, wanted = Predictor.load(spark, str(tmp_path)), by_the_model_itself(fitted, odd)
+        for scored in (loaded.score(odd), loaded.score_table(odd)):
+            assert sorted(tuples(scored, "ingest_seq", "prediction")) == wanted
+        assert ("UDF(array(" in final_plan(loaded.score(rows))) == (not tabulated_cells)

@@ -125,7 +125,10 @@ def bootstrap_tallies(cells: DataFrame, trees: int, seed: int) -> DataFrame:
             labels, sums = batch["_target"].to_numpy(), np.empty((3, trees, len(occupied)))
             powers = np.stack([np.ones(len(labels)), labels, labels * labels])
             for tree in range(trees):
-                sums[:, tree] = np.add.reduceat(powers * random.poisson(1, len(labels)), starts, axis=1)
+                # Poisson(n) picks among n rows draw each an independent Poisson(1) number of times, and cost less.
+                picks = random.integers(len(labels), size=random.poisson(len(labels)))
+                draws = np.bincount(picks, minlength=len(labels)).astype(float)
+                sums[:, tree] = np.add.reduceat(powers * draws, starts, axis=1)
             owners, places = np.nonzero(sums[0])
             columns = [owners.astype(np.int32), occupied[places], *sums[:, owners, places]]
             yield pa.record_batch(columns, TALLY_COLUMNS)

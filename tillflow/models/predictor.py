@@ -32,6 +32,8 @@ MODEL_COLUMNS = {"featuresCol": "_features", "labelCol": "_target", "predictionC
 
 # Up to this many rows, the tallies of all trees would outnumber the rows that they stand for.
 UNTALLIED_ROWS = 250_000
+# The most combinations of bins for which a forest's predictions are worked out ahead and handed to every task.
+TABULATED_CELLS = 200_000
 # How a forest's description spells a split on a number, with all its digits.
 THRESHOLD_PATTERN = re.compile(r"If \(feature (\d+) <= (\S+)\)")
 
@@ -46,8 +48,15 @@ class Predictor:
     model: Model
 
     def score(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
-        """Add a prediction to every row of a batch or stream, including incomplete and unfamiliar ones."""
-        return self._predict(self._encode(rows), output).drop(*coordinates(len(self.features)))
+        """Add a prediction to every row of a batch or stream, including incomplete and unfamiliar ones.
+
+        A forest that tells few inputs apart is run once on each of them, and the rows look their predictions up.
+        """
+        names, encoded = coordinates(len(self.features)), self._encode(rows)
+        if self._all_predictions is None:
+            return self._predict(encoded, output).drop(*names)
+        predictions = self._all_predictions.withColumnRenamed("_prediction", output)
+        return lookup_join(self._by_cell(encoded), predictions, ["_cell"], fits=True).drop("_cell")
 
     def score_table(self, rows: DataFrame, output: str = "prediction") -> DataFrame:
         """Like :meth:`score`, running the model once per distinct input and joining the predictions back.
@@ -55,6 +64,8 @@ class Predictor:
         That is much faster for a forest, provided that ``rows`` is cheap to scan twice. Numbers that none of its
         thresholds separates are one input to it, so the predictions do not grow in number with the rows.
         """
+        if self._all_predictions is not None:
+            return self.score(rows, output)
         names, encoded = coordinates(len(self.features)), self._by_bin(self._encode(rows))
         predictions = checkpoint(self._predict(encoded.select(*names).distinct(), output))
         return lookup_join(encoded, predictions, names).drop(*names)
@@ -73,6 +84,33 @@ class Predictor:
                 values[name] = [*cuts, math.nextafter(cuts[-1], math.inf)] if cuts else [0.0]
         return values
 
+    @cached_property
+    def _all_predictions(self) -> DataFrame | None:
+        """A forest's ``_prediction`` for every possible ``_cell``, or ``None`` if they are too many."""
+        if isinstance(self.model, LinearRegressionModel):
+            return None
+        axes = {
+            name: self._bin_values.get(name, range(self.dictionaries.size(feature) + 1))
+            for name, feature in zip(coordinates(len(self.features)), self.features)
+        }
+        if math.prod(map(len, axes.values())) > TABULATED_CELLS:
+            return None
+        inputs = self.dictionaries.table.sparkSession.range(1, numPartitions=1)
+        for name, values in axes.items():
+            inputs = inputs.withColumn(name, F.explode(constant(list(values), "array<double>")))
+        return checkpoint(self._by_cell(self._predict(inputs.select(*axes), "_prediction")))
+
+    def _by_cell(self, encoded: DataFrame) -> DataFrame:
+        """Replace the coordinates by ``_cell``, one number for their bins and labels, which is cheaper to join on."""
+        names, cell = coordinates(len(self.features)), F.lit(0)
+        for name, feature in zip(names, self.features):
+            if values := self._bin_values.get(name):
+                encoded = with_bin(encoded, name, values[:-1], f"{name}_bin")
+                cell = cell * len(values) + F.col(f"{name}_bin")
+            else:
+                cell = cell * (self.dictionaries.size(feature) + 1) + F.col(name)
+        return encoded.withColumn("_cell", cell.cast("long")).drop(*names, *(f"{name}_bin" for name in names))
+
     def _by_bin(self, encoded: DataFrame) -> DataFrame:
         """Replace each number by the value of its bin, which takes the same way down every tree."""
         for name, values in self._bin_values.items():

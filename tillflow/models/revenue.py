@@ -1,6 +1,6 @@
 """Models that predict a transaction's ``Total_Amount``: a random forest, least squares and an elastic net.
 
-All of them learn from :func:`examples`, one scan of the store that the fits and their evaluation then share.
+All of them learn from :func:`examples`, one copy of their fields that the fits and their evaluation then share.
 A forest draws the rows one by one. Linear fits and metrics merge rows with equal inputs, which is exact for them.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.models.dictionaries import Dictionaries
-from tillflow.models.features import categories_of, coordinates, feature_vector, with_coordinates
+from tillflow.models.features import categories_of, coordinates, feature_vector, keep_for_fitting, with_coordinates
 from tillflow.models.metrics import RegressionMetrics, grouped_regression_metrics, label_groups
 from tillflow.models.predictor import MODEL_COLUMNS, Predictor, fit_to_rows
 from tillflow.operators.cleaning import DEFAULTS, fill_defaults
@@ -33,9 +33,12 @@ SHOPPER_TREES, SHOPPER_MAX_DEPTH = 20, 5
 STRENGTH, MIX = 0.1, 0.3
 
 
-def examples(transactions: DataFrame, features: tuple[str, ...] = FEATURES, **splits: Column) -> DataFrame:
-    """Every row's filled ``features`` and amount, and any named ``splits``."""
-    return checkpoint(fill_defaults(transactions.withColumns(splits).select(*splits, *features, LABEL)))
+def examples(
+    transactions: DataFrame, features: tuple[str, ...] = FEATURES, folder: str | None = None, **splits: Column
+) -> DataFrame:
+    """Every row's filled ``features`` and amount, and any named ``splits``. Many rows are kept in ``folder``."""
+    rows = fill_defaults(transactions.withColumns(splits).select(*splits, *features, LABEL))
+    return keep_for_fitting(rows, rows.count(), folder)
 
 
 def fit_forest(
