@@ -10,6 +10,8 @@ from tests.support import final_plan, transactions, tuples
 from tillflow.models import bagging, features, payment, predictor, revenue, selection
 from tillflow.models.predictor import Predictor
 from tillflow.models.suite import ModelVersions
+from tillflow.runtime import shared_folder
+from tillflow.sources import files
 from tillflow.streaming.model_refresh import retrain_if_grown
 
 
@@ -181,3 +183,13 @@ def test_looked_up_predictions_are_the_forests_own_at_every_threshold(spark, mon
         for scored in (loaded.score(odd), loaded.score_table(odd)):
             assert sorted(tuples(scored, "ingest_seq", "prediction")) == wanted
         assert ("UDF(array(" in final_plan(loaded.score(rows))) == (not tabulated_cells)
+
+
+def test_retraining_removes_the_examples_that_it_kept(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(features, "SMALL_INPUT_ROWS", 0)
+    pattern, kept, publish = f"{shared_folder(spark)}/training-*/examples-*", [], ModelVersions.publish
+    monkeypatch.setattr(ModelVersions, "publish", lambda *x: kept.append(files.matches(spark, pattern)) or publish(*x))
+    rows, versions = sales(spark, 300).withColumn("Gender", F.lit("Unknown")), ModelVersions(spark, str(tmp_path))
+    suite = versions.load(retrain_if_grown(rows, versions))
+    assert kept == [True] and not files.matches(spark, pattern)
+    assert suite.score(rows).dropna().count() == 300

@@ -285,3 +285,18 @@ def test_batch_and_stream_give_each_lookup_the_same_single_answer(spark, shop_di
         unpacked.selectExpr("request_id", "place + 1 AS rank", "Customer_ID", "product", "scores[place] AS score"),
     )
     assert_lists_follow_their_customers(batch.toPandas(), ratings)
+
+
+def test_pairs_that_share_partners_give_the_same_equations_as_a_matrix(monkeypatch):
+    chance = np.random.default_rng(5)
+    owners, partners, factors = chance.integers(40, size=300), chance.integers(9, size=300), chance.random((9, 4))
+    ratings = chance.integers(1, 5, 300), chance.normal(size=300)
+    wanted = factor_math.normal_equations(owners, 41, factors[partners], *ratings)
+    monkeypatch.setattr(factor_math, "normal_equations", lambda *_: pytest.fail("Factors were multiplied per pair"))
+    assert factor_math.indexed_equations(owners, 41, partners, factors, *ratings) == pytest.approx(wanted, rel=1e-12)
+
+
+def test_nearly_singular_systems_are_solved_with_pivoting():
+    matrices, targets = np.array([[[2, 1], [1, 3]], [[1e12 + 0.1, 3e12], [3e12, 9e12 + 0.1]]]), np.ones((2, 2))
+    wanted = np.linalg.solve(matrices, targets[..., None])[..., 0]
+    assert factor_math._solve_definite(matrices.T, targets).T == pytest.approx(wanted, rel=1e-12)

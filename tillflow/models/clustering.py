@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.constants import constant
 from tillflow.models.blocks import cogroup_blocks, for_every_block
-from tillflow.models.features import coordinates, feature_vector, spread_for_fitting
+from tillflow.models.features import SMALL_INPUT_ROWS, coordinates, feature_vector, keep_for_fitting, spread_for_fitting
 from tillflow.models.metrics import with_figures
+from tillflow.operators.ranking import ROW_IN_TASK
 from tillflow.runtime import checkpoint, run_together
 
 Centres = list[list[float]]
@@ -32,10 +33,11 @@ REFINING_ITERATIONS = 3
 CLUSTERS_PER_PASS = 2000
 
 
-def points_of(rows: DataFrame, dimensions: int) -> DataFrame:
-    """The coordinates of every row, computed once for any number of fits."""
+def points_of(rows: DataFrame, dimensions: int, folder: str | None = None) -> DataFrame:
+    """The coordinates of every row, computed once for any number of fits. Many rows are kept in ``folder``."""
     points = rows.select(*coordinates(dimensions))
-    return checkpoint(spread_for_fitting(points, points.count()))
+    count = points.count()
+    return keep_for_fitting(spread_for_fitting(points, count), count, folder)
 
 
 def _squared_distance(centre: Sequence[str]) -> str:
@@ -50,15 +52,14 @@ def with_nearest(points: DataFrame, centres: Centres) -> DataFrame:
     names = [[f"_c{number}{x}" for x in coordinates(len(centre))] for number, centre in enumerate(centres)]
     values = {name: value for pair in zip(names, centres) for name, value in zip(*pair)}
     fields = ", ".join(f"{name} double" for name in values)
+    distances = [f"_distance{number}" for number in range(len(centres))]
+    matches = " ".join(f"WHEN {name} THEN {number}" for number, name in enumerate(distances))
     return (
         points.select("*", F.inline(constant([values], f"array<struct<{fields}>>")))
-        .selectExpr("*", f"array({', '.join(map(_squared_distance, names))}) AS _distances")
-        .selectExpr(
-            "*",
-            "int(array_position(_distances, array_min(_distances)) - 1) AS cluster",
-            "array_min(_distances) AS squared_distance",
-        )
-        .drop("_distances", *values)
+        .selectExpr("*", *(f"{_squared_distance(centre)} AS {name}" for centre, name in zip(names, distances)))
+        .selectExpr("*", f"least(NULL, {', '.join(distances)}) AS _least")
+        .selectExpr("*", f"CASE _least {matches} END AS cluster", "_least AS squared_distance")
+        .drop("_least", *distances, *values)
     )
 
 
@@ -83,10 +84,25 @@ def _best_cuts(sizes: np.ndarray, means: np.ndarray, k: int) -> list[int]:
     return [0, *cuts]
 
 
+def _quantiles(values: DataFrame, levels: list[float]) -> np.ndarray:
+    """Approximate quantiles of a single column at ``levels`` that run from 0 to 1.
+
+    Sorting costs far less per row than the sketch does. So with many rows, each task sorts its values and passes on
+    evenly spaced ones, which moves no rank by more than another ``QUANTILE_ERROR``.
+    """
+    (name,), count = values.columns, values.count()
+    if count <= SMALL_INPUT_ROWS:
+        return np.array(values.approxQuantile(name, levels, QUANTILE_ERROR))
+    step = math.ceil(count * QUANTILE_ERROR / values.rdd.getNumPartitions())
+    spaced = values.sortWithinPartitions(name).where(f"{ROW_IN_TASK} % {step} = {step // 2}")
+    lowest, highest = values.select(F.min(name), F.max(name)).first()
+    return np.array([lowest, *spaced.approxQuantile(name, levels[1:-1], QUANTILE_ERROR), highest])
+
+
 def range_centres(points: DataFrame, axis: int, k: int) -> Centres | None:
     """The means of the best split into ``k`` ranges along ``axis``, or ``None`` if it has too few values."""
     name, levels = points.columns[axis], np.linspace(0, 1, RANGE_CUTS + 1)
-    quantiles = np.array(points.approxQuantile(name, levels.tolist(), QUANTILE_ERROR))
+    quantiles = _quantiles(points.select(name), levels.tolist())
     # Each quantile has a group of its own, so a much repeated value can join the range on either side.
     edges = np.unique([quantiles, np.nextafter(quantiles, np.inf), quantiles[0] + levels * np.ptp(quantiles)])
     bucketizer = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=name, outputCol="group")
@@ -104,11 +120,27 @@ def cost_of(points: DataFrame, centres: Centres) -> float:
     return with_nearest(points, centres).agg(F.sum("squared_distance")).first()[0]
 
 
+def random_centres(points: DataFrame, k: int, seed: int) -> Centres:
+    """Up to ``k`` different points by k-means++: each is as likely as its squared distance to those drawn before."""
+    centres, weighted = [], points.withColumn("squared_distance", F.lit(1.0))
+    for draw in np.random.default_rng(seed % 2**64).integers(2**62, size=k).tolist():
+        # Of exponential waiting times, each is the shortest with a chance in proportion to its rate.
+        timed = weighted.withColumn("_wait", F.expr(f"try_divide(-ln(1 - rand({draw})), squared_distance)"))
+        drawn = list(timed.select(*(F.min_by(x, "_wait") for x in points.columns)).first())
+        if None in drawn:
+            break
+        centres.append(drawn)
+        weighted = with_nearest(points, centres)
+    return centres
+
+
 def kmeans(points: DataFrame, order_by: int, k: int = CLUSTERS, seed: int = SEED) -> Centres:
     """Centres found by k-means, in ascending order of the coordinate at ``order_by``.
 
-    Spark ML's random start can end in a poor local optimum. Where the best split into ranges of that coordinate is
-    cheaper, the iterations start from there instead. With no more than ``k`` distinct points, those are the centres.
+    A random start can end in a poor local optimum. Where the best split into ranges of that coordinate is cheaper,
+    the iterations start from there instead. With no more than ``k`` distinct points, those are the centres.
+
+    Spark ML makes and caches an object per point, so many points are iterated over as aggregations of their columns.
     """
     lowest, highest = points.select(*(F.array(*map(bound, points.columns)) for bound in (F.min, F.max))).first()
     if None in lowest:
@@ -117,8 +149,11 @@ def kmeans(points: DataFrame, order_by: int, k: int = CLUSTERS, seed: int = SEED
         return [lowest]
 
     def from_random_start() -> tuple[float, Centres]:
-        vectors = points.select(feature_vector(len(points.columns)).alias("features"))
-        fitted = [x.tolist() for x in KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS).fit(vectors).clusterCenters()]
+        if points.count() > SMALL_INPUT_ROWS:
+            fitted, _ = refine(points, random_centres(points, k, seed))
+        else:
+            vectors = points.select(feature_vector(len(points.columns)).alias("features"))
+            fitted = [x.tolist() for x in KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS).fit(vectors).clusterCenters()]
         return cost_of(points, fitted), fitted
 
     def from_ranges() -> tuple[float, Centres | None]:

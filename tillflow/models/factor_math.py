@@ -14,6 +14,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 BLOCK_EXCHANGES = 8
 SIGN_TOLERANCE = 1e-10
 SCORES_PER_STEP = 2_000_000
+# Rated pairs are laid out as a matrix if they fill at least this share of it, and it has at most this many cells.
+DENSE_SHARE, DENSE_CELLS = 0.02, 4_000_000
+# Elimination has lost too many digits once a pivot falls below this share of its diagonal entry.
+PIVOT_SHARE = 1e-6
 
 
 def to_matrix(lists: pa.Array, width: int) -> np.ndarray:
@@ -45,31 +49,63 @@ def normal_equations(
     return np.column_stack([*triangle, *map(per_owner, factors * sums), per_owner(counts)])
 
 
+def indexed_equations(
+    owners: np.ndarray, owner_count: int, partners: np.ndarray, factors: np.ndarray, *ratings: np.ndarray
+) -> np.ndarray:
+    """:func:`normal_equations` for ``partners`` that are row numbers of ``factors``, given the pairs' counts and sums.
+
+    Where many pairs share a partner, its factors are multiplied out once and the sums become two matrix products.
+    """
+    cells = owner_count * len(factors)
+    if cells > min(len(owners) / DENSE_SHARE, DENSE_CELLS):
+        return normal_equations(owners, owner_count, factors[partners], *ratings)
+    places, axes = owners.astype(np.intp) * len(factors) + partners, np.ascontiguousarray(factors.T)
+    counts, sums = (np.bincount(places, values, cells).reshape(owner_count, len(factors)).T for values in ratings)
+    triangle = np.concatenate([axes[i] * axes[i:] for i in range(len(axes))])
+    return np.vstack([triangle @ counts, axes @ sums, counts.sum(axis=0)]).T
+
+
+def _solve_definite(matrices: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    """Solve positive definite systems, one per place on the last axis, by eliminating in all of them at once."""
+    upper, solutions, rank = matrices.copy(), targets.copy(), len(targets)
+    with np.errstate(all="ignore"):
+        for i in range(rank - 1):
+            ratios = upper[i, i + 1 :] / upper[i, i]
+            solutions[i + 1 :] -= ratios * solutions[i]
+            for j, ratio in enumerate(ratios, i + 1):
+                upper[j, j:] -= ratio * upper[i, j:]
+        for i in reversed(range(rank)):
+            solutions[i] = (solutions[i] - (upper[i, i + 1 :] * solutions[i + 1 :]).sum(axis=0)) / upper[i, i]
+    unsafe = ~(upper.diagonal() > PIVOT_SHARE * matrices.diagonal()).all(axis=1)
+    solutions[:, unsafe] = np.linalg.solve(matrices[..., unsafe].T, targets[:, unsafe].T[..., None])[..., 0].T
+    return solutions
+
+
 def solve_non_negative(equations: np.ndarray, rank: int, regularisation: float) -> np.ndarray:
     """The non-negative ridge solution of each equation, by block principal pivoting (Kim and Park, 2011).
 
     Equations are divided by their number of ratings, so the penalty grows with it (Zhou et al., 2008).
     """
-    means = equations[:, :-1] / equations[:, -1:]
+    means = np.ascontiguousarray(equations.T[:-1] / equations.T[-1])
     rows, columns = np.triu_indices(rank)
-    matrices, targets, identity = np.empty((len(means), rank, rank)), means[:, len(rows) :], np.eye(rank)
-    matrices[:, rows, columns] = matrices[:, columns, rows] = means[:, : len(rows)]
-    matrices += regularisation * identity
+    matrices, targets, identity = np.empty((rank, rank, len(equations))), means[len(rows) :], np.eye(rank)[..., None]
+    matrices[rows, columns] = matrices[columns, rows] = means[: len(rows)]
+    matrices[np.diag_indices(rank)] += regularisation
 
-    solutions, pending = np.zeros_like(targets), np.arange(len(targets))
+    solutions, pending = np.zeros_like(targets), np.arange(len(equations))
     free = np.ones(targets.shape, dtype=bool)
     for attempt in range(BLOCK_EXCHANGES + 2**rank):
-        restricted = np.where(free[:, :, None] & free[:, None, :], matrices, identity)
-        solutions[pending] = trial = np.linalg.solve(restricted, (targets * free)[..., None])[..., 0]
-        gradient = np.einsum("nij,nj->ni", matrices, trial) - targets
+        restricted = np.where(free[:, None] & free, matrices, identity) if attempt else matrices
+        solutions[:, pending] = trial = _solve_definite(restricted, targets * free)
+        gradient = np.einsum("ijn,jn->in", matrices, trial) - targets
         wrong = np.where(free, trial, gradient) < -SIGN_TOLERANCE
         if attempt >= BLOCK_EXCHANGES:
-            wrong &= wrong.cumsum(axis=1) == 1
-        again = wrong.any(axis=1)
+            wrong &= wrong.cumsum(axis=0) == 1
+        again = wrong.any(axis=0)
         if not again.any():
             break
-        pending, matrices, targets, free = (part[again] for part in (pending, matrices, targets, free ^ wrong))
-    return np.maximum(solutions, 0.0)
+        pending, matrices, targets, free = (x.compress(again, -1) for x in (pending, matrices, targets, free ^ wrong))
+    return np.maximum(solutions, 0.0).T
 
 
 def best_matches(

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.models.factor_math import normal_equations, solve_non_negative, term_count, to_lists, to_matrix
+from tillflow.models.factor_math import indexed_equations, solve_non_negative, term_count, to_lists, to_matrix
 from tillflow.operators.joins import lookup_join
 from tillflow.operators.ranking import rank_rows
 from tillflow.runtime import checkpoint
@@ -73,6 +73,8 @@ def _iterate_by_broadcast(pairs: DataFrame, catalogue: pa.Table, settings: Setti
     # A basket has one entry per product, so none is longer than the catalogue.
     baskets = checkpoint(
         pairs.join(F.broadcast(numbers), "product")
+        # A customer's pairs lie in different tasks, so collecting them ahead of the shuffle would merge hardly any.
+        .repartition("Customer_ID")
         .groupBy("Customer_ID")
         .agg(
             F.sum("row_count").alias("rating_count"),
@@ -84,13 +86,13 @@ def _iterate_by_broadcast(pairs: DataFrame, catalogue: pa.Table, settings: Setti
     def solve_customers(batch):
         owners = batch["basket"].value_parent_indices().to_numpy()
         items, counts, sums = (field.to_numpy() for field in batch["basket"].flatten().flatten())
-        equations = normal_equations(owners, len(batch), factors[items], counts, sums)
+        equations = indexed_equations(owners, len(batch), items, factors, counts, sums)
         return solve_non_negative(equations, rank, regularisation), owners, items, counts, sums
 
     def product_equations(batches):
         total = np.zeros((len(factors), term_count(rank)))
         for customers, owners, items, counts, sums in map(solve_customers, batches):
-            total += normal_equations(items, len(factors), customers[owners], counts, sums)
+            total += indexed_equations(items, len(factors), owners, customers, counts, sums)
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "term": total.ravel()[cells]})
 

@@ -35,12 +35,12 @@ class Examples(NamedTuple):
     points: DataFrame
 
 
-def examples(transactions: DataFrame) -> Examples:
-    """Prepare transactions for any number of fits and evaluations."""
+def examples(transactions: DataFrame, folder: str | None = None) -> Examples:
+    """Prepare transactions for any number of fits and evaluations. Many rows are kept in ``folder``."""
     categories = categories_of(FEATURES)
     dictionaries = Dictionaries.fit(fill_defaults(transactions.select(*categories)), categories)
     rows = with_coordinates(transactions.select(*FEATURES), FEATURES, dictionaries)
-    return Examples(dictionaries, clustering.points_of(rows, len(FEATURES)))
+    return Examples(dictionaries, clustering.points_of(rows, len(FEATURES), folder))
 
 
 @dataclass(frozen=True)

@@ -31,8 +31,11 @@ class TrainingData:
     ratings: DataFrame
 
     @classmethod
-    def of(cls, transactions: DataFrame, missing: str = "fill") -> "TrainingData":
-        """Prepare transactions. A missing number is filled, or with ``drop`` keeps its row from the model."""
+    def of(cls, transactions: DataFrame, missing: str = "fill", folder: str | None = None) -> "TrainingData":
+        """Prepare transactions. A missing number is filled, or with ``drop`` keeps its row from the model.
+
+        The examples of a large store are kept in ``folder``, or else in the shared folder.
+        """
         if missing not in MISSING_POLICIES:
             raise ValueError(f"missing must be one of {MISSING_POLICIES}, not {missing!r}")
 
@@ -40,8 +43,8 @@ class TrainingData:
             return drop_incomplete(transactions, REQUIRED_NUMBERS[model]) if missing == "drop" else transactions
 
         steps = [
-            lambda: segments.examples(rows_for("segments")),
-            lambda: revenue.examples(rows_for("revenue")),
+            lambda: segments.examples(rows_for("segments"), folder),
+            lambda: revenue.examples(rows_for("revenue"), folder=folder),
             lambda: rated_pairs(rows_for("recommender")),
         ]
         return cls(*run_together(transactions.sparkSession, steps))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.models.suite import TRAINING_FIELDS, ModelSuite, ModelVersions, TrainingData
 from tillflow.operators.messages import decode_records
-from tillflow.runtime import cached
+from tillflow.runtime import cached, scratch_folder
 from tillflow.schema import ENVELOPE_SCHEMA
 from tillflow.sources.location import Location
 from tillflow.sources.store import read_store_state
@@ -27,7 +27,8 @@ def retrain_if_grown(transactions: DataFrame, versions: ModelVersions, growth: f
     rows, latest = transactions.count(), versions.latest()
     if latest is not None and rows <= versions.training_rows(latest) * (1 + growth):
         return latest
-    return versions.publish(ModelSuite.fit(TrainingData.of(transactions)), rows)
+    with scratch_folder(transactions.sparkSession, "training") as folder:
+        return versions.publish(ModelSuite.fit(TrainingData.of(transactions, folder=folder)), rows)
 
 
 def retrain_as_rows_arrive(
