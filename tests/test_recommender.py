@@ -300,3 +300,17 @@ def test_nearly_singular_systems_are_solved_with_pivoting():
     matrices, targets = np.array([[[2, 1], [1, 3]], [[1e12 + 0.1, 3e12], [3e12, 9e12 + 0.1]]]), np.ones((2, 2))
     wanted = np.linalg.solve(matrices, targets[..., None])[..., 0]
     assert factor_math._solve_definite(matrices.T, targets).T == pytest.approx(wanted, rel=1e-12)
+
+
+@pytest.mark.parametrize("lot_size", [1, 25])
+def test_lots_of_any_size_give_the_same_factors(pairs, monkeypatch, setting, lot_size):
+    def fitted():
+        customers, _ = factorisation.factorise(pairs, Settings(iterations=2))
+        return np.array([[*known, *factors] for *known, factors in sorted(customers.collect())])
+
+    with monkeypatch.context() as by_join:
+        by_join.setattr(factorisation, "BROADCAST_PRODUCTS", 0)
+        wanted = fitted()
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 11)
+    monkeypatch.setattr(factorisation, "PAIRS_PER_LOT", lot_size)
+    assert fitted() == pytest.approx(wanted, rel=0, abs=1e-9)

@@ -16,6 +16,7 @@ from tillflow.operators.orders import newest_per_order
 from tillflow.operators.ranking import rank_rows
 from tillflow.plans import named_queries
 from tillflow.plans.dataset import Dataset
+from tillflow.runtime import ARROW_BYTES_SETTING, narrow_arrow_rows
 
 QUERIES_WITH_LOOKUPS = [
     "attach_predictions",
@@ -124,3 +125,18 @@ def test_top_lists_sort_no_whole_table(store):
 def test_hot_groups_are_cut_down_before_they_are_shuffled(store):
     for report in (newest_per_order, customers.top_customers_by_category):
         assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", final_plan(report(store)))
+
+
+def test_arrow_batches_go_unmeasured_only_inside_the_block(spark, setting):
+    # Other operators leave limits of their own in the session. These are put back after the test.
+    for key in (ARROW_BYTES_SETTING, "spark.sql.execution.arrow.maxRecordsPerBatch"):
+        setting(key, 1)
+        spark.conf.unset(key)
+
+    def batch_count() -> int:
+        rows = spark.range(9000, numPartitions=1).selectExpr("id", "repeat('x', 8000) AS text")
+        return rows.mapInArrow(lambda batches: (batch.select(["id"])[:1] for batch in batches), "id bigint").count()
+
+    with narrow_arrow_rows(spark):
+        assert batch_count() == 1
+    assert batch_count() == 2

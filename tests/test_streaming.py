@@ -318,3 +318,15 @@ def test_a_failing_query_stops_the_others(spark, awkward_dir, table, tmp_path):
     with pytest.raises(StreamingQueryException, match="sink is down"):
         wait_for(endless, failing)
     assert not endless.isActive
+
+
+def test_scoring_caches_batches_uncompressed_and_leaves_the_callers_setting(spark, table, tmp_path, monkeypatch):
+    key, seen, cached = "spark.sql.inMemoryColumnarStorage.compressed", [], model_refresh.cached
+    monkeypatch.setattr(model_refresh, "cached", lambda x: seen.append(x.sparkSession.conf.get(key)) or cached(x))
+    sales = [{"Customer_ID": 1, "Ratings": 4, "Total_Amount": 10.0}] * 20
+    topic, predictions, versions = table("topic"), table("predictions"), ModelVersions(spark, str(tmp_path / "models"))
+    model_refresh.retrain_if_grown(transactions(spark, sales), versions)
+    topic.append(messages(spark, sales, 0))
+    stream = read_topic_stream(spark, topic)
+    wait_for(model_refresh.score_with_latest_models(stream, versions, predictions, str(tmp_path / "scorer")))
+    assert (seen, spark.conf.get(key), predictions.read(spark).count()) == (["false"], "true", 20)

@@ -25,7 +25,7 @@ from pyspark.sql.types import IntegralType, StructType
 
 from tillflow.models.features import coordinates
 from tillflow.models.trees import TreeRules
-from tillflow.runtime import checkpoint, new_folder, small_frame
+from tillflow.runtime import checkpoint, narrow_arrow_rows, new_folder, small_frame
 from tillflow.sources import files
 
 Forest = RandomForestRegressor | RandomForestClassifier
@@ -196,6 +196,7 @@ def fit_to_tallies(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = cores * math.ceil(count / cores / ROWS_PER_TASK)
     trees, seed = forest.getNumTrees(), forest.getSeed() % 2**64
-    tallies = checkpoint(bootstrap_tallies(cells.coalesce(tasks), trees, seed))
+    with narrow_arrow_rows(rows.sparkSession):
+        tallies = checkpoint(bootstrap_tallies(cells.coalesce(tasks), trees, seed))
     grown = (_grow_trees(tallies, replace(rules, max_depth=x.getMaxDepth()), trees, seed) for x in forests)
     return [as_model(nodes, forest, rules) for nodes, forest in zip(grown, forests)]

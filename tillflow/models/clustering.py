@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Sequence
-from itertools import pairwise
+from dataclasses import dataclass
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,15 +30,22 @@ RANGE_CUTS = 240
 QUANTILE_ERROR = 1e-4
 # The best ranges are already close to a fixed point of the iterations.
 REFINING_ITERATIONS = 3
+# A centre is the nearest beyond doubt if it leads by this share of the squared distance, which no rounding undoes.
+CLEAR_LEAD = 1e-9
 
 # A silhouette measures points against this many clusters per pass.
 CLUSTERS_PER_PASS = 2000
 
 
-def points_of(rows: DataFrame, dimensions: int, folder: str | None = None) -> DataFrame:
-    """The coordinates of every row, computed once for any number of fits. Many rows are kept in ``folder``."""
+def points_of(rows: DataFrame, dimensions: int, folder: str | None = None, axis: int = 0) -> DataFrame:
+    """The coordinates of every row, computed once for any number of fits.
+
+    Many rows are kept in ``folder``. Each file is sorted along ``axis``, so a range of it lies in a few pages.
+    """
     points = rows.select(*coordinates(dimensions))
     count = points.count()
+    if count > SMALL_INPUT_ROWS:
+        points = points.sortWithinPartitions(points.columns[axis])
     return keep_for_fitting(spread_for_fitting(points, count), count, folder)
 
 
@@ -99,20 +108,48 @@ def _quantiles(values: DataFrame, levels: list[float]) -> np.ndarray:
     return np.array([lowest, *spaced.approxQuantile(name, levels[1:-1], QUANTILE_ERROR), highest])
 
 
-def range_centres(points: DataFrame, axis: int, k: int) -> Centres | None:
+@dataclass(frozen=True)
+class Slabs:
+    """All points in some hundred ascending ranges along ``axis``: each range's rows, mean and bounding box."""
+
+    axis: int
+    sizes: np.ndarray
+    means: np.ndarray
+    lowest: np.ndarray
+    highest: np.ndarray
+
+    @classmethod
+    def of(cls, points: DataFrame, axis: int) -> "Slabs":
+        """Cut the points at quantiles and at evenly spaced values."""
+        name, levels = points.columns[axis], np.linspace(0, 1, RANGE_CUTS + 1)
+        quantiles = _quantiles(points.select(name), levels.tolist())
+        # Each quantile has a group of its own, so a much repeated value can join the range on either side.
+        edges = np.unique([quantiles, np.nextafter(quantiles, np.inf), quantiles[0] + levels * np.ptp(quantiles)])
+        bucketizer = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=name, outputCol="group")
+        figures = (F.array(*map(figure, points.columns)) for figure in (F.avg, F.min, F.max))
+        _, *columns = zip(*sorted(bucketizer.transform(points).groupBy("group").agg(F.count("*"), *figures).collect()))
+        return cls(axis, *map(np.array, columns))
+
+    def settled(self, centres: Centres) -> dict[int, list[int]]:
+        """For each centre that has one, its fullest run of slabs that can hold no point nearer to another centre."""
+        places = np.arange(len(self.sizes))
+        with np.errstate(all="ignore"):
+            # By side of the box, slab, centre and coordinate. A lead is smallest in one of the box's corners.
+            squares = (np.stack([self.lowest, self.highest])[:, :, None] - np.array(centres)) ** 2
+            nearest = squares.sum(axis=(0, 3)).argmin(axis=1)
+            leads = (squares * (1 - CLEAR_LEAD) - squares[:, places, nearest][:, :, None]).min(axis=0).sum(axis=2)
+        owners = np.where((np.isfinite(leads) & (leads > 0)).sum(axis=1) == len(centres) - 1, nearest, -1).tolist()
+        runs = [(owner, list(run)) for owner, run in groupby(places.tolist(), owners.__getitem__) if owner >= 0]
+        return dict(sorted(runs, key=lambda run: self.sizes[run[1]].sum()))
+
+
+def range_centres(points: DataFrame, axis: int, k: int, slabs: Slabs | None = None) -> Centres | None:
     """The means of the best split into ``k`` ranges along ``axis``, or ``None`` if it has too few values."""
-    name, levels = points.columns[axis], np.linspace(0, 1, RANGE_CUTS + 1)
-    quantiles = _quantiles(points.select(name), levels.tolist())
-    # Each quantile has a group of its own, so a much repeated value can join the range on either side.
-    edges = np.unique([quantiles, np.nextafter(quantiles, np.inf), quantiles[0] + levels * np.ptp(quantiles)])
-    bucketizer = Bucketizer(splits=[-math.inf, *edges, math.inf], inputCol=name, outputCol="group")
-    groups = bucketizer.transform(points).groupBy("group").agg(F.count("*"), *map(F.avg, points.columns))
-    table = np.array(sorted(groups.collect()))
-    if len(table) < k:
+    slabs = slabs or Slabs.of(points, axis)
+    if len(slabs.sizes) < k:
         return None
-    sizes, means = table[:, 1], table[:, 2:]
-    runs = (slice(*bounds) for bounds in pairwise(_best_cuts(sizes, means, k)))
-    return [np.average(means[run], axis=0, weights=sizes[run]).tolist() for run in runs]
+    runs = (slice(*bounds) for bounds in pairwise(_best_cuts(slabs.sizes, slabs.means, k)))
+    return [np.average(slabs.means[run], axis=0, weights=slabs.sizes[run]).tolist() for run in runs]
 
 
 def cost_of(points: DataFrame, centres: Centres) -> float:
@@ -148,21 +185,21 @@ def kmeans(points: DataFrame, order_by: int, k: int = CLUSTERS, seed: int = SEED
     if lowest == highest:
         return [lowest]
 
-    def from_random_start() -> tuple[float, Centres]:
-        if points.count() > SMALL_INPUT_ROWS:
-            fitted, _ = refine(points, random_centres(points, k, seed))
-        else:
-            vectors = points.select(feature_vector(len(points.columns)).alias("features"))
-            fitted = [x.tolist() for x in KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS).fit(vectors).clusterCenters()]
-        return cost_of(points, fitted), fitted
-
-    def from_ranges() -> tuple[float, Centres | None]:
-        start = range_centres(points, order_by, k)
-        return cost_of(points, start) if start else math.inf, start
-
-    (cost, centres), (range_cost, ranges) = run_together(points.sparkSession, [from_random_start, from_ranges])
-    if range_cost < cost:
-        centres, _ = refine(points, ranges, REFINING_ITERATIONS)
+    spark, many = points.sparkSession, points.count() > SMALL_INPUT_ROWS
+
+    def from_random_start() -> Centres:
+        if many:
+            return random_centres(points, k, seed)
+        vectors = points.select(feature_vector(len(points.columns)).alias("features"))
+        return [x.tolist() for x in KMeans(k=k, seed=seed, maxIter=MAX_ITERATIONS).fit(vectors).clusterCenters()]
+
+    centres, slabs = run_together(spark, [from_random_start, partial(Slabs.of, points, order_by)])
+    if many:
+        centres, _ = refine(points, centres, slabs=slabs)
+    if ranges := range_centres(points, order_by, k, slabs):
+        cost, range_cost = run_together(spark, (partial(cost_of, points, start) for start in (centres, ranges)))
+        if range_cost < cost:
+            centres, _ = refine(points, ranges, REFINING_ITERATIONS, slabs if many else None)
     return sorted(centres, key=lambda centre: (centre[order_by], centre))
 
 
@@ -175,18 +212,35 @@ def centres_along(points: DataFrame, axis: int, k: int = CLUSTERS) -> Centres:
     return [[*mean[:axis], mean[axis] + shift, *mean[axis + 1 :]] for shift in shifts]
 
 
-def refine(points: DataFrame, centres: Centres, iterations: int = MAX_ITERATIONS) -> tuple[Centres, list[int]]:
+def _cluster_parts(points: DataFrame, centres: Centres, slabs: Slabs | None) -> dict[int, list[tuple]]:
+    """The sizes and means of groups of points that together make up each cluster."""
+    parts = {}
+    for number, run in (slabs.settled(centres) if slabs else {}).items():
+        parts[number] = list(zip(slabs.sizes[run].tolist(), slabs.means[run]))
+        bounds = float(slabs.lowest[run[0], slabs.axis]), float(slabs.highest[run[-1], slabs.axis])
+        points = points.where(~F.col(points.columns[slabs.axis]).between(*bounds))
+    clusters = with_nearest(points, centres).groupBy("cluster")
+    for number, size, mean in clusters.agg(F.count("*"), F.array(*map(F.avg, points.columns))).collect():
+        parts.setdefault(number, []).append((size, mean))
+    return parts
+
+
+def refine(
+    points: DataFrame, centres: Centres, iterations: int = MAX_ITERATIONS, slabs: Slabs | None = None
+) -> tuple[Centres, list[int]]:
     """Lloyd's iterations from given centres, which Spark ML's k-means does not accept.
 
     Returns the centres after the last move and the rows of each in the last assignment. A centre without rows
     stays where it is.
+
+    Given the points' ``slabs``, one that lies wholly in a cluster joins it by its size and mean, and only the other
+    points are read again. Every point still counts in the cluster of its nearest centre.
     """
-    means = F.array(*map(F.avg, points.columns))
     for _ in range(iterations):
-        clusters = with_nearest(points, centres).groupBy("cluster")
         moved, sizes = list(centres), [0] * len(centres)
-        for number, size, mean in clusters.agg(F.count("*"), means).collect():
-            moved[number], sizes[number] = mean, size
+        for number, parts in _cluster_parts(points, centres, slabs).items():
+            rows, means = zip(*parts)
+            moved[number], sizes[number] = (np.divide(rows, sum(rows)) @ np.array(means)).tolist(), sum(rows)
         if moved == centres:
             break
         centres = moved

@@ -7,7 +7,7 @@ where the pairs lie. Only sums of fixed size move, whatever share of the ratings
 """
 
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +21,17 @@ from tillflow.runtime import checkpoint
 
 CUSTOMERS_SCHEMA = "Customer_ID double, rating_count bigint, factors array<double>"
 PRODUCTS_SCHEMA = "product string, rating_count bigint, item_index int, factors array<double>"
+LOTS_SCHEMA = (
+    "Customer_ID array<double>, rating_count array<bigint>, basket_size array<int>, "
+    "item_index array<int>, row_count array<bigint>, rating_sum array<double>"
+)
 
 # The factors of up to this many products are handed to every task.
 BROADCAST_PRODUCTS = 20_000
 # If the tasks have more terms than this between them, a shuffle adds them up before they are gathered.
 GATHERED_TERMS = 100_000
+# Customers are solved in lots of about this many pairs.
+PAIRS_PER_LOT = 30_000
 
 Factors = tuple[DataFrame, DataFrame]
 
@@ -66,44 +72,66 @@ def _start(settings: Settings) -> Column:
     return F.expr(f"array({', '.join(draws)})")
 
 
+def _in_lots(baskets: DataFrame) -> DataFrame:
+    """Baskets as rows that each list a lot of customers, and then the entries of all their baskets in that order.
+
+    Spark hands lists of numbers to Arrow much faster than rows or structs, and every iteration reads them all.
+    """
+
+    def pack(batches):
+        for batch in batches:
+            _, starts = np.unique(batch["basket"].offsets.to_numpy()[:-1] // PAIRS_PER_LOT, return_index=True)
+            for start, end in pairwise([*starts, len(batch)]):
+                ids, ratings, entries = batch[start:end].columns
+                fields = {"Customer_ID": ids, "rating_count": ratings, "basket_size": entries.value_lengths()}
+                fields.update(zip(("item_index", "row_count", "rating_sum"), entries.flatten().flatten()))
+                yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in fields.items()})
+
+    return baskets.mapInArrow(pack, LOTS_SCHEMA)
+
+
 def _iterate_by_broadcast(pairs: DataFrame, catalogue: pa.Table, settings: Settings) -> Factors:
     """One pass per iteration: tasks solve their own customers and emit their share of the products' sums."""
     spark, rank, regularisation = pairs.sparkSession, settings.rank, settings.regularisation
     numbers = spark.createDataFrame(catalogue.select(["product", "item_index"]))
     # A basket has one entry per product, so none is longer than the catalogue.
-    baskets = checkpoint(
+    baskets = (
         pairs.join(F.broadcast(numbers), "product")
         # A customer's pairs lie in different tasks, so collecting them ahead of the shuffle would merge hardly any.
         .repartition("Customer_ID")
         .groupBy("Customer_ID")
         .agg(
             F.sum("row_count").alias("rating_count"),
-            F.collect_list(F.struct("item_index", "row_count", "rating_sum")).alias("basket"),
+            F.expr("collect_list(struct(int(item_index), bigint(row_count), double(rating_sum))) AS basket"),
         )
     )
+    lots = checkpoint(_in_lots(baskets))
     factors = to_matrix(catalogue["factors"].combine_chunks(), rank)
 
-    def solve_customers(batch):
-        owners = batch["basket"].value_parent_indices().to_numpy()
-        items, counts, sums = (field.to_numpy() for field in batch["basket"].flatten().flatten())
-        equations = indexed_equations(owners, len(batch), items, factors, counts, sums)
-        return solve_non_negative(equations, rank, regularisation), owners, items, counts, sums
+    def solve_customers(batches):
+        for batch in batches:
+            for ids, ratings, *lists in zip(*batch.columns):
+                sizes, items, counts, sums = (field.values.to_numpy() for field in lists)
+                owners = np.repeat(np.arange(len(ids)), sizes)
+                equations = indexed_equations(owners, len(ids), items, factors, counts, sums)
+                known = {"Customer_ID": ids.values, "rating_count": ratings.values}
+                yield known, solve_non_negative(equations, rank, regularisation), owners, items, counts, sums
 
     def product_equations(batches):
         total = np.zeros((len(factors), term_count(rank)))
-        for customers, owners, items, counts, sums in map(solve_customers, batches):
+        for _, customers, owners, items, counts, sums in solve_customers(batches):
             total += indexed_equations(items, len(factors), owners, customers, counts, sums)
         cells = np.flatnonzero(total)
         yield pa.record_batch({"cell": cells, "term": total.ravel()[cells]})
 
     def customer_factors(batches):
-        for batch in batches:
-            yield batch.drop_columns("basket").append_column("factors", to_lists(solve_customers(batch)[0]))
+        for known, customers, *_ in solve_customers(batches):
+            yield pa.record_batch({**known, "factors": to_lists(customers)})
 
     cell_count = len(factors) * term_count(rank)
-    too_many_to_gather = baskets.rdd.getNumPartitions() * cell_count > GATHERED_TERMS
+    too_many_to_gather = lots.rdd.getNumPartitions() * cell_count > GATHERED_TERMS
     for _ in range(settings.iterations):
-        shares = baskets.mapInArrow(product_equations, "cell bigint, term double")
+        shares = lots.mapInArrow(product_equations, "cell bigint, term double")
         if too_many_to_gather:
             shares = shares.groupBy("cell").agg(F.expr("sum(term) AS term"))
         summed = np.bincount(*(column.to_numpy() for column in shares.toArrow().columns), cell_count)
@@ -111,7 +139,7 @@ def _iterate_by_broadcast(pairs: DataFrame, catalogue: pa.Table, settings: Setti
 
     products = catalogue.drop_columns("factors").append_column("factors", to_lists(factors))
     return (
-        checkpoint(baskets.mapInArrow(customer_factors, CUSTOMERS_SCHEMA)),
+        checkpoint(lots.mapInArrow(customer_factors, CUSTOMERS_SCHEMA)),
         spark.createDataFrame(products, PRODUCTS_SCHEMA).coalesce(1),
     )
 

@@ -40,7 +40,7 @@ def examples(transactions: DataFrame, folder: str | None = None) -> Examples:
     categories = categories_of(FEATURES)
     dictionaries = Dictionaries.fit(fill_defaults(transactions.select(*categories)), categories)
     rows = with_coordinates(transactions.select(*FEATURES), FEATURES, dictionaries)
-    return Examples(dictionaries, clustering.points_of(rows, len(FEATURES), folder))
+    return Examples(dictionaries, clustering.points_of(rows, len(FEATURES), folder, AMOUNT_AXIS))
 
 
 @dataclass(frozen=True)

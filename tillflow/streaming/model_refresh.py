@@ -77,6 +77,8 @@ def score_with_latest_models(
         nonlocal version, suite
         if (newest := versions.latest(version)) != version:
             version, suite = newest, versions.load(newest)
+        # Compressing a batch costs nearly as much as decoding it. The setting reaches only this stream's own session.
+        batch.sparkSession.conf.set("spark.sql.inMemoryColumnarStorage.compressed", False)
         with cached(batch):
             predictions.append_once(suite.score(batch).withColumn("model_version", F.lit(version)), name)
 
