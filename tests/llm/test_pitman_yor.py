@@ -4,15 +4,18 @@ import math
 import random
 from collections import Counter, defaultdict
 from itertools import pairwise
+from pathlib import Path
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, by_id, documents, frame, prose, with_clashing_columns, words_of
-from tillflow.llm import seating
+from tillflow.llm import pitman_yor, seating
 from tillflow.llm.bigram_grid import Coded, Grid, pack, unpack
 from tillflow.llm.pitman_yor import Sampler, score_documents
+from tillflow.llm.tables import ScratchTable
 
 ONE_SWEEP = Sampler(burn_in=0, samples=1)
 
@@ -90,6 +93,13 @@ def test_merging_sorted_runs_codes_a_column_as_sorting_does():
     assert all(map(np.array_equal, Coded.of(column, in_runs=True), np.unique(column, return_inverse=True)))
 
 
+@pytest.mark.parametrize("kind", [np.uint64, np.int64, np.int32])
+@pytest.mark.parametrize("values", [[], [7], [5, 0, 5, 3], [2**63 - 1, 2**63 - 2, 1, -(2**63), 0, -1, 1, -2]])
+def test_coding_orders_extreme_values_and_those_that_differ_in_the_last_bit(kind, values):
+    column = np.array(values, np.int64).astype(kind)
+    assert all(map(np.array_equal, Coded.of(column), np.unique(column, return_inverse=True)))
+
+
 def test_stirling_numbers_are_tabulated_once_for_all_draws(monkeypatch):
     calls, tabulate = [], seating.log_stirling_numbers
     monkeypatch.setattr(seating, "log_stirling_numbers", lambda *arguments: calls.append(1) or tabulate(*arguments))
@@ -145,6 +155,30 @@ def test_without_repeats_the_seating_is_forced_and_the_score_exact(spark):
     assert seen + backoff * (2 * known + unknown) == pytest.approx(1)
 
 
+def test_sweeps_do_not_rewrite_the_dishes_and_leave_only_the_scores(spark, monkeypatch):
+    written = []
+
+    def measured(*arguments, **options) -> ScratchTable:
+        table = ScratchTable(*arguments, **options)
+        files = [Path(urlparse(name).path) for name in table.rows.inputFiles()]
+        written.append((files[0], sum(file.stat().st_size for file in files)))
+        return table
+
+    monkeypatch.setattr(pitman_yor, "ScratchTable", measured)
+    texts = [" ".join(f"w{word}" for word in words) for words in np.random.default_rng(0).integers(0, 2000, (50, 6000))]
+    assert score_documents(documents(spark, texts), sampler=Sampler(burn_in=1, samples=2)).count() == len(texts)
+    files, sizes = zip(*written)
+    assert sum(size > sizes[0] / 2 for size in sizes) == 2
+    assert [file for file in files if file.exists()] == [files[-1]]
+
+
+def test_scores_do_not_depend_on_how_many_samples_are_averaged_at_once(spark, monkeypatch):
+    docs, sampler = documents(spark, [chained_text(seed, 50) for seed in range(20)]), Sampler(burn_in=0, samples=3)
+    at_once = by_id(score_documents(docs, sampler=sampler), "score")
+    monkeypatch.setattr(pitman_yor, "HELD_SAMPLES", 2)
+    assert by_id(score_documents(docs, sampler=sampler), "score") == pytest.approx(at_once, rel=1e-12)
+
+
 def test_nothing_to_learn_from_or_to_score(spark):
     untrained = score_documents(documents(spark, ["a b"]), F.lit(False), ONE_SWEEP)
     assert tuple(untrained.first()) == (0, 3, 0, 0, 0.0, 0.0, 1.0)

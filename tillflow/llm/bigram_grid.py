@@ -82,6 +82,26 @@ def runs_of(targets: np.ndarray) -> Iterator[tuple[int, slice]]:
         yield int(targets[start]), slice(start, stop)
 
 
+def sorted_with_order(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted integers and the rows they came from, several times faster than by ``argsort``.
+
+    Each row's number rides below the leading bits of its value, so that one plain sort moves both.
+    """
+    row_bits, keys = len(column).bit_length(), column.astype(np.uint64)
+    keys -= column.min(initial=0).astype(np.uint64)
+    keys >>= max(int(keys.max(initial=0)).bit_length() + row_bits - 64, 0)
+    keys <<= row_bits
+    keys |= np.arange(len(column), dtype=np.uint64)
+    keys.sort()
+    keys &= 2**row_bits - 1
+    ordered = column.take(order := keys.view(np.int64))
+    if (ordered[1:] < ordered[:-1]).any():
+        # Some values differ only in the bits that were dropped. Merging repairs a nearly sorted array quickly.
+        repair = np.argsort(ordered, stable=True)
+        return ordered.take(repair), order.take(repair)
+    return ordered, order
+
+
 class Coded(NamedTuple):
     """A column as its different ``values`` and each row's place among them. Both constructors sort the values."""
 
@@ -91,8 +111,11 @@ class Coded(NamedTuple):
     @classmethod
     def of(cls, column: np.ndarray, in_runs: bool = False) -> "Coded":
         """Code a plain column. One that is ``in_runs``, a few sorted ones, is merged rather than sorted anew."""
-        order, places = np.argsort(column, stable=in_runs), np.empty(len(column), np.int32)
-        heads = run_heads(ordered := column.take(order))
+        if in_runs:
+            ordered = column.take(order := np.argsort(column, stable=True))
+        else:
+            ordered, order = sorted_with_order(column)
+        heads, places = run_heads(ordered), np.empty(len(column), np.int32)
         places[order] = np.cumsum(heads, dtype=np.int32) - 1
         return cls(ordered.compress(heads), places)
 

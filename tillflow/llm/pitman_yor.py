@@ -4,16 +4,18 @@ Every context word has a Chinese restaurant whose dishes are the words that foll
 of one parent restaurant that all contexts share, and the parent's base is uniform over the vocabulary and one unknown
 word. A sweep of the blocked Gibbs sampler has two steps:
 
-1. Cells of the bigram grid send their tallies to word shards. These total the restaurants, reseat the parent, and
-   draw each context's auxiliary variable and the parent's distribution.
-2. With the answers, each cell adds the current predictive probabilities to its averages and reseats its dishes.
+1. Word shards total the restaurants, reseat the parent, and draw each context's auxiliary variable and the parent's
+   distribution.
+2. With those draws, the cells of the bigram grid reseat their dishes and send the shards their tallies of tables.
 
-Cells are stored in buckets, so they stay where they are; only tallies move, and only a few totals are collected.
+Only a *repeated* dish, one with several customers, has a choice of seating, and most dishes are not repeated. So cells
+and shards store what never changes once, in buckets, and a sweep moves only the draws and tallies of repeated dishes.
+All dishes get their predictive probabilities afterwards, from the states that the sampled sweeps left behind.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +51,8 @@ SCORED_TOKENS = 2**18
 ADDED_SHARES = 2**20
 # A cell with more than this many times the mean of tokens, because of one very frequent bigram, is scored in lots.
 CROWDED_FACTOR = 3
+# The sampled states that wait on disk before they are added to the averages, so a longer chain needs no more room.
+HELD_SAMPLES = 4
 # What the unigram baseline adds to every count.
 BASELINE_SMOOTHING = 0.1
 
@@ -57,15 +61,22 @@ COUNT_COLUMNS = (*SIDES, "customers", "tokens")
 KEY = ("rank", "tie")
 TOKEN_COLUMNS = (*SIDES, *KEY)
 MEASURES = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base_score": pa.float64(), "score": pa.float64()}
+DISH_ARRAYS = ("context_values", "context_places", "word_values", "word_places")
+REPEATED_ARRAYS = ("repeated_context", "repeated_word", "repeated_customers")
 CELL_SCHEMA = parcel_schema(
-    ["cell", "tokens"],
-    "context_values context_places word_values word_places customers tables probabilities word_counts".split(),
+    ["cell", "tokens"], [*DISH_ARRAYS, "customers", *REPEATED_ARRAYS, "probabilities", "word_counts"]
 )
-TALLY_SCHEMA = parcel_schema(["side", "shard", "cell"], ["hashes", "customers", "tables"])
-ANSWER_ARRAYS = ("customers", "masses", "draws")
-ANSWER_SCHEMA = parcel_schema(
-    ["side", "shard", "cell", "tokens", "vocabulary", "parent_customers", "parent_tables"], ANSWER_ARRAYS
-).append(pa.field("likelihoods", pa.list_(pa.float64())))
+ADDRESS = ("side", "shard", "cell")
+TOTALS = ("tokens", "vocabulary", "parent_customers", "parent_tables")
+COUNT_SCHEMA = parcel_schema(ADDRESS, ["hashes", "customers", "dishes", "repeated"])
+SHARD_SCHEMA = parcel_schema(
+    ["side", "shard"], ["customers", "dishes", "cells", "sizes", "places", "repeated_sizes", "repeated_places"]
+)
+TALLY_SCHEMA = parcel_schema(ADDRESS, ["tables"])
+STATE_SCHEMA = parcel_schema([*ADDRESS, *TOTALS], ["draws", "masses", "tables"]).append(
+    pa.field("likelihoods", pa.list_(pa.float64()))
+)
+SAMPLE_SCHEMA = parcel_schema([*ADDRESS, "sweep"], ["customers", "masses", "tables"])
 SHARE_SCHEMA = parcel_schema(["shard", "cell"], [*KEY, *MEASURES])
 SUM_SCHEMA = pa.schema(dict.fromkeys(KEY, pa.int64()) | MEASURES)
 
@@ -106,9 +117,31 @@ class Sweep:
         """The weight with which the parent opens a new table for any one word."""
         return (self.sampler.strength + self.sampler.discount * self.parent_tables) / (self.vocabulary + 1)
 
+    def in_parent(self, masses: np.ndarray) -> np.ndarray:
+        """The parent's probabilities of the words whose tables there have these masses."""
+        return (masses + self.base_mass) / (self.sampler.strength + self.parent_customers)
+
+
+def _totals(places: np.ndarray, counts: np.ndarray, size: int = 0) -> np.ndarray:
+    return np.bincount(places, counts, size).astype(np.int64)
+
+
+def _split(values: np.ndarray, sizes: Sequence[int]) -> list[np.ndarray]:
+    return np.split(values, offsets_of(sizes)[1:-1])
+
+
+def _matching(rows: list[dict], **wanted: int | None) -> list[dict]:
+    return [row for row in rows if all(row[name] == value for name, value in wanted.items())]
+
+
+def _joined(rows: list[dict], name: str, **wanted: int | None) -> np.ndarray:
+    return np.concatenate([row[name] for row in _matching(rows, **wanted)])
+
 
-def _totals(places: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.bincount(places, counts).astype(np.int64)
+def _meet(stored: DataFrame, parcels: DataFrame, key: str, step: Callable, schema: pa.Schema) -> DataFrame:
+    """The rows that ``step`` makes of each stored cell or shard and the parcels that are addressed to it."""
+    pairs = stored.groupBy(key).cogroup(parcels.groupBy(key))
+    return pairs.applyInArrow(lambda own, sent: to_parcels(step(own, sent), schema), from_arrow_schema(schema))
 
 
 def _pair_codes(bigrams: Bigrams) -> np.ndarray:
@@ -134,111 +167,189 @@ def _token_block(batch: pa.RecordBatch) -> Bigrams:
 
 
 def _open_cell(parcels: pa.Table) -> pa.Table:
-    """Merge a cell's counts, and seat each dish at a single table."""
+    """Merge a cell's counts, and list its repeated dishes with their contexts and words numbered among themselves."""
     bigrams = merge_bigrams(from_parcels(parcels), COUNT_COLUMNS)
     pairs = Coded.of(_pair_codes(bigrams))
-    context_places, word_places = np.divmod(pairs.values, len(bigrams["word"].values))
     customers = _totals(pairs.places, np.take(*bigrams["customers"]))
+    repeated = np.flatnonzero(customers > 1)
     cell = {
         "cell": parcels["cell"][0].as_py(),
         "tokens": int(np.take(*bigrams["tokens"]).sum()),
-        "context_values": bigrams["context"].values,
-        "context_places": context_places,
-        "word_values": bigrams["word"].values,
-        "word_places": word_places,
         "customers": customers,
-        "tables": np.minimum(customers, 1),
+        "repeated_customers": customers[repeated],
         "probabilities": np.zeros(len(customers), np.float32),
     }
+    for name, places in zip(SIDES, np.divmod(pairs.values, len(bigrams["word"].values))):
+        cell |= {f"{name}_values": bigrams[name].values, f"{name}_places": places}
+        cell[f"repeated_{name}"] = Coded.of(places[repeated]).places
     return to_parcels([cell], CELL_SCHEMA)
 
 
-def _tallies_of(cell: dict, shards: int) -> Iterator[dict]:
+def _counts_of(cell: dict, shards: int) -> Iterator[dict]:
     for side, name in enumerate(SIDES):
         hashes, places = cell[f"{name}_values"], cell[f"{name}_places"].astype(np.intp)
-        customers, tables = (_totals(places, cell[counts]) for counts in ("customers", "tables"))
+        customers, dishes = _totals(places, cell["customers"]), _totals(places, cell["customers"] > 0)
+        arrays = {"hashes": hashes, "customers": customers, "dishes": dishes, "repeated": customers > dishes}
         for shard, part in runs_of(range_of(hashes, shards)):
-            address = {"side": side, "shard": shard, "cell": cell["cell"]}
-            yield address | {"hashes": hashes[part], "customers": customers[part], "tables": tables[part]}
+            yield {"side": side, "shard": shard, "cell": cell["cell"]} | {key: x[part] for key, x in arrays.items()}
 
 
-def _send_tallies(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
+def _send_counts(batches: Iterator[pa.RecordBatch], shards: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for cell in from_parcels(batch):
-            yield from to_parcels(_tallies_of(cell, shards), TALLY_SCHEMA).to_batches()
-
-
-def _answer_tallies(parcels: pa.Table, sweep: Sweep) -> pa.Table:
-    """Answer each cell in the order of its own hashes, and add one row without a cell for the shard's totals.
+            yield from to_parcels(_counts_of(cell, shards), COUNT_SCHEMA).to_batches()
+
+
+def _open_shard(parcels: pa.Table) -> pa.Table:
+    """Total a shard's contexts and its words, and note where among them each cell's own ones are, cell after cell."""
+    received, sides = list(from_parcels(parcels.sort_by("cell"))), []
+    for side in {row["side"] for row in received}:
+        counts = _matching(received, side=side)
+        places = Coded.of(_joined(counts, "hashes"), in_runs=True).places.astype(np.intp)
+        shard = {
+            "side": side,
+            "shard": counts[0]["shard"],
+            "cells": np.array([row["cell"] for row in counts]),
+            "sizes": np.array([len(row["hashes"]) for row in counts]),
+            "places": places,
+            "repeated_sizes": np.array([row["repeated"].sum() for row in counts]),
+            "repeated_places": places.compress(_joined(counts, "repeated")),
+        }
+        sides.append(shard | {name: _totals(places, _joined(counts, name)) for name in ("customers", "dishes")})
+    return to_parcels(sides, SHARD_SCHEMA)
+
+
+def _answer_tallies(stored: pa.Table, parcels: pa.Table, sweep: Sweep) -> Iterator[dict]:
+    """A shard's part of the state: draws for each cell, its own masses and totals, and any seating left with it.
 
     A context's mass is the weight of a new table in its restaurant; a word's is that of its tables in the parent.
-    The draws are Gamma variables with those means.
+    The draws are Gamma variables with those means. Without tallies, each dish sits at a single table.
     """
-    tallies, discount = list(from_parcels(parcels)), sweep.sampler.discount
-    address = {name: tallies[0][name] for name in ("side", "shard")}
-    places = Coded.of(np.concatenate([tally["hashes"] for tally in tallies]), in_runs=True).places.astype(np.intp)
-    customers, tables = (
-        _totals(places, np.concatenate([tally[name] for tally in tallies])) for name in ("customers", "tables")
-    )
-    random = sweep.random(*address.values())
-    if SIDES[address["side"]] == "context":
-        masses = sweep.context_strength + discount * tables
-        draws = discount * random.standard_gamma(masses / discount)
-        totals = {"likelihoods": strength_likelihoods(customers, tables, discount).tolist()}
-    else:
-        parent_tables = draw_tables(tables, np.full(len(tables), sweep.base_mass), discount, random)
-        masses = tables - discount * parent_tables
-        draws = random.standard_gamma(masses)
-        sums = {"tokens": customers, "vocabulary": customers > 0, "parent_customers": tables}
-        totals = {name: int(x.sum()) for name, x in (sums | {"parent_tables": parent_tables}).items()}
-    answers, masses, draws = [totals], masses.astype(np.float32), draws.astype(np.float32)
-    for tally, asked in zip(tallies, np.split(places, offsets_of([len(x["hashes"]) for x in tallies])[1:])):
-        # Where a cell has a single customer there is nothing to reseat, and zeros cost no space.
-        arrays = (customers[asked], masses[asked], draws[asked] * (tally["customers"] > 1))
-        answers.append(address | {"cell": tally["cell"]} | dict(zip(ANSWER_ARRAYS, arrays)))
-    return to_parcels(answers, ANSWER_SCHEMA)
-
-
-def _reseat_cell(stored: pa.Table, parcels: pa.Table, sweep: Sweep) -> pa.Table:
-    """Add the seating's predictive probabilities to the cell's averages, once past the burn-in, and draw the next."""
-    sampler, answers = sweep.sampler, list(from_parcels(parcels.sort_by("shard")))
-    (cell,) = from_parcels(stored.drop(["context_values", "word_values", "word_counts"]))
-    contexts, words = (
-        {name: np.concatenate([x[name] for x in answers if x["side"] == side]) for name in ANSWER_ARRAYS}
-        for side in range(len(SIDES))
-    )
+    tallies, discount = list(from_parcels(parcels.sort_by("cell"))), sweep.sampler.discount
+    yield from _matching(tallies, side=None)
+    for shard in from_parcels(stored):
+        address = {name: shard[name] for name in ("side", "shard")}
+        customers, tables = shard["customers"], shard["dishes"].astype(np.int64)
+        if added := _matching(tallies, side=shard["side"]):
+            tables += _totals(shard["repeated_places"], _joined(added, "tables"), len(tables))
+        random = sweep.random(*address.values())
+        if SIDES[address["side"]] == "context":
+            masses = sweep.context_strength + discount * tables
+            draws = discount * random.standard_gamma(masses / discount)
+            totals = {"likelihoods": strength_likelihoods(customers, tables, discount).tolist()}
+        else:
+            parent_tables = draw_tables(tables, np.full(len(tables), sweep.base_mass), discount, random)
+            masses = tables - discount * parent_tables
+            draws = random.standard_gamma(masses)
+            totals = {name: int(x.sum()) for name, x in zip(TOTALS, (customers, customers > 0, tables, parent_tables))}
+        yield address | totals | {"masses": masses.astype(np.float32)}
+        asked = _split(draws.take(shard["repeated_places"]).astype(np.float32), shard["repeated_sizes"])
+        yield from (address | {"cell": cell, "draws": x} for cell, x in zip(shard["cells"].tolist(), asked) if len(x))
+
+
+def _reseat_cell(stored: pa.Table, parcels: pa.Table, sweep: Sweep) -> Iterator[dict]:
+    """Reseat a cell's repeated dishes, and tally their tables beyond the first in the order of each shard's draws.
+
+    The seating itself is a row without a side, left with the shard that has the cell's number.
+    """
+    (cell,), answers = from_parcels(stored), list(from_parcels(parcels.sort_by("shard")))
+    if not answers:
+        return
+    contexts, words = (_joined(answers, "draws", side=side) for side in range(len(SIDES)))
+    weights = contexts.take(cell["repeated_context"]) * sweep.in_parent(words).take(cell["repeated_word"])
+    tables = draw_tables(cell["repeated_customers"], weights, sweep.sampler.discount, sweep.random(cell["cell"]))
+    yield {"shard": cell["cell"], "cell": cell["cell"], "tables": tables}
+    for side, name in enumerate(SIDES):
+        asking, added = _matching(answers, side=side), _totals(cell[f"repeated_{name}"], tables - 1)
+        for answer, tally in zip(asking, _split(added, [len(row["draws"]) for row in asking])):
+            yield {key: answer[key] for key in ADDRESS} | {"tables": tally}
+
+
+def _run_sweep(shards: DataFrame, tallies: DataFrame, sweep: Sweep) -> tuple[ScratchTable, Sweep, float]:
+    """The state of the chain with these tallies, the sweep with the totals of that state, and the next strength."""
+    answer = partial(_answer_tallies, sweep=sweep)
+    answered = _meet(shards.drop("sizes", "places"), tallies, "shard", answer, STATE_SCHEMA)
+    state = ScratchTable(answered, "seating", PARCEL_FILES)
+    likelihoods = ", ".join(f"coalesce(sum(likelihoods[{place}]), 0)" for place in range(len(STRENGTHS)))
+    sums = (*(f"coalesce(sum({name}), 0)" for name in TOTALS), f"array({likelihoods})")
+    *totals, evidence = state.rows.where("cell IS NULL").selectExpr(*sums).first()
+    strength = STRENGTHS[np.argmax(np.array(evidence) + sweep.random().gumbel(size=len(STRENGTHS)))]
+    return state, replace(sweep, **dict(zip(TOTALS, totals))), float(strength)
+
+
+def _send_masses(stored: pa.Table, parcels: pa.Table) -> Iterator[dict]:
+    """Tell each cell the customers of all its contexts and words, and their masses in each sampled sweep."""
+    samples = list(from_parcels(parcels))
+    for shard in from_parcels(stored):
+        for cell, asked in zip(shard["cells"].tolist(), _split(shard["places"].astype(np.intp), shard["sizes"])):
+            address = {"side": shard["side"], "shard": shard["shard"], "cell": cell}
+            yield address | {"customers": shard["customers"][asked]}
+            for sample in _matching(samples, side=shard["side"]):
+                yield address | {"sweep": sample["sweep"], "masses": sample["masses"][asked]}
+
+
+def _average_cell(stored: pa.Table, parcels: pa.Table, sweeps: list[Sweep]) -> Iterator[dict]:
+    """Add the predictive probabilities of some sweeps' seatings to the averages of all dishes of a cell."""
+    received, sides = list(from_parcels(parcels.sort_by("shard"))), range(len(SIDES))
+    (cell,) = from_parcels(stored.select(["context_places", "word_places", "customers", "probabilities"]))
     context_of, word_of = (cell.pop(f"{name}_places").astype(np.intp) for name in SIDES)
-    parent_total = sampler.strength + sweep.parent_customers
-    if sweep.number >= sampler.burn_in:
-        backed_off = contexts["masses"][context_of] * ((words["masses"] + sweep.base_mass) / parent_total)[word_of]
-        seated = cell["customers"] - sampler.discount * cell["tables"]
-        predictive = (seated + backed_off) / (sweep.context_strength + contexts["customers"])[context_of]
-        cell["probabilities"] += predictive / sampler.samples
-    weights = contexts["draws"][context_of] * ((words["draws"] + sweep.base_mass) / parent_total)[word_of]
-    tables = draw_tables(cell["customers"], weights, sampler.discount, sweep.random(cell["cell"]))
-    changed = {"tables": tables, "probabilities": cell["probabilities"], "word_counts": words["customers"]}
-    return to_parcels([stored.to_pylist()[0] | changed], CELL_SCHEMA)
-
-
-def _run_sweep(cells: DataFrame, grid: Grid, sweep: Sweep, buckets: int) -> tuple[ScratchTable, Sweep]:
-    """The reseated cells, and the next sweep with the totals of this one and a newly drawn strength."""
-    tallies = cells.drop("probabilities", "word_counts").mapInArrow(
-        partial(_send_tallies, shards=grid.cells), from_arrow_schema(TALLY_SCHEMA)
+    context_counts, word_counts = (_joined(received, "customers", side=side, sweep=None) for side in sides)
+    tables, repeated = np.minimum(cell["customers"], 1), np.flatnonzero(cell["customers"] > 1)
+    for sweep in sweeps:
+        for seating in _matching(received, side=None, sweep=sweep.number):
+            tables[repeated] = seating["tables"]
+        contexts, words = (_joined(received, "masses", side=side, sweep=sweep.number) for side in sides)
+        predictive = cell["customers"] - sweep.sampler.discount * tables
+        predictive += contexts[context_of] * sweep.in_parent(words)[word_of]
+        predictive /= (sweep.context_strength + context_counts)[context_of]
+        predictive /= sweep.sampler.samples
+        cell["probabilities"] += predictive
+    yield stored.to_pylist()[0] | {"probabilities": cell["probabilities"], "word_counts": word_counts}
+
+
+def _average_samples(cells: DataFrame, shards: DataFrame, samples: dict[Sweep, ScratchTable]) -> DataFrame:
+    """The cells with the states of some sweeps added to their averages."""
+    states = reduce(DataFrame.union, (x.rows.withColumn("sweep", F.lit(sweep.number)) for sweep, x in samples.items()))
+    masses = states.where("cell IS NULL").select("side", "shard", "sweep", "masses")
+    seatings = states.where("side IS NULL").select("cell", "sweep", "tables")
+    sent = _meet(shards, masses, "shard", _send_masses, SAMPLE_SCHEMA).unionByName(seatings, allowMissingColumns=True)
+    return _meet(cells, sent, "cell", partial(_average_cell, sweeps=list(samples)), CELL_SCHEMA)
+
+
+def _learn(texts: DataFrame, grid: Grid, sampler: Sampler, buckets: int) -> tuple[ScratchTable, Sweep]:
+    """The cells with each dish's probability averaged over the samples, and the last sweep."""
+    bigrams = grid.deal(texts, _count_block, COUNT_COLUMNS).repartition(buckets, "cell")
+    opened = bigrams.groupBy("cell").applyInArrow(_open_cell, from_arrow_schema(CELL_SCHEMA))
+    cells = ScratchTable(opened, "dishes", PARCEL_FILES, bucket_by=(buckets, "cell"))
+    counts = cells.rows.select("cell", *DISH_ARRAYS, "customers").mapInArrow(
+        partial(_send_counts, shards=grid.cells), from_arrow_schema(COUNT_SCHEMA)
     )
-    shards = tallies.repartition(buckets, "side", "shard").groupBy("side", "shard")
-    answered = shards.applyInArrow(lambda parcels: _answer_tallies(parcels, sweep), from_arrow_schema(ANSWER_SCHEMA))
-    answers = ScratchTable(answered, "restaurant-totals", PARCEL_FILES)
-    counts = ("tokens", "vocabulary", "parent_customers", "parent_tables")
-    likelihoods = ", ".join(f"coalesce(sum(likelihoods[{place}]), 0)" for place in range(len(STRENGTHS)))
-    sums = (*(f"coalesce(sum({name}), 0)" for name in counts), f"array({likelihoods})")
-    *totals, evidence = answers.rows.where("cell IS NULL").selectExpr(*sums).first()
-    known = replace(sweep, **dict(zip(counts, totals)))
-    pairs = cells.groupBy("cell").cogroup(answers.rows.dropna(subset="cell").groupBy("cell"))
-    reseated = pairs.applyInArrow(lambda cell, parcels: _reseat_cell(cell, parcels, known), cells.schema)
-    table = ScratchTable(reseated, "seating", PARCEL_FILES, bucket_by=(buckets, "cell"))
-    answers.discard()
-    strength = STRENGTHS[np.argmax(np.array(evidence) + known.random().gumbel(size=len(STRENGTHS)))]
-    return table, replace(known, number=known.number + 1, context_strength=float(strength))
+    by_shard = counts.repartition(buckets, "shard").groupBy("shard")
+    totalled = by_shard.applyInArrow(_open_shard, from_arrow_schema(SHARD_SCHEMA))
+    shards = ScratchTable(totalled, "restaurant-totals", PARCEL_FILES, bucket_by=(buckets, "shard"))
+
+    sweep, length = Sweep(sampler, sampler.strength), sampler.burn_in + sampler.samples
+    tallies, samples, spent = texts.sparkSession.createDataFrame(TALLY_SCHEMA.empty_table()), {}, []
+    while sweep.number < length:
+        state, sweep, strength = _run_sweep(shards.rows, tallies, sweep)
+        while spent:
+            spent.pop().discard()
+        if sweep.number < sampler.burn_in:
+            spent.append(state)
+        else:
+            samples[sweep] = state
+        if len(samples) == HELD_SAMPLES or sweep.number == length - 1:
+            rows = _average_samples(cells.rows, shards.rows, samples)
+            averaged = ScratchTable(rows, "dishes", PARCEL_FILES, bucket_by=(buckets, "cell"))
+            cells.discard()
+            cells, samples, spent = averaged, {}, list(samples.values())
+        draws = state.rows.dropna(subset=ADDRESS).select(*ADDRESS, "draws")
+        repeated = cells.rows.select("cell", *REPEATED_ARRAYS)
+        tallies = _meet(repeated, draws, "cell", partial(_reseat_cell, sweep=sweep), TALLY_SCHEMA)
+        sweep = replace(sweep, number=sweep.number + 1, context_strength=strength)
+    for table in (*spent, shards):
+        table.discard()
+    return cells, sweep
 
 
 def _score_cell(stored: pa.Table, parcels: pa.Table, sweep: Sweep, shards: int) -> Iterator[dict]:
@@ -283,7 +394,7 @@ def _score_tokens(texts: DataFrame, cells: DataFrame, grid: Grid, sweep: Sweep,
         parcels = lookup_join(parcels, checkpoint(cells.select("cell", lots.alias("lots"))), ["cell"])
         parcels = parcels.withColumn("lot", F.pmod(F.spark_partition_id(), "lots"))
         cells, group = cells.withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1))), ["cell", "lot"]
-    pairs = cells.drop("customers", "tables").groupBy(group).cogroup(parcels.groupBy(group))
+    pairs = cells.drop("customers", *REPEATED_ARRAYS).groupBy(group).cogroup(parcels.groupBy(group))
     shards = min(tasks, grid.fan_out)
     shares = pairs.applyInArrow(
         lambda cell, parcels: to_parcels(_score_cell(cell, parcels, sweep, shards), SHARE_SCHEMA),
@@ -312,15 +423,7 @@ def score_documents(
     grid = grid or Grid.for_size(texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0, CELL_BYTES)
     buckets = max(grid.cells // CELLS_PER_TASK, min(grid.cells, docs.sparkSession.sparkContext.defaultParallelism))
 
-    counts = grid.deal(texts.select("text", "trains"), _count_block, COUNT_COLUMNS).repartition(buckets, "cell")
-    opened = counts.groupBy("cell").applyInArrow(_open_cell, from_arrow_schema(CELL_SCHEMA))
-    cells = ScratchTable(opened, "seating", PARCEL_FILES, bucket_by=(buckets, "cell"))
-    sweep = Sweep(sampler, sampler.strength)
-    for _ in range(sampler.burn_in + sampler.samples):
-        reseated, sweep = _run_sweep(cells.rows, grid, sweep, buckets)
-        cells.discard()
-        cells = reseated
-
+    cells, sweep = _learn(texts.select("text", "trains"), grid, sampler, buckets)
     parts = _score_tokens(texts.select(*KEY, "text"), cells.rows, grid, sweep, buckets)
     sums = ScratchTable(parts.groupBy(*KEY).agg(*(F.sum(name).alias(name) for name in MEASURES)), "scores")
     cells.discard()
